@@ -1,0 +1,54 @@
+"""The history laid out by year and month, which takes the place of date and product indexes."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farmgate import schemas
+from farmgate.scaling.joins import absent_from
+from farmgate.sources.tables import Table
+
+
+class MonthlyHistory:
+    """Quotes under ``ref_year=/ref_month=`` folders, sorted by product and date within them.
+
+    Undated quotes are kept in the null partition.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = Table(
+            spark,
+            folder,
+            f"{schemas.HISTORY}, ref_year int, ref_month int",
+            partition_by=("ref_year", "ref_month"),
+            sort_by=("product", "ref_date"),
+        )
+
+    def write(self, quotes: DataFrame, label: str = "") -> int:
+        """Replace the whole history and return its row count."""
+        return self.table.replace(_with_partition(quotes), label)
+
+    def backfill(self, delivery: DataFrame, label: str = "") -> int:
+        """Add the delivered quotes whose id is not stored, and return their number.
+
+        Their months gain a file. No stored file is rewritten.
+        """
+        late = absent_from(delivery.dropDuplicates(["id"]), self.table.read(), ["id"], along="id")
+        return self.table.append(_with_partition(late), label)
+
+    def read_range(self, start: date, end: date, product: str | None = None) -> DataFrame:
+        """The quotes dated from ``start`` through ``end``, opening only the months in between.
+
+        Spark cannot derive a partition filter from one on ``ref_date``, so both are given.
+        """
+        first, last = (day.year * 100 + day.month for day in (start, end))
+        in_months = (F.col("ref_year") * 100 + F.col("ref_month")).between(first, last)
+        quotes = self.table.read().where(in_months & F.col("ref_date").between(start, end))
+        return quotes if product is None else quotes.where(F.col("product") == product)
+
+
+def _with_partition(quotes: DataFrame) -> DataFrame:
+    return quotes.withColumns({"ref_year": F.year("ref_date"), "ref_month": F.month("ref_date")})
