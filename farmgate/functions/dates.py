@@ -7,27 +7,25 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARTS = {"d": r"(?<d>\d\d?)", "m": r"(?<m>\d\d?)", "y": r"(?<y>(?!0000)\d{4})"}
-_PADDING = r"\p{IsWhite_Space}*"
+from farmgate.functions.text import strip
 
-# The date layouts that bulletins use. One without a day means the first of the month.
-DATE_LAYOUTS = ("{d}/{m}/{y}", "{y}-{m}-{d}", "{d}-{m}-{y}", "{m}/{y}")
+# The date layouts of the bulletins: day/month/year, day-month-year, month/year and year-month-day.
+_YEAR_LAST = r"\A(\d\d?/\d\d?/|\d\d?-\d\d?-|\d\d?/)(?!0000)\d{4}\z"
+_YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
 def parse_date(text: Column) -> Column:
-    """The date in one of ``DATE_LAYOUTS``; null for other text and for impossible days.
+    """The date in one of the four layouts; null for other text and for impossible days.
 
-    The text is rewritten as year-month-day and cast once. Trying Spark's formatters in turn
-    would throw and catch an exception for every layout that does not fit.
+    A date without a day is the first of its month. The text is put in ISO order and cast once;
+    trying Spark's formatters in turn would throw an exception for every layout that does not fit.
     """
-    rewritten = []
-    for layout in DATE_LAYOUTS:
-        pattern = rf"\A{_PADDING}{layout.format(**_PARTS)}{_PADDING}\z"
-        iso = "${y}-${m}-${d}" if "{d}" in layout else "${y}-${m}-1"
-        rewritten.append(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso)))
-    return F.coalesce(*rewritten).try_cast("date")
+    bare = strip(text)
+    parts = F.split(F.replace(bare, F.lit("/"), F.lit("-")), "-")
+    iso = F.when(bare.rlike(_YEAR_LAST), F.array_join(F.reverse(parts), "-"))
+    return iso.when(bare.rlike(_YEAR_FIRST), bare).try_cast("date")
 
 
 def parse_time(text: Column) -> Column:

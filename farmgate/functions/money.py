@@ -52,8 +52,8 @@ def money_label(amount: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """An amount as a whole number of cents."""
-    return (amount * 100).cast("bigint")
+    """A price as a whole number of cents. Its twelve digits are safe in a double."""
+    return F.rint(amount.cast("double") * 100).cast("bigint")
 
 
 def from_cents(cents: Column) -> Column:
@@ -61,19 +61,13 @@ def from_cents(cents: Column) -> Column:
     return (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
 
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """Exact integer division, towards zero."""
-    return F.call_function("div", dividend, divisor)
-
-
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     """The exact quotient to two places, halves away from zero; null if the divisor is zero.
 
-    Decimal ``avg`` and ``/`` round on their own first, which can move a later rounding by a
-    cent. Cutting the quotient off after three places cannot.
+    ``avg``, and ``/`` on a very wide decimal, first round to six places, which can move the second
+    rounding by a cent. A dividend of 24 digits leaves the quotient enough places to rule that out.
     """
-    thousandths = whole_quotient(dividend * 1000, F.when(divisor != 0, divisor))
-    return (thousandths * F.lit(Decimal("0.001"))).cast("decimal(18,2)")
+    return F.try_divide(dividend.cast("decimal(24,2)"), divisor).cast("decimal(18,2)")
 
 
 def percent_change(new: Column, old: Column) -> Column:

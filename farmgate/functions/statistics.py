@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farmgate.functions.money import from_cents, rounded_quotient, to_cents, whole_quotient
+from farmgate.functions.money import from_cents, rounded_quotient, to_cents
 from farmgate.schemas import MONEY
 
 
@@ -22,7 +22,7 @@ def exact_mean(price: Column | str) -> Column:
 
 def mean(price: Column | str) -> Column:
     """Aggregate: the unrounded mean as a double."""
-    return exact_mean(price).cast("double")
+    return F.try_divide(F.sum(price).cast("double"), F.count(price))
 
 
 def rounded_mean(price: Column | str) -> Column:
@@ -67,7 +67,7 @@ class Moments(NamedTuple):
     @property
     def rounded_mean(self) -> Column:
         """The mean to the cent, halves away from zero."""
-        return rounded_quotient(self.total, self.n * 100).cast(MONEY)
+        return rounded_quotient(self.total / 100, self.n).cast(MONEY)
 
     @property
     def rounded_stddev(self) -> Column:
@@ -88,9 +88,9 @@ class Moments(NamedTuple):
 
     @property
     def _stddev_cents(self) -> Column:
-        # The squares are centred on the whole part of the mean while they are still integers.
-        # What is left for floating point is a sum of two non-negative terms, so nothing cancels.
-        whole, rest = whole_quotient(self.total, self.n), self.total % self.n
-        centred = self.squares - whole * (self.total + rest) - F.abs(rest)
-        fraction = F.abs(rest).cast("double") * (self.n - F.abs(rest)) / self.n
-        return F.sqrt(F.try_divide(centred.cast("double") + fraction, self.n - 1))
+        # The two terms nearly cancel, so they are subtracted as integers while 38 digits hold them.
+        n, total, squares = self
+        exact = F.try_multiply(squares, n) - F.try_multiply(total, total)
+        close = squares.cast("double") * n - F.pow(total, 2)
+        scatter = F.coalesce(exact.cast("double"), F.greatest(close, F.lit(0.0)))
+        return F.sqrt(F.try_divide(scatter, n.cast("double") * (n - 1)))

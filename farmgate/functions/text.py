@@ -26,7 +26,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def strip(text: Column) -> Column:
     """Trim Unicode white space. Plain ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most values start and end in visible ASCII, and two comparisons spare them the slow trim.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def blank_to_null(text: Column) -> Column:

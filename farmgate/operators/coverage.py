@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farmgate.functions.dates import month_number, month_of
 from farmgate.functions.regions import state_of
 from farmgate.operators.filters import dated, located
-from farmgate.scaling.quantiles import quartiles_of_few_values, value_counts
+from farmgate.scaling.quantiles import ValueCounts
 from farmgate.schemas import SERIES_KEY
 
 
@@ -40,10 +40,10 @@ def publication_lag(quotes: DataFrame, late_after_days: int = 30) -> DataFrame:
         month_of("ref_date").alias("month"),
         F.datediff(F.col("collected_at").cast("date"), "ref_date").alias("lag"),
     )
-    counts = value_counts(lags, keys, "lag")
-    medians = quartiles_of_few_values(counts.where(lag >= 0), keys, "lag")
+    counts = ValueCounts.of(lags, keys, "lag")
+    medians = counts.where(lag >= 0).quartiles()
     return (
-        counts.groupBy(*keys)
+        counts.frame.groupBy(*keys)
         .agg(
             F.sum(copies).alias("n_quotes"),
             F.sum(F.when(lag < 0, copies).otherwise(0)).alias("n_ahead"),

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmgate.functions.money import to_cents, whole_quotient
+from farmgate.functions.money import to_cents
 from farmgate.functions.statistics import Moments
 from farmgate.operators.filters import positive
 from farmgate.operators.rankings import TOP_REGIONS, busiest_regions
 from farmgate.operators.summaries import as_priced
-from farmgate.scaling.quantiles import quartiles, value_counts
+from farmgate.scaling.joins import broadcast_if_small
+from farmgate.scaling.quantiles import ValueCounts
 
 FENCE_WIDTH = 1.5
 BOX_COLUMNS = ("n_quotes", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
@@ -48,19 +48,19 @@ def as_doubles(frame: DataFrame, *names: str) -> DataFrame:
     return frame.withColumns({name: F.col(name).cast("double") for name in names})
 
 
-def product_price_counts(quotes: DataFrame) -> DataFrame:
+def product_price_counts(quotes: DataFrame) -> ValueCounts:
     """How often each positive price occurs per product. All statistics here start from that."""
-    return value_counts(positive(quotes), ["product"])
+    return ValueCounts.of(positive(quotes), ["product"])
 
 
-def price_profile(counts: DataFrame, keys: Sequence[str], width: float = FENCE_WIDTH) -> DataFrame:
+def price_profile(counts: ValueCounts, width: float = FENCE_WIDTH) -> DataFrame:
     """Every statistic of each group of price counts: moments, box, fences and outlier count."""
     price, copies, inside = F.col("price"), F.col("copies"), is_within_fences()
     moments = Moments.of(price, copies)
     box = ("q1", "median", "q3", "lower_fence", "upper_fence")
     return (
-        counts.join(with_fences(quartiles(counts, keys), width), list(keys))
-        .groupBy(*keys, *box)
+        counts.frame.join(broadcast_if_small(with_fences(counts.quartiles(), width)), counts.keys)
+        .groupBy(*counts.keys, *box)
         .agg(
             moments.n.alias("n_quotes"),
             moments.mean.alias("mean_price"),
@@ -78,21 +78,21 @@ def price_profile(counts: DataFrame, keys: Sequence[str], width: float = FENCE_W
 
 def describe_prices(quotes: DataFrame) -> DataFrame:
     """Count, mean, median, sample deviation and extremes of each product's positive prices."""
-    profile = price_profile(product_price_counts(quotes), ["product"])
+    profile = price_profile(product_price_counts(quotes))
     return profile.select("product", *DESCRIPTION_COLUMNS)
 
 
 def box_by_product(quotes: DataFrame) -> DataFrame:
     """Box statistics of each product's positive prices. Whiskers end at observed prices."""
-    return price_profile(product_price_counts(quotes), ["product"]).select("product", *BOX_COLUMNS)
+    return price_profile(product_price_counts(quotes)).select("product", *BOX_COLUMNS)
 
 
 def box_by_region(rows: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
     """Box statistics per product in the ``k`` regions with the most rows."""
     keys = ["region", "product"]
     at_most_k = F.broadcast(busiest_regions(rows, k).select("region"))
-    counts = value_counts(as_priced(rows).join(at_most_k, "region", "left_semi"), keys)
-    return price_profile(counts, keys).select(*keys, *BOX_COLUMNS)
+    counts = ValueCounts.of(as_priced(rows).join(at_most_k, "region", "left_semi"), keys)
+    return price_profile(counts).select(*keys, *BOX_COLUMNS)
 
 
 class _Bins(NamedTuple):
@@ -109,7 +109,7 @@ class _Bins(NamedTuple):
 
     def bin_of(self, price: Column) -> Column:
         scaled = (to_cents(price) - self.low) * self.n_bins
-        bins_below = whole_quotient(scaled, F.lit(self.high - self.low))
+        bins_below = F.call_function("div", scaled, F.lit(self.high - self.low))
         return F.least(bins_below + 1, F.lit(self.n_bins)).cast("int")
 
     def upper_edge(self, number: Column) -> Column:
@@ -135,16 +135,16 @@ class _Bins(NamedTuple):
         )
 
 
-def marked_histogram(counts: DataFrame, product: str, n_bins: int = MAX_BINS) -> DataFrame:
+def marked_histogram(counts: ValueCounts, product: str, n_bins: int = MAX_BINS) -> DataFrame:
     """``product_histogram`` from price counts that are at hand."""
     counts, copies = counts.where(F.col("product") == product), F.col("copies")
-    lowest, highest, mean = counts.agg(
+    lowest, highest, mean = counts.frame.agg(
         F.min("price"), F.max("price"), Moments.of(F.col("price"), copies).mean
     ).first()
-    median = quartiles(counts, ["product"]).select("median").scalar()
+    median = counts.quartiles().select("median").scalar()
     return (
         _Bins.spanning(lowest, highest, n_bins)
-        .tally(counts, copies)
+        .tally(counts.frame, copies)
         .withColumns({"mean_price": F.lit(mean), "median_price": median})
         .transform(as_doubles, "mean_price", "median_price")
         .drop("product")

@@ -62,6 +62,7 @@ def soy_corn_ratio(
     usable, product = located(comparable(quotes)), F.col("product")
     corn_day = F.struct(F.col("ref_date").alias("corn_date"), "corn_price")
     latest_corn_day = F.last(F.when(F.isnotnull("corn_price"), corn_day), ignorenulls=True)
+    so_far = Window.partitionBy("region").orderBy("ref_date")
     matches = (
         usable.where(product.isin(soy, corn))
         .groupBy("region", "ref_date")
@@ -69,7 +70,7 @@ def soy_corn_ratio(
             mean(F.when(product == corn, F.col("price"))).alias("corn_price"),
             F.bool_or(product == soy).alias("has_soy"),
         )
-        .withColumn("latest", latest_corn_day.over(Window.partitionBy("region").orderBy("ref_date")))
+        .withColumn("latest", latest_corn_day.over(so_far))
         .where(F.col("has_soy") & (F.datediff("ref_date", "latest.corn_date") <= max_age_days))
         .select("region", "ref_date", "latest.*")
     )

@@ -7,14 +7,14 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmgate.functions.dates import month_number, month_of
 from farmgate.functions.statistics import mean
 from farmgate.operators.filters import comparable, located
 from farmgate.scaling.joins import broadcast_if_small, is_small
-from farmgate.scaling.quantiles import quartiles, value_counts
+from farmgate.scaling.quantiles import ValueCounts
 from farmgate.scaling.scratch import materialize, store
 from farmgate.schemas import SERIES_KEY
 
@@ -36,34 +36,47 @@ _MAX_LOG_PREMIUM = math.log(1.3)
 
 def monthly_medians(quotes: DataFrame) -> DataFrame:
     """The number of quotes ``n`` and their exact ``median`` price per product and month."""
-    counts = value_counts(quotes.withColumn("month", month_of("ref_date")), MONTH_KEY)
-    return quartiles(counts, MONTH_KEY).select(*MONTH_KEY, "n", F.col("median").cast("double"))
+    counts = ValueCounts.of(quotes.withColumn("month", month_of("ref_date")), MONTH_KEY)
+    return counts.quartiles().select(*MONTH_KEY, "n", F.col("median").cast("double"))
 
 
 def coverage_adjusted_index(quotes: DataFrame, passes: int = 10) -> DataFrame:
     """A monthly price level per product that does not depend on which regions reported.
 
     The log price of a region and month is split into a month's level and a region's effect by
-    estimating each in turn from the other. The cells are shuffled by series once, and while the
-    levels are small enough to broadcast, every pass reuses that shuffle.
+    estimating each in turn from the other. A series is one row with its months in an array, which
+    the calendar bounds. While the levels are small enough to broadcast, a pass is therefore a scan
+    that shuffles nothing but partial means.
     """
-    cells = materialize(
+    series = materialize(
         located(comparable(quotes))
         .groupBy(*SERIES_KEY, month_of("ref_date").alias("month"))
         .agg(F.log(mean("price")).alias("y"))
+        .groupBy(*SERIES_KEY)
+        .agg(F.collect_list(F.struct("month", "y")).alias("cells"))
+        .drop("region")
     )
-    y, n_regions = F.col("y"), F.count("*").alias("n_regions")
-    first = store(cells.groupBy(MONTH_KEY).agg(n_regions, F.avg(y).alias("level")))
-    by_series = cells.repartition(*SERIES_KEY)
-    effect = F.avg(y - F.col("level")).over(Window.partitionBy(*SERIES_KEY))
-    levels = first.frame
-    for _ in range(passes - 1):
-        levels = (
-            by_series.join(F.broadcast(levels) if is_small(first) else levels, MONTH_KEY)
-            .withColumn("effect", effect)
+
+    def fit_levels(rows: DataFrame, effect: Column) -> DataFrame:
+        level = F.avg(F.col("y") - F.col("effect"))
+        return (
+            rows.select("product", "cells", effect.alias("effect"))
+            .select("product", "effect", F.inline_outer("cells"))
             .groupBy(MONTH_KEY)
-            .agg(n_regions, F.avg(y - F.col("effect")).alias("level"))
+            .agg(F.count("*").alias("n_regions"), level.alias("level"))
         )
+
+    def add_premium(total: Column, cell: Column) -> Column:
+        return total + cell["y"] - F.col("levels")[cell["month"]]
+
+    first = store(fit_levels(series, F.lit(0.0)))
+    levels = first.frame
+    mean_premium = F.aggregate("cells", F.lit(0.0), add_premium) / F.size("cells")
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "level"))).alias("levels")
+    for _ in range(passes - 1):
+        lookup = levels.groupBy("product").agg(by_month)
+        lookup = F.broadcast(lookup) if is_small(first) else materialize(lookup)
+        levels = fit_levels(series.join(lookup, "product"), mean_premium)
     return levels.select(*MONTH_KEY, "n_regions", F.exp("level").alias("adjusted_price"))
 
 

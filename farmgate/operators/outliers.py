@@ -22,7 +22,6 @@ from farmgate.operators.distributions import (
 )
 from farmgate.operators.filters import comparable, located, positive
 from farmgate.scaling.joins import broadcast_if_small, join_side
-from farmgate.scaling.quantiles import quartiles
 from farmgate.scaling.scratch import store
 from farmgate.schemas import SERIES_KEY
 
@@ -95,7 +94,7 @@ def sigma_anomalies(quotes: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
 def iqr_outliers(quotes: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
     """The positive quotes strictly outside their product's interquartile fences."""
     limits = ("lower_fence", "upper_fence")
-    fences = with_fences(quartiles(product_price_counts(quotes), ["product"]), width)
+    fences = with_fences(product_price_counts(quotes).quartiles(), width)
     return (
         positive(quotes)
         .join(broadcast_if_small(fences.select("product", *limits)), "product")
@@ -107,7 +106,7 @@ def iqr_outliers(quotes: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
 
 def iqr_fences(quotes: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
     """Each product's interquartile fences and the number of positive prices outside them."""
-    profile = price_profile(product_price_counts(quotes), ["product"], width)
+    profile = price_profile(product_price_counts(quotes), width)
     return profile.select("product", "lower_fence", "upper_fence", "n_outliers")
 
 
@@ -165,7 +164,7 @@ def sigma_clipping(quotes: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     bounds, unsettled = _sigma_bounds(sigmas), _exceeds_bounds().eqNullSafe(True)
     survives = price.between(F.greatest("lowest", "min_price"), F.least("highest", "max_price"))
 
-    counts = product_price_counts(quotes)
+    counts = product_price_counts(quotes).frame
     remaining, settled = counts, []
     while True:
         tested = store(

@@ -12,7 +12,7 @@ from farmgate.functions.dates import month_of
 from farmgate.operators.filters import comparable, located
 from farmgate.operators.models import MONTH_KEY, monthly_medians
 from farmgate.scaling.joins import broadcast_if_small
-from farmgate.scaling.quantiles import quartiles, value_counts
+from farmgate.scaling.quantiles import ValueCounts
 from farmgate.scaling.scratch import store
 
 Point = tuple[float, ...]
@@ -41,7 +41,8 @@ def market_profiles(quotes: DataFrame, min_quotes: int = 20) -> DataFrame:
         .select("region", (F.col("price") / F.col("median")).alias("ratio"))
     )
     return (
-        quartiles(value_counts(ratios, ["region"], "ratio"), ["region"], "ratio")
+        ValueCounts.of(ratios, ["region"], "ratio")
+        .quartiles()
         .where(F.col("n") >= min_quotes)
         .select(
             "region",

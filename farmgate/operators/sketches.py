@@ -33,8 +33,7 @@ def approx_fences(quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     Each quartile is an observed price whose rank is off by about n / ``accuracy`` at most.
     """
     usable = positive(quotes)
-    shares = [float(share) for share in SHARES.values()]
-    sketched = F.percentile_approx(to_cents(F.col("price")), shares, accuracy)
+    sketched = F.percentile_approx(to_cents(F.col("price")), list(SHARES.values()), accuracy)
     boxes = usable.groupBy("product").agg(
         *(from_cents(sketched[index]).alias(name) for index, name in enumerate(SHARES))
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmgate.functions.regions import fold
 from farmgate.operators.filters import located
 from farmgate.scaling.graph import connected_components
 from farmgate.scaling.scratch import materialize
+from farmgate.session import shuffle_width
 
 # Shorter names differ by one letter too often by chance.
 MIN_FOLDED_LENGTH = 6
@@ -27,7 +28,7 @@ def spelling_groups(quotes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_quotes"))
         .withColumn("node", F.when(F.length(form) >= MIN_FOLDED_LENGTH, form))
     )
-    forms = regions.select(F.col("node").alias("form")).dropna().distinct()
+    forms = regions.select(F.col("node").alias("form")).dropna()
     # The prefix keeps the label of a region that is too short to link apart from all forms.
     group = F.coalesce("component", "node", F.concat(F.lit("="), "region"))
     grouped = materialize(
@@ -43,7 +44,7 @@ def spelling_groups(quotes: DataFrame) -> DataFrame:
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect distinct forms with the same ending that are one edit apart.
+    """Edges (a, b) that connect forms with the same ending that are one edit apart.
 
     Every form yields patterns with one wildcard, put in place of a character or between two.
     Forms share a pattern exactly if they are one edit apart, so no pairs are compared: each form
@@ -54,11 +55,13 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     pattern = F.concat(
         F.right(form, F.lit(2)), F.left(form, cut), F.lit("?"), F.substr(form, cut + skip + 1)
     )
+    # The forms are small but their patterns are not, so adaptive execution must not merge tasks.
+    n_tasks = shuffle_width(forms.sparkSession)
     return (
-        forms.withColumn("skip", F.explode(F.lit([0, 1])))
+        forms.repartition(n_tasks, "form")
+        .distinct()
+        .withColumn("skip", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(form) - skip)))
-        .groupBy(pattern)
-        .agg(F.collect_list(form).alias("forms"))
-        .where(F.size("forms") > 1)
-        .select(F.array_min("forms").alias("a"), F.explode("forms").alias("b"))
+        .select(F.min(form).over(Window.partitionBy(pattern)).alias("a"), form.alias("b"))
+        .where(F.col("a") != F.col("b"))
     )

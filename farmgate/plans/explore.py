@@ -45,9 +45,7 @@ def run_exploration(
     source, rows = exploration_source(spark, lake, history)
     quotes = positive(rows.withColumn("price", F.col("price").try_cast(MONEY)))
     counts = product_price_counts(quotes)
-    profile = store(
-        price_profile(counts, ["product"]), has_product=F.bool_or(F.col("product") == product)
-    )
+    profile = store(price_profile(counts), has_product=F.bool_or(F.col("product") == product))
 
     charts = {}
     if profile.n_rows:

@@ -1,17 +1,17 @@
 """The load job: from processed snapshots into the warehouse.
 
-There is no transaction across tables. Instead every step is one atomic write that is safe to
+There is no transaction across tables. Instead every table gets one atomic write that is safe to
 repeat, and the order keeps the warehouse consistent in between: a fact is only written after the
-dimension rows it points to. The summary comes last and so marks a snapshot as loaded.
+dimension rows it points to. Facts and summary come last and so mark a snapshot as loaded.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 from itertools import dropwhile
-from typing import NamedTuple
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from farmgate.operators.history import new_quotes
 from farmgate.operators.star import build_fact, new_commodities, new_regions
 from farmgate.operators.summaries import price_summary
 from farmgate.plans.lake import Lake
+from farmgate.scaling.concurrency import run_together
 from farmgate.scaling.scratch import materialize, scratch_scope
 from farmgate.sources.curated import stamp_summary
 from farmgate.sources.quarantine import Quarantine
@@ -36,6 +37,9 @@ from farmgate.sources.warehouse import TABLE_NAMES, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The number of rows that a load wrote, by table name.
+RowsWritten = dict[str, int]
+
 _PRICE_COLUMNS = {"quotes": "price", "fact_price": "price", "summary": "avg_price"}
 _LEDGER_COLUMNS = {
     "quotes_added": "quotes",
@@ -45,15 +49,11 @@ _LEDGER_COLUMNS = {
 }
 
 
-class TableWrite(NamedTuple):
-    """One completed step of a load."""
-
-    table_name: str
-    rows_written: int
+def load_steps(spark: SparkSession, lake: Lake, name: str) -> Iterator[RowsWritten]:
+    """Load one snapshot from its CSV: history, then dimensions, then facts and summary.
 
-
-def load_steps(spark: SparkSession, lake: Lake, name: str) -> Iterator[TableWrite]:
-    """Load one snapshot from its CSV, yielding after each table. Stopping in between is safe."""
+    Yields after each of the three steps. Stopping in between, or during one, is safe.
+    """
     warehouse = Warehouse(spark, lake.warehouse)
     history, products, regions = warehouse.quotes, warehouse.dim_commodity, warehouse.dim_region
     file_order = {"file": F.input_file_name(), "line_id": F.monotonically_increasing_id()}
@@ -63,26 +63,38 @@ def load_steps(spark: SparkSession, lake: Lake, name: str) -> Iterator[TableWrit
     Quarantine(spark, lake.quarantine).lines.append_once(refused, name)
 
     batch = within_limits(lines)
-    unseen_quotes = new_quotes(batch, history.read(), order_by=tuple(file_order))
-    yield TableWrite("quotes", history.append(unseen_quotes, name))
-    yield TableWrite("dim_commodity", products.append(new_commodities(batch, products.read()), name))
-    yield TableWrite("dim_region", regions.append(new_regions(batch, regions.read()), name))
+    yield {"quotes": history.append(new_quotes(batch, history.read(), tuple(file_order)), name)}
+
+    dimensions = {
+        "dim_commodity": lambda: products.append(new_commodities(batch, products.read()), name),
+        "dim_region": lambda: regions.append(new_regions(batch, regions.read()), name),
+    }
+    yield run_together(spark, dimensions)
+
     facts = build_fact(batch, products.read(), regions.read())
-    yield TableWrite("fact_price", warehouse.fact_price.replace(facts, name))
-    yield TableWrite("summary", warehouse.summary.replace(stamp_summary(price_summary(batch)), name))
+    derived = {
+        "fact_price": lambda: warehouse.fact_price.replace(facts, name),
+        "summary": lambda: warehouse.summary.replace(stamp_summary(price_summary(batch)), name),
+    }
+    yield run_together(spark, derived)
 
 
-def run_load(spark: SparkSession, lake: Lake, snapshot: str | None = None) -> list[TableWrite]:
+def run_load(spark: SparkSession, lake: Lake, snapshot: str | None = None) -> RowsWritten:
     """Load the named snapshot, or else the latest. Without any snapshot nothing happens."""
     if snapshot is None:
         snapshot = max(Snapshots(spark, lake.processed).names(), default=None)
     if snapshot is None:
         log.warning("load: no snapshot in %s", lake.processed)
-        return []
+        return {}
     with scratch_scope(spark):
-        writes = list(load_steps(spark, lake, snapshot))
-    log.info("load: snapshot %s wrote %s", snapshot, dict(writes))
-    return writes
+        written = reduce(or_, load_steps(spark, lake, snapshot))
+    log.info("load: snapshot %s wrote %s", snapshot, written)
+    return written
+
+
+def loaded_snapshots(warehouse: Warehouse) -> set[str]:
+    """The snapshots whose load has been completed at some time."""
+    return warehouse.fact_price.labels() & warehouse.summary.labels()
 
 
 def pending_snapshots(spark: SparkSession, lake: Lake) -> list[str]:
@@ -91,23 +103,23 @@ def pending_snapshots(spark: SparkSession, lake: Lake) -> list[str]:
     Later ones are included even if they were loaded, so that facts and summary end up as those
     of the latest snapshot.
     """
-    loaded = Warehouse(spark, lake.warehouse).summary.labels()
+    loaded = loaded_snapshots(Warehouse(spark, lake.warehouse))
     return list(dropwhile(loaded.__contains__, Snapshots(spark, lake.processed).names()))
 
 
-def run_backlog(spark: SparkSession, lake: Lake) -> dict[str, list[TableWrite]]:
+def run_backlog(spark: SparkSession, lake: Lake) -> dict[str, RowsWritten]:
     """Load all pending snapshots. After a stop, this carries on from what is stored."""
     return {name: run_load(spark, lake, name) for name in pending_snapshots(spark, lake)}
 
 
-def load_totals(warehouse: Warehouse, writes: Sequence[TableWrite]) -> DataFrame:
+def load_totals(warehouse: Warehouse, written: RowsWritten) -> DataFrame:
     """Per table: the rows that a load wrote, and the size and price total that it has now."""
 
     def totals(name: str) -> DataFrame:
         price_total = F.sum(_PRICE_COLUMNS[name]) if name in _PRICE_COLUMNS else F.lit(None)
         return warehouse.table(name).read().agg(
             F.lit(name).alias("table_name"),
-            F.lit(dict(writes).get(name, 0)).cast("bigint").alias("rows_written"),
+            F.lit(written.get(name, 0)).cast("bigint").alias("rows_written"),
             F.count("*").alias("rows_after"),
             price_total.cast("decimal(38,2)").alias("price_total"),
         )
@@ -126,5 +138,5 @@ def load_ledger(warehouse: Warehouse) -> DataFrame:
         return warehouse.spark.range(1, numPartitions=1).select(F.lit(snapshot), *counts)
 
     schema = ", ".join(["snapshot_name string", *(f"{name} bigint" for name in _LEDGER_COLUMNS)])
-    entries = map(entry, sorted(warehouse.summary.labels()))
+    entries = map(entry, sorted(loaded_snapshots(warehouse)))
     return reduce(DataFrame.union, entries, no_rows(warehouse.spark, schema))

@@ -40,7 +40,8 @@ def _text(field: str) -> str:
 
 RAW_RECORDS = rf"""
 WITH files AS (
-    SELECT file_name, CASE WHEN json_valid(content) THEN json_extract(content, '$[*]') END AS records
+    SELECT file_name,
+           CASE WHEN json_valid(content) THEN json_extract(content, '$[*]') END AS records
     FROM raw_files WHERE ends_with(file_name, '.json')),
 elements AS (
     SELECT file_name, generate_subscripts(records, 1) - 1 AS pos, unnest(records) AS record

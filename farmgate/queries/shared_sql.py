@@ -36,7 +36,8 @@ def _hundredths(dividend: str, divisor: str) -> str:
 
 def percent_change(new: str, old: str) -> str:
     """The change from a positive amount in percent, to two places."""
-    return _hundredths(f"({new} - {old})::DECIMAL(30,2) * 1000000", f"{old} * 100") + "::DECIMAL(18,2)"
+    percent = _hundredths(f"({new} - {old})::DECIMAL(30,2) * 1000000", f"{old} * 100")
+    return f"{percent}::DECIMAL(18,2)"
 
 
 ROUNDED_MEAN = _hundredths("sum(price) * 100", "count(price)") + "::DECIMAL(12,2)"

@@ -60,8 +60,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load job on the latest snapshot, and report on each of the five tables."""
     lines = history.latest_lines(read_input(spark, data_dir, "snapshot_rows"))
     lake = _lake_before_load(spark, data_dir, lines)
-    writes = load.run_load(spark, lake)
-    return load.load_totals(Warehouse(spark, lake.warehouse), writes)
+    written = load.run_load(spark, lake)
+    return load.load_totals(Warehouse(spark, lake.warehouse), written)
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if backlog := load.pending_snapshots(spark, lake):
         for name in backlog[:-1]:
             load.run_load(spark, lake, name)
-        for write in load.load_steps(spark, lake, backlog[-1]):
-            if write.table_name == "quotes":
-                break
+        history_only = next(load.load_steps(spark, lake, backlog[-1]))
+        log.info("drill: stopped in snapshot %s after %s", backlog[-1], history_only)
     load.run_backlog(spark, lake)
     return load.load_ledger(Warehouse(spark, lake.warehouse))
 
@@ -108,10 +107,10 @@ def split_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from the latest snapshot and the stored dimensions."""
-    lake = Lake.scratch(spark)
+    lake, batch = Lake.scratch(spark), _batch(spark, data_dir)
     table = Warehouse(spark, lake.warehouse).fact_price
     undated = Quarantine(spark, lake.quarantine).lines
-    maintenance.rebuild_facts(_batch(spark, data_dir), *_dimensions(spark, data_dir), table, undated)
+    maintenance.rebuild_facts(batch, *_dimensions(spark, data_dir), table, undated)
     return table.read().select(*schemas.FACT_KEY)
 
 

@@ -55,11 +55,16 @@ FROM {_DISTINCT_FACTS} AS fact WHERE product IN (SELECT name FROM dim_commodity)
 LOAD_TOTALS = f"""
 SELECT 'quotes' AS table_name, count(*) FILTER (is_new) AS rows_written, count(*) AS rows_after,
        sum(price) AS price_total
-FROM (SELECT price, false AS is_new FROM quotes UNION ALL SELECT price, true FROM ({INSERTED_QUOTES}))
-UNION ALL SELECT 'dim_commodity', count(*) FILTER (is_new), count(*), NULL FROM ({MERGED_COMMODITIES})
-UNION ALL SELECT 'dim_region', count(*) FILTER (is_new), count(*), NULL FROM ({MERGED_REGIONS})
-UNION ALL SELECT 'fact_price', count(*), count(*), sum(price) FROM {_DISTINCT_FACTS}
-UNION ALL SELECT 'summary', count(*), count(*), sum(avg_price) FROM ({summary(LATEST_BATCH)})"""
+FROM (SELECT price, false AS is_new FROM quotes
+      UNION ALL SELECT price, true FROM ({INSERTED_QUOTES}))
+UNION ALL
+SELECT 'dim_commodity', count(*) FILTER (is_new), count(*), NULL FROM ({MERGED_COMMODITIES})
+UNION ALL
+SELECT 'dim_region', count(*) FILTER (is_new), count(*), NULL FROM ({MERGED_REGIONS})
+UNION ALL
+SELECT 'fact_price', count(*), count(*), sum(price) FROM {_DISTINCT_FACTS}
+UNION ALL
+SELECT 'summary', count(*), count(*), sum(avg_price) FROM ({summary(LATEST_BATCH)})"""
 
 
 def _first_brought(key: str, condition: str, stored: str) -> str:
@@ -73,7 +78,8 @@ def _first_brought(key: str, condition: str, stored: str) -> str:
 LOAD_LEDGER = f"""
 WITH lines AS MATERIALIZED (SELECT *, {_PLACE} FROM {LOADABLE_LINES})
 SELECT snapshot_name,
-       {_first_brought(NATURAL_KEY, _STORABLE, f"SELECT {NATURAL_KEY} FROM quotes")} AS quotes_added,
+       {_first_brought(NATURAL_KEY, _STORABLE, f"SELECT {NATURAL_KEY} FROM quotes")}
+           AS quotes_added,
        {_first_brought("product", "product IS NOT NULL", "SELECT name FROM dim_commodity")}
            AS products_added,
        {_first_brought("name, state", "name IS NOT NULL", "SELECT name, state FROM dim_region")}

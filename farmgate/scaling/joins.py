@@ -12,6 +12,8 @@ from farmgate.scaling.scratch import Stored, store
 # Parquet can shrink repetitive rows to almost nothing, so both measures must be small.
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
+# Hashes have a fixed size, 32 MB for this many.
+BROADCAST_MAX_HASHES = 4_000_000
 
 
 def is_small(result: Stored) -> bool:
@@ -36,22 +38,34 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def anti_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``other``. A null equals a null."""
-    key = F.struct(*keys).alias("_key")
-    absent = rows.select("*", key).join(other.select(key).distinct(), "_key", "left_anti")
-    return absent.drop("_key")
+    """The rows whose keys do not occur in ``other``. A null equals a null.
+
+    Structs compare that way by themselves. The hash in front only makes them quick to sort.
+    """
+    key = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    known = _keys_typed_as(other, rows, keys).withColumns(key).select(*key).distinct()
+    return rows.withColumns(key).join(known, list(key), "left_anti").drop(*key)
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
     """``anti_join`` for a batch against a table that may be far larger.
 
-    The table is only scanned over the batch's range of the key column ``along``. If the batch
-    measures small, it also filters that scan, so that the table is not shuffled at all.
+    The table is only scanned over the batch's range of the key column ``along``. If the batch is
+    small enough to broadcast the hashes of its keys, they filter that scan, and no more of the
+    table is shuffled than what may match.
     """
-    stored = store(batch, low=F.min(along), high=F.max(along))
-    in_range = F.col(along).between(F.lit(stored.metrics["low"]), F.lit(stored.metrics["high"]))
-    rivals = table.where(in_range | F.col(along).isNull())
-    if is_small(stored):
-        wanted = F.broadcast(stored.frame.select(F.struct(*keys).alias("_wanted")))
-        rivals = rivals.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+    # The bounds travel as text, since Python's dates do not cover all of Spark's.
+    stored = store(batch, low=F.min(along).cast("string"), high=F.max(along).cast("string"))
+    key_type = batch.schema[along].dataType
+    low, high = (F.lit(stored.metrics[end]).cast(key_type) for end in ("low", "high"))
+    in_range = F.col(along).between(low, high)
+    rivals = _keys_typed_as(table, batch, keys).where(in_range | F.col(along).isNull())
+    if stored.n_rows <= BROADCAST_MAX_HASHES:
+        wanted = F.broadcast(stored.frame.select(F.xxhash64(*keys).alias("_wanted")))
+        rivals = rivals.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
     return anti_join(stored.frame, rivals, keys)
+
+
+def _keys_typed_as(frame: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal values only have equal hashes if they are of the same type."""
+    return frame.select(*(F.col(key).cast(model.schema[key].dataType) for key in keys))

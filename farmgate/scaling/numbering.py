@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farmgate.scaling.joins import broadcast_if_small
 from farmgate.scaling.scratch import materialize
+from farmgate.session import shuffle_width
 
 _LANES_PER_TASK = 8
 
@@ -29,7 +30,8 @@ def number_rows(
         .withColumns({"_slice": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
     )
     slice_key = [*group_by, "_slice"]
-    rows_before = F.sum("size").over(Window.partitionBy(*group_by).orderBy("_slice")) - F.col("size")
+    so_far = Window.partitionBy(*group_by).orderBy("_slice")
+    rows_before = F.sum("size").over(so_far) - F.col("size")
     shifts = (
         sliced.groupBy(*slice_key)
         .agg(F.count("*").alias("size"), F.min("_tick").alias("first_tick"))
@@ -46,8 +48,7 @@ def assign_ids(rows: DataFrame, keys: Sequence[str], taken: DataFrame) -> DataFr
     Rows are dealt into lanes by a hash of their key, and the lanes count upwards in step. The
     ids are unique by construction, nearly dense, and the same when a task or a load is repeated.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_lanes = _LANES_PER_TASK * n_tasks
+    n_lanes = _LANES_PER_TASK * shuffle_width(rows.sparkSession)
     highest = taken.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     step = F.row_number().over(Window.partitionBy("_lane").orderBy(*keys)).cast("bigint") - 1
     return (

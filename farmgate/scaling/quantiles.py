@@ -1,62 +1,90 @@
 """Exact quartiles of groups of any size.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here the
-values are counted, and the counts are added up in narrow bands. The band totals show which
-bands hold the wanted ranks, and only those bands are sorted.
+values are counted first. If that leaves many rows, the counts are added up in narrow bands. The
+band totals show which bands hold the wanted ranks, and only those bands are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmgate.functions.text import any_of
-from farmgate.scaling.scratch import materialize
-
-SHARES = {"q1": Decimal("0.25"), "median": Decimal("0.50"), "q3": Decimal("0.75")}
-
-# Bands are about 0.1% wide, so all prices that a decimal(12,2) can hold fall into 48,000 bands.
-_BANDS_PER_LOG_UNIT = 1024
-
-
-def value_counts(frame: DataFrame, keys: Sequence[str], value: str = "price") -> DataFrame:
-    """The number of ``copies`` of each non-null value in each group, from one pass over rows."""
-    known = frame.dropna(subset=[*keys, value])
-    return materialize(known.groupBy(*keys, value).agg(F.count("*").alias("copies")))
-
-
-def quartiles(counts: DataFrame, keys: Sequence[str], value: str = "price") -> DataFrame:
-    """``n``, ``q1``, ``median`` and ``q3`` of each group of ``value_counts``.
-
-    The quantile for share p lies at position p * (n - 1) of the sorted values, interpolated
-    linearly. Decimal values give exact decimal quartiles.
-    """
-    number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    banded = counts.withColumn("band", band)
-    wanted_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("copies"))
-        .transform(_rank_within, keys, "band")
-        .where(any_of(_holds(rank) for share in SHARES.values() for rank in _ranks_around(share)))
-        .drop("copies")
-    )
-    ranked = banded.join(wanted_bands, [*keys, "band"]).withColumn(
-        "first_rank", F.col("first_rank") + _copies_before([*keys, "band"], value)
-    )
-    return _interpolate(ranked, keys, value)
-
-
-def quartiles_of_few_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``quartiles`` without bands, for values from a small domain such as numbers of days."""
-    return _interpolate(_rank_within(counts, keys, value), keys, value)
+from farmgate.scaling.joins import broadcast_if_small
+from farmgate.scaling.scratch import store
+
+SHARES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+# Up to this many counts in all, sorting each group in one task is quicker than finding bands.
+MAX_COUNTS_WITHOUT_BANDS = 500_000
+
+# Bands are about 0.4% wide, so all prices that a decimal(12,2) can hold fall into 12,000 bands.
+_BANDS_PER_LOG_UNIT = 256
+
+
+@dataclass(frozen=True)
+class ValueCounts:
+    """The number of ``copies`` of each value in each group, as a written table."""
+
+    frame: DataFrame
+    keys: list[str]
+    value: str
+    max_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], value: str = "price") -> ValueCounts:
+        """Count in one pass over the rows. Those with a null key or value are left out."""
+        groups = rows.dropna(subset=[*keys, value]).groupBy(*keys, value)
+        counted = store(groups.agg(F.count("*").alias("copies")))
+        return cls(counted.frame, list(keys), value, counted.n_rows)
+
+    def where(self, condition: Column) -> ValueCounts:
+        """The counts of some groups or values."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def quartiles(self) -> DataFrame:
+        """``n``, ``q1``, ``median`` and ``q3`` of each group.
+
+        The quantile for share p lies at position p * (n - 1) of the sorted values, interpolated
+        linearly. Decimal values give exact decimal quartiles.
+        """
+
+        def quantile(share: float) -> Column:
+            neighbour = F.when(_borders(share), F.col(self.value))
+            low, high = F.min(neighbour), F.max(neighbour)
+            return low + (high - low) * (_position(share) % 1).cast("decimal(2,2)")
+
+        if self.max_rows <= MAX_COUNTS_WITHOUT_BANDS:
+            ranked = _rank_within(self.frame, self.keys, self.value)
+        else:
+            ranked = self._rank_in_wanted_bands()
+        return ranked.groupBy(*self.keys, "n").agg(
+            *(quantile(share).alias(name) for name, share in SHARES.items())
+        )
+
+    def _rank_in_wanted_bands(self) -> DataFrame:
+        number, band_key = F.col(self.value).cast("double"), [*self.keys, "band"]
+        band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+        banded = self.frame.withColumn("band", band)
+        wanted = (
+            banded.groupBy(band_key)
+            .agg(F.sum("copies").alias("copies"))
+            .transform(_rank_within, self.keys, "band")
+            .where(any_of(map(_borders, SHARES.values())))
+            .drop("copies")
+        )
+        first_rank = F.col("first_rank") + _copies_before(band_key, self.value)
+        inside = banded.join(broadcast_if_small(wanted), band_key)
+        return inside.withColumn("first_rank", first_rank)
 
 
 def _copies_before(keys: Sequence[str], order: str) -> Column:
-    return F.sum("copies").over(Window.partitionBy(*keys).orderBy(order)) - F.col("copies")
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("copies").over(so_far) - F.col("copies")
 
 
 def _rank_within(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -64,25 +92,12 @@ def _rank_within(counts: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return counts.withColumns({"first_rank": _copies_before(keys, order), "n": n})
 
 
-def _position(share: Decimal) -> Column:
-    return (F.col("n") - 1) * F.lit(share)
-
-
-def _ranks_around(share: Decimal) -> tuple[Column, Column]:
+def _position(share: float) -> Column:
     # Quarters of a row count are exact in floating point.
-    position = (F.col("n") - 1) * float(share)
-    return F.floor(position), F.ceil(position)
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("first_rank") <= rank) & (rank < F.col("first_rank") + F.col("copies"))
-
+    return (F.col("n") - 1) * share
 
-def _interpolate(ranked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    def quantile(share: Decimal) -> Column:
-        low, high = (F.max(F.when(_holds(rank), F.col(value))) for rank in _ranks_around(share))
-        return low + (high - low) * (_position(share) % 1).cast("decimal(2,2)")
 
-    return ranked.groupBy(*keys, "n").agg(
-        *(quantile(share).alias(name) for name, share in SHARES.items())
-    )
+def _borders(share: float) -> Column:
+    """Whether a row's ranks include one of the two on either side of a quantile's position."""
+    ahead = _position(share) - F.col("first_rank")
+    return (ahead > -1) & (ahead < F.col("copies"))

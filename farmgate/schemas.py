@@ -12,6 +12,9 @@ SERIES_KEY = ("product", "region")
 SACK = "saca"
 DEFAULT_SOURCE = "BOLETIM"
 
+# A file as Spark's binaryFile source gives it.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Crawler output.
 STORED_PAGE = (
     "page_id bigint, run_id bigint, page_kind string, url string, http_status int, "

@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and settings that single steps need."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads and streams run the same stages again and again; keep their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression costs a dozen JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -19,3 +25,39 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle width come from ``spark-submit``."""
     builder = SparkSession.builder.appName("farmgate")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting during a step for which Spark has no option of its own.
+
+    A nested or concurrent step that wants the same value leaves the restoring to the first.
+    """
+    usual = spark.conf.get(key, None)
+    if usual == value:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, usual)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many paths in one task per core, where Spark would start a task for each path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
+def unmerged_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep every core busy after a small shuffle, when the work depends on more than its bytes."""
+    return overridden(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

@@ -9,9 +9,9 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from farmgate.scaling.scratch import store
+from farmgate.sources.tables import conform
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ class JdbcTable:
             self.url, self.name, "id", low or 0, high or 0, self.connections, properties=options
         )
         ours = {theirs: name for name, theirs in self.column_names.items()}
-        return rows.withColumnsRenamed(ours).to(StructType.fromDDL(self.schema))
+        return conform(rows.withColumnsRenamed(ours), self.schema)
 
     def append(self, rows: DataFrame) -> int:
         """Insert rows and return their number. Each connection commits on its own."""
@@ -75,7 +75,7 @@ class JdbcTable:
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         # Computed in full before the database is touched, as the rows may come from this table.
-        ready = store(rows.to(StructType.fromDDL(self.schema)))
+        ready = store(conform(rows, self.schema))
         options = {"truncate": "true", "numPartitions": str(self.connections), **self._options()}
         renamed = ready.frame.withColumnsRenamed(dict(self.column_names))
         renamed.write.jdbc(self.url, self.name, mode, options)

@@ -15,27 +15,31 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farmgate import filesystem
+from farmgate.schemas import BINARY_FILE
+from farmgate.session import batched_listing, unmerged_tasks
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# With these options any text, cent and microsecond comes back as it was written.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_CSV = {"header": "true", "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
-READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV, "multiLine": "true"}}
-WRITE_OPTIONS = {
-    "parquet": {},
+_CSV = {"header": "true", "multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_READ_OPTIONS = {"csv": {**_CSV, "lineSep": "\n"}}
+_WRITE_OPTIONS = {
     "json": {**_MICROSECONDS, "encoding": "UTF-8"},
     "csv": {
-        **_CSV,
+        **_READ_OPTIONS["csv"],
         **_MICROSECONDS,
+        "encoding": "UTF-8",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
@@ -55,14 +59,15 @@ class Source(Protocol):
         """The current rows."""
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def format_reader(spark: SparkSession, file_format: str, schema: str) -> DataFrameReader:
-    """A reader that gives back exactly what ``WRITE_OPTIONS`` wrote."""
-    return spark.read.format(file_format).options(**READ_OPTIONS[file_format]).schema(schema)
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of a schema, in its order and types. A missing column is an error."""
+    fields = StructType.fromDDL(schema)
+    return rows.select(fields.names).to(fields)
 
 
 class _Write(NamedTuple):
@@ -111,12 +116,10 @@ class Table:
 
     def partitions(self) -> DataFrame:
         """The distinct values of the partition columns, from the file listing alone."""
-        folders = self.current_folders()
-        if not folders:
-            return self.read().select(*self.partition_by)
-        reader = self.spark.read.format("binaryFile").schema(f"{self.schema}, write string")
-        listing = reader.option("basePath", self.path).load(folders)
-        return listing.select(*self.partition_by).distinct()
+        types = StructType.fromDDL(self.schema)
+        columns = StructType([types[name] for name in self.partition_by]).toDDL()
+        files = Table(self.spark, self.path, f"{BINARY_FILE}, {columns}", "binaryFile")
+        return files.read().select(*self.partition_by).distinct()
 
     def current_folders(self) -> list[str]:
         """The write folders that make up the current rows."""
@@ -146,16 +149,18 @@ class Table:
         return self._writes(holding=SUCCESS_MARKER)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, write string"
+        schema = StructType.fromDDL(f"{self.schema}, write string")
         if not folders:
             return no_rows(self.spark, schema)
-        reader = format_reader(self.spark, self.file_format, schema).option("basePath", self.path)
-        return reader.load(folders).select(StructType.fromDDL(schema).names)
+        options = {**_READ_OPTIONS.get(self.file_format, {}), "basePath": self.path}
+        with batched_listing(self.spark):
+            rows = self.spark.read.load(folders, self.file_format, schema, **options)
+        return rows.select(schema.names)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
         number = 1 + max((write.number for write in self._writes()), default=0)
         folder = f"{self.path}/write={number:08d}_{mode}_{quote(label, safe='')}"
-        rows = rows.to(StructType.fromDDL(self.schema))
+        rows = conform(rows, self.schema)
         if self.partition_by:
             # One task per partition folder, but adaptive execution splits the oversized ones.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -163,9 +168,10 @@ class Table:
         rows = rows.observe(observation, F.count("*").alias("n_rows"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
+        writer = rows.write.options(**_WRITE_OPTIONS.get(self.file_format, {}))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).save(folder)
+        with unmerged_tasks(rows.sparkSession) if self.partition_by else nullcontext():
+            writer.partitionBy(*self.partition_by).save(folder, self.file_format)
         return observation.get["n_rows"]
 
 
@@ -214,5 +220,5 @@ class PlainFiles:
 
     def read(self) -> DataFrame:
         """The rows. CSV columns are taken by position, under any header and any line ending."""
-        options = {k: v for k, v in READ_OPTIONS[self.file_format].items() if k != "lineSep"}
+        options = _CSV if self.file_format == "csv" else {}
         return self.spark.read.load(self.path, self.file_format, self.schema, **options)

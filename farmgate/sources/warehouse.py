@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,11 @@ class Warehouse:
         return getattr(self, name)
 
     def restore(self, **contents: DataFrame) -> dict[str, int]:
-        """Replace the named tables with given rows, as when moving in from another system."""
-        writes = {name: partial(self.table(name).replace, rows) for name, rows in contents.items()}
+        """Replace the named tables by copies of given rows, in the order in which they come."""
+        writes = {
+            name: partial(dataclasses.replace(self.table(name), sort_by=()).replace, rows)
+            for name, rows in contents.items()
+        }
         return run_together(self.spark, writes)
 
     def register_views(self, *names: str, prefix: str = "") -> None:

@@ -18,6 +18,7 @@ from farmgate.operators.timeseries import monthly_prices, with_change
 from farmgate.plans.running_summary import RunningSummary
 from farmgate.scaling.scratch import materialize
 from farmgate.schemas import MONEY, NATURAL_KEY, SERIES_KEY
+from farmgate.session import overridden
 from farmgate.sources.tables import KeyedTable, Table
 from farmgate.streaming.feed import Feed
 
@@ -80,9 +81,5 @@ def start_summary(feed: Feed, summary: RunningSummary) -> StreamingQuery:
         .groupBy(*NATURAL_KEY)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    usual_store = feed.spark.conf.get(_STATE_STORE)
-    feed.spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
+    with overridden(feed.spark, _STATE_STORE, _ROCKS_DB):
         return feed.start(sightings, write_batch, "update")
-    finally:
-        feed.spark.conf.set(_STATE_STORE, usual_store)

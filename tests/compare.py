@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,7 +20,8 @@ def duck(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -28,6 +31,25 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def texts(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns, or all, as sorted rows of text, for comparing with literals."""
+    shown = result.select(*columns or result.columns)
+    rows = [tuple(None if value is None else str(value) for value in row) for row in tuples(shown)]
+    return sorted(rows, key=lambda row: [value or "" for value in row])
+
+
+def records(data_dir: str, name: str) -> list[dict]:
+    """An input table as plain dictionaries."""
+    return duck(data_dir, f"FROM {name}").to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order. Doubles may differ in their last digits."""
     found = sorted(tuples(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
