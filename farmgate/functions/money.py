@@ -64,7 +64,7 @@ def from_cents(cents: Column) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     """The exact quotient to two places, halves away from zero; null if the divisor is zero.
 
-    ``avg``, and ``/`` on a very wide decimal, first round to six places, which can move the second
+    ``avg``, and ``/`` on a very wide decimal, keep only six places, which can move the final
     rounding by a cent. A dividend of 24 digits leaves the quotient enough places to rule that out.
     """
     return F.try_divide(dividend.cast("decimal(24,2)"), divisor).cast("decimal(18,2)")

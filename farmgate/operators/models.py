@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from farmgate.functions.dates import month_number, month_of
 from farmgate.functions.statistics import mean
 from farmgate.operators.filters import comparable, located
-from farmgate.scaling.joins import broadcast_if_small, is_small
+from farmgate.scaling.joins import broadcast_if_small
 from farmgate.scaling.quantiles import ValueCounts
-from farmgate.scaling.scratch import materialize, store
+from farmgate.scaling.scratch import materialize
 from farmgate.schemas import SERIES_KEY
 
 MONTH_KEY = ["product", "month"]
@@ -27,11 +27,20 @@ _HARMONICS = (1, 2)
 _HALF_WEIGHT_QUOTES = 5
 _HUBER_LOG_ERROR = 0.1
 _REWEIGHTINGS = 10
-
-# The effects of a regional estimate, in fitting order, each with the number of neutral quotes
-# that shrink it. A price further than the limit from its month's median counts as at the limit.
-_EFFECTS = ((["region"], 1), (MONTH_KEY, 1), (list(SERIES_KEY), 5))
+# A trend that ended long ago is not followed beyond ten times, or a tenth of, anything seen.
+_MAX_LOG_DRIFT = math.log(10)
+
+# The effects of a regional estimate in fitting order: their keys, and the number of neutral
+# quotes that shrink them.
+_EFFECTS = {
+    "region_effect": (["region"], 1),
+    "month_effect": (MONTH_KEY, 1),
+    "series_effect": (list(SERIES_KEY), 5),
+}
+# So that neither typos nor floods of copies sway an effect, a price counts as at most 30% off its
+# month's median, and a series' month gains no more weight after ten quotes.
 _MAX_LOG_PREMIUM = math.log(1.3)
+_FULL_WEIGHT_QUOTES = 10
 
 
 def monthly_medians(quotes: DataFrame) -> DataFrame:
@@ -69,13 +78,11 @@ def coverage_adjusted_index(quotes: DataFrame, passes: int = 10) -> DataFrame:
     def add_premium(total: Column, cell: Column) -> Column:
         return total + cell["y"] - F.col("levels")[cell["month"]]
 
-    first = store(fit_levels(series, F.lit(0.0)))
-    levels = first.frame
+    levels = fit_levels(series, F.lit(0.0))
     mean_premium = F.aggregate("cells", F.lit(0.0), add_premium) / F.size("cells")
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "level"))).alias("levels")
     for _ in range(passes - 1):
-        lookup = levels.groupBy("product").agg(by_month)
-        lookup = F.broadcast(lookup) if is_small(first) else materialize(lookup)
+        lookup = broadcast_if_small(levels.groupBy("product").agg(by_month))
         levels = fit_levels(series.join(lookup, "product"), mean_premium)
     return levels.select(*MONTH_KEY, "n_regions", F.exp("level").alias("adjusted_price"))
 
@@ -115,7 +122,9 @@ def forecast_prices(
 
     def forecast(months: pd.DataFrame) -> pd.DataFrame:
         ahead = np.arange(horizon if len(months) >= min_months else 0)
-        prices = np.exp(_trend_and_season(ahead) @ _fit_robustly(months.sort_values("offset")))
+        fitted = _trend_and_season(ahead) @ _fit_robustly(months.sort_values("offset"))
+        seen = np.log(months["median"])
+        prices = np.exp(fitted.clip(seen.min() - _MAX_LOG_DRIFT, seen.max() + _MAX_LOG_DRIFT))
         return pd.DataFrame({"offset": ahead, "forecast_price": prices}).assign(
             product=months["product"].iloc[0], n_train_months=len(months)
         )
@@ -163,28 +172,22 @@ def estimate_prices(training: DataFrame, targets: DataFrame) -> DataFrame:
     premium = F.log(F.col("price") / F.col("baseline_price"))
     bounded = F.greatest(F.least(premium, F.lit(_MAX_LOG_PREMIUM)), F.lit(-_MAX_LOG_PREMIUM))
     # Whole millionths add up to the same sum in any order, which keeps estimates reproducible.
+    millionths = (F.sum((bounded * 1e6).cast("bigint")) / F.count("*")).cast("bigint")
+    weight = F.least(F.count("*"), F.lit(_FULL_WEIGHT_QUOTES))
     cells = materialize(
         training.withColumn("month", month)
         .join(baselines, MONTH_KEY)
         .groupBy(*SERIES_KEY, "month")
-        .agg(F.count("*").alias("n"), F.sum((bounded * 1e6).cast("bigint")).alias("unexplained"))
+        .agg(weight.alias("weight"), millionths.alias("unexplained"))
     )
-    scored = targets.withColumns({"month": month, "explained": F.lit(0)}).join(baselines, MONTH_KEY)
-    for keys, shrinkage in _EFFECTS:
-        fitted = (F.sum("unexplained") / (F.sum("n") + shrinkage)).cast("bigint")
-        effects = broadcast_if_small(cells.groupBy(keys).agg(fitted.alias("effect")))
-        effect = F.coalesce("effect", F.lit(0))
-        cells = (
-            cells.join(effects, keys, "left")
-            .withColumn("unexplained", F.col("unexplained") - F.col("n") * effect)
-            .drop("effect")
-        )
-        scored = (
-            scored.join(effects, keys, "left")
-            .withColumn("explained", F.col("explained") + effect)
-            .drop("effect")
-        )
-    estimate = F.col("baseline_price") * F.exp(F.col("explained") / 1e6)
+    scored = targets.withColumn("month", month).join(baselines, MONTH_KEY)
+    estimate, unexplained = F.col("baseline_price"), F.col("unexplained")
+    for name, (keys, shrinkage) in _EFFECTS.items():
+        fitted = F.sum(F.col("weight") * unexplained) / (F.sum("weight") + shrinkage)
+        effects = broadcast_if_small(cells.groupBy(keys).agg(fitted.cast("bigint").alias(name)))
+        cells = cells.join(effects, keys).withColumn("unexplained", unexplained - F.col(name))
+        scored = scored.join(effects, keys, "left")
+        estimate *= F.exp(F.coalesce(name, F.lit(0)) / 1e6)
     return scored.select(*targets.columns, "baseline_price", estimate.alias("estimated_price"))
 
 

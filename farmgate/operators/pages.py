@@ -11,6 +11,7 @@ from farmgate.functions.markup import links_in
 from farmgate.functions.text import any_of
 from farmgate.operators.bulletins import extract_quotes
 from farmgate.scaling.graph import follow_chains
+from farmgate.scaling.joins import broadcast_if_small
 from farmgate.scaling.scratch import materialize
 
 DEFAULT_HOST = "https://boletins.example"
@@ -67,8 +68,9 @@ def discover_links(
 
 
 def first_fetches(responses: DataFrame) -> DataFrame:
-    """The lowest successful ``page_id`` of each ``run_id`` and ``url``."""
-    return successful(responses).groupBy("run_id", "url").agg(F.min("page_id").alias("page_id"))
+    """The lowest successful ``page_id`` of each ``run_id`` and ``url``, ready for joining."""
+    requests = successful(responses).groupBy("run_id", "url")
+    return broadcast_if_small(requests.agg(F.min("page_id").alias("page_id")))
 
 
 def route_links(
@@ -99,17 +101,19 @@ def audit_crawl_runs(
     responses: DataFrame, host: str = DEFAULT_HOST, products: Sequence[str] = PRODUCT_KEYS
 ) -> DataFrame:
     """Per run: its requests and failures, its routes, and how many led to no page or no quote."""
-    routes = materialize(route_links(responses, host, products))
-    yields = routed_page_quotes(responses, routes).groupBy("page_id", "product").count()
+    target, n_links = ["run_id", "page_id", "product"], F.col("n_links")
+    routes = route_links(responses, host, products)
+    targets = materialize(routes.groupBy(target).agg(F.count("*").alias("n_links")))
+    yields = routed_page_quotes(responses, targets).groupBy(target).count()
     is_fetched = F.col("page_id").isNotNull()
     outcomes = (
-        routes.join(yields, ["page_id", "product"], "left")
+        targets.join(yields, target, "left")
         .groupBy("run_id")
         .agg(
-            F.count("*").alias("n_routes"),
-            F.count_if(~is_fetched).alias("n_unfetched"),
-            F.count_if(is_fetched & F.col("count").isNull()).alias("n_empty"),
-            F.sum("count").alias("n_quotes"),
+            F.sum(n_links).alias("n_routes"),
+            F.sum(F.when(~is_fetched, n_links)).alias("n_unfetched"),
+            F.sum(F.when(is_fetched & F.isnull("count"), n_links)).alias("n_empty"),
+            F.sum(n_links * F.col("count")).alias("n_quotes"),
         )
     )
     requests = responses.groupBy("run_id").agg(
@@ -127,16 +131,21 @@ def follow_pagination(
 
     A chain stays within its run and ends at a missing link, a missing page or a loop.
     """
-    next_links = F.filter(links_in(F.col("html")), lambda link: link["rel"] == "next")
-    successors = (
+    fetches = first_fetches(responses)
+
+    def pages_behind(links: DataFrame, name: str) -> DataFrame:
+        found = links.join(fetches.withColumnRenamed("page_id", name), ["run_id", "url"])
+        return found.select(F.col("page_id").alias("node"), name)
+
+    marked_next = F.filter(links_in(F.col("html")), lambda link: link["rel"] == "next")
+    next_links = (
         decode_pages(responses)
-        .select("run_id", F.col("page_id").alias("node"), F.inline(F.slice(next_links, 1, 1)))
-        .select("run_id", "node", absolute_url(F.col("href"), host).alias("url"))
-        .join(first_fetches(responses), ["run_id", "url"])
-        .select("node", F.col("page_id").alias("target"))
+        .select("run_id", "page_id", F.inline(F.slice(marked_next, 1, 1)))
+        .withColumn("url", absolute_url(F.col("href"), host))
     )
-    routes = route_links(responses, host, products)
-    starts = routes.select(F.col("page_id").alias("start")).dropna().distinct()
+    successors = pages_behind(next_links, "target")
+    linked = pages_behind(discover_links(responses, host, products), "start")
+    starts = linked.select("start").distinct()
     return (
         follow_chains(materialize(starts), successors)
         .join(responses, F.col("node") == F.col("page_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farmgate.functions.statistics import exact_mean, rounded_mean
@@ -39,15 +39,22 @@ def top_products(quotes: DataFrame, as_of: date | None = None, k: int = TOP_PROD
 
 def top_regions(rows: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
     """The regions with the highest mean price, listed from the lowest up as a bar chart draws."""
-    dearest_first = (F.desc("mean"), F.asc("region"))
-    means = located(as_priced(rows)).groupBy("region").agg(exact_mean("price").alias("mean"))
+    means = (
+        as_priced(rows)
+        .dropna(subset=["region", "price"])
+        .groupBy("region")
+        .agg(exact_mean("price").alias("mean"))
+    )
+    dearest_first = F.sort_array(F.collect_list(F.struct(-F.col("mean"), "region", "mean")))
     return (
-        means.orderBy(*dearest_first)
+        means.orderBy(F.desc("mean"), "region")
         .limit(k)
+        .agg(dearest_first.alias("top"))
+        .select(F.posexplode("top").alias("index", "entry"))
         .select(
-            "region",
-            F.col("mean").cast("double").alias("avg_price"),
-            F.row_number().over(Window.orderBy(*dearest_first)).alias("price_rank"),
+            "entry.region",
+            F.col("entry.mean").cast("double").alias("avg_price"),
+            (F.col("index") + 1).alias("price_rank"),
         )
         .orderBy(F.desc("price_rank"))
     )

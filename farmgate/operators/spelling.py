@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farmgate.functions.regions import fold
 from farmgate.operators.filters import located
 from farmgate.scaling.graph import connected_components
+from farmgate.scaling.joins import broadcast_if_small
 from farmgate.scaling.scratch import materialize
 from farmgate.session import shuffle_width
 
@@ -40,7 +41,7 @@ def spelling_groups(quotes: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("n_quotes"), "region"))["region"].alias("canonical_region"),
         F.count("*").alias("group_size"),
     )
-    return grouped.join(groups, "group").drop("group")
+    return grouped.join(broadcast_if_small(groups), "group").drop("group")
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:

@@ -61,3 +61,14 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
 def unmerged_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep every core busy after a small shuffle, when the work depends on more than its bytes."""
     return overridden(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+def narrowed_shuffles(spark: SparkSession, n_tasks: int) -> AbstractContextManager[None]:
+    """Give shuffles at most this many partitions."""
+    width = min(n_tasks, shuffle_width(spark))
+    return overridden(spark, "spark.sql.shuffle.partitions", str(width))
+
+
+def packed_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task read up to about a thousand tiny files, where Spark would stop at 32."""
+    return overridden(spark, "spark.sql.files.openCostInBytes", "128k")

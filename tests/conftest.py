@@ -24,7 +24,8 @@ def pytest_addoption(parser):
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, for the tests that lose the first.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from farmgate import schemas
@@ -13,7 +14,7 @@ from farmgate.sources.curated import curated_csv, open_curated, refresh_summary
 from farmgate.sources.partitioned import MonthlyHistory
 from farmgate.sources.quarantine import Quarantine
 from farmgate.sources.raw import RawLayer
-from farmgate.sources.raw_files import read_raw_files
+from farmgate.sources.raw_files import read_raw_files, unpack_raw_files
 from farmgate.sources.snapshots import Snapshots
 from farmgate.sources.tables import KeyedTable, Table
 from farmgate.sources.warehouse import Warehouse
@@ -62,6 +63,19 @@ def test_files_of_a_write_that_died_while_committing_stay_invisible(spark, table
     assert_rows(table.read(), [(0,)])
 
 
+def test_retried_tasks_neither_repeat_nor_miscount_rows(spark, table, lake):
+    def die_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    shaky = spark.range(200, numPartitions=2).mapInArrow(die_once_at_the_end, "id bigint")
+    assert table.append(shaky) == table.read().distinct().count() == table.read().count() == 200
+
+    archive = shaky.selectExpr("id || '.json' AS file_name", "'[]' AS content")
+    assert unpack_raw_files(archive, lake.raw) == len(list(Path(lake.raw).glob("*.json"))) == 200
+
+
 def test_rows_that_lack_a_column_are_refused(spark, table):
     with pytest.raises(Exception, match="`id`"):
         table.append(spark.range(1).toDF("other"))
