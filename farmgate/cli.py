@@ -35,7 +35,7 @@ from farmgate.queries import (
 )
 from farmgate.session import batched_listing, build_session
 from farmgate.sources.tables import PlainFiles
-from farmgate.sources.warehouse import Warehouse
+from farmgate.sources.warehouse import TABLE_NAMES, Warehouse
 from farmgate.streaming.catalog import STREAMS
 from farmgate.streaming.feed import Feed
 
@@ -101,6 +101,11 @@ def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_dashboard(spark, _lake(options), view).datasets["headline"]
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a warehouse table that has grown by many small appends."""
+    Warehouse(spark, _lake(options).warehouse).table(options.table).compact()
+
+
 def _status(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show which layer each report would be served from."""
     return source_report(spark, _lake(options))
@@ -162,6 +167,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--start", type=date.fromisoformat)
     sub.add_argument("--end", type=date.fromisoformat)
 
+    command(_compact, has_result=False).add_argument("table", choices=TABLE_NAMES)
     command(_status)
     command(_sql).add_argument("statement")
 

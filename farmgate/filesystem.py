@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -32,9 +33,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in a folder matches a glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
 def child_names(spark: SparkSession, folder: str, holding: str = "") -> list[str]:
     """The sorted names in a folder; with ``holding``, only subfolders that hold that file."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, pattern = locate(spark, f"{literal}/*/{holding}")
-    found = [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
+    found = [status.getPath().toString() for status in _glob(spark, folder, f"*/{holding}")]
     return sorted(path.split("/")[-2 if holding else -1] for path in found)
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = locate(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(location) or ()

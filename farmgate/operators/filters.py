@@ -30,7 +30,7 @@ def located(quotes: DataFrame) -> DataFrame:
 
 
 def comparable(quotes: DataFrame, unit: str = SACK) -> DataFrame:
-    """The dated, positive quotes in one unit. Prices are never converted between units."""
+    """The dated, positive quotes in one unit. Those in other units are left out."""
     return dated(positive(quotes)).where(F.col("unit") == unit)
 
 

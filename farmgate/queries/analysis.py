@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farmgate.operators import distributions, outliers, rankings, summaries, timeseries
+from farmgate.operators import distributions, outliers, rankings, summaries, timeseries, units
 from farmgate.operators.filters import positive
 from farmgate.plans.explore import run_exploration
 from farmgate.plans.lake import Lake
@@ -20,6 +20,11 @@ def monthly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.monthly_change(read_input(spark, data_dir, "quotes"))
 
 
+def monthly_change_per_sack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``monthly_price_change`` with prices per kilogram and per tonne converted to sacks first."""
+    return timeseries.monthly_change(units.convert_to_sacks(read_input(spark, data_dir, "quotes")))
+
+
 def top_products_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most quoted products of the year up to ``AS_OF``, with reach and price range."""
     return rankings.top_products(read_input(spark, data_dir, "quotes"), AS_OF)
@@ -74,3 +79,8 @@ def trailing_sigma_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's statistics once the three-sigma test, repeated, finds nothing more."""
     return outliers.sigma_clipping(read_input(spark, data_dir, "quotes"))
+
+
+def suggest_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that a wrong sign, decimal mark or unit would explain, with the likely value."""
+    return units.suggest_corrections(read_input(spark, data_dir, "quotes"))

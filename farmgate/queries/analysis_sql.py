@@ -11,12 +11,45 @@ from farmgate.queries.shared_sql import (
     percent_change,
 )
 
-MONTHLY_CHANGE = f"""
-SELECT *, {percent_change("avg_price", "prev_avg_price")} AS pct_change
-FROM (SELECT *, lag(avg_price) OVER (PARTITION BY product ORDER BY month) AS prev_avg_price
-      FROM (SELECT product, {MONTH} AS month, {ROUNDED_MEAN} AS avg_price, count(*) AS n_quotes
-            FROM quotes WHERE ref_date IS NOT NULL AND price > 0 GROUP BY ALL))
-ORDER BY product, month"""
+
+def _monthly_change(quotes: str) -> str:
+    return f"""
+    SELECT *, {percent_change("avg_price", "prev_avg_price")} AS pct_change
+    FROM (SELECT *, lag(avg_price) OVER (PARTITION BY product ORDER BY month) AS prev_avg_price
+          FROM (SELECT product, {MONTH} AS month, {ROUNDED_MEAN} AS avg_price, count(*) AS n_quotes
+                FROM {quotes} WHERE ref_date IS NOT NULL AND price > 0 GROUP BY ALL))
+    ORDER BY product, month"""
+
+
+def _per_sack(price: str, unit: str) -> str:
+    return f"""({price})::DECIMAL(24,4) * CASE coalesce({unit}, 'saca')
+        WHEN 'saca' THEN 1.00 WHEN 'kg' THEN 60.00 WHEN 'tonelada' THEN 0.06 END"""
+
+
+_CONVERTED = f"""(
+    SELECT * REPLACE (try_cast({_per_sack("price", "unit")} AS DECIMAL(12,2)) AS price)
+    FROM quotes)"""
+
+MONTHLY_CHANGE = _monthly_change("quotes")
+
+MONTHLY_CHANGE_PER_SACK = _monthly_change(_CONVERTED)
+
+PRICE_CORRECTIONS = f"""
+WITH slips(cause, factor, other_unit) AS (
+    VALUES ('sign', -1.00, NULL), ('decimal_mark', 0.01, NULL), ('decimal_mark', 0.10, NULL),
+           ('decimal_mark', 10.00, NULL), ('decimal_mark', 100.00, NULL),
+           ('unit', 1.00, 'saca'), ('unit', 1.00, 'kg'), ('unit', 1.00, 'tonelada')),
+attempts AS (
+    SELECT quotes.*, typical_price, cause,
+           try_cast(price * factor AS DECIMAL(12,2)) AS suggested_price,
+           coalesce(other_unit, unit) AS suggested_unit,
+           {_per_sack("price", "unit")} / typical_price AS before,
+           {_per_sack("price * factor", "suggested_unit")} / typical_price AS after
+    FROM quotes JOIN (SELECT product, median(price::DOUBLE) AS typical_price
+                      FROM {_CONVERTED} WHERE price > 0 GROUP BY product) USING (product), slips)
+SELECT * EXCLUDE (before, after) FROM attempts
+WHERE (price < 0 OR before NOT BETWEEN 1 / 3 AND 3) AND after BETWEEN 1 / 1.4 AND 1.4
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY greatest(after, 1 / after)) = 1"""
 
 TOP_PRODUCTS = f"""
 SELECT product, count(*) AS n_quotes, count(DISTINCT region) AS n_regions,

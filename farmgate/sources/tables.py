@@ -137,6 +137,10 @@ class Table:
         """Make these rows the whole table and return their number."""
         return self._write(rows, "replace", label)
 
+    def compact(self) -> int:
+        """Rewrite the current rows as one write of evenly sized files; return their number."""
+        return self.replace(self.read().hint("rebalance"))
+
     def _writes(self, holding: str = "") -> list[_Write]:
         names = filesystem.child_names(self.spark, self.path, holding)
         return sorted(
@@ -201,7 +205,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, label: str = "") -> int:
         """Insert or update rows with distinct keys, and return their number."""
         if len(self.current_folders()) >= self.compact_after:
-            self.replace(self.read())
+            self.compact()
         return self.append(rows, label)
 
 

@@ -57,6 +57,7 @@ LINES = [
     *[("soja", "SEM ESTADO", "2024-01-01", "2.00", "saca", NOON)] * 30,
 ]
 
+# Broken accents and unreadable values, made up for the tests.
 RAW_QUOTES = [
     ("\u2003Café\u0085", " sÃ£o josÃ© ", "\u00a029/02/2024\n", 2.675, None, None, SKIPPED_TIME),
     ("café", "SÃO JOSÉ", "2024-2-29", None, "2,675", "", None),
@@ -70,6 +71,7 @@ RAW_QUOTES = [
     ],
 ]
 
+# Odd names and malformed JSON, made up for the tests.
 RAW_FILES = {
     "_escondido.json": raw_json(("soja", "X - MT", "1/2/2024", 1)),
     "a b+c%20:ç/*.json": raw_json(("soja", "X - MT", "1/2/2024", "1,00", "kg", SKIPPED_TIME)),

@@ -11,6 +11,9 @@ from farmgate.plans.lake import Lake
 from farmgate.session import build_session
 from tests.awkward import write_with_awkward_rows
 
+# Tests are many short jobs, which the optimising compiler only slows down.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -27,6 +30,7 @@ def spark():
             # Two attempts per task, for the tests that lose the first.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so the tests use one with clock changes.

@@ -16,6 +16,7 @@ def test_files_become_a_warehouse_that_sql_and_reports_can_read(spark, tmp_path,
 
     main(["transform", *lake, "--run-time", "2024-03-01T02:00:00"])
     main(["load", *lake, "--snapshot", "20240301_020000"])
+    main(["compact", "quotes", *lake])
     main(["sql", "SELECT name, state FROM dim_region", *lake, "--output", str(tmp_path / "out")])
     main(["report", *lake, "--as-of", "2024-12-31"])
 

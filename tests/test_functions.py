@@ -1,4 +1,4 @@
-"""The column expressions, value by value. The broken accents are made up for the tests."""
+"""The column expressions, value by value."""
 
 import statistics
 from decimal import Decimal
@@ -64,6 +64,7 @@ TEXT_CASES = {
     text.product_name: {"SOJA": "soja", "\t Café\u00a0": "café", " \n": None, "": None, None: None},
     text.region_name: {
         "mato  grosso ": "MATO  GROSSO",
+        # Broken accents, made up for the test.
         "SÃ£o JosÃ© do AÃ§u": "SÃO JOSÉ DO AÇU",
         "ParÃ¡": "PARÃ¡",
         "straße\u3000": "STRASSE",

@@ -1,7 +1,4 @@
-"""What ``JdbcTable`` asks of Spark's JDBC source, which is stubbed: no database is started.
-
-The address and the password are made up for the test.
-"""
+"""What ``JdbcTable`` asks of Spark's JDBC source, which is stubbed: no database is started."""
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -15,6 +12,7 @@ from tests.compare import texts
 
 @pytest.fixture
 def table(spark):
+    # A made-up address and password; nothing is connected to.
     secret = {"password": "made-up"}
     return JdbcTable(spark, "jdbc:none:x", "precos", schemas.HISTORY, secret, PORTUGUESE_COLUMNS, 4)
 

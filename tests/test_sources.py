@@ -1,4 +1,4 @@
-"""Tables, snapshots, raw files and the monthly layout. The broken files are made up."""
+"""Tables, snapshots, raw files and the monthly layout."""
 
 import os
 from datetime import date
@@ -160,6 +160,7 @@ def test_missing_or_empty_raw_folder_gives_nothing(spark, lake):
 
 def test_unreadable_files_are_set_aside_once_with_their_content(spark, lake):
     whole = raw_json(("soja", "A", "1/1/2024", 1.5), ("soja", "A", "1/1/2024", "1.5"))
+    # Corrupted files, made up for the test.
     broken = {"cut.json": whole[:-3], "twice.json": whole * 2, "object.json": "{}", "0.json": ""}
     write_files(lake.raw, {"ok.json": whole, "none.json": " [] ", "x.json.tmp": whole, **broken})
     Path(lake.raw, "latin.json").write_bytes(raw_json(("café",)).encode("latin-1"))

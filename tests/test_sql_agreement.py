@@ -51,6 +51,7 @@ STATEMENTS = {
     warehouse.snapshot_diff: warehouse_sql.SNAPSHOT_CHANGES,
     warehouse.reconcile_snapshot_history: warehouse_sql.LAYER_DRIFT,
     analysis.monthly_price_change: analysis_sql.MONTHLY_CHANGE,
+    analysis.monthly_change_per_sack: analysis_sql.MONTHLY_CHANGE_PER_SACK,
     analysis.top_products_last_year: analysis_sql.TOP_PRODUCTS,
     analysis.sigma_anomalies: analysis_sql.SIGMA_ANOMALIES,
     analysis.exploratory_report: analysis_sql.EXPLORATORY_STATISTICS,
@@ -62,6 +63,7 @@ STATEMENTS = {
     analysis.price_vs_quote_count: analysis_sql.PRICE_VS_QUOTE_COUNT,
     analysis.trailing_sigma_alerts: analysis_sql.TRAILING_ALERTS,
     analysis.iterative_sigma_clipping: analysis_sql.CLIPPED_STATISTICS,
+    analysis.suggest_price_corrections: analysis_sql.PRICE_CORRECTIONS,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_FIGURES,
     dashboard.summary_dashboard: dashboard_sql.SUMMARY_FIGURES,
     dashboard.search_quotes: dashboard_sql.SEARCH_HITS,

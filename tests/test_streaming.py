@@ -1,6 +1,6 @@
 """Each stream is killed after a batch was written but before Spark recorded it, then resumed.
 
-Later deliveries repeat earlier rows and bring late ones. The broken files are made up.
+Later deliveries repeat earlier rows and bring late ones.
 """
 
 import os
@@ -46,6 +46,7 @@ def test_history_gets_each_quote_once_however_late_its_file(spark, feed, lake, d
     quarantine = Quarantine(spark, lake.quarantine)
     history.replace(quotes(spark, [("soja", None, None, "1.00", "kg")]))
     first = raw_json(("Soja", None, None, 1), ("soja", "a", None, 2), (None, "a", None, 3))
+    # The truncated and the empty file are made up for the test.
     write_files(feed.landing_dir, {"b.json": first, "cut.json": first[:9], "empty.json": ""})
     drain("history", killed_after="quotes")
     drain("history")
