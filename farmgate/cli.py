@@ -12,6 +12,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farmgate import schemas
+from farmgate.operators.bulletins import extract_quotes
+from farmgate.operators.column_roles import extract_quotes_by_role
 from farmgate.operators.filters import QuoteFilter
 from farmgate.operators.pages import DEFAULT_HOST, PRODUCT_KEYS
 from farmgate.plans.chain import run_chain
@@ -34,6 +36,7 @@ from farmgate.queries import (
     warehouse,
 )
 from farmgate.session import batched_listing, build_session
+from farmgate.sources.snapshots import SnapshotNotFound
 from farmgate.sources.tables import PlainFiles
 from farmgate.sources.warehouse import TABLE_NAMES, Warehouse
 from farmgate.streaming.catalog import STREAMS
@@ -61,7 +64,9 @@ def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _collect(spark: SparkSession, options: Namespace) -> None:
     """Append the quotes of stored crawl responses to the raw layer."""
-    run_collect(_responses(spark, options), _lake(options).raw, options.host, options.products)
+    responses, raw_dir = _responses(spark, options), _lake(options).raw
+    extract = extract_quotes_by_role if options.by_role else extract_quotes
+    run_collect(responses, raw_dir, options.host, options.products, extract)
 
 
 def _transform(spark: SparkSession, options: Namespace) -> None:
@@ -150,6 +155,7 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--pages", required=True, help="Parquet table of stored responses")
         sub.add_argument("--host", default=DEFAULT_HOST, help="put before relative links")
         sub.add_argument("--products", nargs="+", default=PRODUCT_KEYS)
+    collect.add_argument("--by-role", action="store_true", help="infer columns, not by position")
     for sub in (command(_transform, has_result=False), chain):
         sub.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
 
@@ -186,9 +192,12 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A result is written to ``--output``, or else its first rows are shown."""
     options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s  %(message)s")
     logging.getLogger("farmgate").setLevel(logging.INFO)
-    result = options.run(build_session(), options)
+    try:
+        result = options.run(build_session(), options)
+    except SnapshotNotFound as error:
+        raise SystemExit(f"farmgate: {error}") from None
     if result is None:
         return
     if options.output:

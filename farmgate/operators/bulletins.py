@@ -76,24 +76,29 @@ def wide_rows(tables: DataFrame) -> DataFrame:
     return rows.where(F.size("cells") >= MIN_CELLS)
 
 
-def data_rows(tables: DataFrame) -> DataFrame:
-    """The wide rows that name a place. ``region`` and ``date_text`` are their first two cells."""
-    first_two = {"region": F.get("cells", 0), "date_text": F.get("cells", 1)}
-    return wide_rows(tables).withColumns(first_two).where(F.col("region") != "")
-
-
-def extract_quotes(pages: DataFrame) -> DataFrame:
-    """One raw quote per data row whose last cell reads as money, with ``price`` and ``unit``."""
-    last_cell = F.try_element_at("cells", F.lit(-1))
+def read_quotes(rows: DataFrame, region: Column, date: Column, price: Column) -> DataFrame:
+    """One raw quote per wide row that names a place and a price in the columns of these indexes."""
+    price_text = F.get("cells", price)
+    fields = {
+        "region": F.get("cells", region),
+        "date_text": F.get("cells", date),
+        "price": parse_money(price_text),
+        "unit": unit_of(price_text),
+    }
     return (
-        data_rows(select_price_tables(pages))
-        .withColumns({"price": parse_money(last_cell), "unit": unit_of(last_cell)})
-        .where(F.col("price").isNotNull())
+        rows.withColumns(fields)
+        .where((F.col("region") != "") & F.col("price").isNotNull())
         .withColumnRenamed("fetched_at", "collected_at")
         .drop("caption", "header_text", "headers", "cells")
     )
 
 
+def extract_quotes(pages: DataFrame) -> DataFrame:
+    """The raw quotes of the price tables, by position: place first, date second, price last."""
+    rows = wide_rows(select_price_tables(pages))
+    return read_quotes(rows, region=F.lit(0), date=F.lit(1), price=F.size("cells") - 1)
+
+
 def as_raw_records(quotes: DataFrame) -> DataFrame:
     """Extracted quotes in the form of the raw layer, where each table counts as one file."""
     return quotes.withColumns(
@@ -108,9 +113,11 @@ def as_raw_records(quotes: DataFrame) -> DataFrame:
 
 def align_cells(pages: DataFrame) -> DataFrame:
     """Every figure after the place and date of a data row, under the header of its column."""
-    rows = data_rows(select_price_tables(pages)).where(F.col("row_idx") > 0)
     return (
-        rows.select("*", F.posexplode("cells").alias("col_idx", "cell_text"))
+        wide_rows(select_price_tables(pages))
+        .withColumns({"region": F.get("cells", 0), "date_text": F.get("cells", 1)})
+        .where((F.col("row_idx") > 0) & (F.col("region") != ""))
+        .select("*", F.posexplode("cells").alias("col_idx", "cell_text"))
         .where(F.col("col_idx") >= MIN_CELLS - 1)
         .withColumns(
             {"header": F.get("headers", "col_idx"), "amount": parse_money(F.col("cell_text"))}

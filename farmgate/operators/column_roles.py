@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmgate.functions.dates import parse_date
-from farmgate.functions.money import parse_money, unit_of
-from farmgate.operators.bulletins import select_price_tables, wide_rows
+from farmgate.operators.bulletins import read_quotes, select_price_tables, wide_rows
 from farmgate.scaling.joins import join_side
 from farmgate.scaling.scratch import materialize, store
 
@@ -54,22 +53,11 @@ def infer_column_roles(tables: DataFrame) -> DataFrame:
 def extract_quotes_by_role(pages: DataFrame) -> DataFrame:
     """Like ``extract_quotes``, but reading each table by its inferred columns."""
     tables = materialize(select_price_tables(pages).drop("caption", "header_text"))
-    roles = infer_column_roles(tables).select(*_TABLE, *(f"{role}_col" for role in ROLES))
-    region, date, price = (F.get("cells", f"{role}_col") for role in ("region", "date", "price"))
-    return (
-        wide_rows(tables.join(roles, list(_TABLE)))
-        .select(
-            *_TABLE,
-            "row_idx",
-            "product",
-            region.alias("region"),
-            date.alias("date_text"),
-            parse_money(price).alias("price"),
-            unit_of(price).alias("unit"),
-            F.col("fetched_at").alias("collected_at"),
-        )
-        .where((F.col("region") != "") & F.col("price").isNotNull())
-    )
+    indexes = {role: f"{role}_col" for role in ROLES}
+    roles = infer_column_roles(tables).select(*_TABLE, *indexes.values())
+    rows = wide_rows(tables.join(roles, list(_TABLE)))
+    quotes = read_quotes(rows, **{role: F.col(index) for role, index in indexes.items()})
+    return quotes.drop(*indexes.values())
 
 
 def _sign(cell: Column) -> Column:

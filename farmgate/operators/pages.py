@@ -91,10 +91,11 @@ def route_links(
     )
 
 
-def routed_page_quotes(responses: DataFrame, routes: DataFrame) -> DataFrame:
-    """The quotes of each routed page and product, extracted once however many links lead there."""
+def routed_pages(responses: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each routed page, decoded, once per product however many links lead to it."""
     wanted = routes.select("page_id", "product").distinct()
-    return extract_quotes(decode_pages(responses.join(wanted, "page_id")))
+    pages = decode_pages(responses.join(wanted, "page_id"))
+    return pages.select("run_id", "page_id", "fetched_at", "product", "html")
 
 
 def audit_crawl_runs(
@@ -104,7 +105,7 @@ def audit_crawl_runs(
     target, n_links = ["run_id", "page_id", "product"], F.col("n_links")
     routes = route_links(responses, host, products)
     targets = materialize(routes.groupBy(target).agg(F.count("*").alias("n_links")))
-    yields = routed_page_quotes(responses, targets).groupBy(target).count()
+    yields = extract_quotes(routed_pages(responses, targets)).groupBy(target).count()
     is_fetched = F.col("page_id").isNotNull()
     outcomes = (
         targets.join(yields, target, "left")

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farmgate.operators.bulletins import as_raw_records
-from farmgate.operators.pages import DEFAULT_HOST, PRODUCT_KEYS, route_links, routed_page_quotes
+from farmgate.operators.bulletins import as_raw_records, extract_quotes
+from farmgate.operators.pages import DEFAULT_HOST, PRODUCT_KEYS, route_links, routed_pages
 from farmgate.scaling.scratch import scratch_scope, store
 from farmgate.sources.raw import RawLayer
 
@@ -30,11 +30,13 @@ def run_collect(
     raw_dir: str,
     host: str = DEFAULT_HOST,
     products: Sequence[str] = PRODUCT_KEYS,
+    extract: Callable[[DataFrame], DataFrame] = extract_quotes,
 ) -> CollectReport:
     """Append the quotes of finished crawl runs to the raw layer, one batch per product and run.
 
     Batches that are stored already are skipped before their pages are parsed, so the job can be
     run again after a stop or on a grown archive. A link listed twice gives its quotes twice.
+    ``extract`` turns pages into quotes, by default reading each table by position.
     """
     spark = responses.sparkSession
     crawled = RawLayer(spark, raw_dir).crawled
@@ -44,7 +46,7 @@ def run_collect(
         )
         pending = routes.frame.join(crawled.partitions(), ["product", "run_id"], "left_anti")
         pending = pending.select("page_id", "product")
-        extracted = store(routed_page_quotes(responses, pending).drop("url", "content_type"))
+        extracted = store(extract(routed_pages(responses, pending)))
         per_link = pending.join(extracted.frame, ["page_id", "product"])
         n_quotes = crawled.append(as_raw_records(per_link)) if extracted.n_rows else 0
     report = CollectReport(routes.n_rows, routes.metrics["n_unfetched"], n_quotes)

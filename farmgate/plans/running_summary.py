@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmgate.operators.summaries import merge_totals, price_totals, summarize_totals
+from farmgate.scaling.joins import join_side
+from farmgate.scaling.scratch import store
 from farmgate.schemas import MONEY, SERIES_KEY
 from farmgate.sources.tables import KeyedTable
 
@@ -22,14 +24,16 @@ class RunningSummary:
         self.table = KeyedTable(spark, path, _SCHEMA, key=SERIES_KEY)
 
     def add(self, quotes: DataFrame, increment: str) -> int:
-        """Merge in the quotes of a named increment; return the number of groups that changed."""
-        return self.add_totals(price_totals(quotes), increment)
+        """Merge in the quotes of a named increment; return the number of groups that changed.
 
-    def add_totals(self, totals: DataFrame, increment: str) -> int:
-        """``add`` for quotes that are summed already. A name seen before changes nothing."""
+        A name seen before changes nothing. The quotes are read even then, because Spark requires
+        that of every batch of a stateful stream.
+        """
+        totals = store(price_totals(quotes))
         if increment in self.table.labels():
             return 0
-        changed = merge_totals(self.table.read(), totals).withColumn("increment", F.lit(increment))
+        touched = self.table.read().join(join_side(totals), list(SERIES_KEY), "left_semi")
+        changed = merge_totals(touched, totals.frame).withColumn("increment", F.lit(increment))
         return self.table.upsert(changed, increment)
 
     def read(self) -> DataFrame:

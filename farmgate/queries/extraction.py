@@ -104,4 +104,5 @@ def infer_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_quotes_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw quotes of the archived pages, read by inferred columns instead of by position."""
-    return column_roles.extract_quotes_by_role(_bulletins(spark, data_dir))
+    quotes = column_roles.extract_quotes_by_role(_bulletins(spark, data_dir))
+    return quotes.select(*_ROW, *_RAW_QUOTE)

@@ -72,3 +72,15 @@ def narrowed_shuffles(spark: SparkSession, n_tasks: int) -> AbstractContextManag
 def packed_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a task read up to about a thousand tiny files, where Spark would stop at 32."""
     return overridden(spark, "spark.sql.files.openCostInBytes", "128k")
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a stream started here keep its state in RocksDB, for state that outgrows the heap."""
+    store = "spark.sql.streaming.stateStore"
+    rocks_db = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with (
+        overridden(spark, f"{store}.providerClass", rocks_db),
+        overridden(spark, f"{store}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        yield

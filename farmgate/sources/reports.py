@@ -23,3 +23,8 @@ def write_reports(spark: SparkSession, builders: Builders, folder: str) -> dict[
         return table.read()
 
     return run_together(spark, {name: partial(write, name) for name in builders})
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a dataset, with the schema that its Parquet files carry."""
+    return spark.read.parquet(*Table(spark, path, schema="").current_folders())

@@ -13,18 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from farmgate import schemas
 from farmgate.operators.cleaning import normalize_records
 from farmgate.operators.filters import dated, located, positive
-from farmgate.operators.summaries import price_totals
 from farmgate.operators.timeseries import monthly_prices, with_change
 from farmgate.plans.running_summary import RunningSummary
-from farmgate.scaling.scratch import materialize
 from farmgate.schemas import MONEY, NATURAL_KEY, SERIES_KEY
-from farmgate.session import overridden
+from farmgate.session import state_on_disk
 from farmgate.sources.tables import KeyedTable, Table
 from farmgate.streaming.feed import Feed
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def monthly_change_table(spark: SparkSession, path: str) -> Table:
     """The table that ``start_monthly_change`` keeps."""
@@ -61,19 +56,19 @@ def start_latest_prices(feed: Feed, table: KeyedTable) -> StreamingQuery:
         .groupBy(*SERIES_KEY)
         .agg(F.max(quote).alias("quote"))
     )
-    return feed.start(newest.select(*SERIES_KEY, "quote.*"), table.upsert, "update")
+    with state_on_disk(feed.spark):
+        return feed.start(newest.select(*SERIES_KEY, "quote.*"), table.upsert, "update")
 
 
 def start_summary(feed: Feed, summary: RunningSummary) -> StreamingQuery:
     """Keep the summary current from landing raw records, counting each distinct quote once.
 
     The state holds the first and the last batch time of every quote; a quote is new while the two
-    are equal. That state grows with the quotes, so it is kept in RocksDB rather than on the heap.
+    are equal. Unlike ``dropDuplicates``, this collapses a flood of copies before the shuffle.
     """
 
     def write_batch(quotes: DataFrame, label: str) -> None:
-        # Stored first, because Spark needs every batch consumed, even one that is merged already.
-        summary.add_totals(materialize(price_totals(quotes.where("is_new"))), label)
+        summary.add(quotes.where("is_new"), label)
 
     sightings = (
         normalize_records(feed.rows(schemas.RAW_RECORD))
@@ -81,5 +76,5 @@ def start_summary(feed: Feed, summary: RunningSummary) -> StreamingQuery:
         .groupBy(*NATURAL_KEY)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    with overridden(feed.spark, _STATE_STORE, _ROCKS_DB):
+    with state_on_disk(feed.spark):
         return feed.start(sightings, write_batch, "update")

@@ -4,8 +4,11 @@ import inspect
 
 import pytest
 
+from farmgate import schemas
 from farmgate.cli import QUERIES, main
-from tests.build import raw_json, write_files
+from farmgate.sources.raw import RawLayer
+from farmgate.sources.reports import read_report
+from tests.build import frame, html_table, raw_json, write_files
 from tests.compare import texts
 
 
@@ -21,9 +24,33 @@ def test_files_become_a_warehouse_that_sql_and_reports_can_read(spark, tmp_path,
     main(["report", *lake, "--as-of", "2024-12-31"])
 
     assert texts(spark.read.parquet(str(tmp_path / "out"))) == [("VILA", "MT")]
+    monthly = read_report(spark, str(tmp_path / "lake/reports/standing/monthly_change"))
+    assert texts(monthly) == [("soja", "2024-02-01", "15.00", "2", None, None)]
     assert "|soja|2|1|15.00|10.00|20.00|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_unknown_snapshot_is_reported_plainly(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no complete snapshot 'yesterday'"):
+        main(["load", "--lake", str(tmp_path), "--snapshot", "yesterday"])
+
+
+def test_collecting_by_role_does_not_take_a_trailing_change_for_the_price(spark, tmp_path):
+    table = html_table(*[("Vila - MT", "01/02/2024", "R$ 120,00", "0,5%")] * 5)
+    pages = [("index", "/", "<a href=/s/>Soja e milho</a>"), ("bulletin", "/s/", table)]
+    rows = [
+        (n, 1, kind, f"http://h{path}", 200, None, html.encode(), "2024-02-02")
+        for n, (kind, path, html) in enumerate(pages)
+    ]
+    stored = str(tmp_path / "pages")
+    frame(spark, schemas.STORED_PAGE, rows).write.parquet(stored)
+
+    main(["collect", "--lake", str(tmp_path), "--pages", stored, "--host", "http://h", "--by-role"])
+
+    records = RawLayer(spark, str(tmp_path / "raw")).read().records
+    expected = [("milho", "120.0")] * 5 + [("soja", "120.0")] * 5
+    assert texts(records, "product", "price_number") == expected
+
+
 def test_query_is_run_by_name(data_dir, capsys):
     main(["query", "headline_metrics", "--data", data_dir])
     assert "n_products" in capsys.readouterr().out
