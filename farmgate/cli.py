@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
@@ -134,6 +134,11 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return QUERIES[options.name](spark, options.data)
 
 
+def _query_list() -> str:
+    lines = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    return "\n".join(["queries:", *lines])
+
+
 def build_parser() -> ArgumentParser:
     """The command line."""
     parser = ArgumentParser(prog="farmgate", description=__doc__)
@@ -184,7 +189,8 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--every", help="keep running, with a batch each interval such as '1 minute'")
 
     sub = command(_query, uses_lake=False)
-    sub.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    sub.formatter_class, sub.epilog = RawDescriptionHelpFormatter, _query_list()
+    sub.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     sub.add_argument("--data", required=True, help="the folder of <table>.parquet inputs")
     return parser
 

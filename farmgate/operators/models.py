@@ -70,7 +70,7 @@ def coverage_adjusted_index(quotes: DataFrame, passes: int = 10) -> DataFrame:
         level = F.avg(F.col("y") - F.col("effect"))
         return (
             rows.select("product", "cells", effect.alias("effect"))
-            .select("product", "effect", F.inline_outer("cells"))
+            .select("product", "effect", F.inline("cells"))
             .groupBy(MONTH_KEY)
             .agg(F.count("*").alias("n_regions"), level.alias("level"))
         )

@@ -132,21 +132,22 @@ def follow_pagination(
 
     A chain stays within its run and ends at a missing link, a missing page or a loop.
     """
-    fetches = first_fetches(responses)
-
-    def pages_behind(links: DataFrame, name: str) -> DataFrame:
-        found = links.join(fetches.withColumnRenamed("page_id", name), ["run_id", "url"])
-        return found.select(F.col("page_id").alias("node"), name)
+    request = ["run_id", "url"]
+    targets = first_fetches(responses).withColumnRenamed("page_id", "target")
+    linked = discover_links(responses, host, products).join(targets, request)
+    starts = linked.select(F.col("target").alias("start")).distinct()
 
     marked_next = F.filter(links_in(F.col("html")), lambda link: link["rel"] == "next")
-    next_links = (
+    # Most pages do not have the word at all, plainly or as entities, and need not be scanned.
+    may_continue = any_of(map(F.col("html").contains, ("next", "&#")))
+    successors = (
         decode_pages(responses)
+        .where(may_continue)
         .select("run_id", "page_id", F.inline(F.slice(marked_next, 1, 1)))
         .withColumn("url", absolute_url(F.col("href"), host))
+        .join(targets, request)
+        .select(F.col("page_id").alias("node"), "target")
     )
-    successors = pages_behind(next_links, "target")
-    linked = pages_behind(discover_links(responses, host, products), "start")
-    starts = linked.select("start").distinct()
     return (
         follow_chains(materialize(starts), successors)
         .join(responses, F.col("node") == F.col("page_id"))

@@ -15,6 +15,8 @@ from farmgate.session import shuffle_width
 # Shorter names differ by one letter too often by chance.
 MIN_FOLDED_LENGTH = 6
 
+_LONG_FORM = 64
+
 
 def spelling_groups(quotes: DataFrame) -> DataFrame:
     """Each region with the most quoted member of its spelling group and the group's size.
@@ -56,6 +58,8 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     pattern = F.concat(
         F.right(form, F.lit(2)), F.left(form, cut), F.lit("?"), F.substr(form, cut + skip + 1)
     )
+    # A note in place of a region would otherwise be shuffled once for each of its characters.
+    key = F.when(F.length(form) - skip > _LONG_FORM, F.sha2(pattern, 256)).otherwise(pattern)
     # The forms are small but their patterns are not, so adaptive execution must not merge tasks.
     n_tasks = shuffle_width(forms.sparkSession)
     return (
@@ -63,6 +67,6 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("skip", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(form) - skip)))
-        .select(F.min(form).over(Window.partitionBy(pattern)).alias("a"), form.alias("b"))
+        .select(F.min(form).over(Window.partitionBy(key)).alias("a"), form.alias("b"))
         .where(F.col("a") != F.col("b"))
     )

@@ -1,7 +1,7 @@
 """Building, repairing and rolling up the star schema.
 
-Dimensions are joined without a hint. They are read from files, so Spark knows their size: it
-broadcasts them while they are small and falls back to a skew-aware shuffle join after that.
+A dimension that is joined as stored needs no hint. Spark knows the size of its files, broadcasts
+it while it is small, and falls back to a skew-aware shuffle join after that.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def build_fact(
     regions = dim_region.groupBy(*REGION_KEY).agg(F.min("id")).toDF("place", "code", "region_id")
     same_region = (F.col("name") == F.col("place")) & F.col("state").eqNullSafe(F.col("code"))
     return (
-        quotes.join(commodities, "product")
+        quotes.join(broadcast_if_small(commodities), "product")
         .join(regions, same_region, "left")
         .select(
             (F.monotonically_increasing_id() + 1).alias("id"),

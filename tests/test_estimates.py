@@ -139,6 +139,7 @@ def test_spelling_groups_of_the_history(spark, data_dir):
 def test_spelling_groups_of_densely_linked_names(spark):
     draw = random.Random(3)
     names = {"".join(draw.choices("AãB1-", k=draw.randint(5, 10))) for _ in range(500)} | {""}
+    names |= {"X" * length for length in range(60, 70)}
     counts = {name: draw.randint(1, 2) for name in sorted(names)}
     rows = quotes(spark, [("x", name, None, "1") for name, n in counts.items() for _ in range(n)])
     assert_rows(spelling.spelling_groups(rows), spelling_groups_by_brute_force(counts))
