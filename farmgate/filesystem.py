@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -44,6 +44,12 @@ def child_names(spark: SparkSession, folder: str, holding: str = "") -> list[str
     return sorted(path.split("/")[-2 if holding else -1] for path in found)
 
 
+def input_files(frame: DataFrame) -> list[str]:
+    """``DataFrame.inputFiles``, fetched from the JVM at once instead of in two calls per file."""
+    strings = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join("\n", frame._jdf.inputFiles()).splitlines()
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, location = locate(spark, f"{literal_folder}/{pattern}")

@@ -4,6 +4,7 @@ Later deliveries repeat earlier rows and bring late ones.
 """
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -122,3 +123,19 @@ def test_alerts_are_raised_once_against_a_baseline_that_stays_fixed(spark, lake,
         ("0.00", "outlier_abaixo_3sigma", "1.0"),
         ("103.01", "outlier_acima_3sigma", "1.0"),
     ]
+
+
+def test_running_stream_takes_files_as_they_land_one_batch_at_a_time(spark, feed, lake):
+    land_parquet(priced(spark, soja=[1]).coalesce(1), feed.landing_dir)
+    running = replace(feed, every="100 milliseconds", max_files_per_batch=1)
+    stream = STREAMS["monthly_change"](running, lake)
+    try:
+        for price in (2, 6):
+            land_parquet(priced(spark, soja=[price]).coalesce(1), feed.landing_dir)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    table = boards.monthly_change_table(spark, f"{lake.reports}/live/monthly_change")
+    after_each = [texts(table.read_labelled(label), "n_quotes") for label in sorted(table.labels())]
+    assert after_each == [[("1",)], [("2",)], [("3",)]]
