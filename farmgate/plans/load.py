@@ -60,10 +60,16 @@ def load_steps(spark: SparkSession, lake: Lake, name: str) -> Iterator[RowsWritt
     csv = Snapshots(spark, lake.processed).read(name, "csv")
     lines = materialize(trim_texts(csv).withColumns(file_order))
     refused = rejected(lines.select("*", violations(line_rules())))
-    Quarantine(spark, lake.quarantine).lines.append_once(refused, name)
-
     batch = within_limits(lines)
-    yield {"quotes": history.append(new_quotes(batch, history.read(), tuple(file_order)), name)}
+
+    intake = {
+        "quotes": lambda: history.append(new_quotes(batch, history.read(), [*file_order]), name),
+        "refused": lambda: Quarantine(spark, lake.quarantine).lines.append_once(refused, name),
+    }
+    written = run_together(spark, intake)
+    if n_refused := written.pop("refused"):
+        log.warning("load: %d lines of %s set aside in %s", n_refused, name, lake.quarantine)
+    yield written
 
     dimensions = {
         "dim_commodity": lambda: products.append(new_commodities(batch, products.read()), name),
