@@ -30,6 +30,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing, and return its absolute URI."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
+    return absolute_uri(spark, path)
+
+
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as a task or another library can use it."""
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 

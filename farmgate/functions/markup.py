@@ -72,14 +72,23 @@ def _scan_pages(scan: Callable[[str], list], element: pa.DataType, html: Column)
     return F.arrow_udf(scan_batch, from_arrow_type(elements))(html)
 
 
-def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    """(tag, attributes, text after the tag). Comments and scripts have an empty tag."""
+def split_markup(html: str) -> Iterator[tuple[str, str, str]]:
+    """(tag, attributes, text after the tag), with entities decoded.
+
+    An end tag starts with a slash. Comments, scripts and the start of the page have an empty tag.
+    """
     parts = _MARKUP.split(html)
+    yield "", "", unescape(parts[0])
     for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
-        yield (tag or "").lower(), attributes, text and unescape(text).strip(WHITE_SPACE)
+        yield (tag or "").lower(), attributes, text and unescape(text)
+
+
+def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
+    return ((tag, names, text.strip(WHITE_SPACE)) for tag, names, text in split_markup(html))
 
 
-def _attribute(attributes: str, wanted: str) -> str | None:
+def attribute(attributes: str, wanted: str) -> str | None:
+    """The value of one of a tag's attributes; None if the tag lacks it."""
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
             return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
@@ -91,8 +100,8 @@ def _scan_links(html: str) -> list[tuple]:
     for tag, attributes, text in _tokens(html):
         if tag in ("a", "/a"):
             texts = []
-            if tag == "a" and (href := _attribute(attributes, "href")) is not None:
-                links.append((href, _attribute(attributes, "rel"), texts))
+            if tag == "a" and (href := attribute(attributes, "href")) is not None:
+                links.append((href, attribute(attributes, "rel"), texts))
         texts.append(text)
     return [(href, rel, "".join(texts)) for href, rel, texts in links]
 
@@ -131,7 +140,7 @@ class _OpenTable:
             return
         (self.rows[-1] if tag == "td" else self.th_texts).append(text)
         if len(self.rows) == 1:
-            self.first_row.append((text, _attribute(attributes, "colspan")))
+            self.first_row.append((text, attribute(attributes, "colspan")))
 
     def finish(self) -> tuple:
         self.close_cell()

@@ -69,6 +69,11 @@ def narrowed_shuffles(spark: SparkSession, n_tasks: int) -> AbstractContextManag
     return overridden(spark, "spark.sql.shuffle.partitions", str(width))
 
 
+def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free a step's shuffle files when it ends, not when they are next collected."""
+    return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def packed_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a task read up to about a thousand tiny files, where Spark would stop at 32."""
     return overridden(spark, "spark.sql.files.openCostInBytes", "128k")

@@ -12,16 +12,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farmgate.sources.inputs import INPUT_SCHEMAS
-
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the input tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

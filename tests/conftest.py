@@ -42,12 +42,19 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, spark, tmp_path_factory) -> str:
-    root = Path(os.environ["TEST_DATA_DIR"])
+def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, spark, data_root, tmp_path_factory) -> str:
     if chosen := request.config.getoption("--tables", None):
-        return str(root / chosen)
+        return str(data_root / chosen)
     folder = tmp_path_factory.mktemp("tables")
-    write_with_awkward_rows(root / "sf0.001", folder)
+    write_with_awkward_rows(data_root / "sf0.001", folder)
     return str(folder)
 
 
