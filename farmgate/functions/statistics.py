@@ -6,6 +6,8 @@ subtracted, which is how running and trailing statistics are kept.
 
 from __future__ import annotations
 
+from fractions import Fraction
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -74,13 +76,28 @@ class Moments(NamedTuple):
         """The sample deviation to the cent, halves away from zero."""
         return from_cents(self._stddev_cents).cast(MONEY)
 
-    def lowest_within(self, sigmas: float) -> Column:
-        """The lowest price that is not more than ``sigmas`` deviations below the mean."""
-        return from_cents(F.ceil(self._mean_cents - sigmas * self._stddev_cents))
+    def nearest_cent(self, sigmas: float) -> Column:
+        """The whole cent nearest to the mean plus ``sigmas`` deviations, which may be negative."""
+        return F.rint(self._mean_cents + sigmas * self._stddev_cents).cast("decimal(18,0)")
+
+    def last_within(self, sigmas: float, nearest: Column) -> Column:
+        """The farthest price that is not beyond that bound, given its ``nearest_cent``.
+
+        Floating point cannot tell a price on the bound from one just past it. With k deviations,
+        x is past it if (n - 1)(nx - total)² > k²n(n squares - total²), which is decided in
+        integers while 38 digits hold them.
+        """
+        n, side, k = self.n, 1 if sigmas > 0 else -1, Fraction(str(sigmas))
+        offset = F.try_multiply(nearest, n) - self.total
+        distance = reduce(F.try_multiply, (offset, offset, n - 1, F.lit(k.denominator**2)))
+        allowed = reduce(F.try_multiply, (self._exact_scatter, n, F.lit(k.numerator**2)))
+        roughly = F.abs(nearest - self._mean_cents) > abs(sigmas) * self._stddev_cents
+        is_past = (F.signum(offset) == side) & F.coalesce(distance > allowed, roughly)
+        return from_cents(F.when(is_past, nearest - side).otherwise(nearest))
 
-    def highest_within(self, sigmas: float) -> Column:
-        """The highest price that is not more than ``sigmas`` deviations above the mean."""
-        return from_cents(F.floor(self._mean_cents + sigmas * self._stddev_cents))
+    @property
+    def _exact_scatter(self) -> Column:
+        return F.try_multiply(self.squares, self.n) - F.try_multiply(self.total, self.total)
 
     @property
     def _mean_cents(self) -> Column:
@@ -90,7 +107,6 @@ class Moments(NamedTuple):
     def _stddev_cents(self) -> Column:
         # The two terms nearly cancel, so they are subtracted as integers while 38 digits hold them.
         n, total, squares = self
-        exact = F.try_multiply(squares, n) - F.try_multiply(total, total)
         close = squares.cast("double") * n - F.pow(total, 2)
-        scatter = F.coalesce(exact.cast("double"), F.greatest(close, F.lit(0.0)))
+        scatter = F.coalesce(self._exact_scatter.cast("double"), F.greatest(close, F.lit(0.0)))
         return F.sqrt(F.try_divide(scatter, n.cast("double") * (n - 1)))

@@ -38,9 +38,11 @@ def _extremes(price: Column) -> list[Column]:
     return [F.min(price).alias("min_price"), F.max(price).alias("max_price")]
 
 
-def _sigma_bounds(sigmas: float) -> dict[str, Column]:
-    moments = Moments.from_columns()
-    return {"lowest": moments.lowest_within(sigmas), "highest": moments.highest_within(sigmas)}
+def _with_sigma_bounds(sums: DataFrame, sigmas: float) -> DataFrame:
+    """Add the ``lowest`` and ``highest`` price that is within ``sigmas`` deviations, exactly."""
+    moments, sides = Moments.from_columns(), {"lowest": -sigmas, "highest": sigmas}
+    near = sums.withColumns({name: moments.nearest_cent(k) for name, k in sides.items()})
+    return near.withColumns({end: moments.last_within(k, F.col(end)) for end, k in sides.items()})
 
 
 def _exceeds_bounds() -> Column:
@@ -57,7 +59,7 @@ def sigma_baseline(quotes: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
         "product_mean": moments.rounded_mean,
         "product_stddev": moments.rounded_stddev,
     }
-    return sums.withColumns({**statistics, **_sigma_bounds(sigmas)}).drop(*Moments._fields)
+    return _with_sigma_bounds(sums.withColumns(statistics), sigmas).drop(*Moments._fields)
 
 
 def flag_anomalies(quotes: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def trailing_sigma_alerts(
         .withColumn("day", F.unix_date("ref_date"))
         .withColumns({name: until(1, name) - until(days + 1, name) for name in Moments._fields})
         .where(moments.n >= min_baseline)
-        .withColumns(_sigma_bounds(sigmas))
+        .transform(_with_sigma_bounds, sigmas)
         .where(_exceeds_bounds())
         .select(
             *day_key,
@@ -161,14 +163,14 @@ def sigma_clipping(quotes: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """
     price, moments = F.col("price"), Moments.from_columns()
     sums = [*Moments.of(price, F.col("copies")).as_columns(), *_extremes(price)]
-    bounds, unsettled = _sigma_bounds(sigmas), _exceeds_bounds().eqNullSafe(True)
+    unsettled = _exceeds_bounds().eqNullSafe(True)
     survives = price.between(F.greatest("lowest", "min_price"), F.least("highest", "max_price"))
 
     counts = product_price_counts(quotes).frame
     remaining, settled = counts, []
     while True:
         tested = store(
-            remaining.groupBy("product").agg(*sums).withColumns(bounds),
+            remaining.groupBy("product").agg(*sums).transform(_with_sigma_bounds, sigmas),
             n_unsettled=F.count_if(unsettled),
         )
         settled.append(tested.frame.where(~unsettled).withColumn("n_rounds", F.lit(len(settled))))
