@@ -20,7 +20,7 @@ _MARK_SHIFTS = (Decimal("0.01"), Decimal("0.1"), Decimal("10"), Decimal("100"))
 
 
 def _sack_price(price: Column, unit: Column) -> Column:
-    stated = F.coalesce(unit, F.lit(SACK))
+    stated = F.coalesce(F.nullif(F.lower(F.trim(unit)), F.lit("")), F.lit(SACK))
     factors = (F.when(stated == name, factor) for name, factor in UNITS_PER_SACK.items())
     return price * F.coalesce(*factors)
 
@@ -31,12 +31,19 @@ def convert_to_sacks(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns({"price": price, "unit": F.lit(SACK)})
 
 
+def unconvertible_units(quotes: DataFrame) -> DataFrame:
+    """(unit, n_quotes) for the units that ``convert_to_sacks`` does not know."""
+    unknown = quotes.where(_sack_price(F.lit(1), F.col("unit")).isNull())
+    return unknown.groupBy("unit").agg(F.count("*").alias("n_quotes"))
+
+
 def suggest_corrections(quotes: DataFrame, suspect: float = 3, fitting: float = 1.4) -> DataFrame:
-    """The quotes that one slip would explain, with its ``cause`` and the corrected price and unit.
+    """Every suspect quote, with the ``cause``, price and unit of the slip that would explain it.
 
-    A quote is suspect if it is negative, or off its product's median per sack by more than the
-    factor ``suspect``. A stray minus sign, a slipped decimal mark and a wrong unit are tried, and
-    the one that lands nearest the median is suggested if it lands within the factor ``fitting``.
+    A quote is suspect if it is not positive, is in an unknown unit, or is off its product's median
+    per sack by more than the factor ``suspect``. A stray minus sign, a slipped decimal mark and a
+    wrong unit are tried, and the one that lands nearest the median is suggested if it lands within
+    the factor ``fitting``. If none does, the three are null.
     """
     medians = product_price_counts(convert_to_sacks(quotes)).quartiles()
     typical = medians.select("product", F.col("median").cast("double").alias("typical_price"))
@@ -60,8 +67,8 @@ def suggest_corrections(quotes: DataFrame, suspect: float = 3, fitting: float =
         *(attempt("unit", price, F.lit(name)) for name in UNITS_PER_SACK),
     )
     return (
-        quotes.join(broadcast_if_small(typical), "product")
-        .where((price < 0) | (distance(price, unit) > math.log(suspect)))
-        .select(*quotes.columns, "typical_price", F.inline(F.array_compact(F.array(best))))
+        quotes.join(broadcast_if_small(typical), "product", "left")
+        .where(F.coalesce(distance(price, unit) > math.log(suspect), F.lit(True)))
+        .select(*quotes.columns, "typical_price", F.inline_outer(F.array_compact(F.array(best))))
         .drop("distance")
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farmgate.operators import distributions, outliers, rankings, summaries, timeseries, units
 from farmgate.operators.filters import positive
@@ -12,6 +14,8 @@ from farmgate.plans.explore import run_exploration
 from farmgate.plans.lake import Lake
 from farmgate.sources.inputs import input_table, read_input
 
+log = logging.getLogger(__name__)
+
 AS_OF = date(2024, 12, 31)
 
 
@@ -22,7 +26,15 @@ def monthly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_change_per_sack(spark: SparkSession, data_dir: str) -> DataFrame:
     """``monthly_price_change`` with prices per kilogram and per tonne converted to sacks first."""
-    return timeseries.monthly_change(units.convert_to_sacks(read_input(spark, data_dir, "quotes")))
+    quotes = read_input(spark, data_dir, "quotes")
+    n_left_out, n_units, commonest = (
+        units.unconvertible_units(quotes)
+        .agg(F.sum("n_quotes"), F.count("*"), F.max_by("unit", "n_quotes"))
+        .first()
+    )
+    if n_left_out:
+        log.warning("%d quotes in %d unknown units left out: %r", n_left_out, n_units, commonest)
+    return timeseries.monthly_change(units.convert_to_sacks(quotes))
 
 
 def top_products_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +94,5 @@ def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes that a wrong sign, decimal mark or unit would explain, with the likely value."""
+    """The quotes far from their product's median, with the slip that explains each, if any."""
     return units.suggest_corrections(read_input(spark, data_dir, "quotes"))

@@ -22,7 +22,7 @@ def _monthly_change(quotes: str) -> str:
 
 
 def _per_sack(price: str, unit: str) -> str:
-    return f"""({price})::DECIMAL(24,4) * CASE coalesce({unit}, 'saca')
+    return f"""({price})::DECIMAL(24,4) * CASE coalesce(nullif(lower(trim({unit})), ''), 'saca')
         WHEN 'saca' THEN 1.00 WHEN 'kg' THEN 60.00 WHEN 'tonelada' THEN 0.06 END"""
 
 
@@ -45,11 +45,14 @@ attempts AS (
            coalesce(other_unit, unit) AS suggested_unit,
            {_per_sack("price", "unit")} / typical_price AS before,
            {_per_sack("price * factor", "suggested_unit")} / typical_price AS after
-    FROM quotes JOIN (SELECT product, median(price::DOUBLE) AS typical_price
-                      FROM {_CONVERTED} WHERE price > 0 GROUP BY product) USING (product), slips)
-SELECT * EXCLUDE (before, after) FROM attempts
-WHERE (price < 0 OR before NOT BETWEEN 1 / 3 AND 3) AND after BETWEEN 1 / 1.4 AND 1.4
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY greatest(after, 1 / after)) = 1"""
+    FROM quotes LEFT JOIN (SELECT product, median(price::DOUBLE) AS typical_price
+                           FROM {_CONVERTED} WHERE price > 0 GROUP BY 1) USING (product), slips)
+SELECT * EXCLUDE (before, after, fits) REPLACE (
+           if(fits, cause, NULL) AS cause, if(fits, suggested_price, NULL) AS suggested_price,
+           if(fits, suggested_unit, NULL) AS suggested_unit)
+FROM (SELECT *, after BETWEEN 1 / 1.4 AND 1.4 AS fits FROM attempts)
+WHERE coalesce(before NOT BETWEEN 1 / 3 AND 3, true)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fits DESC, greatest(after, 1 / after)) = 1"""
 
 TOP_PRODUCTS = f"""
 SELECT product, count(*) AS n_quotes, count(DISTINCT region) AS n_regions,

@@ -135,13 +135,14 @@ def test_only_snapshot_is_all_additions(spark):
     )
 
 
-def test_corrections_undo_one_slip_and_leave_sound_or_inexplicable_prices_alone(spark):
+def test_corrections_undo_one_slip_and_list_inexplicable_prices_without_a_cause(spark):
     sound = [("120", "saca")] * 9 + [("2", "kg"), ("2000", "tonelada"), ("250", None)]
     slipped = [("-121", None), ("12200", "saca"), ("0.21", "kg"), ("2.05", "saca")]
     inexplicable = [("600", "saca"), ("0", "saca"), ("30", "arroba")]
     rows = quotes(spark, [("soja", "A", None, *quote) for quote in sound + slipped + inexplicable])
     found = texts(units.suggest_corrections(rows), "cause", "suggested_price", "suggested_unit")
     assert found == [
+        *[(None, None, None)] * len(inexplicable),
         ("decimal_mark", "122.00", "saca"),
         ("decimal_mark", "2.10", "kg"),
         ("sign", "121.00", None),
