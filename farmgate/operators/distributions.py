@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from farmgate.scaling.quantiles import ValueCounts
 
 FENCE_WIDTH = 1.5
 BOX_COLUMNS = ("n_quotes", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
+MARK_COLUMNS = ("min_price", "max_price", "mean_price", "median_price")
 DESCRIPTION_COLUMNS = (
     "n_quotes",
     "mean_price",
@@ -53,18 +55,29 @@ def product_price_counts(quotes: DataFrame) -> ValueCounts:
     return ValueCounts.of(positive(quotes), ["product"])
 
 
+def _mean_and_stddev(counts: ValueCounts) -> tuple[Column, Column]:
+    """Money is summed exactly. Unrounded raw prices are summed around the group's ``median``."""
+    price, copies = F.col("price"), F.col("copies")
+    if dict(counts.frame.dtypes)["price"] != "double":
+        moments = Moments.of(price, copies)
+        return moments.mean, moments.stddev
+    n, offset = F.sum(copies), price - F.col("median")
+    scatter = F.sum(copies * offset * offset) - F.sum(copies * offset) ** 2 / n
+    return F.sum(copies * price) / n, F.sqrt(F.try_divide(F.greatest(scatter, F.lit(0.0)), n - 1))
+
+
 def price_profile(counts: ValueCounts, width: float = FENCE_WIDTH) -> DataFrame:
     """Every statistic of each group of price counts: moments, box, fences and outlier count."""
     price, copies, inside = F.col("price"), F.col("copies"), is_within_fences()
-    moments = Moments.of(price, copies)
+    mean, stddev = _mean_and_stddev(counts)
     box = ("q1", "median", "q3", "lower_fence", "upper_fence")
     return (
         counts.frame.join(broadcast_if_small(with_fences(counts.quartiles(), width)), counts.keys)
         .groupBy(*counts.keys, *box)
         .agg(
-            moments.n.alias("n_quotes"),
-            moments.mean.alias("mean_price"),
-            moments.stddev.alias("stddev_price"),
+            F.sum(copies).alias("n_quotes"),
+            mean.alias("mean_price"),
+            stddev.alias("stddev_price"),
             F.min(price).alias("min_price"),
             F.max(price).alias("max_price"),
             F.min(F.when(inside, price)).alias("whisker_lo"),
@@ -135,17 +148,27 @@ class _Bins(NamedTuple):
         )
 
 
-def marked_histogram(counts: ValueCounts, product: str, n_bins: int = MAX_BINS) -> DataFrame:
-    """``product_histogram`` from price counts that are at hand."""
-    counts, copies = counts.where(F.col("product") == product), F.col("copies")
-    lowest, highest, mean = counts.frame.agg(
-        F.min("price"), F.max("price"), Moments.of(F.col("price"), copies).mean
-    ).first()
-    median = counts.quartiles().select("median").scalar()
+class _RoughBins(_Bins):
+    """The same for unrounded prices, whose cents are not whole."""
+
+    @classmethod
+    def spanning(cls, lowest: float, highest: float, n_bins: int) -> _Bins:
+        margin = 0 if lowest < highest else 50
+        return cls(lowest * 100 - margin, highest * 100 + margin, n_bins)
+
+    def bin_of(self, price: Column) -> Column:
+        share = F.try_divide(price * 100 - self.low, F.lit(self.high - self.low))
+        return F.least(F.floor(share * self.n_bins) + 1, F.lit(self.n_bins)).cast("int")
+
+
+def marked_histogram(counts: ValueCounts, marks: Sequence, n_bins: int = MAX_BINS) -> DataFrame:
+    """``product_histogram`` from one product's price counts and its ``MARK_COLUMNS``."""
+    lowest, highest, mean, median = marks
+    bins = _RoughBins if isinstance(lowest, float) else _Bins
     return (
-        _Bins.spanning(lowest, highest, n_bins)
-        .tally(counts.frame, copies)
-        .withColumns({"mean_price": F.lit(mean), "median_price": median})
+        bins.spanning(lowest, highest, n_bins)
+        .tally(counts.frame, F.col("copies"))
+        .withColumns({"mean_price": F.lit(mean), "median_price": F.lit(median)})
         .transform(as_doubles, "mean_price", "median_price")
         .drop("product")
     )
@@ -154,7 +177,9 @@ def marked_histogram(counts: ValueCounts, product: str, n_bins: int = MAX_BINS)
 def product_histogram(quotes: DataFrame, product: str, n_bins: int = MAX_BINS) -> DataFrame:
     """Equal bins over one product's positive prices, with its mean and median as markers."""
     counts = product_price_counts(quotes.where(F.col("product") == product))
-    return marked_histogram(counts, product, n_bins)
+    mean, _ = _mean_and_stddev(counts)
+    marks = counts.frame.agg(F.min("price"), F.max("price"), mean).first()
+    return marked_histogram(counts, (*marks, counts.quartiles().select("median").scalar()), n_bins)
 
 
 def adaptive_histogram(rows: DataFrame) -> DataFrame:

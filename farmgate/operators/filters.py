@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farmgate.operators.summaries import series_overview
 from farmgate.scaling.numbering import number_rows
 from farmgate.scaling.scratch import materialize
 from farmgate.schemas import SACK, SERIES_KEY
@@ -86,10 +87,11 @@ class QuoteFilter:
 
 def facets(quotes: DataFrame) -> DataFrame:
     """The choices to filter by, as (facet, choice, sort_pos): products, regions, date limits."""
-    day = F.col("ref_date") if "ref_date" in quotes.columns else F.lit(None).cast("date")
-    series = materialize(
-        quotes.groupBy(*SERIES_KEY).agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    )
+    return facets_of(materialize(series_overview(quotes).select(*SERIES_KEY, "first", "last")))
+
+
+def facets_of(series: DataFrame) -> DataFrame:
+    """``facets`` from a written ``series_overview``."""
     names = series.unpivot([], list(SERIES_KEY), "facet", "choice").distinct()
     limits = series.agg(
         F.min("first").cast("string").alias("first_date"),

@@ -17,17 +17,29 @@ def as_priced(rows: DataFrame) -> DataFrame:
     return rows if "price" in rows.columns else rows.withColumn("price", F.col("avg_price"))
 
 
-def headline_metrics(rows: DataFrame) -> DataFrame:
-    """One row: the numbers of rows, products and regions, and the mean price."""
-    series = (
+def series_overview(rows: DataFrame) -> DataFrame:
+    """Per product and region, all that the headline and the filter choices need of its rows."""
+    day = F.col("ref_date") if "ref_date" in rows.columns else F.lit(None).cast("date")
+    return (
         as_priced(rows)
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("n_rows"),
             F.count("price").alias("n_priced"),
             F.sum("price").alias("total"),
+            F.min(day).alias("first"),
+            F.max(day).alias("last"),
         )
     )
+
+
+def headline_metrics(rows: DataFrame) -> DataFrame:
+    """One row: the numbers of rows, products and regions, and the mean price."""
+    return headline_of(series_overview(rows))
+
+
+def headline_of(series: DataFrame) -> DataFrame:
+    """``headline_metrics`` from a ``series_overview``."""
     return series.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_quotes"),
         F.count_distinct("product").alias("n_products"),

@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from farmgate import schemas
 from farmgate.operators.distributions import adaptive_histogram, box_by_region
-from farmgate.operators.filters import QuoteFilter, facets
+from farmgate.operators.filters import QuoteFilter, facets_of
 from farmgate.operators.rankings import top_regions
-from farmgate.operators.summaries import headline_metrics, report_table
+from farmgate.operators.summaries import (
+    headline_metrics,
+    headline_of,
+    report_table,
+    series_overview,
+)
 from farmgate.operators.timeseries import moving_average, price_series
 from farmgate.plans.lake import Lake, dashboard_source
 from farmgate.scaling.concurrency import run_together
-from farmgate.scaling.scratch import scratch_scope, store
+from farmgate.scaling.scratch import materialize, scratch_scope, store
 from farmgate.sources.reports import write_reports
 from farmgate.sources.tables import Source, no_rows
 
@@ -54,12 +59,16 @@ def run_dashboard(
     """
     source, rows = dashboard_source(spark, lake, history)
     with scratch_scope(spark):
-        chosen = store((quote_filter or QuoteFilter()).apply(rows))
+        scans = {
+            "chosen": partial(store, (quote_filter or QuoteFilter()).apply(rows)),
+            "series": partial(materialize, series_overview(rows)),
+        }
+        chosen, series = run_together(spark, scans).values()
         dated = chosen.frame if "ref_date" in rows.columns else no_rows(spark, schemas.HISTORY)
         remarks = {"n_filtered": F.lit(chosen.n_rows).cast("bigint"), "source": F.lit(source)}
         builders = {
-            "headline": lambda: headline_metrics(rows).withColumns(remarks),
-            "facets": partial(facets, rows),
+            "headline": lambda: headline_of(series).withColumns(remarks),
+            "facets": partial(facets_of, series),
             **{name: partial(tab, dated) for name, tab in TIME_TABS.items()},
             **{name: partial(tab, chosen.frame) for name, tab in PRICE_TABS.items()},
         }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,17 @@ from pyspark.sql import functions as F
 from farmgate.operators.distributions import (
     BOX_COLUMNS,
     DESCRIPTION_COLUMNS,
+    MARK_COLUMNS,
     marked_histogram,
     price_profile,
     product_price_counts,
 )
-from farmgate.operators.filters import positive
 from farmgate.operators.summaries import price_vs_volume
 from farmgate.plans.lake import Lake, exploration_source
-from farmgate.scaling.scratch import store
-from farmgate.schemas import MONEY
+from farmgate.scaling.concurrency import run_together
+from farmgate.scaling.scratch import scratch_scope, store
 from farmgate.sources.reports import write_reports
-from farmgate.sources.tables import Source
+from farmgate.sources.tables import Source, Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -40,21 +41,29 @@ def run_exploration(
     """Describe the best available layer and write its charts under ``reports/exploration``.
 
     The histogram is of ``product`` and is left out if that has no prices. Without any prices
-    nothing is written. Prices taken straight from the raw layer count to the cent.
+    nothing is written. Prices taken straight from the raw layer stay unrounded doubles.
     """
-    source, rows = exploration_source(spark, lake, history)
-    quotes = positive(rows.withColumn("price", F.col("price").try_cast(MONEY)))
-    counts = product_price_counts(quotes)
-    profile = store(price_profile(counts), has_product=F.bool_or(F.col("product") == product))
-
-    charts = {}
-    if profile.n_rows:
-        charts["boxes"] = lambda: profile.frame.select("product", *BOX_COLUMNS)
-        charts["price_vs_volume"] = lambda: price_vs_volume(quotes)
-    if profile.metrics["has_product"]:
-        charts["histogram"] = lambda: marked_histogram(counts, product)
-    written = write_reports(spark, charts, f"{lake.reports}/exploration")
-
-    log.info("explore: %d products from %s, charts %s", profile.n_rows, source, list(written))
+    source, quotes = exploration_source(spark, lake, history)
     shown = ("product", *DESCRIPTION_COLUMNS, "lower_fence", "upper_fence", "n_outliers")
-    return Exploration(source, profile.frame.select(*shown), written)
+    is_charted = F.col("product") == product
+    with scratch_scope(spark):
+        counts = product_price_counts(quotes)
+        marks = {name: F.max(F.when(is_charted, F.col(name))) for name in MARK_COLUMNS}
+        profile = store(price_profile(counts), **marks)
+        described = profile.frame.select(*shown)
+        if not profile.n_rows:
+            return Exploration(source, no_rows(spark, described.schema), {})
+        charts = {
+            "boxes": lambda: profile.frame.select("product", *BOX_COLUMNS),
+            "price_vs_volume": lambda: price_vs_volume(quotes),
+        }
+        if None not in (found := [profile.metrics[name] for name in MARK_COLUMNS]):
+            charts["histogram"] = lambda: marked_histogram(counts.where(is_charted), found)
+        statistics = Table(spark, f"{lake.reports}/statistics", described.schema.toDDL())
+        writes = {
+            "charts": partial(write_reports, spark, charts, f"{lake.reports}/exploration"),
+            "statistics": partial(statistics.replace, described),
+        }
+        written = run_together(spark, writes)["charts"]
+    log.info("explore: %d products from %s, charts %s", profile.n_rows, source, list(written))
+    return Exploration(source, statistics.read(), written)
