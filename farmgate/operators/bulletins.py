@@ -22,6 +22,10 @@ PRICE_WORDS = ("preço", "preco", "cotação", "cotacao", "r$")
 # A data row has at least a place, a date and a figure.
 MIN_CELLS = 3
 
+_MAX_INT = 2**31 - 1
+# No array is built for more columns than this at once.
+_LONGEST_RUN = 100_000
+
 
 def _header_text(table: Column) -> Column:
     return F.array_join(table["th_texts"], " ")
@@ -34,19 +38,47 @@ def _is_price_table(table: Column) -> Column:
 
 
 def _headers(table: Column) -> Column:
-    """The first row's texts, each repeated over its colspan. An unreadable colspan is 1."""
+    """The first row's cells as (text, span). An unreadable colspan is 1; 0 or less drops a cell.
+
+    Spans stay numbers, so a page that claims billions of columns costs no more than any other.
+    """
+
+    def measured(cell: Column) -> Column:
+        written = strip(cell["colspan"])
+        huge = F.when(written.rlike(r"\A-\d+\z"), 0).when(written.rlike(r"\A\+?\d+\z"), _MAX_INT)
+        span = F.coalesce(written.try_cast("int"), huge, F.lit(1)).cast("bigint")
+        return F.struct(cell["text"].alias("text"), span.alias("span"))
+
+    return F.filter(F.transform(table["first_row"], measured), lambda cell: cell["span"] > 0)
+
+
+def header_at(headers: Column, col_idx: Column) -> Column:
+    """The text of the header cell that spans a column; null if the headers end before it."""
 
-    def spread(cell: Column) -> Column:
-        span = F.coalesce(strip(cell["colspan"]).try_cast("int"), F.lit(1))
-        return F.array_repeat(cell["text"], span)
+    def pass_cell(state: Column, cell: Column) -> Column:
+        text = F.when(state["ahead"].between(0, cell["span"] - 1), cell["text"])
+        ahead = state["ahead"] - cell["span"]
+        return F.struct(ahead.alias("ahead"), F.coalesce(state["text"], text).alias("text"))
 
-    return F.flatten(F.transform(table["first_row"], spread))
+    start = F.struct(col_idx, F.lit(None)).cast("struct<ahead: bigint, text: string>")
+    return F.aggregate(headers, start, pass_cell)["text"]
+
+
+def _layout(headers: Column) -> Column:
+    """The header of each column, joined by bars. An absurd span is written as a count instead."""
+
+    def spelt(cell: Column) -> Column:
+        each = F.array_join(F.array_repeat(cell["text"], cell["span"].cast("int")), "|")
+        counted = F.concat_ws(" × ", cell["text"], cell["span"].cast("string"))
+        return F.when(cell["span"] <= _LONGEST_RUN, each).otherwise(counted)
+
+    return F.array_join(F.transform(headers, spelt), "|")
 
 
 def select_price_tables(pages: DataFrame) -> DataFrame:
     """The tables whose caption or th text holds a price word or the page's product.
 
-    Adds ``table_idx``, ``caption``, ``header_text``, the expanded ``headers`` and ``rows``.
+    Adds ``table_idx``, ``caption``, ``header_text``, ``headers`` (text, span) and ``rows``.
     """
     passed_on = [name for name in pages.columns if name != "html"]
     table = F.col("table")
@@ -66,8 +98,19 @@ def select_price_tables(pages: DataFrame) -> DataFrame:
 
 def expand_headers(tables: DataFrame) -> DataFrame:
     """One row per column of each table, with its ``col_idx`` and ``header``."""
-    columns = F.posexplode("headers").alias("col_idx", "header")
-    return tables.select("*", columns).drop("headers", "rows")
+    spans_before = F.slice(F.col("headers")["span"], 1, F.col("place"))
+    start = F.aggregate(spans_before, F.lit(0).cast("bigint"), lambda total, span: total + span)
+    last = F.least(F.col("start") + F.col("cell.span") - 1, F.lit(_MAX_INT))
+    run_end = F.least(F.col("run") + _LONGEST_RUN - 1, last)
+    return (
+        tables.select("*", F.posexplode("headers").alias("place", "cell"))
+        .withColumn("start", start)
+        .where(F.col("start") <= _MAX_INT)
+        .withColumn("run", F.explode(F.sequence("start", last, F.lit(_LONGEST_RUN))))
+        .withColumn("col_idx", F.explode(F.sequence("run", run_end).cast("array<int>")))
+        .withColumn("header", F.col("cell.text"))
+        .drop("headers", "rows", "place", "cell", "start", "run")
+    )
 
 
 def wide_rows(tables: DataFrame) -> DataFrame:
@@ -119,9 +162,8 @@ def align_cells(pages: DataFrame) -> DataFrame:
         .where((F.col("row_idx") > 0) & (F.col("region") != ""))
         .select("*", F.posexplode("cells").alias("col_idx", "cell_text"))
         .where(F.col("col_idx") >= MIN_CELLS - 1)
-        .withColumns(
-            {"header": F.get("headers", "col_idx"), "amount": parse_money(F.col("cell_text"))}
-        )
+        .withColumn("header", header_at(F.col("headers"), F.col("col_idx")))
+        .withColumn("amount", parse_money(F.col("cell_text")))
         .drop("caption", "header_text", "headers", "cells")
     )
 
@@ -133,7 +175,7 @@ def layout_changes(pages: DataFrame) -> DataFrame:
     They are numbered in slices and joined to the number before theirs.
     """
     first_table = F.get(F.filter(tables_in(F.col("html")), _is_price_table), 0)
-    layout = F.coalesce(F.array_join(_headers(first_table), "|"), F.lit(""))
+    layout = F.coalesce(_layout(_headers(first_table)), F.lit(""))
     layouts = pages.where(F.col("html").isNotNull()).select(
         "page_id", "url", "fetched_at", layout.alias("layout")
     )

@@ -2,9 +2,10 @@
 
 Reading by position takes the wrong figure as soon as a bulletin adds a column at the end. Here
 the archive teaches itself. Columns whose cells give them away (a state code, a readable date, a
-currency sign) are the examples. A naive Bayes model learns from them what the cells and headers
-of each role look like, and then judges all columns, also those without such a sign. Position is
-no feature; it only settles ties.
+currency sign) or whose header names a role are the examples. A naive Bayes model learns from
+them what the cells and headers of each role look like, and judges the columns that nothing gives
+away. What a column shows of itself always outranks the model, so other pages cannot change it,
+and a column of percentages is never the price. Position is no feature; it only settles ties.
 """
 
 from __future__ import annotations
@@ -16,21 +17,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmgate.functions.dates import parse_date
-from farmgate.operators.bulletins import read_quotes, select_price_tables, wide_rows
-from farmgate.scaling.joins import join_side
+from farmgate.operators.bulletins import header_at, read_quotes, select_price_tables, wide_rows
+from farmgate.scaling.joins import broadcast_if_small
 from farmgate.scaling.scratch import materialize, store
+from farmgate.sources.tables import Table
 
 ROLES = ("date", "price", "region")
 
 _CLASSES = (*ROLES, "other")
 _TABLE = ("page_id", "table_idx")
 _COLUMN = (*_TABLE, "col_idx")
+_DESCRIBED = (*_COLUMN, "header", "example_of", "is_percentage")
+
+MODEL_SCHEMA = ", ".join(["feature string", *(f"{name} double" for name in _CLASSES)])
 
 # A column is an example of a role if this share of its cells shows the role's sign, and an
 # example of no role if none of at least this many cells shows any.
 _MIN_SIGN_SHARE = 0.3
 _MIN_CELLS_WITHOUT_SIGN = 5
 
+# Words by which a header names a role.
+_HEADER_WORDS = {
+    "date": "data|dia",
+    "price": "preços?|precos?|cotação|cotacao|valor",
+    "region": "praça|praca|região|regiao|município|municipio|cidade|local|localidade",
+}
+
 # The likelihood of a feature in a class whose examples never have it.
 _UNSEEN_LIKELIHOOD = 1e-4
 
@@ -39,22 +51,27 @@ _UNSEEN_LIKELIHOOD = 1e-4
 _SHAPE_RULES = ((r"(?U)\s+", " "), (r"\p{L}[\p{L} ']*\p{L}|\p{L}", "a"), (r"\d+", "9"))
 
 
-def infer_column_roles(tables: DataFrame) -> DataFrame:
+def infer_column_roles(tables: DataFrame, model: Table | None = None) -> DataFrame:
     """For each price table with data rows: the column and header of each role.
 
     The roles go to three different columns. ``confidence`` is the lowest of their three
     probabilities, and ``is_positional`` says whether reading by position gets the same columns.
+    A table with nothing but percentages to offer has no price column. With ``model`` given, the
+    first call that has examples stores what it learns there, and later calls judge by that.
     """
     columns = materialize(_describe_columns(tables))
-    features = columns.select(*_COLUMN, "header", "example_of", F.inline("features"))
-    return _assign_roles(_classify(features, _learn(features)))
+    features = columns.select(*_DESCRIBED, F.inline("features"))
+    if model is not None and model.read().isEmpty():
+        model.replace(_learn(features))
+    likelihoods = _learn(features) if model is None else model.read()
+    return _assign_roles(_classify(features, broadcast_if_small(likelihoods)))
 
 
-def extract_quotes_by_role(pages: DataFrame) -> DataFrame:
+def extract_quotes_by_role(pages: DataFrame, model: Table | None = None) -> DataFrame:
     """Like ``extract_quotes``, but reading each table by its inferred columns."""
     tables = materialize(select_price_tables(pages).drop("caption", "header_text"))
     indexes = {role: f"{role}_col" for role in ROLES}
-    roles = infer_column_roles(tables).select(*_TABLE, *indexes.values())
+    roles = infer_column_roles(tables, model).select(*_TABLE, *indexes.values())
     rows = wide_rows(tables.join(roles, list(_TABLE)))
     quotes = read_quotes(rows, **{role: F.col(index) for role, index in indexes.items()})
     return quotes.drop(*indexes.values())
@@ -82,7 +99,7 @@ def _describe_columns(tables: DataFrame) -> DataFrame:
     shapes = (
         wide_rows(tables)
         .select(*_TABLE, "headers", F.posexplode("cells").alias("col_idx", "cell"))
-        .withColumns({"header": F.get("headers", "col_idx"), "sign": _sign(cell)})
+        .withColumns({"header": header_at(F.col("headers"), F.col("col_idx")), "sign": _sign(cell)})
         .groupBy(*_COLUMN, "header", "sign", _shape(cell).alias("shape"))
         .agg(F.count("*").alias("n"))
     )
@@ -91,9 +108,16 @@ def _describe_columns(tables: DataFrame) -> DataFrame:
     examples = [
         F.when(F.sum(F.when(sign == role, n)) >= _MIN_SIGN_SHARE * n_cells, role) for role in ROLES
     ]
+    is_percentage = F.sum(F.when(F.col("shape").endswith("%"), n).otherwise(0)) > n_cells / 2
+    named = [
+        F.when(F.col("header").rlike(rf"(?iU)\b({words})\b"), role)
+        for role, words in _HEADER_WORDS.items()
+    ]
+    examples = [F.when(is_percentage, "other"), *examples, *named]
     is_other = (F.count(sign) == 0) & (n_cells >= _MIN_CELLS_WITHOUT_SIGN)
     columns = shapes.groupBy(*_COLUMN, "header").agg(
         F.coalesce(*examples, F.when(is_other, "other")).alias("example_of"),
+        is_percentage.alias("is_percentage"),
         F.collect_list(F.struct("shape", "n")).alias("shapes"),
         n_cells.alias("n_cells"),
     )
@@ -103,7 +127,7 @@ def _describe_columns(tables: DataFrame) -> DataFrame:
     )
     of_header = _feature("header", F.coalesce(F.lower("header"), F.lit("")), F.lit(1.0))
     features = F.array_append(of_cells, of_header).alias("features")
-    return columns.select(*_COLUMN, "header", "example_of", features)
+    return columns.select(*_DESCRIBED, features)
 
 
 def _learn(features: DataFrame) -> DataFrame:
@@ -117,7 +141,7 @@ def _learn(features: DataFrame) -> DataFrame:
         **{name: F.coalesce(F.sum(name), F.lit(0.0)) for name in _CLASSES},
     )
     shares = {name: F.col(name) / (seen.metrics[name] + 1) for name in _CLASSES}
-    return join_side(seen).withColumns(
+    return seen.frame.withColumns(
         {name: F.log(share + _UNSEEN_LIKELIHOOD) for name, share in shares.items()}
     )
 
@@ -127,7 +151,7 @@ def _classify(features: DataFrame, model: DataFrame) -> DataFrame:
     scores = (
         features.join(model, "feature", "left")
         .fillna(0.0, list(_CLASSES))
-        .groupBy(*_COLUMN, "header")
+        .groupBy(*_DESCRIBED)
         .agg(*(F.exp(F.sum(F.col("weight") * F.col(name))).alias(name) for name in _CLASSES))
     )
     total = reduce(add, map(F.col, _CLASSES))
@@ -138,7 +162,7 @@ def _assign_roles(columns: DataFrame) -> DataFrame:
     """Give each role in turn its likeliest free column."""
     tables = columns.groupBy(*_TABLE).agg(
         F.count("*").cast("int").alias("n_columns"),
-        F.collect_list(F.struct("col_idx", "header", *ROLES)).alias("free"),
+        F.collect_list(F.struct(*_DESCRIBED[len(_TABLE) :], *ROLES)).alias("free"),
     )
     for role in ROLES:
         tables = tables.withColumn(role, _likeliest(F.col("free"), role)).withColumn(
@@ -159,8 +183,12 @@ def _assign_roles(columns: DataFrame) -> DataFrame:
 def _likeliest(columns: Column, role: str) -> Column:
     """On a tie the price goes to the rightmost column, and the other roles to the leftmost."""
     side = 1 if role == "price" else -1
+    if role == "price":
+        columns = F.filter(columns, lambda column: ~column["is_percentage"])
 
     def ranked(column: Column) -> Column:
-        return F.struct(column[role], side * column["col_idx"], column.alias("column"))
+        shown = column["example_of"]
+        claim = F.when(shown == role, 1).when(shown.isin(*ROLES), -1).otherwise(0)
+        return F.struct(claim, column[role], side * column["col_idx"], column.alias("column"))
 
     return F.array_max(F.transform(columns, ranked))["column"]
