@@ -8,18 +8,20 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farmgate import schemas
 from farmgate.operators.bulletins import extract_quotes
-from farmgate.operators.column_roles import extract_quotes_by_role
+from farmgate.operators.column_roles import MODEL_SCHEMA, extract_quotes_by_role
 from farmgate.operators.filters import QuoteFilter
 from farmgate.operators.pages import DEFAULT_HOST, PRODUCT_KEYS
 from farmgate.plans.chain import run_chain
 from farmgate.plans.collect import run_collect
 from farmgate.plans.dashboard import run_dashboard
 from farmgate.plans.explore import run_exploration
+from farmgate.plans.import_csv import run_import
 from farmgate.plans.lake import Lake, source_report
 from farmgate.plans.load import run_backlog, run_load
 from farmgate.plans.standing_reports import run_standing_reports
@@ -36,8 +38,9 @@ from farmgate.queries import (
     warehouse,
 )
 from farmgate.session import batched_listing, build_session
-from farmgate.sources.snapshots import SnapshotNotFound
-from farmgate.sources.tables import PlainFiles
+from farmgate.sources.delivered_csv import DeliveryRefused
+from farmgate.sources.snapshots import SnapshotConflict, SnapshotNotFound
+from farmgate.sources.tables import PlainFiles, Table
 from farmgate.sources.warehouse import TABLE_NAMES, Warehouse
 from farmgate.streaming.catalog import STREAMS
 from farmgate.streaming.feed import Feed
@@ -65,7 +68,8 @@ def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
 def _collect(spark: SparkSession, options: Namespace) -> None:
     """Append the quotes of stored crawl responses to the raw layer."""
     responses, raw_dir = _responses(spark, options), _lake(options).raw
-    extract = extract_quotes_by_role if options.by_role else extract_quotes
+    model = Table(spark, f"{raw_dir}/_column_model", MODEL_SCHEMA)
+    extract = partial(extract_quotes_by_role, model=model) if options.by_role else extract_quotes
     run_collect(responses, raw_dir, options.host, options.products, extract)
 
 
@@ -74,6 +78,12 @@ def _transform(spark: SparkSession, options: Namespace) -> None:
     run_transform(spark, _lake(options), options.run_time)
 
 
+def _import(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish CSV files written elsewhere as snapshots, and count what became of their lines."""
+    outcomes = run_import(spark, options.deliveries, _lake(options))
+    return outcomes.groupBy("delivery", "status").count()
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the latest snapshot, a named one, or all pending ones into the warehouse."""
     if options.backlog:
@@ -116,6 +126,11 @@ def _status(spark: SparkSession, options: Namespace) -> DataFrame:
     return source_report(spark, _lake(options))
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Give the warehouse's tables names in the catalog, which every load then keeps current."""
+    Warehouse(spark, _lake(options).warehouse).publish(prefix=options.prefix)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run Spark SQL on the warehouse's tables."""
     Warehouse(spark, _lake(options).warehouse).register_views()
@@ -164,6 +179,8 @@ def build_parser() -> ArgumentParser:
     for sub in (command(_transform, has_result=False), chain):
         sub.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
 
+    command(_import).add_argument("--deliveries", required=True, help="the folder of CSV files")
+
     which = command(_load, has_result=False).add_mutually_exclusive_group()
     which.add_argument("--snapshot", help="its name, such as 20250701_030509")
     which.add_argument("--backlog", action="store_true", help="all snapshots not yet loaded")
@@ -179,6 +196,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--end", type=date.fromisoformat)
 
     command(_compact, has_result=False).add_argument("table", choices=TABLE_NAMES)
+    command(_publish, has_result=False).add_argument("--prefix", default="", help="such as farm.")
     command(_status)
     command(_sql).add_argument("statement")
 
@@ -202,7 +220,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("farmgate").setLevel(logging.INFO)
     try:
         result = options.run(build_session(), options)
-    except SnapshotNotFound as error:
+    except (SnapshotNotFound, SnapshotConflict, DeliveryRefused) as error:
         raise SystemExit(f"farmgate: {error}") from None
     if result is None:
         return

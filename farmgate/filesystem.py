@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -33,10 +33,16 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return absolute_uri(spark, path)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as any Spark session can use it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
-    """A path with its scheme, as a task or another library can use it."""
+    """A path as the URI by which PyArrow reaches it from a task."""
     file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -44,16 +50,14 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
-def child_names(spark: SparkSession, folder: str, holding: str = "") -> list[str]:
-    """The sorted names in a folder; with ``holding``, only subfolders that hold that file."""
-    found = [status.getPath().toString() for status in _glob(spark, folder, f"*/{holding}")]
-    return sorted(path.split("/")[-2 if holding else -1] for path in found)
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern."""
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
 
 
-def input_files(frame: DataFrame) -> list[str]:
-    """``DataFrame.inputFiles``, fetched from the JVM at once instead of in two calls per file."""
-    strings = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("\n", frame._jdf.inputFiles()).splitlines()
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder."""
+    return sorted(path.rpartition("/")[2] for path in matches(spark, folder, "*"))
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:

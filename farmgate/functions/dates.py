@@ -51,3 +51,8 @@ def month_of(day: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """Months since January of year 0, so that differences count calendar months."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_number(day: Column) -> Column:
+    """A date's year and month as one number, such as 202403; 0 for no date."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))

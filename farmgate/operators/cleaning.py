@@ -35,14 +35,14 @@ def standardize_regions(records: DataFrame) -> DataFrame:
     return records.withColumn("region", region_name(F.col("region")))
 
 
-def normalize_records(records: DataFrame) -> DataFrame:
-    """Every record as a quote, still with its file and position. Nothing is dropped."""
+def normalize_records(records: DataFrame, *carried: str) -> DataFrame:
+    """Every record as a quote, with its file, position and ``carried`` columns. None is dropped."""
     return (
         records.transform(normalize_prices)
         .transform(normalize_dates)
         .transform(standardize_products)
         .transform(standardize_regions)
-        .select(*QUOTE_FIELDS, *RECORD_ORDER)
+        .select(*QUOTE_FIELDS, *RECORD_ORDER, *carried)
     )
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmgate.functions.dates import month_of
-from farmgate.operators.cleaning import dedupe_quotes
+from farmgate.functions.dates import month_number, month_of
+from farmgate.operators.cleaning import RECORD_ORDER, dedupe_quotes, normalize_records
 from farmgate.operators.constraints import fill_quote_defaults, trim_texts, within_limits
-from farmgate.scaling.joins import absent_from
+from farmgate.scaling.joins import broadcast_if_small, unmatched
 from farmgate.scaling.numbering import assign_ids
+from farmgate.scaling.scratch import store
 from farmgate.schemas import NATURAL_KEY, QUOTE_FIELDS
+from farmgate.sources.history import History
 
 
 def _latest_name(lines: DataFrame) -> Column:
@@ -34,12 +37,18 @@ def _storable(batch: DataFrame) -> DataFrame:
 
 
 def new_quotes(
-    batch: DataFrame, history: DataFrame, order_by: Sequence[str] = ("line_id",)
+    batch: DataFrame, history: History, order_by: Sequence[str] = ("line_id",)
 ) -> DataFrame:
-    """The rows to insert: the first of each natural key that the history lacks, with a new id."""
+    """The rows to insert: the first of each natural key that the history lacks, with a new id.
+
+    Only the months that the batch has are read.
+    """
     distinct = dedupe_quotes(_storable(batch).select(*QUOTE_FIELDS, *order_by), order_by)
-    unseen = absent_from(distinct.select(*QUOTE_FIELDS), history, NATURAL_KEY, along="ref_date")
-    return assign_ids(fill_quote_defaults(unseen), NATURAL_KEY, history)
+    months = F.collect_set(month_number(F.col("ref_date")))
+    offered = store(distinct.select(*QUOTE_FIELDS), months=F.to_json(months))
+    rivals = history.read_months(json.loads(offered.metrics["months"]))
+    unseen = fill_quote_defaults(unmatched(offered, rivals, NATURAL_KEY))
+    return assign_ids(unseen, NATURAL_KEY, history.highest_id())
 
 
 def diff_snapshots(lines: DataFrame) -> DataFrame:
@@ -98,3 +107,28 @@ def reconcile(batch: DataFrame, history: DataFrame) -> DataFrame:
             F.count_if(~in_snapshot).alias("n_only_history"),
         )
     )
+
+
+def trace_to_raw(quotes: DataFrame, records: DataFrame) -> DataFrame:
+    """For each quote, the raw records and files that clean to its key, and the first as written.
+
+    Records collapse per key and file, then per key, so their copies never multiply the quotes.
+    """
+    written = F.struct(*RECORD_ORDER, "raw_region", "date_text", "price_number", "price_text")
+    cleaned = normalize_records(
+        records.withColumn("raw_region", F.col("region")).withColumn("written", written), "written"
+    )
+    key = F.struct(*NATURAL_KEY).alias("key")
+    backing = (
+        cleaned.groupBy(key, "file_name")
+        .agg(F.count("*").alias("n"), F.min("written").alias("written"))
+        .groupBy("key")
+        .agg(F.sum("n"), F.count("*"), F.min("written"))
+        .toDF("key", "n_records", "n_files", "written")
+    )
+    return (
+        quotes.select("id", key)
+        .join(broadcast_if_small(backing), "key", "left")
+        .select("id", "key.*", "n_records", "n_files", "written.*")
+        .fillna(0, ["n_records", "n_files"])
+    )

@@ -93,7 +93,7 @@ def route_links(
 
 def routed_pages(responses: DataFrame, routes: DataFrame) -> DataFrame:
     """Each routed page, decoded, once per product however many links lead to it."""
-    wanted = routes.select("page_id", "product").distinct()
+    wanted = broadcast_if_small(routes.select("page_id", "product").distinct())
     pages = decode_pages(responses.join(wanted, "page_id"))
     return pages.select("run_id", "page_id", "fetched_at", "product", "html")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 
 from farmgate.operators.bulletins import as_raw_records, extract_quotes
 from farmgate.operators.pages import DEFAULT_HOST, PRODUCT_KEYS, route_links, routed_pages
+from farmgate.scaling.joins import join_side
 from farmgate.scaling.scratch import scratch_scope, store
 from farmgate.sources.raw import RawLayer
 
 log = logging.getLogger(__name__)
 
+_BATCH = ["product", "run_id"]
+_MAX_LISTED_RUNS = 1000
+
 
 class CollectReport(NamedTuple):
-    """Links found (once per product), those without a page, and the quotes this call appended."""
+    """The links that this call followed (once per product), those without a page, its quotes."""
 
     n_routes: int
     n_unfetched: int
@@ -34,21 +39,40 @@ def run_collect(
 ) -> CollectReport:
     """Append the quotes of finished crawl runs to the raw layer, one batch per product and run.
 
-    Batches that are stored already are skipped before their pages are parsed, so the job can be
-    run again after a stop or on a grown archive. A link listed twice gives its quotes twice.
+    Runs that are settled for all products are skipped before any page is read, so the job can be
+    run again after a stop or on a grown archive. A product is settled in a run once its quotes are
+    stored, or if it has none and no page is missing. A link listed twice gives its quotes twice.
     ``extract`` turns pages into quotes, by default reading each table by position.
     """
-    spark = responses.sparkSession
-    crawled = RawLayer(spark, raw_dir).crawled
+    spark, label = responses.sparkSession, uuid.uuid4().hex
+    raw, keys = RawLayer(spark, raw_dir), F.lit(list(products)).cast("array<string>")
+    for unrecorded in raw.crawled.labels() - raw.collected.labels():
+        stored = raw.crawled.read_labelled(unrecorded)
+        raw.collected.append(stored.select(_BATCH).distinct(), unrecorded)
     with scratch_scope(spark):
+        offered = responses.select("run_id").distinct().withColumn("product", F.explode(keys))
+        unsettled = offered.join(raw.collected.read(), _BATCH, "left_anti")
+        if raw.collected.exists():
+            responses = _of_runs(responses, unsettled)
         routes = store(
-            route_links(responses, host, products), n_unfetched=F.count_if(F.isnull("page_id"))
+            route_links(responses, host, products).join(raw.collected.read(), _BATCH, "left_anti"),
+            n_unfetched=F.count_if(F.isnull("page_id")),
         )
-        pending = routes.frame.join(crawled.partitions(), ["product", "run_id"], "left_anti")
-        pending = pending.select("page_id", "product")
-        extracted = store(extract(routed_pages(responses, pending)))
-        per_link = pending.join(extracted.frame, ["page_id", "product"])
-        n_quotes = crawled.append(as_raw_records(per_link)) if extracted.n_rows else 0
+        links = routes.frame.select("page_id", "product")
+        extracted = store(extract(routed_pages(responses, links)))
+        per_link = links.join(extracted.frame, ["page_id", "product"])
+        n_quotes = raw.crawled.append(as_raw_records(per_link), label) if extracted.n_rows else 0
+        awaited = routes.frame.where(F.isnull("page_id"))
+        settled = unsettled.join(awaited, _BATCH, "left_anti").select(_BATCH)
+        raw.collected.append(settled.union(extracted.frame.select(_BATCH)).distinct(), label)
     report = CollectReport(routes.n_rows, routes.metrics["n_unfetched"], n_quotes)
     log.info("collect: %d links, %d without a page, %d quotes appended", *report)
     return report
+
+
+def _of_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """The responses of some runs. A short list of them becomes a filter that the scan can use."""
+    wanted = store(runs.select("run_id").distinct())
+    if wanted.n_rows > _MAX_LISTED_RUNS:
+        return responses.join(join_side(wanted), "run_id", "left_semi")
+    return responses.where(F.col("run_id").isin([run_id for (run_id,) in wanted.frame.collect()]))

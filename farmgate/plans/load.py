@@ -52,19 +52,22 @@ _LEDGER_COLUMNS = {
 def load_steps(spark: SparkSession, lake: Lake, name: str) -> Iterator[RowsWritten]:
     """Load one snapshot from its CSV: history, then dimensions, then facts and summary.
 
-    Yields after each of the three steps. Stopping in between, or during one, is safe.
+    Yields after each of the three steps. Stopping in between, or during one, is safe. A delivered
+    file that cannot be used raises ``DeliveryRefused`` before any table changes.
     """
     warehouse = Warehouse(spark, lake.warehouse)
     history, products, regions = warehouse.quotes, warehouse.dim_commodity, warehouse.dim_region
     file_order = {"file": F.input_file_name(), "line_id": F.monotonically_increasing_id()}
-    csv = Snapshots(spark, lake.processed).read(name, "csv")
+    snapshots, quarantine = Snapshots(spark, lake.processed), Quarantine(spark, lake.quarantine)
+    delivery = snapshots.delivery(name)
+    csv = quarantine.admit(delivery.lines(), name) if delivery else snapshots.read(name, "csv")
     lines = materialize(trim_texts(csv).withColumns(file_order))
     refused = rejected(lines.select("*", violations(line_rules())))
     batch = within_limits(lines)
 
     intake = {
-        "quotes": lambda: history.append(new_quotes(batch, history.read(), [*file_order]), name),
-        "refused": lambda: Quarantine(spark, lake.quarantine).lines.append_once(refused, name),
+        "quotes": lambda: history.append(new_quotes(batch, history, [*file_order]), name),
+        "refused": lambda: quarantine.lines.append_once(refused, name),
     }
     written = run_together(spark, intake)
     if n_refused := written.pop("refused"):

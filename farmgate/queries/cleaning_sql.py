@@ -87,3 +87,18 @@ SELECT file_name, pos, product, region, date_text,
        coalesce(price_number, try_cast(regexp_extract(price_text,
            '^[\t-\r ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\t-\r ]*$', 1) AS DOUBLE)) AS price
 FROM raw_quotes WHERE isfinite(price) AND price > 0"""
+
+RAW_BACKING = f"""
+WITH cleaned AS (
+    SELECT n.product, n.region, d.ref_date, p.price, file_name, pos, r.region AS raw_region,
+           r.date_text, r.price_number, r.price_text
+    FROM raw_quotes r JOIN ({STANDARDIZED_NAMES}) n USING (file_name, pos)
+    JOIN ({NORMALIZED_DATES}) d USING (file_name, pos)
+    JOIN ({NORMALIZED_PRICES}) p USING (file_name, pos))
+SELECT id, q.product, q.region, q.ref_date, q.price, count(pos) OVER same AS n_records,
+       count(DISTINCT file_name) OVER same AS n_files, file_name, pos, raw_region, date_text,
+       price_number, price_text
+FROM quotes q LEFT JOIN cleaned c ON q.product = c.product AND q.price = c.price
+    AND q.region IS NOT DISTINCT FROM c.region AND q.ref_date IS NOT DISTINCT FROM c.ref_date
+WINDOW same AS (PARTITION BY id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name, pos) = 1"""

@@ -63,9 +63,9 @@ def merge_summary_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, append to and replace the history table, and query it in SQL after each load."""
     warehouse = Warehouse(spark, Lake.scratch(spark).warehouse)
+    warehouse.publish("quotes", prefix="warehouse_")
 
     def after(load_name: str, rows_written: int) -> DataFrame:
-        warehouse.register_views("quotes", prefix="warehouse_")
         return spark.sql(
             """SELECT :load_name AS load_name, CAST(:rows_written AS bigint) AS rows_written,
                       count(*) AS rows_after, count(DISTINCT region) AS n_regions,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ log = logging.getLogger(__name__)
 
 _MERGED = "merged"
 
+_PRODUCT_OVERVIEW = """
+SELECT :snapshot AS snapshot_name, product, coalesce(n_quotes, 0) AS n_quotes,
+       coalesce(n_facts, 0) AS n_facts, CAST(fact_total AS decimal(38,2)) AS fact_total,
+       coalesce(n_states, 0) AS n_states, coalesce(n_summary_rows, 0) AS n_summary_rows
+FROM (SELECT DISTINCT name AS product FROM farm_dim_commodity)
+LEFT JOIN (SELECT product, count(*) AS n_quotes FROM farm_quotes GROUP BY 1) USING (product)
+LEFT JOIN (SELECT product, count(*) AS n_summary_rows FROM farm_summary GROUP BY 1) USING (product)
+LEFT JOIN (SELECT c.name AS product, count(*) AS n_facts, sum(price) AS fact_total,
+                  count(DISTINCT state) AS n_states
+           FROM farm_fact_price JOIN farm_dim_commodity c ON c.id = commodity_id
+           LEFT JOIN farm_dim_region r ON r.id = region_id GROUP BY 1) USING (product)"""
+
 
 def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest_batch(read_input(spark, data_dir, "snapshot_rows"))
@@ -82,7 +95,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the latest snapshot's unseen quotes into the history, and return them."""
     table = _restored(spark, data_dir, Lake.scratch(spark), "quotes").quotes
-    n_inserted = table.append(history.new_quotes(_batch(spark, data_dir), table.read()), _MERGED)
+    n_inserted = table.append(history.new_quotes(_batch(spark, data_dir), table), _MERGED)
     log.info("history: %d quotes inserted", n_inserted)
     return table.read_labelled(_MERGED)
 
@@ -167,3 +180,21 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and month, how far the latest snapshot and the history have drifted apart."""
     return history.reconcile(_batch(spark, data_dir), read_input(spark, data_dir, "quotes"))
+
+
+def trace_quotes_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quote of the history, the raw records that back it, or that none does."""
+    records = read_input(spark, data_dir, "raw_quotes")
+    return history.trace_to_raw(read_input(spark, data_dir, "quotes"), records)
+
+
+def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each snapshot in turn, and report what another SQL session then sees by name."""
+    lake = _lake_before_load(spark, data_dir, read_input(spark, data_dir, "snapshot_rows"))
+    Warehouse(spark, lake.warehouse).publish(prefix="farm_")
+    reader = spark.newSession()
+    reports = [reader.sql(_PRODUCT_OVERVIEW, args={"snapshot": ""}).limit(0)]
+    for name in load.pending_snapshots(spark, lake):
+        load.run_load(spark, lake, name)
+        reports.append(reader.sql(_PRODUCT_OVERVIEW, args={"snapshot": name}))
+    return reduce(DataFrame.unionByName, reports)

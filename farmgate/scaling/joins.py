@@ -50,20 +50,27 @@ def anti_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
     """``anti_join`` for a batch against a table that may be far larger.
 
-    The table is only scanned over the batch's range of the key column ``along``. If the batch is
-    small enough to broadcast the hashes of its keys, they filter that scan, and no more of the
-    table is shuffled than what may match.
+    The table is only scanned over the batch's range of the key column ``along``.
     """
     # The bounds travel as text, since Python's dates do not cover all of Spark's.
     stored = store(batch, low=F.min(along).cast("string"), high=F.max(along).cast("string"))
     key_type = batch.schema[along].dataType
     low, high = (F.lit(stored.metrics[end]).cast(key_type) for end in ("low", "high"))
-    in_range = F.col(along).between(low, high)
-    rivals = _keys_typed_as(table, batch, keys).where(in_range | F.col(along).isNull())
-    if stored.n_rows <= BROADCAST_MAX_HASHES:
-        wanted = F.broadcast(stored.frame.select(F.xxhash64(*keys).alias("_wanted")))
+    in_range = F.col(along).between(low, high) | F.col(along).isNull()
+    return unmatched(stored, table.where(in_range), keys)
+
+
+def unmatched(batch: Stored, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``anti_join`` for a written batch.
+
+    If the batch is small enough to broadcast the hashes of its keys, they filter the scan of the
+    table, and no more of it is shuffled than what may match.
+    """
+    rivals = _keys_typed_as(table, batch.frame, keys)
+    if batch.n_rows <= BROADCAST_MAX_HASHES:
+        wanted = F.broadcast(batch.frame.select(F.xxhash64(*keys).alias("_wanted")))
         rivals = rivals.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-    return anti_join(stored.frame, rivals, keys)
+    return anti_join(batch.frame, rivals, keys)
 
 
 def _keys_typed_as(frame: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:

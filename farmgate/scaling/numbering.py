@@ -42,14 +42,14 @@ def number_rows(
     )
 
 
-def assign_ids(rows: DataFrame, keys: Sequence[str], taken: DataFrame) -> DataFrame:
-    """Add an ``id`` above every id in ``taken`` to rows whose ``keys`` are distinct.
+def assign_ids(rows: DataFrame, keys: Sequence[str], taken: DataFrame | int) -> DataFrame:
+    """Add an ``id`` above ``taken``, a table or its highest id, to rows with distinct ``keys``.
 
     Rows are dealt into lanes by a hash of their key, and the lanes count upwards in step. The
     ids are unique by construction, nearly dense, and the same when a task or a load is repeated.
     """
     n_lanes = _LANES_PER_TASK * shuffle_width(rows.sparkSession)
-    highest = taken.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    highest = taken if isinstance(taken, int) else taken.agg(F.zeroifnull(F.max("id"))).scalar()
     step = F.row_number().over(Window.partitionBy("_lane").orderBy(*keys)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*keys), F.lit(n_lanes)))

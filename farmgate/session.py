@@ -63,12 +63,6 @@ def unmerged_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
-def narrowed_shuffles(spark: SparkSession, n_tasks: int) -> AbstractContextManager[None]:
-    """Give shuffles at most this many partitions."""
-    width = min(n_tasks, shuffle_width(spark))
-    return overridden(spark, "spark.sql.shuffle.partitions", str(width))
-
-
 def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free a step's shuffle files when it ends, not when they are next collected."""
     return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -3,12 +3,13 @@
 ``mode("overwrite")`` deletes the old files before the new ones exist, and ``mode("append")``
 shows part of a write that died while committing. So every write gets a folder of its own::
 
-    quotes/write=00000001_replace_/
-    quotes/write=00000002_append_20250701_030509/
+    quotes/00000001/replace_/
+    quotes/00000002/append_20250701_030509/
 
 Spark leaves ``_SUCCESS`` in a folder when the write is complete. A table is its last complete
 replace plus the complete appends after it. Nothing is changed or deleted, so a reader never sees
 half a write and a table can be replaced by a query on itself. One writer at a time is assumed.
+The folders are no partitions to Spark, so a plain read of the top folder cannot mix versions.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,8 +47,9 @@ _WRITE_OPTIONS = {
     },
 }
 
-_WRITE_PREFIX = r"(\d+)_(append|replace)_"
-_WRITE_FOLDER = re.compile(f"write={_WRITE_PREFIX}(.*)")
+_WRITE_FOLDER = r"(\d{8})/(append|replace)_([^/]*)"
+_VIEWS = "_views"
+_LOOKING = Lock()
 
 
 class Source(Protocol):
@@ -91,6 +94,7 @@ class Table:
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    _seen: dict[int, _Write] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -102,24 +106,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist."""
-        return self._scan(self.current_folders()).drop("write")
+        return self._scan(self.current_folders())
 
     def read_with_labels(self) -> DataFrame:
         """The current rows, each with the ``label`` of the write that brought it."""
-        label = F.regexp_replace("write", f"^{_WRITE_PREFIX}", "")
-        return self._scan(self.current_folders()).withColumn("label", label).drop("write")
+        # A label is escaped once in its folder's name, and again in the URI.
+        label = F.url_decode(F.url_decode(_part_of_write(3)))
+        return self._scan(self.current_folders(), label=label)
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were written under a label, even if they have been superseded since."""
         writes = [write for write in self._complete_writes() if write.label == label]
-        return self._scan(_in_force(writes)).drop("write")
-
-    def partitions(self) -> DataFrame:
-        """The distinct values of the partition columns, from the file listing alone."""
-        types = StructType.fromDDL(self.schema)
-        columns = StructType([types[name] for name in self.partition_by]).toDDL()
-        files = Table(self.spark, self.path, f"{BINARY_FILE}, {columns}", "binaryFile")
-        return files.read().select(*self.partition_by).distinct()
+        return self._scan(_in_force(writes))
 
     def current_folders(self) -> list[str]:
         """The write folders that make up the current rows."""
@@ -141,42 +139,94 @@ class Table:
         """Rewrite the current rows as one write of evenly sized files; return their number."""
         return self.replace(self.read().hint("rebalance"))
 
-    def _writes(self, holding: str = "") -> list[_Write]:
-        names = filesystem.child_names(self.spark, self.path, holding)
-        return sorted(
-            _Write(int(match[1]), match[2], unquote(match[3]), f"{self.path}/{match[0]}")
-            for match in map(_WRITE_FOLDER.fullmatch, names)
-            if match
-        )
+    def publish(self, view: str) -> None:
+        """Give a Parquet table a name in the catalog, which every later write keeps current."""
+        if not re.fullmatch(r"[A-Za-z]\w*(\.\w+)*", view, re.ASCII):
+            raise ValueError(f"{view!r} is not a plain view name")
+        filesystem.make_folder(self.spark, f"{self.path}/{_VIEWS}/{view}")
+        self._point(view)
+
+    def _point(self, view: str) -> None:
+        """Replacing a view is one step, so a query by name sees one version of the table."""
+        columns = StructType.fromDDL(self.schema)
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+        parts = [f"SELECT {', '.join(nulls)} WHERE false"]
+        for folder in self.current_folders():
+            if filesystem.has_match(self.spark, folder, "[!._]*"):
+                path = filesystem.absolute_path(self.spark, folder).replace("`", "``")
+                parts.append(f"SELECT {', '.join(columns.names)} FROM parquet.`{path}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
 
     def _complete_writes(self) -> list[_Write]:
-        return self._writes(holding=SUCCESS_MARKER)
+        self._look_for_writes()
+        return sorted(self._seen.values())
+
+    def _look_for_writes(self) -> int:
+        """Note the writes completed since the last look, and return the first unused number.
+
+        Numbers have no gaps and a complete write stays complete. So the table is listed once,
+        and after that only the numbers beyond the last known write are tried.
+        """
+
+        def note(numbers: str) -> None:
+            for path in filesystem.matches(self.spark, self.path, f"{numbers}/*/{SUCCESS_MARKER}"):
+                if found := re.fullmatch(_WRITE_FOLDER, "/".join(path.split("/")[-3:-1])):
+                    number, label = int(found[1]), unquote(found[3])
+                    self._seen[number] = _Write(number, found[2], label, f"{self.path}/{found[0]}")
+
+        with _LOOKING:
+            if not self._seen:
+                note("[0-9]*")
+            number = max(self._seen, default=0) + 1
+            while filesystem.exists(self.spark, f"{self.path}/{number:08d}"):
+                note(f"{number:08d}")
+                number += 1
+        return number
+
+    def _derived_partitions(self) -> dict[str, Column]:
+        """Integer partition columns that follow from the others, and that readers do not see."""
+        return {}
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        schema = ", ".join([self.schema, *(f"{name} int" for name in self._derived_partitions())])
+        # Each write is a root of its own, which Spark would otherwise take for a conflict.
+        options = {**_READ_OPTIONS.get(self.file_format, {}), "ignoreInvalidPartitionPaths": "true"}
+        with batched_listing(self.spark):
+            return self.spark.read.load(folders, self.file_format, schema, **options)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.schema}, write string")
+    def _scan(self, folders: list[str], **texts: Column) -> DataFrame:
+        schema = StructType.fromDDL(", ".join([self.schema, *(f"{name} string" for name in texts)]))
         if not folders:
             return no_rows(self.spark, schema)
-        options = {**_READ_OPTIONS.get(self.file_format, {}), "basePath": self.path}
-        with batched_listing(self.spark):
-            rows = self.spark.read.load(folders, self.file_format, schema, **options)
-        return rows.select(schema.names)
+        return self._load(folders).select(*(texts.get(n, F.col(n)).alias(n) for n in schema.names))
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
-        number = 1 + max((write.number for write in self._writes()), default=0)
-        folder = f"{self.path}/write={number:08d}_{mode}_{quote(label, safe='')}"
+        folder = f"{self.path}/{self._look_for_writes():08d}/{mode}_{quote(label, safe='')}"
+        n_rows = self._save(rows, folder, mode)["n_rows"]
+        for view in filesystem.child_names(self.spark, f"{self.path}/{_VIEWS}"):
+            self._point(view)
+        return n_rows
+
+    def _save(self, rows: DataFrame, folder: str, mode: str, *metrics: Column) -> dict:
         rows = conform(rows, self.schema)
         if self.partition_by:
             # One task per partition folder, but adaptive execution splits the oversized ones.
+            rows = rows.withColumns(self._derived_partitions())
             rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
-        rows = rows.observe(observation, F.count("*").alias("n_rows"))
+        rows = rows.observe(observation, F.count("*").alias("n_rows"), *metrics)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.options(**_WRITE_OPTIONS.get(self.file_format, {}))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         with unmerged_tasks(rows.sparkSession) if self.partition_by else nullcontext():
             writer.partitionBy(*self.partition_by).save(folder, self.file_format)
-        return observation.get["n_rows"]
+        return observation.get
+
+
+def _part_of_write(group: int) -> Column:
+    """The number (1), mode (2) or label (3) of the write that a row came from."""
+    return F.regexp_extract("_metadata.file_path", f".*/{_WRITE_FOLDER}/", group)
 
 
 def _in_force(writes: list[_Write]) -> list[str]:
@@ -194,10 +244,10 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         """The most recently written row of every key."""
         folders = self.current_folders()
-        versions = self._scan(folders)
-        columns = [name for name in versions.columns if name != "write"]
         if len(folders) <= 1:
-            return versions.select(columns)
+            return self._scan(folders)
+        versions = self._scan(folders, write=_part_of_write(1))
+        columns = [name for name in versions.columns if name != "write"]
         values = F.struct(*(name for name in columns if name not in self.key))
         latest = versions.groupBy(*self.key).agg(F.max_by(values, "write").alias("latest"))
         return latest.select(*self.key, "latest.*").select(columns)
@@ -211,18 +261,16 @@ class KeyedTable(Table):
 
 @dataclass(frozen=True)
 class PlainFiles:
-    """A file or folder that something else wrote, as a read-only ``Source``."""
+    """A Parquet file or folder that something else wrote, as a read-only ``Source``."""
 
     spark: SparkSession
     path: str
     schema: str
-    file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether the path is there."""
         return filesystem.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The rows. CSV columns are taken by position, under any header and any line ending."""
-        options = _CSV if self.file_format == "csv" else {}
-        return self.spark.read.load(self.path, self.file_format, self.schema, **options)
+        """The rows."""
+        return self.spark.read.schema(self.schema).parquet(self.path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farmgate import schemas
 from farmgate.scaling.concurrency import run_together
+from farmgate.sources.history import History
 from farmgate.sources.tables import Table
 
 TABLE_NAMES = ("quotes", "dim_commodity", "dim_region", "fact_price", "summary")
@@ -18,16 +19,15 @@ class Warehouse:
     """The five warehouse tables under one folder.
 
     The files of the two large tables are sorted by date, so that Parquet statistics let a date
-    filter, or the duplicate check of a small load, skip most of each file.
+    filter skip most of each file. The history is also partitioned by month.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        by_date = ("ref_date",)
-        self.quotes = Table(spark, f"{folder}/quotes", schemas.HISTORY, sort_by=by_date)
+        self.quotes = History(spark, f"{folder}/quotes")
         self.dim_commodity = Table(spark, f"{folder}/dim_commodity", schemas.DIM_COMMODITY)
         self.dim_region = Table(spark, f"{folder}/dim_region", schemas.DIM_REGION)
-        self.fact_price = Table(spark, f"{folder}/fact_price", schemas.FACT, sort_by=by_date)
+        self.fact_price = Table(spark, f"{folder}/fact_price", schemas.FACT, sort_by=["ref_date"])
         self.summary = Table(
             spark, f"{folder}/summary", f"{schemas.SUMMARY}, updated_at timestamp_ntz"
         )
@@ -46,7 +46,12 @@ class Warehouse:
         }
         return run_together(self.spark, writes)
 
-    def register_views(self, *names: str, prefix: str = "") -> None:
-        """Let ``spark.sql`` query the named tables, or all, as they are now."""
+    def publish(self, *names: str, prefix: str = "") -> None:
+        """Put the named tables, or all, in the catalog, where every session sees each new load."""
         for name in names or TABLE_NAMES:
-            self.table(name).read().createOrReplaceTempView(f"{prefix}{name}")
+            self.table(name).publish(f"{prefix}{name}")
+
+    def register_views(self) -> None:
+        """Let this session alone query the tables as they are now, without writing anything."""
+        for name in TABLE_NAMES:
+            self.table(name).read().createOrReplaceTempView(name)

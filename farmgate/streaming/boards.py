@@ -18,6 +18,7 @@ from farmgate.plans.running_summary import RunningSummary
 from farmgate.schemas import MONEY, NATURAL_KEY, SERIES_KEY
 from farmgate.session import state_on_disk
 from farmgate.sources.tables import KeyedTable, Table
+from farmgate.streaming.distinct import first_sightings
 from farmgate.streaming.feed import Feed
 
 
@@ -63,18 +64,10 @@ def start_latest_prices(feed: Feed, table: KeyedTable) -> StreamingQuery:
 def start_summary(feed: Feed, summary: RunningSummary) -> StreamingQuery:
     """Keep the summary current from landing raw records, counting each distinct quote once.
 
-    The state holds the first and the last batch time of every quote; a quote is new while the two
-    are equal. Unlike ``dropDuplicates``, this collapses a flood of copies before the shuffle.
+    The state holds the keys of the quotes that count. Records that the summary has no place for
+    never reach it.
     """
-
-    def write_batch(quotes: DataFrame, label: str) -> None:
-        summary.add(quotes.where("is_new"), label)
-
-    sightings = (
-        normalize_records(feed.rows(schemas.RAW_RECORD))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*NATURAL_KEY)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    quotes = normalize_records(feed.rows(schemas.RAW_RECORD)).select(*NATURAL_KEY)
+    countable = quotes.dropna(subset=[*SERIES_KEY, "price"])
     with state_on_disk(feed.spark):
-        return feed.start(sightings, write_batch, "update")
+        return feed.start(first_sightings(countable, NATURAL_KEY), summary.add)

@@ -12,7 +12,11 @@ from farmgate.session import build_session
 from tests.awkward import write_with_awkward_rows
 
 # Tests are many short jobs, which the optimising compiler only slows down.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Hadoop also starts a process for each local file, which is cheapest by vfork.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 def pytest_addoption(parser):

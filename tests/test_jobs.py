@@ -48,8 +48,9 @@ def test_collect_stores_each_batch_once_and_none_empty(spark, lake):
         return run_collect(crawl(spark, *run_ids), lake.raw, HOST, ["trigo", "aveia"])
 
     assert collect(1) == (4, 1, 4)
-    assert collect(1, 2) == (8, 2, 4)
-    assert collect(1, 2) == (8, 2, 0)
+    assert collect(1, 2) == (6, 2, 4)
+    # Only the oats, of which a page is still missing, are looked at again.
+    assert collect(1, 2) == (4, 2, 0)
 
     batches = [path.parts[-3:-1] for path in Path(lake.raw).rglob("part-*.json")]
     assert sorted(batches) == [("product=trigo", "run_id=1"), ("product=trigo", "run_id=2")]

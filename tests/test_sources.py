@@ -59,7 +59,7 @@ def test_failed_replace_leaves_the_table_readable_and_can_be_repeated(spark, tab
 def test_files_of_a_write_that_died_while_committing_stay_invisible(spark, table):
     table.replace(spark.range(1))
     table.append(spark.range(5, 9))
-    Path(table.current_folders()[-1], "_SUCCESS").unlink()
+    max(Path(table.path).rglob("_SUCCESS")).unlink()
     assert_rows(table.read(), [(0,)])
 
 
@@ -127,12 +127,13 @@ def test_any_text_survives_both_snapshot_formats(spark, lake):
         assert texts(snapshots.read("v", file_format), *lines.columns) == texts(lines)
 
 
-def test_single_csv_exports_are_read_under_any_header_and_line_ending(spark, lake):
+def test_single_csv_exports_are_read_by_header_with_any_line_ending(spark, lake):
     header = "produto,regiao,data_referencia,preco,unidade,data_coleta\r\n"
     files = {
         "export_20240101_090000.csv": header + "soja,A - MT,2024-01-15,1.0,saca,\r\n",
         "export_20240102_090000.csv": header + "soja,A - MT,,117.5,saca,2024-01-16T08:30:00\r\n",
-        "totals.csv": "a,b,c,d,e,f\nsoja,A - MT,121.3,120,122.6,2\n",
+        "totals.csv": "n_quotes,produto,regiao,preco_medio,preco_min,preco_max\n"
+        "2,soja,A - MT,121.3,120,122.6\n",
     }
     write_files(lake.processed, files)
     assert texts(Snapshots(spark, lake.processed).read()) == [

@@ -21,7 +21,7 @@ from farmgate.queries import (
     warehouse_sql,
 )
 from farmgate.schemas import NATURAL_KEY
-from tests.compare import assert_matches_sql, duck, tuples
+from tests.compare import assert_matches_sql, assert_rows, duck, tuples
 
 STATEMENTS = {
     cleaning.read_raw_files: cleaning_sql.RAW_RECORDS,
@@ -63,6 +63,7 @@ STATEMENTS = {
     analysis.price_vs_quote_count: analysis_sql.PRICE_VS_QUOTE_COUNT,
     analysis.trailing_sigma_alerts: analysis_sql.TRAILING_ALERTS,
     analysis.iterative_sigma_clipping: analysis_sql.CLIPPED_STATISTICS,
+    warehouse.trace_quotes_to_raw: cleaning_sql.RAW_BACKING,
     analysis.suggest_price_corrections: analysis_sql.PRICE_CORRECTIONS,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_FIGURES,
     dashboard.summary_dashboard: dashboard_sql.SUMMARY_FIGURES,
@@ -139,3 +140,9 @@ def test_streamed_files_insert_each_unseen_key_from_one_of_its_records(spark, da
     inserted = streams.stream_raw_files_to_history(spark, data_dir)
     assert_matches_sql(inserted.select(*NATURAL_KEY), data_dir, streams_sql.INSERTED_KEYS)
     assert set(tuples(inserted)) <= set(tuples(duck(data_dir, streams_sql.ACCEPTED_RECORDS)))
+
+
+def test_another_session_sees_the_facts_of_each_load_and_no_others(spark, data_dir):
+    seen = warehouse.publish_warehouse_catalog(spark, data_dir)
+    ledger = duck(data_dir, f"SELECT snapshot_name, fact_rows FROM ({warehouse_sql.LOAD_LEDGER})")
+    assert_rows(seen.groupBy("snapshot_name").sum("n_facts"), tuples(ledger))

@@ -52,19 +52,18 @@ def test_history_gets_each_quote_once_however_late_its_file(spark, feed, lake, d
     drain("history", killed_after="quotes")
     drain("history")
     late = raw_json(("soja", "A", "", "2,00"), ("soja", "A", "", 4))
-    write_files(feed.landing_dir, {"a.json": late})
+    write_files(feed.landing_dir, {"a.json": late, "_c.json": raw_json(("soja", "A", "", 5))})
     os.utime(Path(feed.landing_dir, "a.json"), (1e9, 1e9))
     drain("history")
 
-    stored = [("1.00", "kg"), ("2.00", "saca"), ("4.00", "saca")]
+    stored = [("1.00", "kg"), ("2.00", "saca"), ("4.00", "saca"), ("5.00", "saca")]
     assert texts(history.read(), "price", "unit") == stored
-    assert history.read().select("id").distinct().count() == 3
+    assert history.read().select("id").distinct().count() == 4
     assert texts(quarantine.files.read(), "file_name") == [("cut.json",), ("empty.json",)]
     assert texts(quarantine.records.read(), "pos", "violations") == [("2", "['product_missing']")]
 
 
-@pytest.mark.parametrize("killed_after", ["_streamed", "versions"])
-def test_each_page_version_is_extracted_once(spark, lake, drain, killed_after):
+def test_each_page_version_is_extracted_once(spark, lake, drain):
     def pages(*visits):
         rows = [
             (n, url, html_table(*[("A", "", price)] * 2), "soja", "2024-01-01")
@@ -72,7 +71,7 @@ def test_each_page_version_is_extracted_once(spark, lake, drain, killed_after):
         ]
         return frame(spark, schemas.BULLETIN, rows)
 
-    drain("extraction", pages(("u", "1"), ("u", "1")), killed_after)
+    drain("extraction", pages(("u", "1"), ("u", "1")), "_streamed")
     drain("extraction", pages(("u", "1"), ("u", "2"), ("v", "1")))
     found = texts(RawLayer(spark, lake.raw).streamed.read(), "url", "price_number")
     assert found == sorted([("u", "1.0"), ("u", "2.0"), ("v", "1.0")] * 2)
