@@ -7,6 +7,7 @@ encoding each text, with the same ids. Other kinds of tokenizer encode each text
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 from array import array
@@ -17,13 +18,15 @@ from tokenizers import Tokenizer
 
 from farmgate.llm.words import flat_bytes
 
-_MAX_REMEMBERED_PIECES = 500_000
+_MAX_REMEMBERED_PIECES = 1_000_000
 _MAX_REMEMBERED_BYTES = 64
 # Letters alone are one word to the pre-tokenizer, so they can go straight to the BPE model.
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # The byte-level alphabet: printable bytes stand for themselves, the others follow U+00FF.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
+_BYTE_SYMBOLS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class BatchEncoder:
@@ -56,7 +59,7 @@ class BatchEncoder:
     def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode()
         if self._cuts is not None and _LATIN_WORD.fullmatch(text):
-            symbols = piece.decode("latin-1").translate(_BYTE_SYMBOLS)
+            symbols, _ = codecs.charmap_decode(piece, "strict", _BYTE_SYMBOLS)
             ids = [token.id for token in self._model.tokenize(symbols)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids

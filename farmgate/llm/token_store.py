@@ -41,6 +41,7 @@ _MAGIC = b"EFTOKEN1"
 # The magic, the bytes per id, and the doc_id from which the others are counted.
 _HEADER = "<8sBq"
 _MANIFEST = "place bigint, shard string, n_documents bigint, n_tokens bigint"
+_BYTES_PER_ENCODING = 4 << 20
 _IDS_PER_READ = 1 << 21
 
 
@@ -65,6 +66,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | Path, end_id: in
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
     uri = filesystem.make_folder(spark, folder)
+    # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -72,11 +75,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | Path, end_id: in
         place = TaskContext.get().partitionId()
         name = f"shard-{place:06d}-{uuid.uuid4().hex}"
         files, path = FileSystem.from_uri(f"{uri}/{name}")
-        encoder, doc_ids, lengths = BatchEncoder(definition), [], []
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = BatchEncoder(per_worker.value["definition"])
+        encoder, doc_ids, lengths = per_worker.value["encoder"], [], []
         with files.open_output_stream(f"{path}.bin") as out:
             for batch in chain([first], batches):
                 doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
-                for rows in small_slices(batch["text"]):
+                for rows in small_slices(batch["text"], _BYTES_PER_ENCODING):
                     ids, offsets = encoder.encode(batch["text"][rows])
                     out.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
                     lengths.append(np.diff(offsets) + 1)

@@ -74,9 +74,9 @@ def slices_of(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(offsets) - 1]))
 
 
-def small_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Consecutive rows with about a megabyte of text each."""
-    return slices_of(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), _SLICE_BYTES)
+def small_slices(texts: pa.Array | pa.ChunkedArray, n_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive rows with about ``n_bytes`` of text each."""
+    return slices_of(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), n_bytes)
 
 
 class Words:
