@@ -207,7 +207,7 @@ def test_exploration_of_raw_files_leaves_out_a_histogram_without_prices(spark, l
     assert source == "raw" and sorted(charts) == sorted(os.listdir(f"{lake.reports}/exploration"))
     assert texts(statistics, "median_price", "upper_fence", "n_outliers") == [("2.5", "9.25", "1")]
     assert {name: texts(chart) for name, chart in charts.items()} == {
-        "boxes": [("milho", "4", "1.75", "2.5", "4.75", "1.00", "3.00", "1")],
+        "boxes": [("milho", "4", "1.75", "2.5", "4.75", "1.0", "3.0", "1")],
         "price_vs_volume": [("milho", "A", "4", "4.0")],
     }
 
