@@ -28,11 +28,13 @@ def corpus_dir(spark, data_root, tmp_path_factory) -> str:
     ]
     odd_rows = {
         "documents": arrow_table(
-            DOCUMENT, [(n**5, text, None, (None, "ñ", "")[n % 3]) for n, text in enumerate(texts, 9)]
+            DOCUMENT,
+            [(n**5, text, None, (None, "ñ", "")[n % 3]) for n, text in enumerate(texts, 9)],
         ),
         "labels": arrow_table("doc_id bigint, quality int, toxic int", [(9**5,), (-1, 1, 0)]),
         "benchmark": arrow_table(
-            "item_id bigint, text string", [(900, None), (901, "?!"), (902, "Again, again"), (1000, item)]
+            "item_id bigint, text string",
+            [(900, None), (901, "?!"), (902, "Again, again"), (1000, item)],
         ),
         "pages": arrow_table("page_id bigint, url string, html string", [(-1,), (-2, "", "")]),
         "conversations": arrow_table(

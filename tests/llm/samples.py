@@ -22,9 +22,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "\n",
     "one",
-    "no break em\x1cseparator\x85next \x00 nul",
-    "ÄÖÜ İß 漢字かな交じり文。 👩‍👩‍👧 é",
-    "it's 'quoted'  <|endoftext|> x<|endoftext|>y ,.  a.b, 1.5,  z \n\n \n end ",
+    "no\u00a0break\u2003em\x1cseparator\x85next \x00 nul",
+    "ÄÖÜ İß 漢字かな交じり文。 👩\u200d👩\u200d👧 é",
+    "it's 'quoted'  <|endoftext|> x<|endoftext|>y ,.  a.b, 1.5,\u00a0 z \n\n \n end ",
     "x" * 70_000,
     "again " * 3000,
     "again " * 20,
@@ -39,7 +39,8 @@ def prose(seed: int, n_words: int = 120) -> str:
     """Sentences of invented words; different seeds share no phrase."""
     choose = random.Random(seed).choice
     syllables = [consonant + vowel for consonant in "bdfklmnprst" for vowel in "aeiou"]
-    words = ["".join(choose(syllables) for _ in range(choose((1, 2, 3, 5)))) for _ in range(n_words)]
+    lengths = (choose((1, 2, 3, 5)) for _ in range(n_words))
+    words = ["".join(choose(syllables) for _ in range(length)) for length in lengths]
     return " ".join(" ".join(words[n : n + 10]).capitalize() + "." for n in range(0, n_words, 10))
 
 

@@ -17,9 +17,9 @@ def rendered(messages):
 
 
 def test_only_maximal_conversations_stay_and_long_ones_continue(spark):
-    choose = random.Random(0)
+    choose, roles = random.Random(0), ("user", "assistant")
     logs = [
-        tuple((("user", "assistant")[n % 2], choose.choice("aab")) for n in range(choose.randint(1, 7)))
+        tuple((roles[n % 2], choose.choice("aab")) for n in range(choose.randint(1, 7)))
         for _ in range(150)
     ]
     # Each log numbers its turns in its own way.
@@ -58,7 +58,8 @@ def test_odd_turns_and_trained_spans(spark):
             ("assistant", "👋 bye"),
         ]
     )
-    assert [chat.text[slice(*span)] for span in chat.trained_spans] == ["<|im_end|>", "👋 bye<|im_end|>"]
+    trained = [chat.text[slice(*span)] for span in chat.trained_spans]
+    assert trained == ["<|im_end|>", "👋 bye<|im_end|>"]
 
 
 def test_given_conversations_need_no_python(spark, corpus_dir, table):

@@ -47,9 +47,11 @@ def test_spans_point_into_the_original_with_one_automaton_or_several(spark, max_
     benchmark = frame(spark, "item_id int, question string, answer string", items * 2)
     text = "🙂 É… so: WHO -- wrote\nFaust and why? Göthes göthe! When"
     docs = documents(spark, [(None, text)])
-    (found,) = find_contamination(docs, benchmark, ["question", "answer"], max_bytes=max_bytes).collect()
+    fields = ["question", "answer"]
+    (found,) = find_contamination(docs, benchmark, fields, max_bytes=max_bytes).collect()
     assert (found.n_words, found.n_hit, found.item_ids) == (11, 6, ["10", "9"])
-    assert [text[span.start : span.end] for span in found.spans] == ["WHO -- wrote\nFaust and", "göthe! When"]
+    passages = [text[span.start : span.end] for span in found.spans]
+    assert passages == ["WHO -- wrote\nFaust and", "göthe! When"]
 
 
 def test_a_twentieth_is_the_limit(spark):

@@ -23,7 +23,7 @@ def base_counts(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     phrases = list(zip(words, words[1:], words[2:]))
     seen = Counter(phrases)
-    n_repeated = len({n + k for n, phrase in enumerate(phrases) if seen[phrase] > 1 for k in range(3)})
+    n_repeated = len({n + k for n, own in enumerate(phrases) if seen[own] > 1 for k in range(3)})
     return (
         len(words),
         sum(map(len, words)),

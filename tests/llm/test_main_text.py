@@ -39,6 +39,7 @@ LAYOUTS = {
         <section><h2 id=related-work>Part two</h2><p>{B}<ol><li>one<li>two</ol></section>
         <section><blockquote>{C}</blockquote></section></article>""",
 }
+TAGS = re.findall(r"<[^>]*>", " ".join(LAYOUTS.values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -49,7 +50,10 @@ def test_layout(layout):
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<p> a\n\t<b>b</b>c&nbsp;&amp;lt; &#233;<br>d <a href=x>e</a>, f, g.", "a bc &lt; é\nd e, f, g."),
+        (
+            "<p> a\n\t<b>b</b>c&nbsp;&amp;lt; &#233;<br>d <a href=x>e</a>, f, g.",
+            "a bc &lt; é\nd e, f, g.",
+        ),
         ("<p>a<!-- <p>b --><script>'</p>c'</script><span hidden>d</span>e<svg/>f", "aef"),
         ("<p style='display: none'>a<p>1 < 2", "1 < 2"),
         ("plain text", "plain text"),
@@ -63,7 +67,7 @@ def test_markup(html, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", " ".join(LAYOUTS.values())) + ["x. ", "<"] * 99)))
+@given(st.lists(st.sampled_from(TAGS + ["x. ", "<"] * 99)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

@@ -37,7 +37,7 @@ def test_targets_and_takings(spark, corpus_dir, table):
     mix = queries.source_mix(spark, corpus_dir).collect()
     assert_rows(
         [tuple(row[:4]) for row in mix],
-        [(n, len(words_of(text)), sizes[source], float(targets[source])) for n, source, text in docs],
+        [(n, len(words_of(text)), sizes[name], float(targets[name])) for n, name, text in docs],
     )
     assert all(0 <= row.taken <= 3 * row.size for row in mix)
     for source, target in targets.items():

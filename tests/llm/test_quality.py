@@ -22,10 +22,12 @@ class StatedEvidence:
 
 
 def test_accuracy_on_held_out_labels(spark, data_root):
-    docs, labels = (read_table(spark, data_root / "sf0.01", name) for name in ("documents", "labels"))
+    folder = data_root / "sf0.01"
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     is_held_out = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
     model = train_text_model(docs, labels.where(~is_held_out))
-    judged = score_quality(docs, model, *queries.site_levels()).join(labels.where(is_held_out), "doc_id")
+    scored = score_quality(docs, model, *queries.site_levels())
+    judged = scored.join(labels.where(is_held_out), "doc_id")
     kept_share = dict(tuples(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept_share[1] >= 0.98 and kept_share[0] <= 0.25
 
@@ -76,4 +78,5 @@ def test_without_labels_everything_stays(spark):
 def test_levels_of_urls(spark):
     urls = ["https://WWW.Site.example/news/1?a=b", "http://site.example/about", "no url", None]
     levels = frame(spark, "url string", zip(urls)).select(*url_levels(F.col("url")))
-    assert tuples(levels) == [("site.example", "/news/"), ("site.example", None), *[(None, None)] * 2]
+    host = "site.example"
+    assert tuples(levels) == [(host, "/news/"), (host, None), (None, None), (None, None)]

@@ -18,7 +18,7 @@ from farmgate.llm.token_store import TokenShard, read_tokens, tokenizer_file, wr
 from tests.compare import assert_rows
 from tests.llm.samples import documents
 
-PIECES = [*" \n\t\r\x1c\x85  ᠎.,'!sta1éà漢ª", "'ll", "  ", "<|endoftext|>", " word"]
+PIECES = [*" \n\t\r\x1c\x85\u00a0\u2003\u180e.,'!sta1éà漢ª", "'ll", "  ", "<|endoftext|>", " word"]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,8 @@ def test_stored_documents(spark, corpus_dir, table, encode):
 def test_odd_ids_wide_tokens_and_stray_files(spark, tmp_path, encode):
     rows = [(-(2**63), "lowest"), (5, "twice"), (5, "twice"), (2**63 - 1, None), (None, "no id")]
     folder, end_id = tmp_path / "the store", 70_000
-    write_tokens(documents(spark, rows[::-1]), str(folder), tokenizer_file(queries.TOKENIZER), end_id)
+    docs = documents(spark, rows[::-1])
+    write_tokens(docs, str(folder), tokenizer_file(queries.TOKENIZER), end_id)
     first_shard = min(folder.glob("*.bin"))
     # What a lost task attempt could leave behind.
     (folder / "shard-000000-lost.bin").write_bytes(b"cut off")
@@ -48,10 +49,11 @@ def test_odd_ids_wide_tokens_and_stray_files(spark, tmp_path, encode):
     assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored] == [
         (n, [*encode(text), end_id]) for n, text in rows
     ]
-    assert TokenShard(first_shard.with_suffix("").as_uri())[0].tolist() == [*encode("lowest"), end_id]
+    uri = first_shard.with_suffix("").as_uri()
+    assert TokenShard(uri)[0].tolist() == [*encode("lowest"), end_id]
     first_shard.write_bytes(b"")
     with pytest.raises(ValueError, match="length"):
-        TokenShard(first_shard.with_suffix("").as_uri())
+        TokenShard(uri)
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from farmgate.llm.words import Words
 from tests.llm.samples import words_of
 
-PIECES = [" ", "\n", "\x0b", " ", "\x00", "a", "b", "é", "abcdefgh", "abcdefghi"]
+PIECES = [" ", "\n", "\x0b", "\u00a0", "\x00", "a", "b", "é", "abcdefgh", "abcdefghi"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
 
 
