@@ -62,7 +62,7 @@ class DeliveredCsv:
         An unreadable value is null. Raises ``DeliveryRefused`` if a needed column is missing.
         """
         first_row = self.spark.read.options(**_OPTIONS).csv(self.path).first() or ()
-        titles = [(title or "").strip("﻿ \t\r").lower() for title in first_row]
+        titles = [(title or "").strip("\ufeff \t\r").lower() for title in first_row]
         header = [HEADER_NAMES.get(title, title) for title in titles]
         wanted = StructType.fromDDL(self.schema)
         if missing := [name for name in wanted.names if name not in (*header, *self.optional)]:

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farmgate import filesystem
-from farmgate.schemas import BINARY_FILE
 from farmgate.session import batched_listing, unmerged_tasks
 
 SUCCESS_MARKER = "_SUCCESS"

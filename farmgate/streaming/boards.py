@@ -1,7 +1,6 @@
 """Streams that keep a table of current figures: monthly changes, summary, latest prices.
 
-Each is a streaming aggregate. Those combine rows before the shuffle, so a hot key reaches its
-state as one row per task.
+Each combines rows before the shuffle, so a hot key reaches its state as a few rows per task.
 """
 
 from __future__ import annotations

@@ -30,7 +30,7 @@ def monthly(product, prices, first_month=0):
 
 
 def test_rollup_weighs_by_volume_and_keeps_unknown_places(spark, states):
-    rows = [(1, 1, 1, "10", "1"), (2, 1, 2, "20", "3"), (3, 1, None, "60", "0"), (4, 9, 1, "5", "1")]
+    rows = [(1, 1, 1, "10", "1"), (2, 1, 2, "20", "3"), (3, 1, None, "60", "0"), (4, 9, 1, "5")]
     facts = frame(spark, schemas.FACT, [(*r[:3], "2024-01-15", *r[3:]) for r in [*rows, rows[0]]])
     products = frame(spark, schemas.DIM_COMMODITY, [(1, "soja")])
     regions = frame(spark, schemas.DIM_REGION, [(1, "A", "MT"), (2, "B", "GO")])
@@ -75,7 +75,7 @@ def test_spread_rounds_regions_first_and_gives_ties_to_the_first_name(spark):
 
 
 def test_publication_lag_leaves_early_quotes_out_of_the_median(spark):
-    days = ("01-14T23:59:59", "01-15T00:00:00", "01-18T12:00:00", "02-14T23:00:00", "02-15T00:00:00")
+    days = ("01-14T23:59:59", "01-15T00:00:00", "01-18T12:00", "02-14T23:00:00", "02-15T00:00:00")
     rows = soy(spark, *(("A", "1", None, f"2024-{day}") for day in days))
     assert_rows(coverage.publication_lag(rows), [("soja", JANUARY, 5, 1, 1, 16.5, 31)])
 
