@@ -1,9 +1,9 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
 Texts are normalised to their words: runs of ASCII letters and digits and of anything beyond
-ASCII, with A to Z in lower case. Every window of every test item is a pattern of one automaton,
-so a document is read once however many items there are. Matches are mapped back to code points
-of the original text. Documents are never shuffled.
+ASCII, with A to Z in lower case. One automaton holds the test items, so a document is read once
+however many items there are. Its matches are widened to whole windows, which are confirmed word
+for word and mapped back to code points of the original text. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ _FINDINGS = pa.struct(
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-# Overlapping windows make an automaton some 500 times the size of its items.
-MAX_BYTES_PER_AUTOMATON = 512 * 1024
+# An automaton and its windows take some 80 times the size of their items.
+MAX_BYTES_PER_AUTOMATON = 4 * 1024 * 1024
 
 
 def find_contamination(
@@ -105,16 +105,19 @@ def _with_findings(
     docs = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
     for turn in range(n_passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == turn)
-        shared = docs.sparkSession.sparkContext.broadcast(list(map(tuple, share.collect())))
+        shared = docs.sparkSession.sparkContext.broadcast({"items": [*map(tuple, share.collect())]})
         # Passes are kept apart so that a worker holds one automaton at a time.
         earlier = materialize(docs) if turn else docs
         docs = earlier.withColumn(name, _scan(shared, width, text_or_empty(), F.col(name)))
     return docs
 
 
-def _scan(items: Broadcast, width: int, text: Column, earlier: Column) -> Column:
+def _scan(shared: Broadcast, width: int, text: Column, earlier: Column) -> Column:
     def scan_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        matcher = PassageMatcher(items.value, width)
+        # A worker keeps its copy of a broadcast from task to task, and with it the automaton.
+        if "matcher" not in shared.value:
+            shared.value["matcher"] = PassageMatcher(shared.value["items"], width)
+        matcher = shared.value["matcher"]
         for texts, known in batches:
             rows = zip(texts.cast(pa.large_binary()), known.to_pylist())
             yield pa.array([matcher.scan(text.as_py(), found) for text, found in rows], _FINDINGS)
@@ -123,43 +126,64 @@ def _scan(items: Broadcast, width: int, text: Column, earlier: Column) -> Column
 
 
 class PassageMatcher:
-    """The automaton of some (item_id, text). A pattern is a window's words between spaces."""
+    """The automaton of some (item_id, text).
+
+    Windows overlap, so as patterns they would hold each word ``width`` times. Items are cut into
+    anchors of half a window instead, which hold each word once; every window contains a whole
+    anchor. An item shorter than a window is a pattern as it stands.
+    """
 
     def __init__(self, items: Iterable[tuple[str | None, str]], width: int) -> None:
-        owners = defaultdict(set)
+        self._width, self._anchor_words = width, (width + 1) // 2
+        self._owners: dict[bytes, list[str | None]] = defaultdict(list)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for item_id, text in items:
             if words := text.encode().translate(_FOLD).split():
-                for start in range(max(len(words) - width, 0) + 1):
-                    owners[_spaced(words[start : start + width])].add(item_id)
-        self._automaton = ahocorasick.Automaton()
-        for pattern, item_ids in owners.items():
-            n_words = pattern.count(" ") - 1
-            self._automaton.add_word(pattern, (n_words, frozenset(item_ids - {None})))
+                self._add(item_id, words)
         self._automaton.make_automaton()
 
     def scan(self, utf8: bytes, earlier: dict | None = None) -> dict:
         """The findings in one text, merged with those of an ``earlier`` automaton."""
         folded = utf8.translate(_FOLD)
         words = folded.split()
-        normal = _spaced(words)
-        hits, owners = [], set()
+        hits, windows = [], set()
+        for first, end in self._candidates(words):
+            if (window := b" ".join(words[first:end])) in self._owners:
+                hits.append((first, end))
+                windows.add(window)
+        item_ids = set().union(*(self._owners[window] for window in windows)) - {None}
         if earlier:
             hits += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
-            owners.add(frozenset(earlier["item_ids"]))
-        end_word = counted_to = 0
-        for end, (n_words, item_ids) in self._automaton.iter(normal) if self._automaton else ():
-            end_word += normal.count(" ", counted_to, end)
-            counted_to = end
-            hits.append((end_word - n_words, end_word))
-            owners.add(item_ids)
+            item_ids.update(earlier["item_ids"])
         runs = _merge(hits)
         return {
             "n_words": len(words),
             "n_hit": sum(end - first for first, end in runs),
-            "item_ids": sorted(set().union(*owners)),
+            "item_ids": sorted(item_ids),
             "spans": _in_code_points(folded, runs) if runs else [],
         }
 
+    def _add(self, item_id: str | None, words: list[bytes]) -> None:
+        for first in range(max(len(words) - self._width, 0) + 1):
+            self._owners[b" ".join(words[first : first + self._width])].append(item_id)
+        n_words = len(words) if len(words) < self._width else self._anchor_words
+        for first in range(0, len(words) - n_words + 1, n_words):
+            self._automaton.add_word(_spaced(words[first : first + n_words]), n_words)
+
+    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The word ranges of the matches, and, once each, of the windows around the anchors."""
+        normal = _spaced(words)
+        end_word = counted_to = untried = 0
+        for end, n_words in self._automaton.iter(normal) if self._automaton else ():
+            end_word += normal.count(" ", counted_to, end)
+            counted_to = end
+            yield end_word - n_words, end_word
+            if n_words == self._anchor_words:
+                last = min(end_word - n_words, len(words) - self._width)
+                for first in range(max(end_word - self._width, untried), last + 1):
+                    yield first, first + self._width
+                untried = max(untried, last + 1)
+
 
 def _spaced(words: list[bytes]) -> str:
     """One character per byte, since the automaton takes strings."""

@@ -4,13 +4,18 @@ import hashlib
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from farmgate.llm import queries
-from farmgate.llm.decontamination import drop_contaminated, find_contamination
+from farmgate.llm.decontamination import PassageMatcher, drop_contaminated, find_contamination
 from tests.build import frame
 from tests.compare import assert_rows, plan_of, tuples
 from tests.llm.samples import documents, prose
 
+# So few words that windows overlap, repeat and nearly match all the time.
+FEW_WORDS = st.lists(st.sampled_from(["a", "b", "ab"]), max_size=24)
+
 
 def normal_words(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -41,6 +46,33 @@ def test_overlap_by_brute_force(spark, corpus_dir, table):
     assert {(row[2] > 0, row[-1]) for row in expected} == {(0, 0), (1, 0), (1, 1)}
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(FEW_WORDS, max_size=4), FEW_WORDS, st.integers(1, 8))
+def test_anchors_lose_no_window_of_any_width(items, words, width):
+    hit, item_ids = set(), set()
+    for item_id, item in enumerate(items):
+        size = min(len(item), width)
+        windows = [item[start : start + size] for start in range(len(item) - size + 1)]
+        for start in range(len(words) - size + 1):
+            if item and words[start : start + size] in windows:
+                hit.update(range(start, start + size))
+                item_ids.add(str(item_id))
+
+    matcher = PassageMatcher([(str(n), " ".join(item)) for n, item in enumerate(items)], width)
+    found = matcher.scan(" ".join(words).encode())
+    assert {word for first, end, *_ in found["spans"] for word in range(first, end)} == hit
+    assert (found["n_hit"], found["item_ids"]) == (len(hit), sorted(item_ids))
+
+
+def test_thirteen_words_hit_from_any_place_in_an_item_and_twelve_do_not():
+    item = prose(1, 60).split()
+    matcher = PassageMatcher([("1", " ".join(item))], 13)
+    for n_words, n_hit in ((12, 0), (13, 13)):
+        for start in range(len(item) - n_words + 1):
+            text = " ".join(["before", *item[start : start + n_words], "after"])
+            assert matcher.scan(text.encode())["n_hit"] == n_hit
+
+
 @pytest.mark.parametrize("max_bytes", [10_000, 30])
 def test_spans_point_into_the_original_with_one_automaton_or_several(spark, max_bytes):
     items = [(10, "Who wrote Faust?", "Göthe"), (9, "wrote faust, and", None), (None, "when", "")]
