@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farmgate import schemas
+from farmgate import filesystem, schemas
 from farmgate.plans.running_summary import RunningSummary
 from farmgate.sources.quarantine import Quarantine
 from farmgate.sources.raw import RawLayer
+from farmgate.sources.tables import Table
 from farmgate.sources.warehouse import Warehouse
 from farmgate.streaming import alerts, boards
 from farmgate.streaming.catalog import STREAMS
@@ -101,6 +102,46 @@ def test_summary_counts_a_quote_once_across_batches(spark, lake, drain):
     assert texts(summary.read()) == [("soja", "A", "1.51", "1.00", "2.01", "2")]
 
 
+def test_summary_keeps_no_state_for_records_that_it_cannot_count(spark, feed, lake):
+    countable = [("soja", "a", "1,00"), ("Soja", "A", "1.0"), ("soja", "a", "2,00")]
+    uncountable = [(None, "a", "3,00"), ("soja", None, "4,00"), ("soja", "a", "n/d")]
+    rows = [
+        ("f", n, product, region, None, None, price)
+        for n, (product, region, price) in enumerate(countable + uncountable)
+    ]
+    land_parquet(frame(spark, schemas.RAW_RECORD, rows), feed.landing_dir)
+    stream = STREAMS["summary"](feed, lake)
+    stream.awaitTermination()
+    assert [state.numRowsTotal for state in stream.lastProgress.stateOperators] == [2]
+
+
+def test_a_batch_looks_at_as_few_paths_after_many_writes_as_after_few(spark, tmp_path, monkeypatch):
+    looked_at, matches, exists = [], filesystem.matches, filesystem.exists
+
+    def watched_matches(*arguments):
+        looked_at.extend(paths := matches(*arguments))
+        return paths
+
+    def watched_exists(session, path):
+        looked_at.append(path)
+        return exists(session, path)
+
+    def cost_of_a_batch(n_earlier):
+        table = Table(spark, str(tmp_path / str(n_earlier)), "id bigint")
+        for number in range(1, n_earlier + 1):
+            folder = Path(table.path, f"{number:08d}", f"append_{number}")
+            folder.mkdir(parents=True)
+            (folder / "_SUCCESS").touch()
+        assert table.append_once(spark.range(1), str(n_earlier)) == 0
+        looked_at.clear()
+        assert table.append_once(spark.range(1), "new") == 1
+        return len(looked_at)
+
+    monkeypatch.setattr(filesystem, "matches", watched_matches)
+    monkeypatch.setattr(filesystem, "exists", watched_exists)
+    assert 0 < cost_of_a_batch(200) == cost_of_a_batch(2)
+
+
 def test_older_quote_never_replaces_a_newer_one(spark, lake, drain):
     newest = ("soja", "A", "2024-02-01", "2.00", "saca", "2024-02-02")
     others = [newest[:5], ("soja", "A", "2024-01-01", "9.00", "saca", "2025-01-01")]
