@@ -3,7 +3,7 @@
 Texts are normalised to their words: runs of ASCII letters and digits and of anything beyond
 ASCII, with A to Z in lower case. One automaton holds the test items, so a document is read once
 however many items there are. Its matches are widened to whole windows, which are confirmed word
-for word and mapped back to code points of the original text. Documents are never shuffled.
+for word and mapped back to code points of the original text. That scan shuffles nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from farmgate.llm.corpus import text_or_empty, unused_name
-from farmgate.scaling.scratch import materialize
+from farmgate.scaling.joins import broadcast_if_small
 
 _FOLD = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in bytes(range(256)).lower()
@@ -60,6 +60,7 @@ def find_contamination(
 
     The benchmark is measured first. One of more than ``max_bytes`` is dealt into several automata
     and costs a pass for each, with the same result; raise the limit if workers have the memory.
+    Between passes the texts are shuffled only if the hits measure too large to broadcast.
 
     Null texts have no words, on either side. An item without an id causes hits but is not listed.
     Repeated items count once. Documents are scanned one by one, whatever their ids.
@@ -102,14 +103,25 @@ def _with_findings(
     ).distinct()
     (n_bytes,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     n_passes = math.ceil((n_bytes or 1) / max_bytes)
-    docs = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
+    scanned = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
     for turn in range(n_passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == turn)
         shared = docs.sparkSession.sparkContext.broadcast({"items": [*map(tuple, share.collect())]})
-        # Passes are kept apart so that a worker holds one automaton at a time.
-        earlier = materialize(docs) if turn else docs
-        docs = earlier.withColumn(name, _scan(shared, width, text_or_empty(), F.col(name)))
-    return docs
+        earlier = _carried_over(docs, scanned, name) if turn else scanned
+        scanned = earlier.withColumn(name, _scan(shared, width, text_or_empty(), F.col(name)))
+    return scanned
+
+
+def _carried_over(docs: DataFrame, scanned: DataFrame, name: str) -> DataFrame:
+    """Finish a pass, so that a worker holds one automaton at a time, and give ``docs`` its hits.
+
+    Only the findings of texts with hits are written, once per text, and never the texts.
+    """
+    key, digest = unused_name(scanned, "digest"), F.sha2(text_or_empty(), 256)
+    # A row filter would be pushed below the scan, and run a second copy of it.
+    if_hit = F.explode(F.filter(F.array(name), lambda found: found["n_hit"] > 0))
+    hits = scanned.select(digest.alias(key), if_hit.alias(name)).distinct()
+    return docs.join(broadcast_if_small(hits), digest == F.col(key), "left").drop(key)
 
 
 def _scan(shared: Broadcast, width: int, text: Column, earlier: Column) -> Column:

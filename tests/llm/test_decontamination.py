@@ -86,6 +86,18 @@ def test_spans_point_into_the_original_with_one_automaton_or_several(spark, max_
     assert passages == ["WHO -- wrote\nFaust and", "göthe! When"]
 
 
+def test_several_automata_keep_repeated_rows_and_extra_columns(spark):
+    items = [(n, prose(n, 20)) for n in range(6)]
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    everything = " ".join(text for _, text in items)
+    docs = documents(spark, [*items, (None, everything), (7, prose(7)), (8, None), (8, "")] * 2)
+    in_one_pass = tuples(find_contamination(docs, benchmark).orderBy("doc_id"))
+    in_several = find_contamination(docs, benchmark, max_bytes=300).orderBy("doc_id")
+    assert tuples(in_several) == in_one_pass
+    clean = [row for row in tuples(docs) if row[0] in (7, 8)]
+    assert_rows(drop_contaminated(docs, benchmark, max_bytes=300), clean)
+
+
 def test_a_twentieth_is_the_limit(spark):
     item = prose(1, 13)
     rows = [(1, f"{prose(2, 247)} {item}"), (1, f"{prose(2, 248)} {item}"), (2, None)]
