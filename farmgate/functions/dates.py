@@ -53,6 +53,6 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_number(day: Column) -> Column:
+def year_month(day: Column) -> Column:
     """A date's year and month as one number, such as 202403; 0 for no date."""
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))

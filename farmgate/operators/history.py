@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmgate.functions.dates import month_number, month_of
+from farmgate.functions.dates import month_of, year_month
 from farmgate.operators.cleaning import RECORD_ORDER, dedupe_quotes, normalize_records
 from farmgate.operators.constraints import fill_quote_defaults, trim_texts, within_limits
 from farmgate.scaling.joins import broadcast_if_small, unmatched
@@ -44,7 +44,7 @@ def new_quotes(
     Only the months that the batch has are read.
     """
     distinct = dedupe_quotes(_storable(batch).select(*QUOTE_FIELDS, *order_by), order_by)
-    months = F.collect_set(month_number(F.col("ref_date")))
+    months = F.collect_set(year_month(F.col("ref_date")))
     offered = store(distinct.select(*QUOTE_FIELDS), months=F.to_json(months))
     rivals = history.read_months(json.loads(offered.metrics["months"]))
     unseen = fill_quote_defaults(unmatched(offered, rivals, NATURAL_KEY))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmgate import filesystem, schemas
-from farmgate.functions.dates import month_number
+from farmgate.functions.dates import year_month
 from farmgate.sources.tables import Table
 
 _HIGHEST_ID = "_highest_id"
@@ -24,7 +24,7 @@ class History(Table):
     sort_by: Sequence[str] = ("ref_date",)
 
     def read_months(self, months: Sequence[int]) -> DataFrame:
-        """The quotes of these ``month_number`` values. No other month's files are opened."""
+        """The quotes of these ``year_month`` values. No other month's files are opened."""
         if not (folders := self.current_folders()):
             return self.read()
         return self._load(folders).where(F.col("month").isin(*months)).drop("month")
@@ -38,7 +38,7 @@ class History(Table):
         return self.read().agg(F.max("id")).first()[0] or 0
 
     def _derived_partitions(self) -> dict[str, Column]:
-        return {"month": month_number(F.col("ref_date"))}
+        return {"month": year_month(F.col("ref_date"))}
 
     def _save(self, rows: DataFrame, folder: str, mode: str) -> dict:
         before = self.highest_id() if mode == "append" else 0
