@@ -8,13 +8,14 @@ count-min estimate is never too low, so no repeat is lost.
 A sketch of fixed size fills up, and one that grows cannot be broadcast. This one is cut by hash
 into as many shards as the corpus needs. A block sends each shard its non-zero part, five bytes a
 window, and gets one bit a window back. Blocks speak only of their distinct windows, so a passage
-that is in every document costs one entry per block.
+that is in every document costs one entry per block. A shard streams those entries, and the exact
+grouping takes them a bounded number of blocks at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +23,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmgate.llm.corpus import ids_and_texts
-from farmgate.llm.words import Words, odd_multipliers, flat_bytes, window_hashes
+from farmgate.llm.words import Words, flat_bytes, odd_multipliers, window_hashes
 from farmgate.scaling.scratch import materialize
 from farmgate.session import freed_shuffles, shuffle_width
 
 SKETCH_DEPTH = 3
-_CELLS_PER_WINDOW = 3
+# About three cells a window in each row of the sketch, for words of the usual length.
+_TEXT_BYTES_PER_CELL = 2
 _BLOCKS_PER_SHARD = 2
 _AFTER_EVERY_ID = 2**63 - 1
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 13, block_bytes: int = 4 << 20
+    docs: DataFrame, width: int = 13, block_bytes: int = 4 << 20, fan_in: int = 1 << 16
 ) -> DataFrame:
     """Remove every word in a window of ``width`` words that a smaller doc_id also has.
 
     Windows are judged on the input and told apart by 96 bits of hash. Returns for each row of
     ``docs`` (doc_id, text): doc_id, n_words, n_removed, and as ``text`` the words that stay,
-    joined by one space. A task holds ``block_bytes`` of text at a time.
+    joined by one space. A task holds ``block_bytes`` of text at a time, and compares a window
+    among ``fan_in`` blocks at a time; neither changes the result.
 
     A null text has no words, and a text shorter than a window loses none. Rows with the same
     doc_id take nothing from each other, nor does a text from itself. A null doc_id comes last.
     """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     texts = ids_and_texts(docs)
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text") + 8)).first()
     n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), shuffle_width(docs.sparkSession))
     n_shards = math.ceil(n_blocks / _BLOCKS_PER_SHARD)
+    n_cells = (n_bytes or 0) // (n_shards * _TEXT_BYTES_PER_CELL) + 1
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
 
     def sketch(block: pa.Table) -> pa.Table:
         return _BlockWindows(block, width).sketch(n_shards)
 
+    def judge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return judge_shard(parts, CountMinSketch(n_cells))
+
     def suspects_of(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         return _BlockWindows(block, width).suspects(verdicts)
 
@@ -67,31 +76,83 @@ def remove_repeated_passages(
             blocks.groupBy("block")
             .applyInArrow(sketch, "shard bigint, block bigint, keys binary, counts binary")
             .groupBy("shard")
-            .applyInArrow(_judge_shard, "shard bigint, block bigint, n_keys bigint, bits binary")
+            .applyInArrow(judge, "shard bigint, block bigint, n_keys bigint, bits binary")
         )
     suspects = with_blocks(
         verdicts, suspects_of, "hash bigint, check int, doc_id bigint, block bigint, window int"
     )
-    beaten = (
-        suspects.withColumn("first", F.min("doc_id").over(Window.partitionBy("hash", "check")))
-        .where(F.col("doc_id") > F.col("first"))
-        .select("block", "window")
-    )
+    beaten = _beaten(suspects, n_blocks, fan_in)
     return with_blocks(
         beaten, rewrite, "doc_id bigint, n_words bigint, n_removed bigint, text string"
     )
 
 
-def count_min_estimates(keys: np.ndarray, counts: np.ndarray, n_cells: int) -> np.ndarray:
-    """Add (key, count) entries into a sketch of ``n_cells`` a row, and look each key up again."""
-    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
-    keys, counts = keys.astype(np.uint64), counts.astype(np.uint32)
-    for multiplier in odd_multipliers(SKETCH_DEPTH, seed=2):
-        cells = _scale(keys * multiplier, n_cells)
-        row = np.zeros(n_cells, np.uint32)
-        np.add.at(row, cells, counts)
-        np.minimum(estimates, row[cells], out=estimates)
-    return estimates
+class CountMinSketch:
+    """Counts of integer keys in ``SKETCH_DEPTH`` rows of ``n_cells``."""
+
+    def __init__(self, n_cells: int) -> None:
+        self._rows = np.zeros((SKETCH_DEPTH, n_cells), np.uint32)
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Merge in another sketch, given as its (key, count) entries."""
+        for row, cells in self._cells(keys):
+            np.add.at(row, cells, counts.astype(np.uint32))
+
+    def estimates(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, no less than the sum of its counts."""
+        return np.minimum.reduce([row[cells] for row, cells in self._cells(keys)])
+
+    def _cells(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys = keys.astype(np.uint64)
+        for row, multiplier in zip(self._rows, odd_multipliers(SKETCH_DEPTH, seed=2)):
+            yield row, _scale(keys * multiplier, len(row))
+
+
+def judge_shard(
+    parts: Iterator[pa.RecordBatch], merged: CountMinSketch
+) -> Iterator[pa.RecordBatch]:
+    """Merge the blocks' parts of one shard, and tell each block which of its keys may repeat.
+
+    Estimates only rise, so a part whose keys all repeat already is answered at once. Each part
+    that waits has a key of its own, so no window fills the memory by being in many blocks.
+    """
+
+    def repeated(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        keys, offsets = flat_bytes(batch["keys"])
+        return merged.estimates(keys.view("<u4")) > 1, offsets // 4
+
+    def answer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if len(batch):
+            flags, offsets = repeated(batch)
+            bits = [np.packbits(part).tobytes() for part in np.split(flags, offsets[1:-1])]
+            columns = [batch["shard"], batch["block"], np.diff(offsets), bits]
+            yield pa.record_batch(columns, ["shard", "block", "n_keys", "bits"])
+
+    waiting = []
+    for batch in parts:
+        merged.add(flat_bytes(batch["keys"])[0].view("<u4"), flat_bytes(batch["counts"])[0])
+        flags, offsets = repeated(batch)
+        settled = np.logical_and.reduceat(flags, offsets[:-1])
+        yield from answer(batch.filter(settled))
+        waiting.append(batch.filter(~settled))
+    for batch in waiting:
+        yield from answer(batch)
+
+
+def _beaten(suspects: DataFrame, n_blocks: int, fan_in: int, n_settled: int = 1) -> DataFrame:
+    """(block, window) for the suspects that another block has in a smaller doc_id.
+
+    Runs of ``n_settled`` blocks are down to their winners, and ``fan_in`` such runs meet next.
+    """
+    n_meeting = n_settled * fan_in
+    rivals = Window.partitionBy("hash", "check")
+    if n_meeting < n_blocks:
+        rivals = Window.partitionBy("hash", "check", F.floor(F.col("block") / n_meeting))
+    judged = suspects.withColumn("lost", F.col("doc_id") > F.min("doc_id").over(rivals))
+    losers = judged.where("lost").select("block", "window")
+    if n_meeting >= n_blocks:
+        return losers
+    return losers.union(_beaten(judged.where(~F.col("lost")), n_blocks, fan_in, n_meeting))
 
 
 def _scale(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -99,19 +160,6 @@ def _scale(hashes: np.ndarray, n: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(n) >> 32).view(np.int64)
 
 
-def _judge_shard(sketches: pa.Table) -> pa.Table:
-    """Merge the blocks' parts of one shard, and tell each block which of its keys may repeat."""
-    keys, _ = flat_bytes(sketches["keys"])
-    counts, offsets = flat_bytes(sketches["counts"])
-    repeated = count_min_estimates(keys.view("<u4"), counts, _CELLS_PER_WINDOW * len(counts)) > 1
-    bits = [np.packbits(part).tobytes() for part in np.split(repeated, offsets[1:-1])]
-    return (
-        sketches.select(["shard", "block"])
-        .append_column("n_keys", [np.diff(offsets)])
-        .append_column("bits", [bits])
-    )
-
-
 class _BlockWindows:
     """The distinct windows of a block, numbered in the order of their hashes.
 

@@ -1,10 +1,11 @@
 """Passage removal against SQL that groups every window, and the sketch's guarantee."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farmgate.llm import queries, queries_sql
-from farmgate.llm.substrings import count_min_estimates, remove_repeated_passages
+from farmgate.llm.substrings import CountMinSketch, judge_shard, remove_repeated_passages
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.samples import documents
 
@@ -14,8 +15,8 @@ def test_agrees_with_sql(spark, corpus_dir):
     assert_matches_sql(result, corpus_dir, queries_sql.DEDUPLICATED_PASSAGES)
 
 
-@pytest.mark.parametrize("block_bytes", [8, 1 << 20])
-def test_hand_worked_passages_within_and_across_blocks(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, fan_in", [(8, 3), (8, 100), (1 << 20, 100)])
+def test_hand_worked_passages_within_and_across_blocks(spark, block_bytes, fan_in):
     left_of = {
         (1, "a b c a b c"): "a b c a b c",
         (1, "a\tb\nc"): "a b c",
@@ -27,7 +28,7 @@ def test_hand_worked_passages_within_and_across_blocks(spark, block_bytes):
         (6, None): "",
         (None, "c d e z"): "z",
     }
-    result = remove_repeated_passages(documents(spark, left_of), 3, block_bytes)
+    result = remove_repeated_passages(documents(spark, left_of), 3, block_bytes, fan_in)
     assert_rows(result.select("doc_id", "text"), [(n, left) for (n, _), left in left_of.items()])
 
 
@@ -35,6 +36,27 @@ def test_estimates_are_never_low_and_seldom_high():
     keys = np.random.default_rng(0).integers(0, 2**32, 50_000, np.uint32)
     keys = np.concatenate([keys, keys[:5000]])
     _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    estimates = count_min_estimates(keys, np.ones(len(keys)), 3 * len(keys))
+    sketch = CountMinSketch(3 * len(keys))
+    for part in np.split(keys, 5):
+        sketch.add(part, np.ones(len(part)))
+    estimates = sketch.estimates(keys)
     assert (estimates >= counts[place]).all()
     assert (estimates > counts[place]).mean() < 0.03
+
+
+def test_a_shard_does_not_hold_the_entries_of_a_window_that_every_block_has():
+    keys_of_blocks, arrived = [[1, 2], *[[7]] * 50, [2]], []
+
+    def parts():
+        for block, keys in enumerate(keys_of_blocks):
+            arrived.append(block)
+            part = {"keys": np.array(keys, "<u4").tobytes(), "counts": bytes([1] * len(keys))}
+            yield pa.RecordBatch.from_pylist([{"shard": 0, "block": block, **part}])
+
+    waited, bits = [], {}
+    for answers in judge_shard(parts(), CountMinSketch(1000)):
+        for answer in answers.to_pylist():
+            bits[answer["block"]] = answer["bits"][0]
+            waited += [answer["block"]] if answer["block"] != arrived[-1] else []
+    assert waited == [0, 1]
+    assert bits == {0: 0b0100_0000} | dict.fromkeys(arrived[1:], 0b1000_0000)
