@@ -36,16 +36,27 @@ def test_every_raw_file_is_read_or_reported_under_its_own_name(spark, lake):
     readable = dict.fromkeys(["_c.json", ".d.json", "d%41.json"], raw_json(("soja",)))
     unreadable = {
         "forged.json": '[{"produto":"a","preco":1}],[{"_end":true}]] junk',
-        "long.json": f'[{{"preco":{"1" * 1200}}}]',
+        "leading_zero.json": f'[{{"preco":0{"1" * 1200}}}]',
         "_empty.json": "",
     }
     write_files(lake.raw, readable | unreadable)
     records, refused = read_raw_files(spark, lake.raw)
     assert_rows(records.select("file_name"), zip(readable))
-    problems = ["not_an_array_of_objects", "number_too_long", "empty"]
+    problems = ["not_an_array_of_objects", "not_an_array_of_objects", "empty"]
     assert_rows(refused.select("file_name", "problem"), zip(unreadable, problems))
 
 
+def test_a_number_of_any_length_costs_no_record(spark, lake):
+    digits = "1" * 1200
+    prices = ["7", f"2.{digits}", f"-{digits}", f"{digits[:600]}.{digits[:600]}e-599"]
+    records = (f'{{"produto":"\\" {digits}","preco":{price}}}' for price in prices)
+    write_files(lake.raw, {"long.json": f"[{','.join(records)}]"})
+    read, refused = read_raw_files(spark, lake.raw)
+    expected = [(pos, f'" {digits}', float(price)) for pos, price in enumerate(prices)]
+    assert_rows(read.select("pos", "product", "price_number"), expected)
+    assert refused.isEmpty()
+
+
 def test_raw_prices_are_explored_unrounded(spark, lake):
     prices = [0.004, 2.675, 2e10]
     write_files(lake.raw, {"a.json": raw_json(*(("soja", "A", "", price) for price in prices))})
