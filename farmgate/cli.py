@@ -39,6 +39,7 @@ from farmgate.queries import (
 )
 from farmgate.session import batched_listing, build_session
 from farmgate.sources.delivered_csv import DeliveryRefused
+from farmgate.sources.jdbc import JdbcHistory
 from farmgate.sources.snapshots import SnapshotConflict, SnapshotNotFound
 from farmgate.sources.tables import PlainFiles, Table
 from farmgate.sources.warehouse import TABLE_NAMES, Warehouse
@@ -61,6 +62,10 @@ def _lake(options: Namespace) -> Lake:
     return replace(Lake.under(options.lake), **{name: path for name, path in moved.items() if path})
 
 
+def _database(spark: SparkSession, options: Namespace) -> JdbcHistory | None:
+    return JdbcHistory.from_file(spark, options.database) if options.database else None
+
+
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
     return PlainFiles(spark, options.pages, schemas.STORED_PAGE).read()
 
@@ -87,9 +92,9 @@ def _import(spark: SparkSession, options: Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the latest snapshot, a named one, or all pending ones into the warehouse."""
     if options.backlog:
-        run_backlog(spark, _lake(options))
+        run_backlog(spark, _lake(options), _database(spark, options))
     else:
-        run_load(spark, _lake(options), options.snapshot)
+        run_load(spark, _lake(options), options.snapshot, _database(spark, options))
 
 
 def _chain(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -100,12 +105,14 @@ def _chain(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the monthly changes, top products and anomalies, and show the top products."""
-    return run_standing_reports(spark, _lake(options), options.as_of)["top_products"]
+    history = _database(spark, options)
+    return run_standing_reports(spark, _lake(options), options.as_of, history)["top_products"]
 
 
 def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the exploratory chart datasets and show the statistics per product."""
-    return run_exploration(spark, _lake(options), product=options.product).statistics
+    history = _database(spark, options)
+    return run_exploration(spark, _lake(options), history, options.product).statistics
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -113,7 +120,8 @@ def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     view = QuoteFilter(
         options.search, options.products, options.regions, options.start, options.end
     )
-    return run_dashboard(spark, _lake(options), view).datasets["headline"]
+    history = _database(spark, options)
+    return run_dashboard(spark, _lake(options), view, history).datasets["headline"]
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -123,7 +131,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _status(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show which layer each report would be served from."""
-    return source_report(spark, _lake(options))
+    return source_report(spark, _lake(options), _database(spark, options))
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -166,6 +174,8 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--lake", required=True, help="the folder that holds all layers")
             for layer in fields(Lake):
                 sub.add_argument(f"--{layer.name}", help=f"instead of LAKE/{layer.name}")
+        if run in (_load, _report, _explore, _dashboard, _status):
+            sub.add_argument("--database", help="TOML file of a table to use as the price history")
         if has_result:
             sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         return sub

@@ -15,7 +15,7 @@ from farmgate.scaling.joins import broadcast_if_small, unmatched
 from farmgate.scaling.numbering import assign_ids
 from farmgate.scaling.scratch import store
 from farmgate.schemas import NATURAL_KEY, QUOTE_FIELDS
-from farmgate.sources.history import History
+from farmgate.sources.history import QuoteStore
 
 
 def _latest_name(lines: DataFrame) -> Column:
@@ -37,7 +37,7 @@ def _storable(batch: DataFrame) -> DataFrame:
 
 
 def new_quotes(
-    batch: DataFrame, history: History, order_by: Sequence[str] = ("line_id",)
+    batch: DataFrame, history: QuoteStore, order_by: Sequence[str] = ("line_id",)
 ) -> DataFrame:
     """The rows to insert: the first of each natural key that the history lacks, with a new id.
 

@@ -8,10 +8,9 @@ dimension rows it points to. Facts and summary come last and so mark a snapshot
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import dropwhile
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from farmgate.plans.lake import Lake
 from farmgate.scaling.concurrency import run_together
 from farmgate.scaling.scratch import materialize, scratch_scope
 from farmgate.sources.curated import stamp_summary
+from farmgate.sources.history import QuoteStore
 from farmgate.sources.quarantine import Quarantine
 from farmgate.sources.snapshots import Snapshots
 from farmgate.sources.tables import no_rows
@@ -39,6 +39,7 @@ log = logging.getLogger(__name__)
 
 # The number of rows that a load wrote, by table name.
 RowsWritten = dict[str, int]
+_Writes = dict[str, Callable[[], int | None]]
 
 _PRICE_COLUMNS = {"quotes": "price", "fact_price": "price", "summary": "avg_price"}
 _LEDGER_COLUMNS = {
@@ -55,50 +56,70 @@ def load_steps(spark: SparkSession, lake: Lake, name: str) -> Iterator[RowsWritt
     Yields after each of the three steps. Stopping in between, or during one, is safe. A delivered
     file that cannot be used raises ``DeliveryRefused`` before any table changes.
     """
+    for writes in _planned_writes(spark, lake, name):
+        yield _carry_out(spark, writes)
+
+
+def run_load(
+    spark: SparkSession, lake: Lake, snapshot: str | None = None, history: QuoteStore | None = None
+) -> RowsWritten:
+    """Load the named snapshot, or else the latest. Without any snapshot nothing happens.
+
+    This is ``load_steps`` with its first two side by side, as neither reads what the other writes.
+    ``history`` stands in for the warehouse's; the other tables stay in the lake.
+    """
+    if snapshot is None:
+        snapshot = max(Snapshots(spark, lake.processed).names(), default=None)
+    if snapshot is None:
+        log.warning("load: no snapshot in %s", lake.processed)
+        return {}
+    with scratch_scope(spark):
+        intake, dimensions, derived = _planned_writes(spark, lake, snapshot, history)
+        written = _carry_out(spark, intake | dimensions)
+        written |= _carry_out(spark, derived)
+    log.info("load: snapshot %s wrote %s", snapshot, written)
+    return written
+
+
+def _planned_writes(
+    spark: SparkSession, lake: Lake, name: str, history: QuoteStore | None = None
+) -> tuple[_Writes, _Writes, _Writes]:
     warehouse = Warehouse(spark, lake.warehouse)
-    history, products, regions = warehouse.quotes, warehouse.dim_commodity, warehouse.dim_region
+    history = history or warehouse.quotes
+    products, regions = warehouse.dim_commodity, warehouse.dim_region
     file_order = {"file": F.input_file_name(), "line_id": F.monotonically_increasing_id()}
     snapshots, quarantine = Snapshots(spark, lake.processed), Quarantine(spark, lake.quarantine)
     delivery = snapshots.delivery(name)
     csv = quarantine.admit(delivery.lines(), name) if delivery else snapshots.read(name, "csv")
     lines = materialize(trim_texts(csv).withColumns(file_order))
-    refused = rejected(lines.select("*", violations(line_rules())))
     batch = within_limits(lines)
 
+    def set_refused_aside() -> None:
+        refused = rejected(lines.select("*", violations(line_rules())))
+        if n_refused := quarantine.lines.append_once(refused, name):
+            log.warning("load: %d lines of %s set aside in %s", n_refused, name, lake.quarantine)
+
+    def replace_facts() -> int:
+        facts = build_fact(batch, products.read(), regions.read())
+        return warehouse.fact_price.replace(facts, name)
+
     intake = {
         "quotes": lambda: history.append(new_quotes(batch, history, [*file_order]), name),
-        "refused": lambda: quarantine.lines.append_once(refused, name),
+        "refused": set_refused_aside,
     }
-    written = run_together(spark, intake)
-    if n_refused := written.pop("refused"):
-        log.warning("load: %d lines of %s set aside in %s", n_refused, name, lake.quarantine)
-    yield written
-
     dimensions = {
         "dim_commodity": lambda: products.append(new_commodities(batch, products.read()), name),
         "dim_region": lambda: regions.append(new_regions(batch, regions.read()), name),
     }
-    yield run_together(spark, dimensions)
-
-    facts = build_fact(batch, products.read(), regions.read())
     derived = {
-        "fact_price": lambda: warehouse.fact_price.replace(facts, name),
+        "fact_price": replace_facts,
         "summary": lambda: warehouse.summary.replace(stamp_summary(price_summary(batch)), name),
     }
-    yield run_together(spark, derived)
+    return intake, dimensions, derived
 
 
-def run_load(spark: SparkSession, lake: Lake, snapshot: str | None = None) -> RowsWritten:
-    """Load the named snapshot, or else the latest. Without any snapshot nothing happens."""
-    if snapshot is None:
-        snapshot = max(Snapshots(spark, lake.processed).names(), default=None)
-    if snapshot is None:
-        log.warning("load: no snapshot in %s", lake.processed)
-        return {}
-    with scratch_scope(spark):
-        written = reduce(or_, load_steps(spark, lake, snapshot))
-    log.info("load: snapshot %s wrote %s", snapshot, written)
-    return written
+def _carry_out(spark: SparkSession, writes: _Writes) -> RowsWritten:
+    return {name: n for name, n in run_together(spark, writes).items() if name in TABLE_NAMES}
 
 
 def loaded_snapshots(warehouse: Warehouse) -> set[str]:
@@ -116,9 +137,11 @@ def pending_snapshots(spark: SparkSession, lake: Lake) -> list[str]:
     return list(dropwhile(loaded.__contains__, Snapshots(spark, lake.processed).names()))
 
 
-def run_backlog(spark: SparkSession, lake: Lake) -> dict[str, RowsWritten]:
+def run_backlog(
+    spark: SparkSession, lake: Lake, history: QuoteStore | None = None
+) -> dict[str, RowsWritten]:
     """Load all pending snapshots. After a stop, this carries on from what is stored."""
-    return {name: run_load(spark, lake, name) for name in pending_snapshots(spark, lake)}
+    return {name: run_load(spark, lake, name, history) for name in pending_snapshots(spark, lake)}
 
 
 def load_totals(warehouse: Warehouse, written: RowsWritten) -> DataFrame:

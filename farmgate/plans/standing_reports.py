@@ -13,14 +13,15 @@ from farmgate.operators.timeseries import monthly_change
 from farmgate.plans.lake import Lake
 from farmgate.scaling.scratch import scratch_scope
 from farmgate.sources.reports import write_reports
+from farmgate.sources.tables import Source
 from farmgate.sources.warehouse import Warehouse
 
 
 def run_standing_reports(
-    spark: SparkSession, lake: Lake, as_of: date | None = None
+    spark: SparkSession, lake: Lake, as_of: date | None = None, history: Source | None = None
 ) -> dict[str, DataFrame]:
     """Write monthly changes, top products and anomalies of the history to ``reports/standing``."""
-    quotes = Warehouse(spark, lake.warehouse).quotes.read()
+    quotes = (history or Warehouse(spark, lake.warehouse).quotes).read()
     builders = {
         "monthly_change": partial(monthly_change, quotes),
         "top_products": partial(top_products, quotes, as_of),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,19 @@ from farmgate.sources.tables import Table
 _HIGHEST_ID = "_highest_id"
 
 
+class QuoteStore(Protocol):
+    """What a load needs of the history, wherever that is kept."""
+
+    def read_months(self, months: Sequence[int]) -> DataFrame:
+        """The quotes of these ``year_month`` values."""
+
+    def highest_id(self) -> int:
+        """The largest id, or 0."""
+
+    def append(self, rows: DataFrame, label: str = "") -> int:
+        """Add rows and return their number."""
+
+
 @dataclass(frozen=True)
 class History(Table):
     """Quotes in a folder per month. Each write also records the highest id up to it."""

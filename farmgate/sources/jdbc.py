@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farmgate import schemas
 from farmgate.scaling.scratch import store
 from farmgate.sources.tables import conform
 
@@ -53,12 +59,8 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """All rows, one range of ids per connection."""
-        options = self._options()
-        id_range = f"(SELECT MIN(id) AS low, MAX(id) AS high FROM {self.name}) id_range"
-        low, high = self.spark.read.jdbc(self.url, id_range, properties=options).first()
-        rows = self.spark.read.jdbc(
-            self.url, self.name, "id", low or 0, high or 0, self.connections, properties=options
-        )
+        split = ("id", *self._id_range(), self.connections)
+        rows = self.spark.read.jdbc(self.url, self.name, *split, properties=self._options())
         ours = {theirs: name for name, theirs in self.column_names.items()}
         return conform(rows.withColumnsRenamed(ours), self.schema)
 
@@ -70,6 +72,11 @@ class JdbcTable:
         """Truncate the table, keeping its definition, then insert rows and return their number."""
         return self._write(rows, "overwrite")
 
+    def _id_range(self) -> tuple[int, int]:
+        query = f"(SELECT MIN(id) AS low, MAX(id) AS high FROM {self.name}) id_range"
+        low, high = self.spark.read.jdbc(self.url, query, properties=self._options()).first()
+        return int(low or 0), int(high or 0)
+
     def _options(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
 
@@ -80,3 +87,46 @@ class JdbcTable:
         renamed = ready.frame.withColumnsRenamed(dict(self.column_names))
         renamed.write.jdbc(self.url, self.name, mode, options)
         return ready.n_rows
+
+
+@dataclass(frozen=True)
+class JdbcHistory(JdbcTable):
+    """A price history in a database, which the jobs accept in place of the warehouse's.
+
+    Loads number the new quotes themselves, so nothing else may insert from the table's sequence.
+    """
+
+    schema: str = schemas.HISTORY
+
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> JdbcHistory:
+        """The table that a TOML file describes, which keeps passwords off the command line.
+
+        The file sets this class's fields. ``portuguese = true`` presets the ``column_names``.
+        """
+        settings = tomllib.loads(Path(path).read_text("utf-8"))
+        if settings.pop("portuguese", False):
+            settings["column_names"] = PORTUGUESE_COLUMNS | settings.get("column_names", {})
+        return cls(spark, **settings)
+
+    def read_months(self, months: Sequence[int]) -> DataFrame:
+        """The quotes of these ``year_month`` values, as date ranges that an index can serve."""
+        day = F.col("ref_date")
+        wanted = {month // 100 * 12 + month % 100 - 1 for month in months if month}
+        starts = sorted(month for month in wanted if month - 1 not in wanted)
+        ends = sorted(month + 1 for month in wanted if month + 1 not in wanted)
+        ranges = ((day >= _first_day(a)) & (day < _first_day(b)) for a, b in zip(starts, ends))
+        return self.read().where(reduce(or_, ranges, day.isNull() & F.lit(0 in months)))
+
+    def highest_id(self) -> int:
+        """The largest id, or 0."""
+        return self._id_range()[1]
+
+    def append(self, rows: DataFrame, label: str = "") -> int:
+        """Insert rows and return their number. A database keeps no ``label``."""
+        return super().append(rows)
+
+
+def _first_day(months_since_year_zero: int) -> Column:
+    year, month = divmod(months_since_year_zero, 12)
+    return F.make_date(F.lit(year), F.lit(month + 1), F.lit(1))

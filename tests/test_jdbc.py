@@ -1,13 +1,16 @@
 """What ``JdbcTable`` asks of Spark's JDBC source, which is stubbed: no database is started."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from farmgate import schemas
+from farmgate.cli import main
 from farmgate.plans.lake import dashboard_source
-from farmgate.sources.jdbc import PORTUGUESE_COLUMNS, JdbcTable
-from tests.build import frame, quotes
-from tests.compare import texts
+from farmgate.sources.jdbc import PORTUGUESE_COLUMNS, JdbcHistory, JdbcTable
+from tests.build import frame, quotes, raw_json, write_files
+from tests.compare import plan_of, texts
 
 
 @pytest.fixture
@@ -50,3 +53,46 @@ def test_replace_truncates_and_append_does_not(table, rows, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
     assert (table.replace(rows), table.append(rows)) == (1, 1)
     assert writes == [("overwrite", "true", "produto"), ("append", "true", "produto")]
+
+
+@pytest.fixture
+def database(spark, tmp_path, monkeypatch) -> str:
+    """The settings file of a made-up database, for which a Parquet folder stands in."""
+    folder, days = str(tmp_path / "precos"), ("2023-12-31", "2024-01-01", "2024-02-01", None)
+    stored = quotes(spark, [("soja", "A", day, "1.00") for day in days], first_id=40)
+    stored.withColumnsRenamed(PORTUGUESE_COLUMNS).write.parquet(folder)
+
+    def read(reader, url, name, *split, properties):
+        return spark.sql(f"SELECT * FROM {name.replace('precos', f'parquet.`{folder}`')}")
+
+    def write(writer, url, name, mode, properties):
+        writer.parquet(folder, mode)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    settings = tmp_path / "database.toml"
+    settings.write_text('url = "jdbc:none:x"\nname = "precos"\nportuguese = true')
+    return str(settings)
+
+
+def test_months_are_asked_for_as_date_ranges(spark, database):
+    history = JdbcHistory.from_file(spark, database)
+    winter = history.read_months([202312, 202401])
+    assert texts(winter, "id") == [("40",), ("41",)]
+    assert re.search(r"PushedFilters: .*OrEqual\(data_referencia,2023-12-01", plan_of(winter))
+    assert texts(history.read_months([0, 202312, 202402]), "id") == [("40",), ("42",), ("43",)]
+    assert history.read_months([]).isEmpty()
+
+
+def test_commands_load_into_and_report_from_a_database(spark, database, tmp_path, capsys):
+    lake = tmp_path / "lake"
+    records = raw_json(("soja", "A", "1/1/2024", 1), ("soja", "A", "2/1/2024", 3))
+    write_files(str(lake / "raw"), {"a.json": records})
+    main(["transform", "--lake", str(lake)])
+    for command in ("load", "load", "status"):
+        main([command, "--lake", str(lake), "--database", database])
+
+    added = JdbcHistory.from_file(spark, database).read().where("id > 43")
+    assert texts(added, "ref_date", "price") == [("2024-01-02", "3.00")]
+    assert "|dashboard|history|5|" in capsys.readouterr().out.replace(" ", "")
+    assert not (lake / "warehouse/quotes").exists()
