@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,13 +43,17 @@ _DECLARED_CONTENT_WEIGHT = 2.0
 _HEADLINE_WEIGHT = 4.0
 # What is left of a path's influence beyond each layout element.
 _DECAY = 0.5
+# How much a path's own score adds to what reaches it from the best one.
+_OWN_SCORE_WEIGHT = 2.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
     """For each row of ``pages`` (page_id, url, html): page_id, url and the article's ``text``.
 
-    A path is content if its smoothed score reaches ``threshold`` times the page's best. Character
-    references are decoded, white space in a block becomes one space, and blocks are joined by a
+    A path is content if its nearness to the best one, raised by its own score, reaches
+    ``threshold``; the paths among the best one's paragraphs have a nearness of 1.
+
+    Character references are decoded, white space becomes one space, and blocks are joined by a
     line break, which ``<br>`` also gives. Null html and pages without an article give an empty
     text. Broken markup is read as far as it goes. Rows are read one by one, whatever their ids.
     """
@@ -71,12 +76,15 @@ def main_text(html: str, threshold: float = 0.9) -> str:
     scores = {path: score for path, score in scores.items() if score}
     if not scores:
         return ""
-    if headlines := [path for path in scores if page.paths[path].tag == "h1"]:
-        nearness = _nearness(page.paths, max(headlines, key=scores.get))
-        scores = {p: score * max(_HEADLINE_WEIGHT * nearness[p], 1) for p, score in scores.items()}
+    containers = {path: _container(page, by_path[path]) for path in scores}
+    scores = _weighed_by_place(page, scores, containers)
     best = max(scores, key=scores.get)
-    nearness = _nearness(page.paths, best)
-    content = {p for p, score in scores.items() if score / scores[best] + nearness[p] >= threshold}
+    nearness = _nearness(page.paths, best, containers[best])
+    content = {
+        path
+        for path, score in scores.items()
+        if nearness[path] * (1 + _OWN_SCORE_WEIGHT * score / scores[best]) >= threshold
+    }
     return "\n".join(block.text for block in _with_own_headings(page, content, nearness, weights))
 
 
@@ -95,6 +103,38 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return ((n_chars - n_linked) * n_marks / (n_nodes * n_parents)) ** 0.5
 
 
+def _container(page: PageBlocks, blocks: list[Block]) -> int:
+    """The path of the element that has these blocks as its paragraphs, wrapped or not."""
+    path = blocks[0].path
+    if len(blocks) > 1:
+        return max(block.holder_path for block in blocks)
+    return page.paths[path].parent if page.paths[path].tag in TEXT_TAGS else path
+
+
+def _weighed_by_place(
+    page: PageBlocks, scores: dict[int, float], containers: dict[int, int]
+) -> dict[int, float]:
+    """An article stands close to its headline in the tree, and follows it before comments do.
+
+    Without a headline, the top of the page takes its place in page order.
+    """
+    scored = [block for block in page.blocks if block.path in scores]
+    starts, n_chars = {}, defaultdict(int)
+    for block, start in zip(scored, accumulate((len(b.text) for b in scored), initial=0)):
+        starts.setdefault(block.path, start)
+        n_chars[block.path] += len(block.text)
+    top, nearness = 0, [0.0] * len(page.paths)
+    if headlines := [path for path in scores if page.paths[path].tag == "h1"]:
+        headline = max(headlines, key=scores.get)
+        top, nearness = starts[headline], _nearness(page.paths, headline, containers[headline])
+    return {
+        path: score
+        * max(_HEADLINE_WEIGHT * nearness[containers[path]], 1)
+        * (n_chars[path] / (n_chars[path] + abs(starts[path] - top))) ** 0.5
+        for path, score in scores.items()
+    }
+
+
 def _declared_weights(page: PageBlocks) -> list[float]:
     """Per path: 0 inside declared furniture, more than 1 inside declared content, else 1.
 
@@ -108,7 +148,7 @@ def _declared_weights(page: PageBlocks) -> list[float]:
         n_chars[page.paths[number].parent] += n_chars[number]
         has_core[page.paths[number].parent] |= has_core[number]
     weights = [1.0]
-    for number, (parent, tag, names) in enumerate(page.paths[1:], 1):
+    for number, (parent, tag, names, _) in enumerate(page.paths[1:], 1):
         is_content = tag in ("article", "main") or names & CONTENT_NAMES or weights[parent] > 1
         is_page_header = (tag == "header" or names & HEADER_NAMES) and not is_content
         wraps_page = has_core[number] and 2 * n_chars[number] > n_chars[0]
@@ -120,22 +160,22 @@ def _declared_weights(page: PageBlocks) -> list[float]:
     return weights
 
 
-def _nearness(paths: list[TagPath], origin: int) -> list[float]:
+def _nearness(paths: list[TagPath], origin: int, container: int) -> list[float]:
     """The smoothing kernel: how much of the origin's score reaches each path.
 
-    It decays with every layout element on the way, except within one ``article``. Leaving a table
-    cell counts too, since a cell that holds paragraphs is a column of the page.
+    From the origin's ``container`` on it decays with every layout element, except within one
+    ``article``. Leaving a table cell counts too, as a cell of paragraphs is a column of the page.
     """
     in_article = [False] * len(paths)
-    for number, (parent, tag, _) in enumerate(paths):
+    for number, (parent, tag, *_) in enumerate(paths):
         below_article = in_article[parent] or paths[parent].tag == "article"
         in_article[number] = below_article and tag != "article"
     passing = [1 if free or p.tag in TEXT_TAGS else _DECAY for p, free in zip(paths, in_article)]
-    nearness = {origin: 1.0, paths[origin].parent: 1.0}
-    inner = paths[origin].parent
+    nearness, inner = {origin: 1.0}, origin
     while inner:
-        outer, tag, _ = paths[inner]
-        nearness[outer] = nearness[inner] * (_DECAY if tag == "td" else passing[inner])
+        outer, tag, *_ = paths[inner]
+        leaving = _DECAY if tag == "td" else passing[inner]
+        nearness[outer] = nearness[inner] * (1 if inner > container else leaving)
         inner = outer
     for number, path in enumerate(paths):
         nearness.setdefault(number, nearness[path.parent] * passing[number])
@@ -152,14 +192,16 @@ def _with_own_headings(
     def tag_at(place: int) -> str:
         return page.paths[blocks[place].path].tag
 
+    def is_near(place: int) -> bool:
+        return weights[blocks[place].path] * nearness[blocks[place].path] >= _DECAY
+
     last = chosen[-1]
     if tag_at(last) in HEADINGS - {"h1"} and blocks[last + 1 :] and blocks[last + 1].stays_inside:
         chosen.pop()
     if chosen and all(tag_at(place) != "h1" for place in chosen):
-        above = [
-            place
-            for place, block in enumerate(blocks[: chosen[0]])
-            if tag_at(place) == "h1" and weights[block.path] * nearness[block.path] >= _DECAY
-        ]
+        above = [place for place in range(chosen[0]) if tag_at(place) == "h1" and is_near(place)]
+        before = chosen[0] - 1
+        if not above and before >= 0 and tag_at(before) in HEADINGS and is_near(before):
+            above = [before]
         chosen = above[-1:] + chosen
     return [blocks[place] for place in chosen]

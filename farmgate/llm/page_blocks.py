@@ -40,22 +40,28 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class TagPath(NamedTuple):
-    """A path is its parent path plus a tag and the words of its class, id and role."""
+    """A path is its parent path plus a tag and the words of its class, id and role.
+
+    ``variant`` tells apart layout elements that those words do not: it is the class as written,
+    or without one the tag of the element's own first heading.
+    """
 
     parent: int
     tag: str
-    names: frozenset[str]
+    names: frozenset[str] = frozenset()
+    variant: str = ""
 
 
 class Block(NamedTuple):
     """A run of text between block-level tags.
 
-    ``holder`` numbers the parent of its element. ``stays_inside`` says that the holder of the
-    block before it is still open.
+    ``holder`` numbers the innermost element that has further paragraphs, and ``holder_path`` is
+    its path. ``stays_inside`` says that the parent of the block before it is still open.
     """
 
     path: int
     holder: int
+    holder_path: int
     stays_inside: bool
     text: str
     link_chars: int
@@ -65,23 +71,46 @@ class PageBlocks:
     """The ``blocks`` of a page in order, and its distinct ``paths``, parents before children."""
 
     def __init__(self, html: str) -> None:
-        self.blocks: list[Block] = []
-        self._path_numbers = {TagPath(0, "", frozenset()): 0}
-        self._open, self._n_open = [("", 0, 0)] * 2, Counter()
+        # Until the page is read, each element is a path of its own, and runs name their element.
+        self._elements, self._runs = [TagPath(0, "")], []
+        self._open, self._n_open = [("", 0)] * 2, Counter()
         self._pieces, self._link_chars = [], 0
         self._link_depth = self._unseen_depth = self._holder_depth = 0
-        for serial, (tag, attributes, text) in enumerate(split_markup(html)):
+        for tag, attributes, text in split_markup(html):
             if tag.startswith("/"):
                 self._end(tag[1:])
             elif tag:
-                self._start(tag, attributes, serial)
+                self._start(tag, attributes)
             if text and not self._unseen_depth:
                 self._pieces.append(text)
                 self._link_chars += len(text.strip()) if self._link_depth else 0
         self._end_block()
-        self.paths: list[TagPath] = list(self._path_numbers)
-
-    def _start(self, tag: str, attributes: str, serial: int) -> None:
+        self.paths, path_of = self._shared_paths()
+        holder_of = self._holders()
+        self.blocks = [
+            Block(path_of[element], holder_of[element], path_of[holder_of[element]], *run)
+            for element, *run in self._runs
+        ]
+
+    def _shared_paths(self) -> tuple[list[TagPath], list[int]]:
+        numbers, path_of = {self._elements[0]: 0}, [0]
+        for parent, *step in self._elements[1:]:
+            path_of.append(numbers.setdefault(TagPath(path_of[parent], *step), len(numbers)))
+        return list(numbers), path_of
+
+    def _holders(self) -> list[int]:
+        n_blocks = Counter(element for element, *_ in self._runs)
+        for number in range(len(self._elements) - 1, 0, -1):
+            element = self._elements[number]
+            if element.tag == "p":
+                n_blocks[number] = min(n_blocks[number], 1)
+            n_blocks[element.parent] += n_blocks[number]
+        holders = [0]
+        for number, element in enumerate(self._elements[1:], 1):
+            holders.append(number if n_blocks[number] > 1 else holders[element.parent])
+        return holders
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS or (tag in _UNSEEN_TAGS and attributes.endswith("/")):
             if tag in ("br", "hr"):
                 self._end_block()
@@ -95,9 +124,12 @@ class PageBlocks:
             while self._open[-1][0] in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._close_innermost()
         if is_block or is_unseen:
-            path = TagPath(self._open[-1][1], tag, _names(tag, attributes))
-            number = self._path_numbers.setdefault(path, len(self._path_numbers))
-            self._open.append((tag, number, serial))
+            parent_tag, parent = self._open[-1]
+            if tag in HEADINGS and parent_tag == "div" and not self._elements[parent].variant:
+                self._elements[parent] = self._elements[parent]._replace(variant=tag)
+            variant = attributes and tag not in TEXT_TAGS and attribute(attributes, "class")
+            self._open.append((tag, len(self._elements)))
+            self._elements.append(TagPath(parent, tag, _names(tag, attributes), variant or ""))
             self._n_open[tag] += 1
             if is_unseen and not self._unseen_depth:
                 self._unseen_depth = len(self._open)
@@ -122,9 +154,8 @@ class PageBlocks:
         if self._unseen_depth:
             return
         if text := " ".join("".join(self._pieces).split()):
-            path, holder = self._open[-1][1], self._open[-2][2]
             link_chars = min(self._link_chars, len(text))
-            self.blocks.append(Block(path, holder, self._holder_depth > 0, text, link_chars))
+            self._runs.append((self._open[-1][1], self._holder_depth > 0, text, link_chars))
             self._holder_depth = len(self._open) - 1
         self._pieces, self._link_chars = [], 0
 
@@ -142,7 +173,7 @@ def _is_hidden(attributes: str) -> bool:
 
 
 def _names(tag: str, attributes: str) -> frozenset[str]:
-    """Digits are left out, so that numbered siblings share a path."""
+    """Digits are left out, so that siblings with numbered ids share a path."""
     labels = [tag] if "-" in tag else []
     if attributes:
         labels += [attribute(attributes, name) or "" for name in ("class", "role")]

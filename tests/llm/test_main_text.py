@@ -1,5 +1,6 @@
 """Article extraction on the given pages and on made-up layouts."""
 
+import random
 import re
 from html import unescape
 
@@ -66,6 +67,41 @@ def test_markup(html, text):
     assert main_text(html) == text
 
 
+def random_page(seed: int, style: str) -> tuple[str, str]:
+    """A page with a notice, menus, a sidebar, an advert and comments, and its article."""
+    rng = random.Random(seed)
+
+    def text(least, most):
+        return prose(rng.getrandbits(32), rng.randint(least, most))
+
+    def box(kind, inner):
+        label = {"named": f" class={kind}", "numbered": f" class=c{sum(kind.encode())}"}
+        return f"<div{label.get(style, '')}>{inner}</div>"
+
+    title, paragraphs = text(3, 8), [text(8, 110) for _ in range(rng.randint(2, 10))]
+    paragraph = rng.choice(["<p>{}</p>", "<div>{}</div>", "{}<br><br>", box("para", "<p>{}</p>")])
+    body, heading = "".join(map(paragraph.format, paragraphs)), rng.choice(["h1", "h1", "h2"])
+    headline = f"<{heading}>{title}</{heading}>"
+    article = rng.choice([box("article", headline + body), headline + box("article", body)])
+    remark = rng.choice(["<p>{}</p>", "<li>Name<p>{}</li>", box("comment", "Name<p>{}</p>")])
+    remarks = "".join(remark.format(text(8, 50)) for _ in range(rng.randint(1, 8)))
+    column = box("col", article + box("comments", f"<h3>Comments</h3>{remarks}"))
+    parts = {
+        "cookie": f"<p>{text(15, 40)}</p><button>OK</button>",
+        "nav": LINKS,
+        "wrap": column + box("aside", f"<h3>About</h3><p>{text(15, 50)}</p>{LINKS}"),
+        "ad": text(8, 25),
+        "footer": f"<p>{text(8, 30)}</p>",
+    }
+    return "".join(map(box, parts, parts.values())), "\n".join([title, *paragraphs])
+
+
+@pytest.mark.parametrize("style, least_share", [("named", 1), ("numbered", 0.9), ("bare", 0.9)])
+def test_share_of_random_layouts_extracted_exactly(style, least_share):
+    pages = [random_page(seed, style) for seed in range(200)]
+    assert sum(main_text(html) == article for html, article in pages) >= least_share * len(pages)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(TAGS + ["x. ", "<"] * 99)))
 def test_any_markup_gives_trimmed_blocks(pieces):
