@@ -14,7 +14,7 @@ from farmgate.llm.alignment import edit_distance_within
 from farmgate.llm.components import components
 from farmgate.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.build import frame
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, plan_of, tuples
 from tests.llm.samples import documents, edited, prose, words_of
 
 
@@ -73,6 +73,34 @@ def test_one_row_of_each_class_stays_and_order_counts(spark):
     assert_rows(drop_near_duplicates(docs), tuples(docs)[: len(staying)])
 
 
+def test_texts_that_stay_are_not_grouped(spark):
+    docs = documents(spark, [(1, prose(1)), (2, prose(1)), (3, prose(2))])
+    firsts = drop_near_duplicates(docs)
+    assert "Aggregate" not in plan_of(firsts) and "hashpartitioning" not in plan_of(firsts)
+    assert_rows(firsts.select("doc_id"), [(1,), (3,)])
+
+
+def test_losing_all_cached_blocks_and_shuffle_outputs_changes_nothing(spark, monkeypatch):
+    """After every step, Spark is made to forget what the loss of each executor would take."""
+    family = [edited(prose(1, 200), range(n, 200, 200 // n), f"v{n}x") for n in range(1, 9)]
+    rows = list(enumerate([prose(1, 200), *family, prose(2), prose(2)]))
+    docs, context, lost = documents(spark, rows), spark.sparkContext._jsc, set()
+    count = type(docs).count
+
+    def count_then_lose(frame):
+        n_rows, environment = count(frame), context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+            lost.add(cached)
+        return n_rows
+
+    monkeypatch.setattr(type(docs), "count", count_then_lose)
+    found = near_duplicate_classes(docs, crowded_above=2)
+    assert lost
+    assert_rows(found.drop("text_hash"), classes_of_all_pairs(rows))
+
+
 def test_components_over_several_passes(spark):
     chain, star = [(n, n + 1) for n in range(-30, 30)], [(100, n) for n in range(101, 140)]
     labels = components(frame(spark, "a bigint, b bigint", chain + star), 99, edges_per_task=20)
