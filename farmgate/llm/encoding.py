@@ -14,12 +14,14 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from farmgate.llm.words import flat_bytes
 
-_MAX_REMEMBERED_PIECES = 1_000_000
-_MAX_REMEMBERED_BYTES = 64
+_PIECES = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+# About a million pieces, which would take three times as much in a dictionary.
+_MAX_REMEMBERED_BYTES = 48 << 20
 # Letters alone are one word to the pre-tokenizer, so they can go straight to the BPE model.
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # The byte-level alphabet: printable bytes stand for themselves, the others follow U+00FF.
@@ -38,7 +40,7 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._cuts = _safe_cuts(json.loads(tokenizer_json))
-        self._known: dict[bytes, bytes] = {}
+        self._known = _PIECES.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
@@ -51,11 +53,20 @@ class BatchEncoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         pieces = pieces.dictionary_encode()
-        known, learn = self._known.get, self._encode_piece
-        encoded = [known(p) or learn(p) for p in pieces.dictionary.to_numpy(zero_copy_only=False)]
-        ids, byte_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        ids, byte_offsets = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), byte_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
+    def _ids_of(self, pieces: pa.Array) -> pa.ChunkedArray:
+        """The packed ids of distinct pieces. New ones are remembered while there is room."""
+        met = self._known.filter(pc.is_in(self._known["piece"], pieces))
+        new = pieces.filter(pc.invert(pc.is_in(pieces, met["piece"])))
+        encoded = [self._encode_piece(piece) for piece in new.to_numpy(zero_copy_only=False)]
+        learnt = pa.table([new, encoded], schema=_PIECES)
+        if self._known.nbytes + learnt.nbytes <= _MAX_REMEMBERED_BYTES and len(learnt):
+            self._known = pa.concat_tables([self._known, learnt])
+        found = pa.concat_tables([met, learnt])
+        return found["ids"].take(pc.index_in(pieces, found["piece"]))
+
     def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode()
         if self._cuts is not None and _LATIN_WORD.fullmatch(text):
@@ -63,10 +74,7 @@ class BatchEncoder:
             ids = [token.id for token in self._model.tokenize(symbols)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(piece) <= _MAX_REMEMBERED_BYTES and len(self._known) < _MAX_REMEMBERED_PIECES:
-            self._known[piece] = packed
-        return packed
+        return array("I", ids).tobytes()
 
 
 def _safe_cuts(definition: dict) -> np.ndarray | None:

@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farmgate.llm import queries
+from farmgate.llm import encoding, queries
 from farmgate.llm.elias_fano import EliasFano
 from farmgate.llm.encoding import BatchEncoder
 from farmgate.llm.token_store import TokenShard, read_tokens, tokenizer_file, write_tokens
 from tests.compare import assert_rows
-from tests.llm.samples import documents
+from tests.llm.samples import documents, prose
 
 PIECES = [*" \n\t\r\x1c\x85\u00a0\u2003\u180e.,'!sta1éà漢ª", "'ll", "  ", "<|endoftext|>", " word"]
 
@@ -56,6 +56,13 @@ def test_odd_ids_wide_tokens_and_stray_files(spark, tmp_path, encode):
         TokenShard(uri)
 
 
+def test_an_encoder_whose_memory_is_full_gives_the_same_ids(encode, monkeypatch):
+    monkeypatch.setattr(encoding, "_MAX_REMEMBERED_BYTES", 5000)
+    encoder = BatchEncoder(tokenizer_file(queries.TOKENIZER).read_text("utf-8"))
+    for text in map(prose, (1, 2, 3, 1, 3)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_batches_encode_like_single_texts(name):
     definition = tokenizer_file(name).read_text("utf-8")
