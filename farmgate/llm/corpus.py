@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmgate.scaling.joins import broadcast_if_small
+from farmgate.session import overridden
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +26,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to Python a few megabytes at a time, since both sides buffer a whole batch."""
+    return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that hides none of the frame's own."""
     taken = {name.lower() for name in frame.columns}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmgate.llm.corpus import text_or_empty, unused_name
+from farmgate.llm.corpus import small_batches, text_or_empty, unused_name
 from farmgate.llm.words import count_words
 from farmgate.scaling.joins import broadcast_if_small
 from farmgate.scaling.numbering import number_rows
@@ -60,12 +60,13 @@ def plan_mix(
     """
     if lane_size < 4 * LANDING_SIZE:
         raise ValueError(f"lane_size must be at least {4 * LANDING_SIZE}")
-    units = materialize(
-        docs.select(_unit().alias("unit"), count_words(text_or_empty()).alias("size"))
-        .groupBy("unit", "size")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("stratum", F.struct("unit.source"))
-    )
+    with small_batches(docs.sparkSession):
+        units = materialize(
+            docs.select(_unit().alias("unit"), count_words(text_or_empty()).alias("size"))
+            .groupBy("unit", "size")
+            .agg(F.count("*").alias("n_rows"))
+            .withColumn("stratum", F.struct("unit.source"))
+        )
     targets = broadcast_if_small(_source_targets(units, weights, share, max_repeats))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     expected = units.join(targets, "stratum").withColumns(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmgate.llm.corpus import text_or_empty, without
+from farmgate.llm.corpus import small_batches, text_or_empty, without
 from farmgate.llm.text_model import TextModel
 from farmgate.scaling.joins import broadcast_if_small, join_side
 from farmgate.scaling.scratch import Stored, store
@@ -41,20 +41,19 @@ def score_quality(
     A null host or path is a group of its own. A null text is judged as an empty one. Repeated
     rows each count and each get a row.
     """
-    p = F.col("text_score")
-    scored = store(
-        docs.select(
-            _identity(host, path).alias("row"), model.evidence(text_or_empty()).alias("evidence")
-        ).withColumns(
-            {
-                "text_score": _probability(F.col("evidence") + model.base_log_odds),
-                "host_key": F.struct("row.host"),
-                "path_key": F.struct("row.path"),
-            }
-        ),
-        total=F.sum(p),
-        squares=F.sum(p * p),
-    )
+    p, evidence = F.col("text_score"), model.evidence(text_or_empty())
+    with small_batches(docs.sparkSession):
+        scored = store(
+            docs.select(_identity(host, path).alias("row"), evidence.alias("evidence")).withColumns(
+                {
+                    "text_score": _probability(F.col("evidence") + model.base_log_odds),
+                    "host_key": F.struct("row.host"),
+                    "path_key": F.struct("row.path"),
+                }
+            ),
+            total=F.sum(p),
+            squares=F.sum(p * p),
+        )
     paths, hosts = _group_totals(scored.frame)
     corpus_mean = (scored.metrics["total"] or 0.0) / max(scored.n_rows, 1)
     host_strength, path_strength = _prior_strengths(scored, paths, hosts)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farmgate import filesystem
-from farmgate.llm.corpus import ids_and_texts
+from farmgate.llm.corpus import ids_and_texts, small_batches
 from farmgate.llm.elias_fano import EliasFano
 from farmgate.llm.encoding import BatchEncoder
 from farmgate.llm.words import offsets_of, slices_of, small_slices
@@ -98,7 +98,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | Path, end_id: in
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    with freed_shuffles(spark):
+    with freed_shuffles(spark), small_batches(spark):
         ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
