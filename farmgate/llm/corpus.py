@@ -12,7 +12,7 @@ from farmgate.session import overridden
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
+    """A corpus table, such as ``documents``, ``pages``, ``conversations`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -16,6 +16,7 @@ from farmgate.llm.line_rules import clean_lines
 from farmgate.llm.main_text import extract_main_text
 from farmgate.llm.mixing import cyclic_weights, plan_mix
 from farmgate.llm.near_duplicates import near_duplicate_classes
+from farmgate.llm.neighbours import NeighbourIndex
 from farmgate.llm.quality import score_quality
 from farmgate.llm.substrings import remove_repeated_passages
 from farmgate.llm.text_model import TextModel, train_text_model
@@ -25,6 +26,8 @@ from farmgate.scaling.scratch import scratch_path
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +98,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_digest(LineIndex.build(docs).deduplicate(docs))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    searched = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return NeighbourIndex.build(embeddings).search(searched, N_NEIGHBOURS)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> TextModel:
     """The text model, trained on the folder's labelled documents."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
