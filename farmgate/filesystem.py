@@ -60,7 +60,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in matches(spark, folder, "*"))
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return file_system.globStatus(location) or ()

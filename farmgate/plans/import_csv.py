@@ -36,8 +36,7 @@ def run_import(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
         try:
             lines = DeliveredCsv(spark, f"{folder}/{entry}").lines()
             outcome = lines.select(F.lit(name), status, *schemas.QUOTE_FIELDS)
-            order = {"file": F.input_file_name(), "line_id": F.monotonically_increasing_id()}
-            snapshots.publish(quarantine.admit(lines, name).withColumns(order), name, [*order])
+            snapshots.publish(quarantine.admit(lines, name), name, ["line_id"])
         except DeliveryRefused as refusal:
             log.warning("import: %s", refusal)
         return outcome

@@ -89,9 +89,10 @@ def _planned_writes(
     products, regions = warehouse.dim_commodity, warehouse.dim_region
     file_order = {"file": F.input_file_name(), "line_id": F.monotonically_increasing_id()}
     snapshots, quarantine = Snapshots(spark, lake.processed), Quarantine(spark, lake.quarantine)
-    delivery = snapshots.delivery(name)
-    csv = quarantine.admit(delivery.lines(), name) if delivery else snapshots.read(name, "csv")
-    lines = materialize(trim_texts(csv).withColumns(file_order))
+    if delivery := snapshots.delivery(name):
+        lines = trim_texts(quarantine.admit(delivery.lines(), name))
+    else:
+        lines = materialize(trim_texts(snapshots.read(name, "csv")).withColumns(file_order))
     batch = within_limits(lines)
 
     def set_refused_aside() -> None:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from farmgate import filesystem, schemas
-from farmgate.scaling.scratch import materialize
+from farmgate.scaling.joins import join_side
+from farmgate.scaling.scratch import Stored, materialize, store
+from farmgate.sources.csv_records import read_records
 
 # The Portuguese headers of the quote and summary columns.
 HEADER_NAMES = {
@@ -28,8 +31,9 @@ HEADER_NAMES = {
 # What a delivery of quotes may leave out, and what is assumed then.
 OPTIONAL_QUOTE_COLUMNS = {"region": None, "unit": schemas.SACK, "collected_at": None}
 
-_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_KEEP_PADDING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A cast alone would take "2024" for a day in January, and a spreadsheet's 45321 for a year.
+_DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
+_LAYOUTS = {"date": _DAY, "timestamp_ntz": rf"{_DAY}([T ]\d\d?:\d\d(:\d\d(\.\d{{1,9}})?)?)?"}
 
 
 class DeliveryRefused(ValueError):
@@ -38,9 +42,10 @@ class DeliveryRefused(ValueError):
 
 @dataclass(frozen=True)
 class DeliveredCsv:
-    """A headed UTF-8 file, or a folder of such with one header, as a read-only ``Source``.
+    """A headed UTF-8 file, or a folder of such, as a read-only ``Source``.
 
-    Columns may come in any order, under their English or Portuguese names, among others.
+    Each file is read by its own header. Columns may come in any order, under their English or
+    Portuguese names, among others.
     """
 
     spark: SparkSession
@@ -54,47 +59,68 @@ class DeliveredCsv:
 
     def read(self) -> DataFrame:
         """The rows of the lines that are wholly readable."""
-        return self.lines().where(F.size("violations") == 0).drop("violations", "line")
+        names = StructType.fromDDL(self.schema).names
+        return self.lines().where(F.size("violations") == 0).select(names)
 
     def lines(self) -> DataFrame:
-        """Every line's values, its ``violations``, and its fields as written (``line``).
+        """Every record's values, its ``violations``, and its text as written (``line``).
 
-        An unreadable value is null. Raises ``DeliveryRefused`` if a needed column is missing.
+        ``file`` and ``line_number`` say where it stands, and ``line_id`` rises through the whole
+        delivery. An unreadable value is null, and broken quoting costs no other line. Raises
+        ``DeliveryRefused`` if any file lacks a needed column.
         """
-        first_row = self.spark.read.options(**_OPTIONS).csv(self.path).first() or ()
-        titles = [(title or "").strip("\ufeff \t\r").lower() for title in first_row]
-        header = [HEADER_NAMES.get(title, title) for title in titles]
         wanted = StructType.fromDDL(self.schema)
-        if missing := [name for name in wanted.names if name not in (*header, *self.optional)]:
-            raise DeliveryRefused(f"{self.path} has no column for {', '.join(missing)}")
+        records, headers = self._with_headers([n for n in wanted.names if n not in self.optional])
 
         def text(name: str) -> Column:
-            if name not in header:
-                return F.lit(self.optional[name]).cast("string")
-            return F.nullif(F.col(f"c{header.index(name)}"), F.lit(""))
-
-        cells = [f"c{place}" for place in range(len(header))]
-        values = {column.name: text(column.name).try_cast(column.dataType) for column in wanted}
-        problems = [F.when(F.isnotnull("malformed"), "wrong_number_of_fields")] + [
-            F.when(text(name).isNotNull() & value.isNull(), f"{name}_unreadable")
-            for name, value in values.items()
-        ]
-        as_written = F.to_csv(F.struct(*cells), {**_OPTIONS, **_KEEP_PADDING})
-        lines = self._cells(cells).select(
-            *(value.alias(name) for name, value in values.items()),
-            F.array_compact(F.array(*problems)).alias("violations"),
-            F.coalesce("malformed", as_written).alias("line"),
-        )
-        # Spark notices a wrong number of fields only while it reads all of them.
-        return materialize(lines)
-
-    def _cells(self, names: list[str]) -> DataFrame:
-        """A file is split among tasks unless a quoted value runs over a line break."""
-        has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-        return self.spark.read.options(**_OPTIONS).csv(
-            self.path,
-            ", ".join(f"{name} string" for name in (*names, "malformed")),
-            header=True,
-            multiLine=not self.spark.read.text(self.path).where(has_open_quote).isEmpty(),
-            columnNameOfCorruptRecord="malformed",
+            place = F.array_position("titles", name).cast("int")
+            cell = F.nullif(F.get("cells", place - 1), F.lit(""))
+            return F.when(place > 0, cell).otherwise(F.lit(self.optional.get(name)))
+
+        values = {column.name: _parsed(text(column.name), column.dataType) for column in wanted}
+        problems = {
+            "not_utf8": ~F.is_valid_utf8("text"),
+            "broken_quotes": F.isnull("cells"),
+            "wrong_number_of_fields": F.array_size("cells") != F.array_size("titles"),
+            **{f"{n}_unreadable": text(n).isNotNull() & v.isNull() for n, v in values.items()},
+        }
+        violations = F.array(*(F.when(applies, name) for name, applies in problems.items()))
+        lines = records.where("NOT is_header").join(join_side(headers), "file")
+        return materialize(
+            lines.select(
+                *(value.alias(name) for name, value in values.items()),
+                F.array_compact(violations).alias("violations"),
+                F.make_valid_utf8("text").alias("line"),
+                *("file", "line_number", "line_id"),
+            )
         )
+
+    def _with_headers(self, needed: list[str]) -> tuple[DataFrame, Stored]:
+        """The records, and each file's ``titles`` by our names."""
+        ours = F.create_map(*map(F.lit, chain(*HEADER_NAMES.items())))
+
+        def name_of(cell: Column) -> Column:
+            title = F.lower(F.btrim(cell, F.lit("\ufeff \t\r")))
+            return F.coalesce(F.try_element_at(ours, title), title)
+
+        # A file whose lines end in another way arrives as one line, all of it header.
+        has_bare_break = F.regexp_replace("text", '"[^"]*+"', "").rlike(r"[\r\n].")
+        titles = F.when(~has_bare_break, F.transform("cells", name_of)).alias("titles")
+        n_having = {name: F.count_if(F.array_contains("titles", name)) for name in needed}
+        for line_end in "\n\r":
+            records = read_records(self.spark, self.path, line_end)
+            first_lines = records.where("is_header").select("file", titles)
+            headers = store(first_lines, n_legible=F.count("titles"), **n_having)
+            if headers.metrics["n_legible"] == headers.n_rows:
+                break
+        else:
+            raise DeliveryRefused(f"{self.path} has a header that cannot be read")
+        if missing := [name for name in needed if headers.metrics[name] < max(headers.n_rows, 1)]:
+            raise DeliveryRefused(f"{self.path} has no column for {', '.join(missing)}")
+        return records, headers
+
+
+def _parsed(text: Column, data_type: DataType) -> Column:
+    if layout := _LAYOUTS.get(data_type.simpleString()):
+        text = F.when(text.rlike(rf"\A\s*{layout}\s*\z"), text)
+    return text.try_cast(data_type)
