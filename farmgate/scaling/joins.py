@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farmgate.scaling.bloom import possible_matches
 from farmgate.scaling.scratch import Stored, store
 
 # Parquet can shrink repetitive rows to almost nothing, so both measures must be small.
@@ -63,13 +64,15 @@ def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str], along:
 def unmatched(batch: Stored, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``anti_join`` for a written batch.
 
-    If the batch is small enough to broadcast the hashes of its keys, they filter the scan of the
-    table, and no more of it is shuffled than what may match.
+    The batch's keys filter the scan of the table, so that no more of it is shuffled than what may
+    match: as their hashes if those are few enough to broadcast, and else as a Bloom filter.
     """
-    rivals = _keys_typed_as(table, batch.frame, keys)
+    rivals, key_hash = _keys_typed_as(table, batch.frame, keys), F.xxhash64(*keys)
     if batch.n_rows <= BROADCAST_MAX_HASHES:
-        wanted = F.broadcast(batch.frame.select(F.xxhash64(*keys).alias("_wanted")))
-        rivals = rivals.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+        wanted = F.broadcast(batch.frame.select(key_hash.alias("_wanted")))
+        rivals = rivals.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    else:
+        rivals = possible_matches(rivals, batch, key_hash)
     return anti_join(batch.frame, rivals, keys)
 
 

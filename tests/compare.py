@@ -47,6 +47,24 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def measured(result: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a query, and return one metric of each of its operators whose name begins so."""
+    result = result.select("*")
+    result.collect()
+    pending, values = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        if name.startswith(operator):
+            values.append(node.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += map(children.apply, range(children.size()))
+    return values
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order. Doubles may differ in their last digits."""
     found = sorted(tuples(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
