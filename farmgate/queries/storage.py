@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,8 @@ from farmgate.plans.lake import Lake
 from farmgate.plans.running_summary import RunningSummary
 from farmgate.scaling.scratch import scratch_path
 from farmgate.sources.curated import refresh_summary
+from farmgate.sources.history import History, Lookup
 from farmgate.sources.inputs import read_input
-from farmgate.sources.partitioned import MonthlyHistory
 from farmgate.sources.raw import RawLayer
 from farmgate.sources.warehouse import Warehouse
 
@@ -25,7 +26,13 @@ RAW_BATCH_CUT = date(2023, 1, 15)
 FIRST_LOAD_END = date(2023, 1, 1)
 INCREMENT_START = date(2024, 7, 1)
 DELIVERY_START = date(2024, 6, 1)
-HARVEST_SEASON = (date(2022, 11, 15), date(2023, 4, 10))
+SECOND_LOAD_START = date(2024, 1, 1)
+SOY_HARVEST = Lookup("soja", start=date(2022, 11, 15), end=date(2023, 4, 10))
+LOOKUPS = {
+    "region": Lookup(region="VALE DO TEMBIRUÇU - MT"),
+    "product_price": Lookup("cafe", min_price=Decimal("1500.00"), max_price=Decimal("5000.00")),
+    "product_date": Lookup("milho", start=date(2023, 10, 15), end=date(2024, 2, 14)),
+}
 
 
 def _collected_since(day: date) -> Column:
@@ -39,7 +46,7 @@ def append_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = is_before(F.col("collected_at"), RAW_BATCH_CUT)
     raw.append(records.where(is_early))
     raw.append(records.where(~is_early))
-    return raw.monthly.read()
+    return raw.monthly.read().drop("extra")
 
 
 def refresh_curated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,20 +93,34 @@ def warehouse_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partitioned_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the history out by month, and read one harvest season of soy from it."""
-    history = MonthlyHistory(spark, scratch_path(spark, "history"))
-    history.write(read_input(spark, data_dir, "quotes"))
-    return history.read_range(*HARVEST_SEASON, product="soja")
+    history = History(spark, scratch_path(spark, "history"))
+    history.replace(read_input(spark, data_dir, "quotes"))
+    partition = {"ref_year": F.year("ref_date"), "ref_month": F.month("ref_date")}
+    return history.lookup(SOY_HARVEST).withColumns(partition)
+
+
+def serve_history_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the history in two loads, and after each look up a region, a price range, a period."""
+    quotes = read_input(spark, data_dir, "quotes")
+    history, answers = Warehouse(spark, Lake.scratch(spark).warehouse).quotes, []
+    is_early = is_before(F.col("collected_at"), SECOND_LOAD_START)
+    for load_no, batch in enumerate((quotes.where(is_early), quotes.where(~is_early)), 1):
+        history.append(batch)
+        for name, wanted in LOOKUPS.items():
+            asked = (F.lit(load_no).alias("load_no"), F.lit(name).alias("lookup"))
+            answers.append(history.lookup(wanted).select(*asked, "*"))
+    return reduce(DataFrame.unionByName, answers)
 
 
 def backfill_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge an overlapping late delivery into a monthly history, and account for each month."""
     quotes = read_input(spark, data_dir, "quotes")
-    history = MonthlyHistory(spark, scratch_path(spark, "history"))
-    history.write(quotes.where(~_collected_since(INCREMENT_START)))
+    history = History(spark, scratch_path(spark, "history"))
+    history.replace(quotes.where(~_collected_since(INCREMENT_START)))
     history.backfill(quotes.where(_collected_since(DELIVERY_START)), label="delivery")
 
     month, is_added = month_of("ref_date").alias("month"), F.col("label") == "delivery"
-    return history.table.read_with_labels().groupBy(month).agg(
+    return history.read_with_labels().groupBy(month).agg(
         F.count_if(~is_added).alias("rows_before"),
         F.count_if(is_added).alias("rows_added"),
         F.count("*").alias("rows_after"),

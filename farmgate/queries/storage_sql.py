@@ -37,3 +37,14 @@ SELECT {MONTH} AS month,
        count(*) FILTER (collected_at >= TIMESTAMP '2024-07-01') AS rows_added,
        count(*) AS rows_after, sum(price) AS price_total
 FROM quotes GROUP BY ALL"""
+
+LOOKUP_ANSWERS = """
+WITH stored AS (
+    SELECT 1 AS load_no, * FROM quotes WHERE collected_at < TIMESTAMP '2024-01-01'
+    UNION ALL SELECT 2, * FROM quotes)
+SELECT load_no, lookup, stored.* EXCLUDE (load_no)
+FROM stored, LATERAL (VALUES
+    ('region', region = 'VALE DO TEMBIRUÇU - MT'),
+    ('product_price', product = 'cafe' AND price BETWEEN 1500 AND 5000),
+    ('product_date', product = 'milho' AND ref_date BETWEEN DATE '2023-10-15' AND DATE '2024-02-14')
+) lookups(lookup, is_found) WHERE is_found"""

@@ -18,7 +18,7 @@ from farmgate.sources.inputs import read_input
 from farmgate.sources.quarantine import Quarantine
 from farmgate.sources.snapshots import Snapshots
 from farmgate.sources.tables import Table
-from farmgate.sources.warehouse import Warehouse
+from farmgate.sources.warehouse import TABLE_NAMES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -193,8 +193,14 @@ def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_before_load(spark, data_dir, read_input(spark, data_dir, "snapshot_rows"))
     Warehouse(spark, lake.warehouse).publish(prefix="farm_")
     reader = spark.newSession()
-    reports = [reader.sql(_PRODUCT_OVERVIEW, args={"snapshot": ""}).limit(0)]
+    sizes = {name: reader.table(f"farm_{name}").count() for name in TABLE_NAMES}
+    log.info("catalog: before any load, the reader sees %s", sizes)
+
+    def overview(snapshot: str) -> DataFrame:
+        return reader.sql(_PRODUCT_OVERVIEW, args={"snapshot": snapshot})
+
+    reports = Table(spark, f"{lake.reports}/product_overview", overview("").schema.toDDL())
     for name in load.pending_snapshots(spark, lake):
         load.run_load(spark, lake, name)
-        reports.append(reader.sql(_PRODUCT_OVERVIEW, args={"snapshot": name}))
-    return reduce(DataFrame.unionByName, reports)
+        reports.append(overview(name), name)
+    return reports.read()

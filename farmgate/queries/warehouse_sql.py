@@ -89,6 +89,31 @@ SELECT snapshot_name,
            AS fact_rows
 FROM (SELECT DISTINCT snapshot_name FROM snapshot_rows) AS this"""
 
+PRODUCTS_AFTER_EACH_LOAD = f"""
+WITH lines AS MATERIALIZED (SELECT *, {_PLACE} FROM {LOADABLE_LINES}),
+loads AS (SELECT DISTINCT snapshot_name AS load FROM snapshot_rows),
+products AS (
+    SELECT load, name AS product FROM loads, dim_commodity
+    UNION SELECT load, product FROM loads, lines WHERE snapshot_name <= load AND product IS NOT NULL),
+history AS (
+    SELECT load, product, count(*) AS n_quotes FROM (
+        SELECT load, {NATURAL_KEY} FROM loads, lines WHERE snapshot_name <= load AND {_STORABLE}
+        EXCEPT SELECT load, {NATURAL_KEY} FROM loads, quotes
+        UNION ALL SELECT load, {NATURAL_KEY} FROM loads, quotes) GROUP BY ALL),
+facts AS (
+    SELECT load, product, count(*) AS n_facts, sum(price) AS fact_total,
+           count(DISTINCT state) AS n_states
+    FROM (SELECT DISTINCT snapshot_name AS load, product, name, state, ref_date, price
+          FROM lines WHERE {_STORABLE} AND ref_date IS NOT NULL) GROUP BY ALL),
+summary AS (
+    SELECT snapshot_name AS load, product, count(DISTINCT region) AS n_summary_rows
+    FROM lines WHERE {_STORABLE} GROUP BY ALL)
+SELECT load AS snapshot_name, product, coalesce(n_quotes, 0) AS n_quotes,
+       coalesce(n_facts, 0) AS n_facts, fact_total, coalesce(n_states, 0) AS n_states,
+       coalesce(n_summary_rows, 0) AS n_summary_rows
+FROM products LEFT JOIN history USING (load, product) LEFT JOIN facts USING (load, product)
+LEFT JOIN summary USING (load, product)"""
+
 LINE_VIOLATIONS = f"""
 SELECT * FROM (
     SELECT line_id, snapshot_name, unnest([

@@ -1,27 +1,90 @@
-"""The price history as a table in which a load costs what its batch costs."""
+"""The price history, laid out so that a load costs what its batch costs and a lookup reads little.
+
+Each write has a ``ref_year=/ref_month=`` folder per month, with zeros for undated quotes. Months
+are chosen by folder name, before Spark lists any file. Within a file, rows are clustered by
+product, by the magnitude of their price, by region and by date, in small row groups and pages.
+Parquet's statistics and page index then skip by product, price and region. A row group without the
+wanted region is ruled out by its dictionary or, if it has too many regions for one, by its Bloom
+filter. That does the work of a database's indexes, and no stored file is ever rewritten for it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+from decimal import Decimal
+from functools import reduce
+from itertools import chain
+from operator import and_, eq, ge, le
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmgate import filesystem, schemas
-from farmgate.functions.dates import year_month
+from farmgate.scaling.joins import absent_from
+from farmgate.sources.catalog import Partitions
 from farmgate.sources.tables import Table
 
 _HIGHEST_ID = "_highest_id"
+# Older lakes name a month as one number. Their folders are read as they are.
+_MONTH_FOLDER = re.compile(r"(?:ref_year=(-?\d+)/ref_month=(\d+)|month=(-?\d+))\Z")
+
+_SKIPPING = {
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "parquet.page.row.count.limit": "1000",
+    "parquet.bloom.filter.enabled#region": "true",
+    "parquet.bloom.filter.expected.ndv#region": "200000",
+}
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Which quotes are wanted. Names match exactly, ranges include both ends, None asks nothing.
+
+    A null fails only a test on its own column, so undated quotes are found if no period is given.
+    """
+
+    product: str | None = None
+    region: str | None = None
+    start: date | None = None
+    end: date | None = None
+    min_price: Decimal | None = None
+    max_price: Decimal | None = None
+
+    def condition(self) -> Column:
+        """The tests, all of a form that Parquet and databases can apply themselves."""
+        tests = [
+            (eq, "product", self.product),
+            (eq, "region", self.region),
+            (ge, "ref_date", self.start),
+            (le, "ref_date", self.end),
+            (ge, "price", self.min_price),
+            (le, "price", self.max_price),
+        ]
+        asked = (test(F.col(name), value) for test, name, value in tests if value is not None)
+        return reduce(and_, asked, F.lit(True))
+
+    def overlaps(self, year: int, month: int) -> bool:
+        """Whether a month can hold a wanted quote. Month 0 is that of the undated ones."""
+        if not month:
+            return self.start is None and self.end is None
+        is_early = self.start is not None and (year, month) < (self.start.year, self.start.month)
+        is_late = self.end is not None and (year, month) > (self.end.year, self.end.month)
+        return not (is_early or is_late)
 
 
 class QuoteStore(Protocol):
-    """What a load needs of the history, wherever that is kept."""
+    """What loads and lookups need of the history, wherever that is kept."""
 
     def read_months(self, months: Sequence[int]) -> DataFrame:
         """The quotes of these ``year_month`` values."""
 
+    def lookup(self, wanted: Lookup) -> DataFrame:
+        """The quotes that pass all tests of a lookup."""
+
     def highest_id(self) -> int:
         """The largest id, or 0."""
 
@@ -34,14 +97,27 @@ class History(Table):
     """Quotes in a folder per month. Each write also records the highest id up to it."""
 
     schema: str = schemas.HISTORY
-    partition_by: Sequence[str] = ("month",)
-    sort_by: Sequence[str] = ("ref_date",)
+    partition_by: Sequence[str] = ("ref_year", "ref_month")
+    _listed: dict[str, Partitions] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def read_months(self, months: Sequence[int]) -> DataFrame:
-        """The quotes of these ``year_month`` values. No other month's files are opened."""
-        if not (folders := self.current_folders()):
-            return self.read()
-        return self._load(folders).where(F.col("month").isin(*months)).drop("month")
+        """The quotes of these ``year_month`` values. No other month's files are listed."""
+        wanted = set(months)
+        return self._read_where(lambda year, month: 100 * year + month in wanted)
+
+    def lookup(self, wanted: Lookup) -> DataFrame:
+        """The quotes that pass all tests of a lookup, those of the latest append included."""
+        return self._read_where(wanted.overlaps).where(wanted.condition())
+
+    def backfill(self, delivery: DataFrame, label: str = "") -> int:
+        """Add the delivered quotes whose id is not stored, and return their number.
+
+        Their months gain a file. No stored file is rewritten.
+        """
+        late = absent_from(delivery.dropDuplicates(["id"]), self.read(), ["id"], along="id")
+        return self.append(late, label)
 
     def highest_id(self) -> int:
         """The largest id, or 0. The table is scanned only if a stop kept it from being recorded."""
@@ -51,8 +127,30 @@ class History(Table):
             return int(recorded[0])
         return self.read().agg(F.max("id")).first()[0] or 0
 
+    def _read_where(self, is_wanted: Callable[[int, int], bool]) -> DataFrame:
+        months = (self._partitions(write).items() for write in self.current_folders())
+        return self._scan([folder for folder, month in chain(*months) if is_wanted(*month)])
+
+    def _partitions(self, write: str) -> Partitions:
+        """A complete write never changes, so its months are looked up once."""
+        if write not in self._listed:
+            paths = filesystem.matches(self.spark, write, "{ref_year=*/ref_month=*,month=*}")
+            self._listed[write] = {
+                f"{write}/{m[0]}": divmod(int(m[3]), 100) if m[3] else (int(m[1]), int(m[2]))
+                for m in map(_MONTH_FOLDER.search, paths)
+            }
+        return self._listed[write]
+
     def _derived_partitions(self) -> dict[str, Column]:
-        return {"month": year_month(F.col("ref_date"))}
+        parts = (F.year("ref_date"), F.month("ref_date"))
+        return dict(zip(self.partition_by, map(F.zeroifnull, parts)))
+
+    def _row_order(self) -> list[Column | str]:
+        # A few mistyped prices, left among the others, would widen the range of every page.
+        return ["product", F.floor(F.log2("price")), "region", "ref_date"]
+
+    def _write_options(self) -> dict[str, str]:
+        return _SKIPPING
 
     def _save(self, rows: DataFrame, folder: str, mode: str) -> dict:
         before = self.highest_id() if mode == "append" else 0

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from farmgate import filesystem
 from farmgate.session import batched_listing, unmerged_tasks
+from farmgate.sources.catalog import Catalog, Partitions
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -47,7 +48,6 @@ _WRITE_OPTIONS = {
 }
 
 _WRITE_FOLDER = r"(\d{8})/(append|replace)_([^/]*)"
-_VIEWS = "_views"
 _LOOKING = Lock()
 
 
@@ -140,21 +140,12 @@ class Table:
 
     def publish(self, view: str) -> None:
         """Give a Parquet table a name in the catalog, which every later write keeps current."""
-        if not re.fullmatch(r"[A-Za-z]\w*(\.\w+)*", view, re.ASCII):
-            raise ValueError(f"{view!r} is not a plain view name")
-        filesystem.make_folder(self.spark, f"{self.path}/{_VIEWS}/{view}")
-        self._point(view)
-
-    def _point(self, view: str) -> None:
-        """Replacing a view is one step, so a query by name sees one version of the table."""
-        columns = StructType.fromDDL(self.schema)
-        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
-        parts = [f"SELECT {', '.join(nulls)} WHERE false"]
-        for folder in self.current_folders():
-            if filesystem.has_match(self.spark, folder, "[!._]*"):
-                path = filesystem.absolute_path(self.spark, folder).replace("`", "``")
-                parts.append(f"SELECT {', '.join(columns.names)} FROM parquet.`{path}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+        if self.file_format != "parquet" or set(self.partition_by) - {*self._derived_partitions()}:
+            raise ValueError("only a table whose Parquet files hold all columns can be published")
+        self._catalog().publish(view, self.current_folders())
+
+    def _catalog(self) -> Catalog:
+        return Catalog(self.spark, self.path, self.schema, self.partition_by, self._partitions)
 
     def _complete_writes(self) -> list[_Write]:
         self._look_for_writes()
@@ -186,12 +177,21 @@ class Table:
         """Integer partition columns that follow from the others, and that readers do not see."""
         return {}
 
+    def _partitions(self, write: str) -> Partitions:
+        return {write: ()}
+
+    def _row_order(self) -> Sequence[Column | str]:
+        return self.sort_by
+
+    def _write_options(self) -> dict[str, str]:
+        return _WRITE_OPTIONS.get(self.file_format, {})
+
     def _load(self, folders: list[str]) -> DataFrame:
-        schema = ", ".join([self.schema, *(f"{name} int" for name in self._derived_partitions())])
         # Each write is a root of its own, which Spark would otherwise take for a conflict.
         options = {**_READ_OPTIONS.get(self.file_format, {}), "ignoreInvalidPartitionPaths": "true"}
+        options["recursiveFileLookup"] = bool(self._derived_partitions())
         with batched_listing(self.spark):
-            return self.spark.read.load(folders, self.file_format, schema, **options)
+            return self.spark.read.load(folders, self.file_format, self.schema, **options)
 
     def _scan(self, folders: list[str], **texts: Column) -> DataFrame:
         schema = StructType.fromDDL(", ".join([self.schema, *(f"{name} string" for name in texts)]))
@@ -202,8 +202,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
         folder = f"{self.path}/{self._look_for_writes():08d}/{mode}_{quote(label, safe='')}"
         n_rows = self._save(rows, folder, mode)["n_rows"]
-        for view in filesystem.child_names(self.spark, f"{self.path}/{_VIEWS}"):
-            self._point(view)
+        self._catalog().refresh(self.current_folders())
         return n_rows
 
     def _save(self, rows: DataFrame, folder: str, mode: str, *metrics: Column) -> dict:
@@ -214,9 +213,9 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("n_rows"), *metrics)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.options(**_WRITE_OPTIONS.get(self.file_format, {}))
+        if order := self._row_order():
+            rows = rows.sortWithinPartitions(*self.partition_by, *order)
+        writer = rows.write.options(**self._write_options())
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         with unmerged_tasks(rows.sparkSession) if self.partition_by else nullcontext():
             writer.partitionBy(*self.partition_by).save(folder, self.file_format)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,8 @@ TABLE_NAMES = ("quotes", "dim_commodity", "dim_region", "fact_price", "summary")
 class Warehouse:
     """The five warehouse tables under one folder.
 
-    The files of the two large tables are sorted by date, so that Parquet statistics let a date
-    filter skip most of each file. The history is also partitioned by month.
+    ``History`` has a layout of its own. The files of the facts are sorted by date, so that Parquet
+    statistics let a date filter skip most of each file.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,11 +38,8 @@ class Warehouse:
         return getattr(self, name)
 
     def restore(self, **contents: DataFrame) -> dict[str, int]:
-        """Replace the named tables by copies of given rows, in the order in which they come."""
-        writes = {
-            name: partial(dataclasses.replace(self.table(name), sort_by=()).replace, rows)
-            for name, rows in contents.items()
-        }
+        """Replace the named tables by copies of given rows."""
+        writes = {name: partial(self.table(name).replace, rows) for name, rows in contents.items()}
         return run_together(self.spark, writes)
 
     def publish(self, *names: str, prefix: str = "") -> None:

@@ -133,7 +133,7 @@ def test_a_load_opens_only_the_months_of_its_batch(spark, lake):
     stored = [("soja", "A", day, "1") for day in ("2020-01-05", "2024-06-05", "2022-03-05", None)]
     history.replace(quotes(spark, stored, first_id=100))
     for path in Path(history.path).rglob("*.parquet"):
-        if path.parent.name not in ("month=202001", "month=202406"):
+        if not str(path.parent).endswith(("=2020/ref_month=1", "=2024/ref_month=6")):
             path.write_bytes(b"not parquet")
 
     batch = quotes(spark, [stored[0], ("soja", "A", "2024-06-06", "1")])

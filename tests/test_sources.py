@@ -1,9 +1,7 @@
-"""Tables, snapshots, raw files and the monthly layout."""
+"""Tables, snapshots and raw files."""
 
 import os
-from datetime import date
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 
 from farmgate import schemas
 from farmgate.sources.curated import curated_csv, open_curated, refresh_summary
-from farmgate.sources.partitioned import MonthlyHistory
 from farmgate.sources.quarantine import Quarantine
 from farmgate.sources.raw import RawLayer
 from farmgate.sources.raw_files import read_raw_files, unpack_raw_files
@@ -195,30 +192,3 @@ def test_raw_layer_only_ever_grows_and_reads_files_and_batches_together(spark, l
     assert all("collection_year=2024/collection_month=3" in str(path) for path in first)
     assert first.items() < files_under(lake.raw).items()
     assert texts(raw.read().records, "file_name") == [("f",), ("f",), ("g.json",)]
-
-
-@pytest.fixture
-def monthly(spark, tmp_path):
-    history = MonthlyHistory(spark, str(tmp_path / "history"))
-    days = ["2022-11-30", "2022-12-01", "2022-12-31", "2023-01-31", "2023-12-01", None]
-    history.write(quotes(spark, [("soja", "A", day, "1.00") for day in days]))
-    return history
-
-
-def test_range_read_does_not_open_other_months(monthly):
-    for uri in monthly.table.read().inputFiles():
-        if "2022/ref_month=12/" not in uri and "2023/ref_month=1/" not in uri:
-            Path(unquote(urlparse(uri).path)).write_bytes(b"not parquet")
-    found = monthly.read_range(date(2022, 12, 2), date(2023, 1, 31), "soja")
-    assert_rows(found.select("id", "ref_year", "ref_month"), [(3, 2022, 12), (4, 2023, 1)])
-
-
-def test_backfill_adds_absent_ids_once_and_rewrites_nothing(spark, monthly):
-    before = files_under(monthly.table.path)
-    delivery = quotes(spark, [("soja", "A", "2021-05-05", "2.00")] * 2, first_id=6)
-    assert monthly.backfill(delivery.union(delivery)) == 1
-    assert monthly.backfill(delivery) == 0
-
-    after = files_under(monthly.table.path)
-    assert before.items() <= after.items()
-    assert [path.parent.name for path in after.keys() - before.keys()] == ["ref_month=5"]
