@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import tomllib
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -14,9 +16,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farmgate import schemas
 from farmgate.scaling.scratch import store
+from farmgate.sources.history import Lookup
 from farmgate.sources.tables import conform
 
 log = logging.getLogger(__name__)
@@ -34,7 +38,7 @@ PORTUGUESE_COLUMNS = {
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A database table with a numeric ``id``, read and written over several connections.
+    """A database table with a unique numeric ``id``, read and written over several connections.
 
     ``properties`` holds the user, password and other connection options, and ``column_names``
     maps our names to the database's. The database's JDBC jar must be on Spark's class path.
@@ -66,11 +70,28 @@ class JdbcTable:
 
     def append(self, rows: DataFrame) -> int:
         """Insert rows and return their number. Each connection commits on its own."""
-        return self._write(rows, "append")
+        return self._insert(self.name, rows, "append")
 
     def replace(self, rows: DataFrame) -> int:
-        """Truncate the table, keeping its definition, then insert rows and return their number."""
-        return self._write(rows, "overwrite")
+        """Make these rows the whole table and return their number. A failure leaves the old ones.
+
+        The connections fill a staging table side by side. One transaction then swaps its rows in,
+        so the table keeps its indexes and grants, and no reader finds it empty.
+        """
+        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        ours = StructType.fromDDL(self.schema).names
+        columns = ", ".join(self.column_names.get(name, name) for name in ours)
+        try:
+            n_rows = self._insert(staging, rows, "errorifexists")
+            with self._transaction() as execute:
+                execute(f"DELETE FROM {self.name}")
+                # A task that lost its executor after committing has staged its rows twice.
+                copy = f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT * FROM {staging}"
+                if (n_copied := execute(copy)) != n_rows:
+                    raise ValueError(f"{n_rows} rows were staged, but {n_copied} are distinct")
+        finally:
+            self._drop(staging)
+        return n_rows
 
     def _id_range(self) -> tuple[int, int]:
         query = f"(SELECT MIN(id) AS low, MAX(id) AS high FROM {self.name}) id_range"
@@ -80,14 +101,39 @@ class JdbcTable:
     def _options(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _insert(self, table: str, rows: DataFrame, mode: str) -> int:
         # Computed in full before the database is touched, as the rows may come from this table.
         ready = store(conform(rows, self.schema))
-        options = {"truncate": "true", "numPartitions": str(self.connections), **self._options()}
+        options = {"numPartitions": str(self.connections), **self._options()}
         renamed = ready.frame.withColumnsRenamed(dict(self.column_names))
-        renamed.write.jdbc(self.url, self.name, mode, options)
+        renamed.write.jdbc(self.url, table, mode, options)
         return ready.n_rows
 
+    def _drop(self, staging: str) -> None:
+        try:
+            with self._transaction() as execute:
+                execute(f"DROP TABLE {staging}")
+        except (Py4JJavaError, PySparkException):
+            log.warning("staging table %s could not be dropped, if it was ever created", staging)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[Callable[[str], int]]:
+        """Gives a function that runs a statement and returns the number of rows it changed."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement().executeLargeUpdate
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _connect(self):
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
 
 @dataclass(frozen=True)
 class JdbcHistory(JdbcTable):
@@ -118,6 +164,10 @@ class JdbcHistory(JdbcTable):
         ranges = ((day >= _first_day(a)) & (day < _first_day(b)) for a, b in zip(starts, ends))
         return self.read().where(reduce(or_, ranges, day.isNull() & F.lit(0 in months)))
 
+    def lookup(self, wanted: Lookup) -> DataFrame:
+        """The quotes that pass all tests of a lookup, which the database applies itself."""
+        return self.read().where(wanted.condition())
+
     def highest_id(self) -> int:
         """The largest id, or 0."""
         return self._id_range()[1]

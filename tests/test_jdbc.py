@@ -1,6 +1,8 @@
 """What ``JdbcTable`` asks of Spark's JDBC source, which is stubbed: no database is started."""
 
 import re
+from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from farmgate import schemas
 from farmgate.cli import main
 from farmgate.plans.lake import dashboard_source
+from farmgate.sources.history import Lookup
 from farmgate.sources.jdbc import PORTUGUESE_COLUMNS, JdbcHistory, JdbcTable
 from tests.build import frame, quotes, raw_json, write_files
 from tests.compare import plan_of, texts
@@ -44,15 +47,61 @@ def test_read_is_split_by_id_and_renamed(spark, table, rows, monkeypatch):
     assert splits == [(), ("id", 3, 900, 4)]
 
 
-def test_replace_truncates_and_append_does_not(table, rows, monkeypatch):
-    writes = []
+@pytest.fixture
+def connection(monkeypatch) -> Mock:
+    """Stands in for a JDBC connection. Spark's own writes are noted in its calls too."""
+    connection = Mock()
+    connection.createStatement = lambda: connection
+    connection.executeLargeUpdate.return_value = 1
 
     def jdbc(writer, url, name, mode, properties):
-        writes.append((mode, properties["truncate"], writer._df.columns[1]))
+        connection.write(name, mode, writer._df.columns[1])
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
+    monkeypatch.setattr(JdbcTable, "_connect", lambda table: connection)
+    return connection
+
+
+def steps(connection) -> list[str]:
+    calls = (" ".join(map(str, [name, *arguments])) for name, arguments, _ in connection.mock_calls)
+    return [re.sub(r"executeLargeUpdate |(?<=precos_)\w+", "", call) for call in calls]
+
+
+STAGE = ["write precos_ errorifexists produto"]
+SWAP = [
+    "setAutoCommit False",
+    "DELETE FROM precos",
+    "INSERT INTO precos (id, produto, regiao, data_referencia, preco, unidade, data_coleta) "
+    "SELECT DISTINCT * FROM precos_",
+]
+CLEAN_UP = ["setAutoCommit False", "DROP TABLE precos_", "commit", "close"]
+
+
+def test_replace_swaps_staged_rows_in_with_one_commit(table, rows, connection):
     assert (table.replace(rows), table.append(rows)) == (1, 1)
-    assert writes == [("overwrite", "true", "produto"), ("append", "true", "produto")]
+    appended = "write precos append produto"
+    assert steps(connection) == [*STAGE, *SWAP, "commit", "close", *CLEAN_UP, appended]
+
+
+def test_a_failure_while_staging_never_touches_the_table(table, rows, connection):
+    connection.write.side_effect = OSError("connection reset")
+    with pytest.raises(OSError):
+        table.replace(rows)
+    assert steps(connection) == [*STAGE, *CLEAN_UP]
+
+
+@pytest.mark.parametrize("outcome", [ValueError("constraint violated"), 0])
+def test_a_swap_that_fails_or_comes_up_short_is_rolled_back(table, rows, connection, outcome):
+    connection.executeLargeUpdate.side_effect = [5, outcome, 0]
+    with pytest.raises(ValueError):
+        table.replace(rows)
+    assert steps(connection) == [*STAGE, *SWAP, "rollback", "close", *CLEAN_UP]
+
+
+def test_an_unreachable_database_fails_a_replace_with_its_own_error(table, rows, caplog):
+    with pytest.raises(Exception, match="No suitable"):
+        table.replace(rows)
+    assert "could not be dropped" in caplog.text
 
 
 @pytest.fixture
@@ -82,6 +131,7 @@ def test_months_are_asked_for_as_date_ranges(spark, database):
     assert re.search(r"PushedFilters: .*OrEqual\(data_referencia,2023-12-01", plan_of(winter))
     assert texts(history.read_months([0, 202312, 202402]), "id") == [("40",), ("42",), ("43",)]
     assert history.read_months([]).isEmpty()
+    assert texts(history.lookup(Lookup("soja", end=date(2023, 12, 31))), "id") == [("40",)]
 
 
 def test_commands_load_into_and_report_from_a_database(spark, database, tmp_path, capsys):
