@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farmgate import schemas
 from farmgate.operators.bulletins import extract_quotes
 from farmgate.operators.column_roles import MODEL_SCHEMA, extract_quotes_by_role
+from farmgate.operators.extra_fields import profile_extra_fields
 from farmgate.operators.filters import QuoteFilter
 from farmgate.operators.pages import DEFAULT_HOST, PRODUCT_KEYS
 from farmgate.plans.chain import run_chain
@@ -39,8 +41,9 @@ from farmgate.queries import (
 )
 from farmgate.session import batched_listing, build_session
 from farmgate.sources.delivered_csv import DeliveryRefused
+from farmgate.sources.history import Lookup
 from farmgate.sources.jdbc import JdbcHistory
-from farmgate.sources.snapshots import SnapshotConflict, SnapshotNotFound
+from farmgate.sources.snapshots import SnapshotConflict, SnapshotNotFound, Snapshots
 from farmgate.sources.tables import PlainFiles, Table
 from farmgate.sources.warehouse import TABLE_NAMES, Warehouse
 from farmgate.streaming.catalog import STREAMS
@@ -83,6 +86,11 @@ def _transform(spark: SparkSession, options: Namespace) -> None:
     run_transform(spark, _lake(options), options.run_time)
 
 
+def _fields(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show which unknown raw fields the latest snapshot carries, and since when."""
+    return profile_extra_fields(Snapshots(spark, _lake(options).processed).read(extra=True))
+
+
 def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish CSV files written elsewhere as snapshots, and count what became of their lines."""
     outcomes = run_import(spark, options.deliveries, _lake(options))
@@ -124,6 +132,12 @@ def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_dashboard(spark, _lake(options), view, history).datasets["headline"]
 
 
+def _lookup(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find quotes of the history by any of product, region, period and price range."""
+    history = _database(spark, options) or Warehouse(spark, _lake(options).warehouse).quotes
+    return history.lookup(Lookup(*(getattr(options, test.name) for test in fields(Lookup))))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a warehouse table that has grown by many small appends."""
     Warehouse(spark, _lake(options).warehouse).table(options.table).compact()
@@ -174,7 +188,7 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--lake", required=True, help="the folder that holds all layers")
             for layer in fields(Lake):
                 sub.add_argument(f"--{layer.name}", help=f"instead of LAKE/{layer.name}")
-        if run in (_load, _report, _explore, _dashboard, _status):
+        if run in (_load, _report, _explore, _dashboard, _lookup, _status):
             sub.add_argument("--database", help="TOML file of a table to use as the price history")
         if has_result:
             sub.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -189,6 +203,7 @@ def build_parser() -> ArgumentParser:
     for sub in (command(_transform, has_result=False), chain):
         sub.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
 
+    command(_fields)
     command(_import).add_argument("--deliveries", required=True, help="the folder of CSV files")
 
     which = command(_load, has_result=False).add_mutually_exclusive_group()
@@ -205,6 +220,14 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--start", type=date.fromisoformat)
     sub.add_argument("--end", type=date.fromisoformat)
 
+    sub = command(_lookup)
+    sub.add_argument("--product")
+    sub.add_argument("--region")
+    sub.add_argument("--start", type=date.fromisoformat)
+    sub.add_argument("--end", type=date.fromisoformat)
+    sub.add_argument("--min-price", type=Decimal)
+    sub.add_argument("--max-price", type=Decimal)
+
     command(_compact, has_result=False).add_argument("table", choices=TABLE_NAMES)
     command(_publish, has_result=False).add_argument("--prefix", default="", help="such as farm.")
     command(_status)

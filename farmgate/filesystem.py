@@ -45,11 +45,6 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether anything in a folder matches a glob pattern."""
-    return len(_glob(spark, folder, pattern)) > 0
-
-
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a glob pattern."""
     return [status.getPath().toString() for status in _glob(spark, folder, pattern)]

@@ -60,13 +60,15 @@ def dedupe_quotes(quotes: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
     This is an aggregate rather than a window, so copies collapse before the shuffle.
     """
-    carried = [name for name in quotes.columns if name not in (*NATURAL_KEY, *order_by)]
-    first = F.min(F.struct(*order_by, *carried))
+    ranking = (*order_by, *(name for name in ("unit", "collected_at") if name in quotes.columns))
+    winners = {"first": F.min(F.struct(*ranking))}
+    if others := _columns_besides(quotes, (*NATURAL_KEY, *ranking)):
+        winners["others"] = F.min_by(F.struct(*others), F.struct(*ranking))
     return (
         quotes.groupBy(*NATURAL_KEY)
-        .agg(first.alias("first"), F.count("*").alias("n_records"))
-        .select(*NATURAL_KEY, "first.*", "n_records")
-        .select(*quotes.columns, "n_records")
+        .agg(*(row.alias(name) for name, row in winners.items()), F.count("*").alias("n_records"))
+        .select(*NATURAL_KEY, *(f"{name}.*" for name in winners), "n_records")
+        .select(*_columns_besides(quotes, ()), "n_records")
     )
 
 
@@ -74,9 +76,17 @@ def clean_quotes(records: DataFrame) -> DataFrame:
     """Normalise records, drop those without a price, and keep the first of each quote.
 
     Zero and negative prices, null dates and null names stay; later steps decide about them.
+    Further columns of any type, ``extra`` among them, come unchanged from the record that survives.
     """
-    priced = normalize_records(records).where(F.col("price").isNotNull())
-    return dedupe_quotes(priced, RECORD_ORDER)
+    own = (*QUOTE_FIELDS, *RECORD_ORDER, "date_text", "price_number", "price_text", "n_records")
+    quotes = normalize_records(records, *_columns_besides(records, own))
+    return dedupe_quotes(quotes.where(F.col("price").isNotNull()), RECORD_ORDER)
+
+
+def _columns_besides(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    """The other columns' names, quoted, since they may hold dots or spaces."""
+    others = (name for name in rows.columns if name.lower() not in names)
+    return ["`" + name.replace("`", "``") + "`" for name in others]
 
 
 def cleaning_audit(records: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _text(field: str) -> str:
     return f"CASE WHEN json_type(record, '{field}') = 'VARCHAR' THEN record ->> '{field}' END"
 
 
-RAW_RECORDS = rf"""
+_PARSED_RECORDS = rf"""
 WITH files AS (
     SELECT file_name,
            CASE WHEN json_valid(content) THEN json_extract(content, '$[*]') END AS records
@@ -53,12 +53,28 @@ SELECT file_name, pos, {_text("produto")} AS product, {_text("regiao")} AS regio
        {_text("preco")} AS price_text, {_text("unidade")} AS unit,
        CASE WHEN {_text("data_coleta")}
                  SIMILAR TO '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?'
-            THEN try_cast(record ->> 'data_coleta' AS TIMESTAMP) END AS collected_at
+            THEN try_cast(record ->> 'data_coleta' AS TIMESTAMP) END AS collected_at, record
 FROM elements"""
 
+RAW_RECORDS = f"SELECT * EXCLUDE (record) FROM ({_PARSED_RECORDS})"
+
 TRANSFORMED_SNAPSHOT = f"""
 SELECT {NATURAL_KEY}, unit, collected_at FROM ({_cleaned(f"({RAW_RECORDS})")})"""
 
+EXTRA_FIELDS = f"""
+WITH records AS MATERIALIZED ({_PARSED_RECORDS}),
+fields AS (
+    SELECT file_name, pos, key AS field_name, value,
+           CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                     WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS kind
+    FROM records, json_each(record)
+    WHERE key NOT IN ('produto', 'regiao', 'data_referencia', 'preco', 'unidade', 'data_coleta')
+    QUALIFY id = max(id) OVER (PARTITION BY file_name, pos, key) AND type <> 'NULL')
+SELECT {NATURAL_KEY}, field_name, kind AS value_type,
+       if(kind = 'string', value ->> '$', NULL) AS text_value,
+       if(kind <> 'string', value::VARCHAR, NULL) AS json_value
+FROM ({_cleaned("records")}) LEFT JOIN fields USING (file_name, pos)"""
+
 NORMALIZED_PRICES = f"SELECT file_name, pos, price FROM {normalized('raw_quotes')}"
 
 NORMALIZED_DATES = f"SELECT file_name, pos, ref_date FROM {normalized('raw_quotes')}"

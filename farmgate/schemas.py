@@ -28,6 +28,8 @@ RAW_RECORD = (
     "file_name string, pos bigint, product string, region string, date_text string, "
     "price_number double, price_text string, unit string, collected_at timestamp_ntz"
 )
+# A record's further fields, as the text of a JSON object. Records and snapshots may have it.
+EXTRA = "extra string"
 UNREADABLE_FILE = "file_name string, problem string, content binary"
 
 # Processed and curated layers.

@@ -68,9 +68,9 @@ def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
-def packed_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let a task read up to about a thousand tiny files, where Spark would stop at 32."""
-    return overridden(spark, "spark.sql.files.openCostInBytes", "128k")
+def repeated_json_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have a variant take the last value of a repeated name, where Spark would refuse it all."""
+    return overridden(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 @contextmanager

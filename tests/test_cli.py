@@ -22,7 +22,10 @@ def test_files_become_a_warehouse_that_sql_and_reports_can_read(spark, tmp_path,
     main(["compact", "quotes", *lake])
     main(["sql", "SELECT name, state FROM dim_region", *lake, "--output", str(tmp_path / "out")])
     main(["report", *lake, "--as-of", "2024-12-31"])
+    wanted = ["--region", "VILA - MT", "--start", "2024-02-01", "--min-price", "10.01"]
+    main(["lookup", *lake, *wanted, "--output", str(tmp_path / "found")])
 
+    assert texts(spark.read.parquet(str(tmp_path / "found")), "price") == [("20.00",)]
     assert texts(spark.read.parquet(str(tmp_path / "out"))) == [("VILA", "MT")]
     monthly = read_report(spark, str(tmp_path / "lake/reports/standing/monthly_change"))
     assert texts(monthly) == [("soja", "2024-02-01", "15.00", "2", None, None)]

@@ -21,11 +21,12 @@ from farmgate.queries import (
     warehouse_sql,
 )
 from farmgate.schemas import NATURAL_KEY
-from tests.compare import assert_matches_sql, assert_rows, duck, tuples
+from tests.compare import assert_matches_sql, duck, tuples
 
 STATEMENTS = {
     cleaning.read_raw_files: cleaning_sql.RAW_RECORDS,
     cleaning.transform_raw_layer: cleaning_sql.TRANSFORMED_SNAPSHOT,
+    cleaning.carry_extra_fields: cleaning_sql.EXTRA_FIELDS,
     cleaning.normalize_prices: cleaning_sql.NORMALIZED_PRICES,
     cleaning.normalize_dates: cleaning_sql.NORMALIZED_DATES,
     cleaning.standardize_names: cleaning_sql.STANDARDIZED_NAMES,
@@ -38,9 +39,11 @@ STATEMENTS = {
     storage.merge_summary_increment: storage_sql.MERGED_SUMMARY,
     storage.warehouse_table_io: storage_sql.TABLE_LOADS,
     storage.partitioned_range_read: storage_sql.SOY_SEASON,
+    storage.serve_history_lookups: storage_sql.LOOKUP_ANSWERS,
     storage.backfill_month_partitions: storage_sql.BACKFILLED_MONTHS,
     warehouse.load_warehouse: warehouse_sql.LOAD_TOTALS,
     warehouse.resume_interrupted_load: warehouse_sql.LOAD_LEDGER,
+    warehouse.publish_warehouse_catalog: warehouse_sql.PRODUCTS_AFTER_EACH_LOAD,
     warehouse.split_regions: warehouse_sql.SPLIT_REGIONS,
     warehouse.rebuild_price_fact: warehouse_sql.REBUILT_FACTS,
     warehouse.check_history_constraints: warehouse_sql.LINE_VIOLATIONS,
@@ -140,9 +143,3 @@ def test_streamed_files_insert_each_unseen_key_from_one_of_its_records(spark, da
     inserted = streams.stream_raw_files_to_history(spark, data_dir)
     assert_matches_sql(inserted.select(*NATURAL_KEY), data_dir, streams_sql.INSERTED_KEYS)
     assert set(tuples(inserted)) <= set(tuples(duck(data_dir, streams_sql.ACCEPTED_RECORDS)))
-
-
-def test_another_session_sees_the_facts_of_each_load_and_no_others(spark, data_dir):
-    seen = warehouse.publish_warehouse_catalog(spark, data_dir)
-    ledger = duck(data_dir, f"SELECT snapshot_name, fact_rows FROM ({warehouse_sql.LOAD_LEDGER})")
-    assert_rows(seen.groupBy("snapshot_name").sum("n_facts"), tuples(ledger))
