@@ -63,20 +63,23 @@ class NeighbourIndex(NamedTuple):
                     place = {"tier": [rows["tier"][0].as_py()], "dimension": [values.shape[1]]}
                     yield pa.record_batch(place | {"shard": [packed]})
 
-        n_values = vectors.agg(F.sum(F.array_size("embedding"))).first()[0] or 1
+        spark = vectors.sparkSession
+        n_full = (vectors.agg(F.sum(F.array_size("embedding"))).first()[0] or 1) / values_per_shard
+        # To use more cores, a small table's shards may be down to a quarter full.
+        n_tiers = math.ceil(max(n_full, min(4 * n_full, spark.sparkContext.defaultParallelism)))
         norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
         order = (F.col("dimension"), F.desc("norm"), F.col("vec_id"))
         tiers = (
             _usable(vectors)
             .withColumn("norm", norm)
-            .repartitionByRange(math.ceil(n_values / values_per_shard), *order)
+            .repartitionByRange(n_tiers, *order)
             .sortWithinPartitions(*order)
             .withColumn("tier", F.spark_partition_id())
         )
-        with freed_shuffles(vectors.sparkSession):
-            folder = scratch_path(vectors.sparkSession, "neighbours")
+        with freed_shuffles(spark):
+            folder = scratch_path(spark, "neighbours")
             cls(tiers.mapInArrow(index_tier, _SHARD)).save(folder)
-        return cls.load(vectors.sparkSession, folder)
+        return cls.load(spark, folder)
 
     def search(
         self, queries: DataFrame, k: int, certainty: float = 0.9, values_per_block: int = 1 << 20
@@ -95,15 +98,13 @@ class NeighbourIndex(NamedTuple):
         n_blocks = max(math.ceil(asked.metrics["n_values"] / values_per_block), 1)
         n_tiers = self.shards.agg(F.zeroifnull(F.max("tier") + 1)).first()[0]
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         best = no_rows(spark, f"{_PAIR}, rank int")
         for tiers in _waves(n_tiers, max(_MOST_TASKS_PER_WAVE // n_blocks, 1)):
             kth = best.where(F.col("rank") == k).select("query_id", "score")
             bounded = asked.frame.join(kth.toDF("vec_id", "to_beat"), "vec_id", "left")
-            n_to_fill_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / len(tiers))
-            found = self._search_tiers(bounded, tiers, max(n_blocks, n_to_fill_cores), k, certainty)
-            ranked = found.union(best.drop("rank")).withColumn(
-                "rank", F.row_number().over(nearest_first)
-            )
+            found = self._search_tiers(bounded, tiers, n_blocks, k, certainty)
+            ranked = found.union(best.drop("rank")).withColumn("rank", rank)
             with freed_shuffles(spark), unmerged_tasks(spark):
                 best = materialize(ranked.where(F.col("rank") <= k))
         return best.select("query_id", "rank", "vec_id", "score")
