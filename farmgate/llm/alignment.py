@@ -1,47 +1,61 @@
-"""Banded edit distance between two sequences of word hashes (Ukkonen, 1985)."""
+"""Banded edit distance between two sequences of word hashes.
+
+An alignment with d edits stays within d diagonals of the main one (Ukkonen, 1985). One column of
+that band is held as two integers, whose bits say where the cost rises or falls from row to row, and
+a dozen operations on them give the next column (Myers, 1999).
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
-_MAX_CELLS = 1 << 20
-_UNREACHED = -(1 << 40)
+# The band moves down the rows once in this many columns.
+_COLUMNS_PER_MOVE = 1024
 
 
 def edit_distance_within(a: np.ndarray, b: np.ndarray, band: int) -> int | None:
     """The least insertions, deletions and replacements that turn a into b; None if over ``band``.
 
-    An alignment with d edits stays within d diagonals of the main one. For d = 0, 1, ... this
-    keeps how far along each of those diagonals d edits can get. The work is about the length
-    plus the square of the distance, and the memory is that of the band.
+    The band starts narrow and is widened only as needed, so close texts cost about their length.
     """
-    goal = len(b) - len(a)
-    if abs(goal) > band:
+    width = max(len(a), len(b)) - _n_shared(a, b)
+    if width > band:
         return None
-    if not len(a) or not len(b):
-        return abs(goal)
-    reach = np.array([0])
-    for n_edits in range(band + 1):
-        diagonals = np.arange(-n_edits, n_edits + 1)
-        ends = np.minimum(len(a), len(b) - diagonals)
-        reach = _slide(a, b, np.minimum(reach, ends), diagonals, ends)
-        if n_edits >= abs(goal) and reach[goal + n_edits] == len(a):
-            return n_edits
-        padded = np.concatenate([[_UNREACHED] * 2, reach, [_UNREACHED] * 2])
-        reach = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1)
-    return None
-
-
-def _slide(
-    a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals: np.ndarray, ends: np.ndarray
-) -> np.ndarray:
-    """Move each diagonal's position in ``a`` past the words that match, in growing strides."""
-    moving, stride = np.flatnonzero((reach < ends) & (reach + diagonals >= 0)), 1
-    while len(moving):
-        ahead = reach[moving, None] + np.arange(stride)
-        same = a.take(ahead, mode="clip") == b.take(ahead + diagonals[moving, None], mode="clip")
-        run = np.logical_and.accumulate(same & (ahead < ends[moving, None]), axis=1).sum(axis=1)
-        reach[moving] += run
-        moving = moving[run == stride]
-        stride = max(min(64 * stride, _MAX_CELLS // max(len(moving), 1), len(a)), 1)
-    return reach
+    while True:
+        width = min(2 * width + 1, band)
+        if (distance := _cost_in_band(a.tolist(), b.tolist(), width)) <= width:
+            return distance
+        if width == band:
+            return None
+
+
+def _n_shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words could match at best, in whatever order."""
+    a, b = np.sort(a), np.sort(b)
+    n_before = np.arange(len(a)) - a.searchsorted(a)
+    return int(np.count_nonzero(n_before < b.searchsorted(a, "right") - b.searchsorted(a)))
+
+
+def _cost_in_band(rows: list[int], columns: list[int], width: int) -> int:
+    """The cost of an alignment, and of the best one if that is at most ``width``."""
+    top, bottom, top_cost = 0, min(width, len(rows)), 0
+    rises, falls = (1 << bottom) - 1, 0
+    for first in range(0, len(columns), _COLUMNS_PER_MOVE):
+        words = columns[first : first + _COLUMNS_PER_MOVE]
+        n_left = max(first - width, 0) - top
+        left = (1 << n_left) - 1
+        top_cost += (rises & left).bit_count() - (falls & left).bit_count() + len(words)
+        top += n_left
+        n_kept, bottom = bottom - top, min(first + len(words) + width, len(rows))
+        inside = (1 << bottom - top) - 1
+        rises, falls = rises >> n_left | inside >> n_kept << n_kept, falls >> n_left
+        matches = dict.fromkeys(words, 0)
+        for row, word in enumerate(rows[top:bottom]):
+            if word in matches:
+                matches[word] |= 1 << row
+        for word in words:
+            match = matches[word]
+            free = (((match & rises) + rises) ^ rises) | match | falls
+            gains, losses = (falls | ~(free | rises)) << 1 | 1, (rises & free) << 1
+            rises, falls = (losses | ~(free | gains)) & inside, gains & free & inside
+    return top_cost + rises.bit_count() - falls.bit_count()

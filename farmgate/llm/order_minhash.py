@@ -24,8 +24,11 @@ from farmgate.llm.alignment import edit_distance_within
 from farmgate.llm.words import Words, odd_multipliers, scramble, small_slices, window_hashes
 
 _HASHES = pa.list_(pa.int64())
-_SKETCH = pa.struct({"digest": pa.binary(), "size": pa.int64(), "buckets": _HASHES})
+_SKETCH = pa.struct(
+    {"digest": pa.binary(), "size": pa.int64(), "buckets": _HASHES, "signature": pa.binary()}
+)
 _MAX_CELLS = 1 << 20
+_SIGNATURE_BITS_PER_WORD = 3
 # Lets a share that is exactly on the threshold count, despite binary fractions.
 SLACK = 1e-9
 
@@ -33,66 +36,62 @@ SLACK = 1e-9
 class OrderMinHash(NamedTuple):
     """What makes two texts near copies, and how candidates for that are sampled.
 
-    Words are compared in lower case. Texts are near copies if the Jaccard similarity of their
-    labelled shingles and the edit similarity of their words both reach ``threshold``. A text of
-    fewer than ``shingle_words`` words is one shingle.
+    Texts are near copies if the edit similarity of their lower-cased words reaches ``threshold``:
+    one less the least number of word edits over the longer one's length. Nothing else decides.
 
-    A bucket joins ``sketches_per_bucket`` sketches of ``sketch_length`` shingles. With the
-    defaults, a pair at 0.8 shares none of its ``n_buckets`` about once in 5,000 times, and a pair
-    at 0.85 once in 500,000.
+    Each of ``n_buckets`` buckets is a sketch of ``sketch_length`` shingles. Shingles run over both
+    ends of a text, so that short texts have several too. With the defaults and edits in random
+    places, a pair at 0.9 shares a bucket more than 999 times in 1,000, and one at 0.8 nine times
+    in ten. A pair that differs in every fifth word has no shingle in common, and is not found.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    sketch_length: int = 3
-    sketches_per_bucket: int = 2
-    n_buckets: int = 28
+    sketch_length: int = 2
+    n_buckets: int = 64
 
     def sketch(self, text: Column) -> Column:
-        """A 128-bit ``digest`` of the words, the number of shingles (``size``), and ``buckets``."""
+        """A 128-bit ``digest`` of the words, their number (``size``), ``buckets`` and ``signature``.
+
+        In the signature, each labelled word flips one bit of a few per word.
+        """
 
         def sketch_batch(texts: pa.Array) -> pa.Array:
-            n_sketches = self.n_buckets * self.sketches_per_bucket
-            orders = odd_multipliers(n_sketches, seed=3).astype(np.uint32)
-            places = odd_multipliers(n_sketches * self.sketch_length, seed=4)
-            rows = []
+            orders = odd_multipliers(self.n_buckets, seed=3).astype(np.uint32)
+            places = odd_multipliers(self.n_buckets * self.sketch_length, seed=4)
+            rows, margin = [], np.zeros(self.shingle_words - 1, np.uint64)
             for words in _word_hashes(texts):
-                shingles = self._shingles(words)
+                framed = np.concatenate([margin, words if len(words) else [np.uint64(0)], margin])
+                shingles = _labelled(window_hashes(framed, self.shingle_words))
                 sampled = shingles[self._smallest_in_order(shingles, orders)].ravel()
                 buckets = (sampled * places).reshape(self.n_buckets, -1).sum(axis=1)
                 digest = xxhash.xxh3_128_digest(words.tobytes())
-                rows.append((digest, len(shingles), buckets.view(np.int64)))
+                rows.append((digest, len(words), buckets.view(np.int64), _signature(words)))
             return pa.array(rows, _SKETCH)
 
         return F.arrow_udf(sketch_batch, from_arrow_type(_SKETCH))(text)
 
-    def shingles(self, text: Column) -> Column:
-        """The hashes of a text's labelled shingles, which are all different."""
+    def may_be_near(self, signature: Column, other: Column, longer_size: Column) -> Column:
+        """False only for texts that are no near copies, since an edit flips two bits at the most."""
 
-        def shingle_batch(texts: pa.Array) -> pa.Array:
-            shingles = [self._shingles(words).view(np.int64) for words in _word_hashes(texts)]
-            return pa.array(shingles, _HASHES)
+        def compare_batch(signatures: pa.Array, others: pa.Array) -> pa.Array:
+            return pa.array(map(_bits_apart, signatures.to_pylist(), others.to_pylist()), pa.int64())
 
-        return F.arrow_udf(shingle_batch, from_arrow_type(_HASHES))(text)
+        most_edits = F.floor((1 - self.threshold + SLACK) * longer_size)
+        return F.arrow_udf(compare_batch, "bigint")(signature, other) <= 2 * most_edits
 
     def are_near_copies(self, text: Column, other: Column) -> Column:
-        """The exact test on two whole texts: shingle overlap, then banded alignment."""
+        """The exact test on two whole texts, by banded alignment."""
+
+        def verify(words: np.ndarray, others: np.ndarray) -> bool:
+            band = int((1 - self.threshold + SLACK) * max(len(words), len(others)))
+            return edit_distance_within(words, others, band) is not None
 
         def verify_batch(texts: pa.Array, others: pa.Array) -> pa.Array:
-            verdicts = map(self._verify, _word_hashes(texts), _word_hashes(others))
-            return pa.array(verdicts, pa.bool_())
+            return pa.array(map(verify, _word_hashes(texts), _word_hashes(others)), pa.bool_())
 
         return F.arrow_udf(verify_batch, "boolean")(text, other)
 
-    def _shingles(self, words: np.ndarray) -> np.ndarray:
-        shingles = window_hashes(words, min(self.shingle_words, len(words)))
-        ranked = np.sort(shingles)
-        if (ranked[1:] == ranked[:-1]).any():
-            n_before = np.arange(len(ranked)) - np.searchsorted(ranked, ranked)
-            labelled = scramble(ranked + n_before.astype(np.uint64))
-            shingles[np.argsort(shingles, kind="stable")] = np.where(n_before, labelled, ranked)
-        return shingles
-
     def _smallest_in_order(self, shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
         """For each random order, the ascending positions of the shingles that come first in it."""
         positions = np.zeros((len(orders), self.sketch_length), np.int64)
@@ -104,13 +103,38 @@ class OrderMinHash(NamedTuple):
                 ranks[np.arange(len(ranks)), smallest] = 2**32 - 1
         return np.sort(positions, axis=1)
 
-    def _verify(self, words: np.ndarray, other: np.ndarray) -> bool:
-        both = np.sort(np.concatenate([self._shingles(words), self._shingles(other)]))
-        n_shared = np.count_nonzero(both[1:] == both[:-1])
-        if n_shared < (self.threshold - SLACK) * (len(both) - n_shared):
-            return False
-        band = int((1 - self.threshold + SLACK) * max(len(words), len(other)))
-        return edit_distance_within(words, other, band) is not None
+
+def labelled_words(text: Column) -> Column:
+    """The hashes of a text's labelled words, which are all different.
+
+    Texts of a given edit similarity share at least that part of the longer one's.
+    """
+
+    def label_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([_labelled(words).view(np.int64) for words in _word_hashes(texts)], _HASHES)
+
+    return F.arrow_udf(label_batch, from_arrow_type(_HASHES))(text)
+
+
+def _labelled(hashes: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes, kind="stable")
+    n_before = np.empty_like(hashes)
+    n_before[order] = np.arange(len(order)) - np.searchsorted(hashes[order], hashes[order])
+    return scramble(hashes + n_before)
+
+
+def _signature(words: np.ndarray) -> bytes:
+    n_bits = 1 << (_SIGNATURE_BITS_PER_WORD * len(words) + 32).bit_length()
+    n_flips = np.bincount((_labelled(words) % n_bits).view(np.int64), minlength=n_bits)
+    return np.packbits(n_flips % 2).tobytes()
+
+
+def _bits_apart(signature: bytes, other: bytes) -> int:
+    """Lengths are powers of two, so the longer signature folds onto the shorter."""
+    both, step, difference = signature + other, min(len(signature), len(other)), 0
+    for start in range(0, len(both), step):
+        difference ^= int.from_bytes(both[start : start + step])
+    return difference.bit_count()
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:

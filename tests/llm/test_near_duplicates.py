@@ -1,20 +1,20 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
 import random
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farmgate.llm import queries
-from farmgate.llm.alignment import edit_distance_within
+from farmgate.llm import alignment, near_duplicates, queries
 from farmgate.llm.components import components
 from farmgate.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from farmgate.scaling import joins
 from tests.build import frame
-from tests.compare import assert_rows, plan_of, tuples
+from tests.compare import assert_rows, plan_of, records, tuples
 from tests.llm.samples import documents, edited, prose, words_of
 
 
@@ -27,21 +27,33 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def classes_of_all_pairs(docs):
+def near_pairs(docs):
+    """All pairs of ids with an edit similarity of 0.8 or more.
+
+    No alignment can match more words than two texts share, so only such pairs are aligned.
+    """
     words = {n: words_of(text and text.lower()) for n, text in docs}
-    shingles = {
-        n: Counter(hash(tuple(own[at : at + 5])) for at in range(max(len(own) - 4, 1)))
-        for n, own in words.items()
-    }
-    classes = {n: n for n in words}
-    for a, b in combinations(words, 2):
-        sizes = sorted((shingles[a].total(), shingles[b].total()))
-        if 5 * sizes[0] < 4 * sizes[1] or classes[a] == classes[b]:
-            continue
-        if 9 * (shingles[a] & shingles[b]).total() >= 4 * sum(sizes):
-            if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])):
-                low, high = sorted((classes[a], classes[b]))
-                classes = {n: low if own == high else own for n, own in classes.items()}
+    ids, holders = np.array(list(words)), defaultdict(list)
+    for place, own in enumerate(words.values()):
+        for word, count in Counter(own).items():
+            holders[word].append((place, count))
+    holders = {word: np.array(places).T for word, places in holders.items()}
+    sizes = np.array(list(map(len, words.values())))
+    for place, (a, own) in enumerate(words.items()):
+        n_shared = np.zeros(len(ids), int)
+        for word, count in Counter(own).items():
+            n_shared[holders[word][0]] += np.minimum(holders[word][1], count)
+        longer = np.maximum(sizes, len(own))
+        for other in np.flatnonzero(5 * n_shared[:place] >= 4 * longer[:place]):
+            if 5 * edit_distance(own, words[ids[other]]) <= longer[other]:
+                yield a, int(ids[other])
+
+
+def classes_of_all_pairs(docs):
+    classes = {n: n for n, _ in docs}
+    for a, b in near_pairs(docs):
+        low, high = sorted((classes[a], classes[b]))
+        classes = {n: low if own == high else own for n, own in classes.items()}
     return [(n, first, n == first) for n, first in classes.items()]
 
 
@@ -50,18 +62,65 @@ def test_given_documents(spark, corpus_dir, table):
     assert_rows(queries.duplicate_classes(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("crowded_above", [1, 8])
-def test_a_loose_crowd_loses_no_link(spark, crowded_above):
+def test_recall_of_edit_similarity_on_a_larger_corpus(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    classes = dict(tuples(queries.duplicate_classes(spark, folder).select("doc_id", "class_id")))
+    pairs = list(near_pairs([(row["doc_id"], row["text"]) for row in records(folder, "documents")]))
+    assert len(pairs) > 50 and np.mean([classes[a] == classes[b] for a, b in pairs]) >= 0.97
+
+
+def test_scattered_edits_are_found_though_they_spoil_most_shingles(spark):
+    choose, rows = random.Random(0), []
+    for n, (n_words, n_edits) in enumerate([(200, 20), (200, 40), (200, 41), (10, 1)] * 100):
+        original = prose(n, n_words)
+        copy = edited(original, choose.sample(range(n_words), n_edits))
+        rows += [(2 * n, original), (2 * n + 1, copy)]
+    dropped = near_duplicate_classes(documents(spark, rows)).where("NOT kept").collect()
+    found = Counter(row.doc_id // 2 % 4 for row in dropped)
+    assert found[0] == 100 and found[1] >= 85 and found[2] == 0 and found[3] == 100
+
+
+@pytest.mark.parametrize("crowded_above, most_broadcast", [(1, 10**6), (8, -1)])
+def test_a_loose_crowd_loses_no_link(spark, monkeypatch, crowded_above, most_broadcast):
     """Many variants are too far from the common original, yet near a sibling of their own."""
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", most_broadcast)
     choose, original = random.Random(0), prose(1, 200)
     texts = [original]
     for n in range(70):
-        variant = edited(original, choose.sample(range(200), choose.randint(2, 9)), f"v{n}x")
-        texts += [variant, edited(variant, choose.sample(range(200), 4), f"w{n}x")]
+        start, length = choose.randrange(140), choose.randint(10, 60)
+        variant = edited(original, range(start, start + length), f"v{n}x")
+        # The sibling has no shingle of its variant's own, so they meet only in crowds.
+        places = [*range(start, start + length, 3), start + length - 1]
+        texts += [variant, edited(variant, places, f"w{n}x")]
     choose.shuffle(texts)
     docs = list(enumerate(texts))
     found = near_duplicate_classes(documents(spark, docs), crowded_above=crowded_above)
-    assert_rows(found.drop("text_hash"), classes_of_all_pairs(docs))
+    expected = classes_of_all_pairs(docs)
+    assert len({first for _, first, _ in expected}) > 10
+    assert_rows(found.drop("text_hash"), expected)
+
+
+@pytest.mark.parametrize("slot_words", [1, 5])
+def test_doubling_a_family_of_forms_about_doubles_the_alignments(spark, monkeypatch, slot_words):
+    """Forms of 400 words have 20 slots of six values. Five-word values put them on the threshold."""
+    choose, blank, aligned = random.Random(0), prose(1, 400).split(), []
+    verified = near_duplicates._Search._verified
+
+    def counted(search, pairs, texts):
+        aligned[-1] += pairs.count()
+        return verified(search, pairs, texts)
+
+    def form():
+        values = [choose.randrange(6) for _ in range(20)]
+        fill = {n: f"value{n}x{values[n // 20]}" for n in range(400) if n % 20 < slot_words}
+        return " ".join(fill.get(n, word) for n, word in enumerate(blank))
+
+    monkeypatch.setattr(near_duplicates._Search, "_verified", counted)
+    for n_forms in (150, 300):
+        aligned.append(0)
+        classes = near_duplicate_classes(documents(spark, [(n, form()) for n in range(n_forms)]))
+        assert classes.where("kept").count() == 1
+    assert aligned[1] < 2.5 * aligned[0]
 
 
 def test_one_row_of_each_class_stays_and_order_counts(spark):
@@ -110,9 +169,10 @@ def test_components_over_several_passes(spark):
     assert sorted(map(sorted, members.values())) == [[*range(-30, 31)], [*range(100, 140)]]
 
 
-@settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.integers(0, 2)), st.lists(st.integers(0, 2)), st.integers(0, 12))
-def test_banded_alignment(a, b, band):
+@settings(deadline=None, database=None, max_examples=1000)
+@given(*[st.lists(st.integers(0, 2), max_size=30)] * 2, st.integers(0, 12), st.integers(1, 9))
+def test_banded_alignment(a, b, band, columns_per_move):
     distance = edit_distance(a, b)
-    found = edit_distance_within(np.array(a), np.array(b), band)
+    with patch.object(alignment, "_COLUMNS_PER_MOVE", columns_per_move):
+        found = alignment.edit_distance_within(np.array(a), np.array(b), band)
     assert found == (distance if distance <= band else None)
