@@ -178,19 +178,18 @@ class Manifest:
         lengths = F.sequence(F.lit(0), F.length("address"))
         prefixes = F.explode(F.transform(lengths, lambda length: F.left("address", length)))
         on_a_path = materialize(wanted.select(prefixes.alias("address")).distinct())
-        frontier = wanted.sparkSession.range(1, numPartitions=1).select(
-            F.lit("").alias("address"),
-            F.lit(self.root).cast("string").alias("digest"),
-            F.lit(None).cast("string").alias("subroot"),
-            F.array().cast(_PROOF).alias("path"),
-        )
-        opened = []
+        top = {
+            "address": F.lit(""),
+            "subroot": F.lit(None).cast("string"),
+            "path": F.array().cast(_PROOF),
+        }
+        nodes, opened = self.records.where(F.col("digest") == self.root).withColumns(top), []
         for level in range(max(self.depth, 1)):
-            if level == self.subroot_depth:
-                frontier = frontier.withColumn("subroot", F.col("digest"))
-            opened.append(materialize(frontier.join(self.records, "digest").drop("digest")))
+            subroot = F.col("digest" if level == self.subroot_depth else "subroot").alias("subroot")
+            opened.append(materialize(nodes.select("address", subroot, "path", "children")))
             below = on_a_path.where(F.length("address") == level + 1)
-            frontier = _children(opened[-1], self.layout.fanout).join(below, "address", "left_semi")
+            chosen = _children(opened[-1], self.layout.fanout).join(below, "address", "left_semi")
+            nodes = chosen.join(self.records, "digest")
         return reduce(DataFrame.union, opened)
 
 

@@ -92,7 +92,7 @@ def test_ties_across_blocks_with_any_costs(symbols, costs, block_length):
 def logs():
     choose = random.Random(0)
     roles = ["user", "assistant"] * 4 + ["system", "agent", "User", "", None]
-    texts = [None, "", " \t\n", " ", "Yes.", "Yes.", "Sim? \r\n", "cut o", "。"]
+    texts = [None, "", " \t\n", "\u00a0", "Yes.", "Yes.", "Sim? \r\n", "cut o", "。"]
 
     def turn(conv_id, n):
         text = choose.choice(texts) if choose.random() < 0.4 else f"Turn {n}!"
