@@ -3,10 +3,10 @@
 The paragraphs of an article share a tag path, and that path has much text and much punctuation
 for its number of nodes. So each page's blocks are aggregated by path, and the totals and ratios
 are fused into one score. Scores are smoothed over the tree of paths, which lifts the headings,
-lists and quotes that stand among the paragraphs. Paths near the best score are content.
+lists and quotes that stand among the paragraphs, and a threshold on them selects the content.
 
-Prose alone cannot tell a short article from a long advert or comment, so what a path's tags and
-class names declare weighs in its score. Pages are independent, and nothing is shuffled.
+Prose alone cannot tell a short article from a long advert or comment, so what a page declares of
+its parts weighs in their scores. Pages are independent, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -20,27 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farmgate.llm.corpus import text_or_empty
-from farmgate.llm.page_blocks import HEADINGS, TEXT_TAGS, Block, PageBlocks, TagPath
-
-# Tags, and words in a class, id or role, by which pages mark what surrounds their content.
-FURNITURE_TAGS = frozenset("nav aside footer menu dialog search".split())
-FURNITURE_NAMES = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar
-    masthead banner footer foot contentinfo copyright legal disclaimer
-    sidebar side aside rail widget complementary related recommended popular trending teaser
-    share sharing social tags search login signup subscribe newsletter
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    notice alert cookie cookies consent gdpr popup modal dialog overlay
-    comment comments reply replies responses discussion disqus""".split()
-)
-# Words by which they mark a header, and the content itself.
-HEADER_NAMES = frozenset("header head".split())
-CONTENT_NAMES = frozenset("article main content post story entry".split())
+from farmgate.llm.page_blocks import HEADINGS, TEXT_TAGS, Block, PageBlocks
+from farmgate.llm.page_names import FURNITURE_WEIGHT, declarations
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؟।]")
 _MOST_LINK_SHARE = 0.5
 _DECLARED_CONTENT_WEIGHT = 2.0
 _HEADLINE_WEIGHT = 4.0
+# A heading is the heart of an article only if there is next to nothing else.
+_HEADING_WEIGHT = 0.1
 # What is left of a path's influence beyond each layout element.
 _DECAY = 0.5
 # How much a path's own score adds to what reaches it from the best one.
@@ -51,11 +39,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
     """For each row of ``pages`` (page_id, url, html): page_id, url and the article's ``text``.
 
     A path is content if its nearness to the best one, raised by its own score, reaches
-    ``threshold``; the paths among the best one's paragraphs have a nearness of 1.
+    ``threshold``. Tables, code, figures and lists stay if they stand between content.
 
     Character references are decoded, white space becomes one space, and blocks are joined by a
     line break, which ``<br>`` also gives. Null html and pages without an article give an empty
-    text. Broken markup is read as far as it goes. Rows are read one by one, whatever their ids.
+    text. Broken markup is read as far as it goes, and a page of any length or depth is read whole.
+    Each row gives one row, whatever its id and however often it repeats. Other columns are ignored.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -67,141 +56,183 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.9) -> str:
     """The article of one page."""
-    page = PageBlocks(html)
-    by_path = defaultdict(list)
-    for block in page.blocks:
-        by_path[block.path].append(block)
-    weights = _declared_weights(page)
-    scores = {path: weights[path] * _fused_ratios(blocks) for path, blocks in by_path.items()}
-    scores = {path: score for path, score in scores.items() if score}
-    if not scores:
-        return ""
-    containers = {path: _container(page, by_path[path]) for path in scores}
-    scores = _weighed_by_place(page, scores, containers)
-    best = max(scores, key=scores.get)
-    nearness = _nearness(page.paths, best, containers[best])
-    content = {
-        path
-        for path, score in scores.items()
-        if nearness[path] * (1 + _OWN_SCORE_WEIGHT * score / scores[best]) >= threshold
-    }
-    return "\n".join(block.text for block in _with_own_headings(page, content, nearness, weights))
+    return "\n".join(block.text for block in _Page(html).article(threshold))
 
 
 def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of a path's text and punctuation, each per node and per parent.
-
-    Counting per parent marks down comments and teasers, which each sit in a box of their own.
-    A path whose text is mostly links is a menu.
-    """
+    """The geometric mean of a path's text and punctuation per node; 0 if it is mostly links."""
     n_chars = sum(len(block.text) for block in blocks)
     n_linked = sum(block.link_chars for block in blocks)
     if n_linked > _MOST_LINK_SHARE * n_chars:
         return 0.0
     n_marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    n_nodes, n_parents = len(blocks), len({block.holder for block in blocks})
-    return ((n_chars - n_linked) * n_marks / (n_nodes * n_parents)) ** 0.5
-
-
-def _container(page: PageBlocks, blocks: list[Block]) -> int:
-    """The path of the element that has these blocks as its paragraphs, wrapped or not."""
-    path = blocks[0].path
-    if len(blocks) > 1:
-        return max(block.holder_path for block in blocks)
-    return page.paths[path].parent if page.paths[path].tag in TEXT_TAGS else path
-
-
-def _weighed_by_place(
-    page: PageBlocks, scores: dict[int, float], containers: dict[int, int]
-) -> dict[int, float]:
-    """An article stands close to its headline in the tree, and follows it before comments do.
-
-    Without a headline, the top of the page takes its place in page order.
-    """
-    scored = [block for block in page.blocks if block.path in scores]
-    starts, n_chars = {}, defaultdict(int)
-    for block, start in zip(scored, accumulate((len(b.text) for b in scored), initial=0)):
-        starts.setdefault(block.path, start)
-        n_chars[block.path] += len(block.text)
-    top, nearness = 0, [0.0] * len(page.paths)
-    if headlines := [path for path in scores if page.paths[path].tag == "h1"]:
-        headline = max(headlines, key=scores.get)
-        top, nearness = starts[headline], _nearness(page.paths, headline, containers[headline])
-    return {
-        path: score
-        * max(_HEADLINE_WEIGHT * nearness[containers[path]], 1)
-        * (n_chars[path] / (n_chars[path] + abs(starts[path] - top))) ** 0.5
-        for path, score in scores.items()
-    }
-
-
-def _declared_weights(page: PageBlocks) -> list[float]:
-    """Per path: 0 inside declared furniture, more than 1 inside declared content, else 1.
-
-    A name or a form around the headline and most of the text wraps the page, and is no furniture.
-    """
-    n_chars = [0] * len(page.paths)
-    has_core = [path.tag in ("h1", "main") for path in page.paths]
-    for block in page.blocks:
-        n_chars[block.path] += len(block.text)
-    for number in range(len(page.paths) - 1, 0, -1):
-        n_chars[page.paths[number].parent] += n_chars[number]
-        has_core[page.paths[number].parent] |= has_core[number]
-    weights = [1.0]
-    for number, (parent, tag, names, _) in enumerate(page.paths[1:], 1):
-        is_content = tag in ("article", "main") or names & CONTENT_NAMES or weights[parent] > 1
-        is_page_header = (tag == "header" or names & HEADER_NAMES) and not is_content
-        wraps_page = has_core[number] and 2 * n_chars[number] > n_chars[0]
-        is_named = (tag == "form" or names & FURNITURE_NAMES) and not wraps_page
-        if not weights[parent] or tag in FURNITURE_TAGS or is_page_header or is_named:
-            weights.append(0.0)
-        else:
-            weights.append(_DECLARED_CONTENT_WEIGHT if is_content else 1.0)
-    return weights
-
-
-def _nearness(paths: list[TagPath], origin: int, container: int) -> list[float]:
-    """The smoothing kernel: how much of the origin's score reaches each path.
-
-    From the origin's ``container`` on it decays with every layout element, except within one
-    ``article``. Leaving a table cell counts too, as a cell of paragraphs is a column of the page.
-    """
-    in_article = [False] * len(paths)
-    for number, (parent, tag, *_) in enumerate(paths):
-        below_article = in_article[parent] or paths[parent].tag == "article"
-        in_article[number] = below_article and tag != "article"
-    passing = [1 if free or p.tag in TEXT_TAGS else _DECAY for p, free in zip(paths, in_article)]
-    nearness, inner = {origin: 1.0}, origin
-    while inner:
-        outer, tag, *_ = paths[inner]
-        leaving = _DECAY if tag == "td" else passing[inner]
-        nearness[outer] = nearness[inner] * (1 if inner > container else leaving)
-        inner = outer
-    for number, path in enumerate(paths):
-        nearness.setdefault(number, nearness[path.parent] * passing[number])
-    return [nearness[number] for number in range(len(paths))]
-
-
-def _with_own_headings(
-    page: PageBlocks, content: set[int], nearness: list[float], weights: list[float]
-) -> list[Block]:
-    """The content blocks, with the headline just above them and without headings of furniture."""
-    blocks = page.blocks
-    chosen = [place for place, block in enumerate(blocks) if block.path in content]
-
-    def tag_at(place: int) -> str:
-        return page.paths[blocks[place].path].tag
-
-    def is_near(place: int) -> bool:
-        return weights[blocks[place].path] * nearness[blocks[place].path] >= _DECAY
-
-    last = chosen[-1]
-    if tag_at(last) in HEADINGS - {"h1"} and blocks[last + 1 :] and blocks[last + 1].stays_inside:
-        chosen.pop()
-    if chosen and all(tag_at(place) != "h1" for place in chosen):
-        above = [place for place in range(chosen[0]) if tag_at(place) == "h1" and is_near(place)]
-        before = chosen[0] - 1
-        if not above and before >= 0 and tag_at(before) in HEADINGS and is_near(before):
-            above = [before]
-        chosen = above[-1:] + chosen
-    return [blocks[place] for place in chosen]
+    return ((n_chars - n_linked) * n_marks) ** 0.5 / len(blocks)
+
+
+class _Page(PageBlocks):
+    """A page with the ratios of its paths. A path's *box* is its innermost layout element."""
+
+    def __init__(self, html: str) -> None:
+        super().__init__(html)
+        self._declared, self._by_path = declarations(self), defaultdict(list)
+        for block in self.blocks:
+            self._by_path[block.path].append(block)
+        self._ratios = {
+            path: ratio
+            for path, blocks in self._by_path.items()
+            if self._declared[path].weight and (ratio := _fused_ratios(blocks))
+        }
+        self._boxes = []
+        for number, path in enumerate(self.paths):
+            is_text = path.tag in TEXT_TAGS and path.tag != "td"
+            self._boxes.append(self._boxes[path.parent] if is_text else number)
+
+    def article(self, threshold: float) -> list[Block]:
+        """The blocks of the content paths, and those that belong with them."""
+        if not self._ratios:
+            return []
+        scores = self._scores()
+        best = max(scores, key=scores.get)
+        # A name on an element around the best path says nothing about what else is inside it.
+        trust = [min(own.weight / self._declared[best].weight, 1) for own in self._declared]
+        nearness = self._nearness(best)
+        smoothed = self._smoothed(scores, best, nearness)
+        content = {path for path, score in smoothed.items() if trust[path] * score >= threshold}
+        places = [place for place, block in enumerate(self.blocks) if block.path in content]
+        if places:
+            places = self._with_insets(places, best, nearness, trust)
+            places = self._with_own_headings(places, nearness, trust)
+        is_titled = any(self._tag_at(place) in ("h1", "h2") for place in places)
+        if self._declared[best].weight == FURNITURE_WEIGHT and not is_titled:
+            return []
+        return [self.blocks[place] for place in places]
+
+    def _scores(self) -> dict[int, float]:
+        """The ratios, weighed by what is declared, by nodes per parent, and by place.
+
+        Comments and teasers each sit in a parent of their own. An article stands close to its
+        headline in the tree, and follows it, or the top of the page, before comments do.
+        """
+        scored = [block for block in self.blocks if block.path in self._ratios]
+        sizes = (len(block.text) * self._declared[block.path].weight for block in scored)
+        starts = {}
+        for block, start in zip(scored, accumulate(sizes, initial=0)):
+            starts.setdefault(block.path, start)
+
+        def plain(path: int) -> float:
+            blocks, (weight, is_content, _) = self._by_path[path], self._declared[path]
+            per_parent = len(blocks) / len({block.holder for block in blocks})
+            weight *= _DECLARED_CONTENT_WEIGHT if is_content else 1
+            weight *= _HEADING_WEIGHT if self.paths[path].tag in HEADINGS else 1
+            return weight * self._ratios[path] * per_parent**0.5
+
+        top, nearness = 0, [0.0] * len(self.paths)
+        if headlines := [path for path in self._ratios if self.paths[path].tag == "h1"]:
+            headline = max(headlines, key=plain)
+            top, nearness = starts[headline], self._nearness(headline)
+
+        def placed(path: int) -> float:
+            n_chars = sum(len(block.text) for block in self._by_path[path])
+            by_tree = max(_HEADLINE_WEIGHT * nearness[self._container(path)], 1)
+            return by_tree * (n_chars / (n_chars + abs(starts[path] - top))) ** 0.5
+
+        return {path: plain(path) * placed(path) for path in self._ratios}
+
+    def _smoothed(
+        self, scores: dict[int, float], best: int, nearness: list[float]
+    ) -> dict[int, float]:
+        """What reaches each path from the best one, raised by the best score in its own box.
+
+        Within the best path's ``article`` only the ratios are compared, since one paragraph there
+        is as good as many. Up to its last paragraph, any number of wrappers counts as one.
+        """
+        article, in_box = self._declared[best].article or None, defaultdict(float)
+        for path, score in scores.items():
+            is_inside = self._declared[path].article == article
+            share = self._ratios[path] / self._ratios[best] if is_inside else score / scores[best]
+            in_box[self._boxes[path]] = max(in_box[self._boxes[path]], share)
+        last = max(place for place, block in enumerate(self.blocks) if block.path == best)
+        early = {b.path for b in self.blocks[:last] if self._declared[b.path].article == article}
+        return {
+            path: max(nearness[path], _DECAY * (path in early))
+            * (1 + _OWN_SCORE_WEIGHT * min(in_box[self._boxes[path]], 1))
+            for path in scores
+        }
+
+    def _container(self, path: int) -> int:
+        """The path of the element that has this path's blocks as its paragraphs, wrapped or not."""
+        if len(self._by_path[path]) > 1:
+            return max(block.holder_path for block in self._by_path[path])
+        return self.paths[path].parent if self.paths[path].tag in TEXT_TAGS else path
+
+    def _nearness(self, origin: int) -> list[float]:
+        """The smoothing kernel: how much of the origin's score reaches each path.
+
+        It decays with every layout element, except on the way out to the origin's container or
+        article. Leaving a table cell counts too, as a cell of paragraphs is a column of the page.
+        """
+        passing = [1 if self._is_running_text(path) else _DECAY for path in range(len(self.paths))]
+        home = min(self._container(origin), self._declared[origin].article or origin)
+        nearness, inner = {origin: 1.0}, origin
+        while inner:
+            outer, tag, *_ = self.paths[inner]
+            leaving = _DECAY if tag == "td" else passing[inner]
+            nearness[outer] = nearness[inner] * (1 if inner > home else leaving)
+            inner = outer
+        for number, path in enumerate(self.paths):
+            nearness.setdefault(number, nearness[path.parent] * passing[number])
+        return [nearness[number] for number in range(len(self.paths))]
+
+    def _is_running_text(self, number: int) -> bool:
+        """Text elements are, and so are the sections of an article or of other declared content."""
+        path = self.paths[number]
+        outer = self._declared[path.parent]
+        if outer.article and (path.tag in ("section", "header") or path.variant in HEADINGS):
+            return True
+        is_plain_section = path.tag == "section" and not path.variant
+        return path.tag in TEXT_TAGS or (outer.is_content and is_plain_section)
+
+    def _with_insets(
+        self, places: list[int], best: int, nearness: list[float], trust: list[float]
+    ) -> list[int]:
+        """Add what has no prose to show for itself, but stands in the midst of the content.
+
+        Links must be part of the running text, since a box of them is a menu wherever it is.
+        """
+        article, chosen = self._declared[best].article or None, set(places)
+
+        def is_inset(place: int, path: int) -> bool:
+            is_between = places[0] < place < places[-1]
+            is_inside = is_between or self._declared[path].article == article
+            is_structured = self.paths[path].tag in TEXT_TAGS - {"p", "li"} - HEADINGS
+            is_structured |= is_between and self.paths[self.paths[path].parent].tag in TEXT_TAGS
+            fits = nearness[path] == 1 or (path in self._ratios and is_structured)
+            return is_inside and fits and trust[path] == 1
+
+        return [n for n, block in enumerate(self.blocks) if n in chosen or is_inset(n, block.path)]
+
+    def _with_own_headings(
+        self, places: list[int], nearness: list[float], trust: list[float]
+    ) -> list[int]:
+        """Add the headings just above content, and leave out a last one that heads furniture."""
+
+        def is_near(place: int) -> bool:
+            path = self.blocks[place].path
+            own, first = self._declared[path], self._declared[self.blocks[places[0]].path]
+            reach = nearness[path] * (_DECLARED_CONTENT_WEIGHT if own.is_content else 1)
+            is_within = (own.article or None) == first.article or places[0] < place
+            return trust[path] * max(reach, is_within) >= _DECAY
+
+        following = self.blocks[places[-1] + 1 : places[-1] + 2]
+        heads_furniture = following and following[0].stays_inside
+        if heads_furniture and self._tag_at(places[-1]) in HEADINGS - {"h1"}:
+            places = places[:-1]
+        above = [place - 1 for place in places[1:]]
+        if places and all(self._tag_at(place) != "h1" for place in places):
+            headlines = [n for n in range(places[0]) if self._tag_at(n) == "h1" and is_near(n)]
+            above += headlines[-1:] or [places[0] - 1]
+        headings = (n for n in above if n >= 0 and self._tag_at(n) in HEADINGS and is_near(n))
+        return sorted({*places, *headings})
+
+    def _tag_at(self, place: int) -> str:
+        return self.paths[self.blocks[place].path].tag

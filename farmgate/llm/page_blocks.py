@@ -34,13 +34,16 @@ _IMPLIED_ENDS = {
     "p": HEADINGS,
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Class names such as "has-sidebar" or "tag-ads" tell a state or topic, not what the element is.
-_STATE_NAME = re.compile(r"(?<!\S)(?:has|is|with|without|no|tag|category)[-_]\S*")
+# Names such as "tag-ads" or "comments-open" tell a topic or state, not what the element is.
+_STATE_NAME = re.compile(
+    r"(?<!\S)(?:(?:has|is|with|without|no|tag|category)[-_]\S*"
+    r"|\S*[-_](?:open|closed|enabled|disabled|free)(?!\S))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class TagPath(NamedTuple):
-    """A path is its parent path plus a tag and the words of its class, id and role.
+    """A path is its parent path plus a tag, the words of its class and role, and those of its id.
 
     ``variant`` tells apart layout elements that those words do not: it is the class as written,
     or without one the tag of the element's own first heading.
@@ -49,6 +52,7 @@ class TagPath(NamedTuple):
     parent: int
     tag: str
     names: frozenset[str] = frozenset()
+    anchor: frozenset[str] = frozenset()
     variant: str = ""
 
 
@@ -123,13 +127,14 @@ class PageBlocks:
             self._end_block()
             while self._open[-1][0] in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._close_innermost()
-        if is_block or is_unseen:
+        # An inline element inside a hidden one of its kind has an end tag of its own to use up.
+        if is_block or is_unseen or self._n_open[tag]:
             parent_tag, parent = self._open[-1]
             if tag in HEADINGS and parent_tag == "div" and not self._elements[parent].variant:
                 self._elements[parent] = self._elements[parent]._replace(variant=tag)
             variant = attributes and tag not in TEXT_TAGS and attribute(attributes, "class")
             self._open.append((tag, len(self._elements)))
-            self._elements.append(TagPath(parent, tag, _names(tag, attributes), variant or ""))
+            self._elements.append(TagPath(parent, tag, *_names(tag, attributes), variant or ""))
             self._n_open[tag] += 1
             if is_unseen and not self._unseen_depth:
                 self._unseen_depth = len(self._open)
@@ -172,11 +177,15 @@ def _is_hidden(attributes: str) -> bool:
     )
 
 
-def _names(tag: str, attributes: str) -> frozenset[str]:
+def _names(tag: str, attributes: str) -> tuple[frozenset[str], frozenset[str]]:
     """Digits are left out, so that siblings with numbered ids share a path."""
-    labels = [tag] if "-" in tag else []
+    labels, anchor = [tag] if "-" in tag else [], ""
     if attributes:
         labels += [attribute(attributes, name) or "" for name in ("class", "role")]
-        # The id of a heading is an anchor made of its words.
-        labels += [] if tag in HEADINGS else [attribute(attributes, "id") or ""]
-    return frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", " ".join(labels)))))
+        # The id of a heading only repeats its words.
+        anchor = "" if tag in HEADINGS else attribute(attributes, "id") or ""
+    return _words(" ".join(labels)), _words(anchor)
+
+
+def _words(labels: str) -> frozenset[str]:
+    return frozenset(map(str.lower, labels and _NAME_WORD.findall(_STATE_NAME.sub("", labels))))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from codecs import encode
 from html import unescape
 
 import pytest
@@ -9,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farmgate.llm import queries
-from farmgate.llm.main_text import main_text
+from farmgate.llm.main_text import extract_main_text, main_text
+from tests.build import frame
 from tests.compare import assert_rows, plan_of
 from tests.llm.samples import prose
 
@@ -40,6 +42,33 @@ LAYOUTS = {
         <section><h2 id=related-work>Part two</h2><p>{B}<ol><li>one<li>two</ol></section>
         <section><blockquote>{C}</blockquote></section></article>""",
 }
+HEAD, TAIL = f"<h1>Title</h1><p>{A}</p>", f"<p>{C}</p>"
+MIDDLE, LIST = f"<h2>Part two</h2><p>{B}</p>", "<ul><li>one<li>two</ul>"
+ADVERT = "Buy now and save"
+REMARKS = f"<div class=item><h4>Name</h4><p>{prose(9, 45)}</p></div>" * 3
+LAYOUTS |= {
+    "topics for ids": f"""<article><h1>Title</h1><section id=discussion><p>{A}</section>
+        <div id=side-effects>{MIDDLE}</div><section id=social-impact>{LIST}</section>
+        <section id=related-work>{TAIL}</section></article>""",
+    "state in a class": f"""<article class="post comments-open">{BODY.replace("h1", "h2")}
+        </article><div class=z>{ADVERT}</div>""",
+    "links in the article": f"""<div class=q>{LINKS}</div><article>{HEAD}{MIDDLE}
+        <ul><li><a href=1>one</a><li><a href=2>two</a></ul>{TAIL}
+        <div class=z>{LINKS}</div></article>""",
+    "wrapped table": f"""<main>{HEAD}{MIDDLE}<div class=scroll><table><tr><td>one<td>two</table>
+        </div><div class=z>{ADVERT}</div>{TAIL}</main>""",
+    "wrapped code": f"""<div class=post>{HEAD}{MIDDLE}
+        <div class=highlight><div class=code><pre>one</pre><pre>two</pre></div></div>{TAIL}</div>""",
+    "lines without prose": f"""<div><div class=q>{"<p>Some label</p>" * 30}</div>{BODY}
+        <div class=z>{"<p>Price 10</p>" * 9}</div></div>""",
+    "page builder": f"""<h1>Title</h1>
+        <div class=builder-widget-container><p>{A}</p>{MIDDLE}{LIST}{TAIL}</div>""",
+    "boxes in the article": f"""<article>{HEAD}<div class=adsbox>{ADVERT}</div>{MIDDLE}{LIST}
+        <div class=werbung><p>{ADVERT}!</div><div class=ending>{TAIL}</div>
+        <div class=comentarios>{REMARKS}</div></article>""",
+}
+# There, two comments are each longer than the article, which no ratio can make up for.
+NEEDS_ITS_NAMES = "named"
 TAGS = re.findall(r"<[^>]*>", " ".join(LAYOUTS.values()))
 
 
@@ -48,6 +77,21 @@ def test_layout(layout):
     assert main_text(f"<!doctype html><title>No</title>{LAYOUTS[layout]}") == ARTICLE
 
 
+def scrambled(html):
+    return re.sub(r'(?:(?<=class=)|(?<=id=))("[^"]*"|[\w-]+)', lambda m: encode(m[0], "rot13"), html)
+
+
+@pytest.mark.parametrize("layout", sorted(LAYOUTS.keys() - {NEEDS_ITS_NAMES}))
+def test_layout_with_scrambled_names(layout):
+    assert main_text(scrambled(LAYOUTS[layout])) == ARTICLE
+
+
+@pytest.mark.parametrize("layout", ["lines without prose", "boxes in the article"])
+def test_the_ratios_decide(monkeypatch, layout):
+    monkeypatch.setattr("farmgate.llm.main_text._fused_ratios", lambda blocks: 1.0)
+    assert main_text(scrambled(LAYOUTS[layout])) != ARTICLE
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -58,10 +102,13 @@ def test_layout(layout):
         ("<p>a<!-- <p>b --><script>'</p>c'</script><span hidden>d</span>e<svg/>f", "aef"),
         ("<p style='display: none'>a<p>1 < 2", "1 < 2"),
         ("plain text", "plain text"),
+        ("<p>a<span hidden><span>b</span>c</span>d", "ad"),
+        (f"<div class=ad>{NOISE}</div><article></article>", ""),
+        (f"<div class=sponsored><h2>Title</h2><p>{A}</div>", f"Title\n{A}"),
         (f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>", ""),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep"),
     ],
-    ids=range(6),
+    ids=range(9),
 )
 def test_markup(html, text):
     assert main_text(html) == text
@@ -109,6 +156,12 @@ def test_any_markup_gives_trimmed_blocks(pieces):
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
 
 
+def test_repeated_rows_and_null_ids_each_give_a_row(spark):
+    rows = [(1, "u", "<p>One."), (1, "u", "<p>One."), (None, None, "<p>Two.")]
+    found = extract_main_text(frame(spark, "page_id bigint, url string, html string", rows))
+    assert_rows(found, [(page_id, url, html[3:]) for page_id, url, html in rows])
+
+
 def test_given_pages(spark, corpus_dir, table):
     def article(html):
         inside = re.search("<article>(.*)</article>", html or "", re.DOTALL)
