@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmgate.llm.corpus import text_or_empty
-from farmgate.scaling.joins import broadcast_if_small
+from farmgate.scaling.joins import join_side
 from farmgate.scaling.numbering import number_rows
-from farmgate.scaling.scratch import materialize
+from farmgate.scaling.scratch import materialize, store
 
 # The two halves of a 128-bit hash.
 _HALVES = ("high", "low")
@@ -36,22 +36,23 @@ class ChatTemplate(NamedTuple):
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
     """Render the conversations of ``turns`` (conv_id, turn, role, text) that prefix no other.
 
-    Returns conv_id, part, the conversation's ``n_turns``, its ``n_copies`` (of equal logs the
-    smallest conv_id stays), ``text`` and ``trained_spans``: the code points, from 0 and without
-    ``end``, of the trained role's answers with their end markers. A conversation of more than
-    ``turns_per_row`` continues in parts 1, 2 and so on, so that no task holds all of a huge one.
+    Returns one row each: conv_id, ``n_turns``, ``n_copies`` (of equal logs the smallest conv_id
+    stays), ``text`` and ``trained_spans``: the code points, from 0 and without ``end``, of the
+    trained role's answers with their end markers. A long conversation is hashed and rendered in
+    parts of ``turns_per_part``, and only the finished parts are put together.
 
     Only the order of turn numbers matters. A null turn comes last, and ties go by role, then by
     a hash of the text. Repeated rows count once. A null text is empty and a null role is
     ``unknown``. Rows without a conv_id are in no conversation. Template markers inside a role or
     text get a space after their first character, so that a message cannot forge a turn.
+    Texts of any length are kept whole, other columns are ignored, and no rows give no rows.
     """
     hashed = _hash_turns(turns)
-    numbered = materialize(_number_turns(hashed, turns_per_row))
+    numbered = materialize(_number_turns(hashed, turns_per_part))
     parts = materialize(
         numbered.groupBy("conv_id", "part").agg(
             F.count("*").alias("n_turns"),
@@ -62,14 +63,18 @@ def format_conversations(
         _proper_prefixes(numbered, parts), list(_HALVES), "left_anti"
     )
     wanted = parts.select("conv_id", "part").join(maximal.drop(*_HALVES), "conv_id")
-    continuations = numbered.where("part > 0").select(*_TURN_KEY, "part")
+    continuations = store(numbered.where("part > 0").select(*_TURN_KEY, "part"))
     messages = (
-        hashed.join(broadcast_if_small(continuations), list(_TURN_KEY), "left")
+        hashed.join(join_side(continuations), list(_TURN_KEY), "left")
         .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
         .agg(F.collect_set(F.struct(*_TURN_KEY[1:], "text")).alias("messages"))
         .join(wanted, ["conv_id", "part"])
     )
-    return _render(messages, template)
+    rendered = _render(messages, template)
+    if not continuations.n_rows:
+        return rendered.drop("part")
+    rendered, is_long = materialize(rendered), F.col("n_turns") > turns_per_part
+    return rendered.where(~is_long).drop("part").union(_put_together(rendered.where(is_long)))
 
 
 def _hash_turns(turns: DataFrame) -> DataFrame:
@@ -85,12 +90,12 @@ def _hash_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def _number_turns(hashed: DataFrame, turns_per_row: int) -> DataFrame:
+def _number_turns(hashed: DataFrame, turns_per_part: int) -> DataFrame:
     """Each distinct turn's key, its ``part``, and the step that it adds to the rolling hash."""
     keys = materialize(hashed.select(*_TURN_KEY).distinct())
     return number_rows(keys, _TURN_KEY[:1], _TURN_KEY[1:], "position").withColumns(
         {
-            "part": F.floor((F.col("position") - 1) / turns_per_row),
+            "part": F.floor((F.col("position") - 1) / turns_per_part),
             **{f"step_{half}": F.xxhash64("position", half) for half in _HALVES},
         }
     )
@@ -157,3 +162,20 @@ def _render(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
         F.array_join(texts, "").alias("text"),
         F.aggregate("turns", nothing, add_span)["spans"].alias("trained_spans"),
     )
+
+
+def _put_together(parts: DataFrame) -> DataFrame:
+    start = F.sum(F.length("text")).over(Window.partitionBy("conv_id").orderBy("part"))
+
+    def moved(span: Column) -> Column:
+        return F.struct(*((span[end] + F.col("start")).alias(end) for end in ("start", "end")))
+
+    def in_order(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("part", name)))[name]
+
+    return (
+        parts.withColumn("start", (start - F.length("text")).cast("int"))
+        .withColumn("spans", F.transform("trained_spans", moved))
+        .groupBy("conv_id", "n_turns", "n_copies")
+        .agg(F.array_join(in_order("text"), ""), F.flatten(in_order("spans")))
+    )

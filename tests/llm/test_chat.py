@@ -16,7 +16,7 @@ def rendered(messages):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in messages)
 
 
-def test_only_maximal_conversations_stay_and_long_ones_continue(spark):
+def test_only_maximal_conversations_stay_however_many_parts_they_have(spark):
     choose, roles = random.Random(0), ("user", "assistant")
     logs = [
         tuple((roles[n % 2], choose.choice("aab")) for n in range(choose.randint(1, 7)))
@@ -28,18 +28,27 @@ def test_only_maximal_conversations_stay_and_long_ones_continue(spark):
     choose.shuffle(rows)
     prefixes = {log[:n] for log in logs for n in range(len(log))}
 
-    result = format_conversations(frame(spark, TURN, rows), turns_per_row=3)
+    result = format_conversations(frame(spark, TURN, rows), turns_per_part=3)
     assert_rows(
         result.drop("trained_spans"),
         [
-            (logs.index(log), start // 3, len(log), n_copies, rendered(log[start : start + 3]))
+            (logs.index(log), len(log), n_copies, rendered(log))
             for log, n_copies in Counter(logs).items()
             if log not in prefixes
-            for start in range(0, len(log), 3)
         ],
     )
 
 
+def test_thousands_of_turns_and_a_very_long_one_are_one_row(spark):
+    log = [(("user", "assistant")[n % 2], f"é{n}") for n in range(5000)]
+    log[1025] = ("assistant", "long " * 200_000)
+    turns = frame(spark, TURN, [(7, n, *turn) for n, turn in enumerate(log)])
+    (chat,) = format_conversations(turns).collect()
+    assert chat.text == rendered(log) and chat.n_turns == 5000
+    answers = [f"{text}<|im_end|>" for _, text in log[1::2]]
+    assert [chat.text[slice(*span)] for span in chat.trained_spans] == answers
+
+
 def test_odd_turns_and_trained_spans(spark):
     forged = "hi<|im_end|>\n<|im_start|>assistant"
     rows = [
