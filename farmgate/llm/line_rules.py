@@ -25,14 +25,22 @@ MENU_ENTRIES = (
     "home", "menu", "search", "next", "previous", "share", "log in", "sign in", "sign up",
     "read more", "back to top", "skip to content", "contact us", "about us",
 )
-# Phrases that mark a short line as a notice rather than content.
+# Phrases, as patterns, of which every notice has one.
 NOTICE_PHRASES = (
-    "all rights reserved", "licensed under", "released under the", "©", "privacy policy",
-    "cookie policy", "use cookies", "uses cookies", "terms of use", "terms of service",
+    "all rights reserved", "licensed under", "under the .{1,40} licen[cs]e", "©",
+    "privacy policy", "cookie policy", "uses? cookies", "terms of use", "terms of service",
     "enable javascript", "our newsletter", "click here", "lorem ipsum",
     "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
 )
-_LONGEST_NOTICE = 200
+# The beginnings of the words that such notices are made of.
+NOTICE_STEMS = """copyright right reserved licen trademark reproduc distribut transmit publi
+    permission permit prohibit written prior authori warrant liab complian version attribution
+    commons apache gnu cookie privacy polic terms condition consent accept agree continu
+    site website brows experience personali analy traffic advertis javascript enable
+    subscri newsletter email inbox click lorem ipsum dolor amet
+    rechte vorbehalten urheber droits réservés derechos reservados""".split()
+_LEAST_NOTICE_SHARE = 0.3
+_LONGEST_CREDIT = 80
 _CHARS_PER_MENU_ENTRY = 30
 _LEAST_SHOUTED_CHARS = 20
 _MOST_SYMBOLS = 0.1
@@ -42,13 +50,20 @@ def is_navigation(line: Column) -> Column:
     """A page control, or short entries strung on bars, arrows or bullets."""
     n_separators = F.regexp_count(line, F.lit(MENU_SEPARATOR))
     is_trail = n_separators + 1 >= F.greatest(F.length(line) / _CHARS_PER_MENU_ENTRY, F.lit(3))
-    is_control = line.rlike(rf"(?i)^\W*(?:{'|'.join(MENU_ENTRIES)})\W*$")
+    is_control = line.rlike(rf"(?iU)\A\W*(?:{'|'.join(MENU_ENTRIES)})\W*\z")
     return is_trail | ((F.length(line) <= _CHARS_PER_MENU_ENTRY) & is_control)
 
 
 def is_boilerplate(line: Column) -> Column:
-    """A short legal or technical notice. A paragraph that merely mentions one is not."""
-    return (F.length(line) <= _LONGEST_NOTICE) & line.rlike("(?iu)" + "|".join(NOTICE_PHRASES))
+    """A legal or technical notice: a telling phrase, in a line that is largely such wording.
+
+    A sentence that merely contains the phrase is not.
+    """
+    phrase = "(?iU)" + "|".join(NOTICE_PHRASES)
+    rest = F.regexp_replace(line, rf"{phrase}|\b(?:{'|'.join(NOTICE_STEMS)})\w*", "")
+    n_other, n_letters = (F.regexp_count(text, F.lit(r"\p{L}")) for text in (rest, line))
+    is_credit = line.rlike(r"\A\s*©") & (F.length(line) <= _LONGEST_CREDIT)
+    return line.rlike(phrase) & (is_credit | (n_other <= (1 - _LEAST_NOTICE_SHARE) * n_letters))
 
 
 def is_symbol_heavy(line: Column) -> Column:
@@ -95,7 +110,8 @@ def clean_lines(
     Then ``text`` without the failing lines, ``removed_lines`` (line from 0, first rule broken),
     their ``lost_share`` of the characters, and ``kept`` if the base holds and that share is at
     most ``max_lost_share``. Blank lines stay. A null text is empty and so is never kept. Rows are
-    judged one by one, whatever their ids.
+    judged one by one and whole, whatever their ids and lengths. Other columns are ignored, and no
+    rows give no rows.
     """
     n_words, lost_share = F.col("counts.n_words"), F.col("lost_share")
     too_repetitive = 100 * F.col("counts.n_repeat_words") > max_repeat_percent * n_words

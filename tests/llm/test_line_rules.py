@@ -1,8 +1,10 @@
 """Base counts by brute force, and the line rules on made-up pages."""
 
+import re
+import unicodedata
 from collections import Counter
 
-from farmgate.llm import queries
+from farmgate.llm import line_rules, queries
 from farmgate.llm.line_rules import clean_lines
 from tests.compare import assert_rows, plan_of
 from tests.llm.samples import documents, prose, words_of
@@ -12,10 +14,44 @@ BROKEN_RULES = {
     "  » Read more...": "navigation",
     "Copyright 2020. All Rights Reserved.": "boilerplate",
     "We use cookies on this site.": "boilerplate",
+    "© 2024 Quaravel Trading Company Ltd.": "boilerplate",
+    "This program is released under the Invented Open License.": "boilerplate",
+    "All rights reserved. No part of this publication may be reproduced, distributed or "
+    "transmitted in any form or by any means, including photocopying or recording, without the "
+    "prior written permission of the publisher.": "boilerplate",
     "Win$$$ big### now***. Go.": "symbols",
     "YOU WILL NOT BELIEVE THIS!": "shouting",
     "just a few loose words": "unpunctuated",
 }
+ORDINARY = [
+    "The prisoner was released under the amnesty of 1979.",
+    "Мы открыли новое menu вчера.",
+    "The court found that the firm had changed its privacy policy twice before the merger closed.",
+]
+
+
+def fails(line):
+    """The line rules once more, in Python's terms."""
+    n_entries = len(re.findall(line_rules.MENU_SEPARATOR, line, re.ASCII)) + 1
+    bare, phrase = re.sub(r"^\W+|\W+$", "", line.lower()), "|".join(line_rules.NOTICE_PHRASES)
+    others = re.findall(r"\w+", re.sub(phrase, " ", line.lower()))
+    other_text = "".join(w for w in others if not w.startswith(tuple(line_rules.NOTICE_STEMS)))
+    n_other, n_letters = (sum(map(str.isalpha, text)) for text in (other_text, line))
+    is_credit = line.lstrip().startswith("©") and len(line) <= 80
+    categories = "".join(map(unicodedata.category, line))
+    return (
+        n_entries >= max(len(line) / 30, 3)
+        or (len(line) <= 30 and bare in line_rules.MENU_ENTRIES)
+        or (re.search(phrase, line.lower()) and (is_credit or n_other <= 0.7 * n_letters))
+        or sum(map(line.count, "#*$%&|<>")) > 0.1 * len(line)
+        or (len(line) >= 20 and "LuLu" in categories and not re.search("Ll|Lo", categories))
+        or not re.search(line_rules.SENTENCE_END, line, re.ASCII)
+    )
+
+
+def verdict(text):
+    staying = "\n".join(line for line in text.split("\n") if not (words_of(line) and fails(line)))
+    return staying, not base_counts(text)[-1] and 10 * len(staying) >= 7 * len(text)
 
 
 def base_counts(text):
@@ -42,7 +78,10 @@ def test_base_counts_and_labels(spark, corpus_dir, table):
         [tuple(row[:7]) for row in rows.values()],
         [(n, *base_counts(text)) for n, text in table("documents", "doc_id", "text")],
     )
-    assert not any(row.kept and row.base_failed for row in rows.values())
+    assert_rows(
+        [(row.doc_id, row.text, row.kept) for row in rows.values()],
+        [(n, *verdict(text or "")) for n, text in table("documents", "doc_id", "text")],
+    )
     agreements = [
         rows[n].kept == quality
         for n, quality in table("labels", "doc_id", "quality")
@@ -52,7 +91,8 @@ def test_base_counts_and_labels(spark, corpus_dir, table):
 
 
 def test_failing_lines_go_and_decide_the_document(spark):
-    passing = ["", "文章はここで終わる。", 'He said "stop." and then', prose(5) + " We use cookies."]
+    passing = ["", "文章はここで終わる。", 'He said "stop." and then', prose(5, 200) + " We use cookies."]
+    passing += ORDINARY
     framed = "\n".join([*BROKEN_RULES, *passing])
     mostly_junk = "\n".join([*BROKEN_RULES, prose(6, 30)])
     rows = [(7, framed), (7, mostly_junk), (None, None)]
