@@ -28,6 +28,7 @@ from farmgate.plans.lake import Lake, source_report
 from farmgate.plans.load import run_backlog, run_load
 from farmgate.plans.standing_reports import run_standing_reports
 from farmgate.plans.transform import run_transform
+from farmgate.plans.upkeep import MOST_WRITES, run_upkeep
 from farmgate.queries import (
     analysis,
     cleaning,
@@ -143,6 +144,11 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     Warehouse(spark, _lake(options).warehouse).table(options.table).compact()
 
 
+def _upkeep(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compact the tables that need it, and list the folders whose data files may be removed."""
+    return run_upkeep(spark, _lake(options), options.most_writes)
+
+
 def _status(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show which layer each report would be served from."""
     return source_report(spark, _lake(options), _database(spark, options))
@@ -230,6 +236,7 @@ def build_parser() -> ArgumentParser:
 
     command(_compact, has_result=False).add_argument("table", choices=TABLE_NAMES)
     command(_publish, has_result=False).add_argument("--prefix", default="", help="such as farm.")
+    command(_upkeep).add_argument("--most-writes", type=int, default=MOST_WRITES)
     command(_status)
     command(_sql).add_argument("statement")
 

@@ -115,8 +115,11 @@ class Table:
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were written under a label, even if they have been superseded since."""
-        writes = [write for write in self._complete_writes() if write.label == label]
-        return self._scan(_in_force(writes))
+        return self._scan(self.labelled_folders(label))
+
+    def labelled_folders(self, label: str) -> list[str]:
+        """The write folders that make up the rows of a label."""
+        return _in_force([write for write in self._complete_writes() if write.label == label])
 
     def current_folders(self) -> list[str]:
         """The write folders that make up the current rows."""
