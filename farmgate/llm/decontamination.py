@@ -63,7 +63,8 @@ def find_contamination(
     Between passes the texts are shuffled only if the hits measure too large to broadcast.
 
     Null texts have no words, on either side. An item without an id causes hits but is not listed.
-    Repeated items count once. Documents are scanned one by one, whatever their ids.
+    Repeated items count once. Documents are scanned one by one and whole, whatever their ids and
+    lengths. Other columns are ignored. No documents give no rows, and no items give no hits.
     """
     texts = docs.select("doc_id", "text")
     return _with_findings(texts, "found", benchmark, fields, width, max_bytes).select(

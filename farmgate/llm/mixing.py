@@ -57,6 +57,8 @@ def plan_mix(
 
     A null source is a source of its own, and one without a positive weight gives nothing. A null
     text has size 0. Rows equal in doc_id (null or not), source and text are drawn together.
+    A text of any length is counted and taken whole, so one that dwarfs its source's target can
+    make the mix miss it. Other columns are ignored, and no rows give no rows.
     """
     if lane_size < 4 * LANDING_SIZE:
         raise ValueError(f"lane_size must be at least {4 * LANDING_SIZE}")
@@ -81,7 +83,10 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as many times as the plan takes it."""
+    """The rows of ``docs``, unchanged, each as many times as the plan takes it.
+
+    All columns are kept, whatever their names. A row that the plan does not have is left out.
+    """
     unit, copies = unused_name(docs, "unit"), unused_name(docs, "copies")
     taken = plan.where("copies > 0").select(
         F.struct("doc_id", "source", "text_hash").alias(unit), F.col("copies").alias(copies)

@@ -39,7 +39,8 @@ def score_quality(
     its path out of its host's.
 
     A null host or path is a group of its own. A null text is judged as an empty one. Repeated
-    rows each count and each get a row.
+    rows each count and each get a row. A text of any length is scored whole. Other columns are
+    ignored, and no rows give no rows.
     """
     p, evidence = F.col("text_score"), model.evidence(text_or_empty())
     with small_batches(docs.sparkSession):
@@ -70,7 +71,7 @@ def score_quality(
 def drop_low_quality(
     docs: DataFrame, model: TextModel, host: Column, path: Column, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``score_quality`` keeps."""
+    """The rows of ``docs``, unchanged, that ``score_quality`` keeps, with all their columns."""
     rejected = score_quality(docs, model, host, path, threshold).where(~F.col("kept"))
     identities = rejected.select(F.struct("doc_id", "host", "path", "text_hash"))
     return without(docs, _identity(host, path), identities)

@@ -60,7 +60,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | Path, end_id: in
     ``folder`` must not hold a store yet, and PyArrow must know its file system.
 
     A null text is empty, so it has the end id alone. Rows with the same doc_id are all stored,
-    ordered by a hash of their text, and null doc_ids come last. No rows give no shards.
+    ordered by a hash of their text, and null doc_ids come last. No rows give no shards. A text of
+    any length is encoded whole, and other columns are ignored.
     """
     spark, definition = docs.sparkSession, Path(tokenizer).read_text("utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())

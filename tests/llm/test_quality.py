@@ -1,5 +1,9 @@
 """The text model on held-out labels, and the shrinkage of hosts and paths."""
 
+import random
+from math import exp
+from statistics import fmean
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +73,53 @@ def test_sites_decide_doubtful_texts_as_far_as_they_are_known(spark):
     assert_rows(kept, [row for row in tuples(docs) if row[1] == "9" or row[1:4] in trusted])
 
 
+def prior_strength(families):
+    """Within-group over between-group variance, for groups nested in families."""
+    groups = [group for family in families for group in family]
+    n, n_free = sum(map(len, groups)), len(groups) - len(families)
+    within = sum((p - fmean(group)) ** 2 for group in groups for p in group) / (n - len(groups))
+    spread = sum(len(g) * (fmean(g) - fmean(sum(own, []))) ** 2 for own in families for g in own)
+    sizes = sum(len(group) ** 2 / len(sum(own, [])) for own in families for group in own)
+    return max(within * (n - sizes) / (spread - n_free * within), 1)
+
+
+def test_posteriors_equal_those_worked_out_document_by_document(spark):
+    choose, sites = random.Random(0), {}
+    for host in "abcdefgh":
+        level = choose.gauss(0, 1.5)
+        means = {f"/{n}/": choose.gauss(level, 1) for n in range(choose.randint(1, 5))}
+        sites[host] = {
+            path: [choose.gauss(mean, 2) for _ in range(choose.randint(1, 25))]
+            for path, mean in means.items()
+        }
+    chances = {
+        host: {path: [1 / (1 + exp(-evidence)) for evidence in own] for path, own in paths.items()}
+        for host, paths in sites.items()
+    }
+    by_host = [list(paths.values()) for paths in chances.values()]
+    hosts = [sum(paths, []) for paths in by_host]
+    host_strength, path_strength = prior_strength([hosts]), prior_strength(by_host)
+
+    def shrunk(seen, prior, strength):
+        return (sum(seen) + strength * prior) / (len(seen) + strength)
+
+    rows, expected = [], []
+    for host, paths in chances.items():
+        for path, own in paths.items():
+            elsewhere = [p for other in paths if other != path for p in paths[other]]
+            host_prior = shrunk(elsewhere, fmean(sum(hosts, [])), host_strength)
+            worth = 1 / (1 / (host_strength + len(elsewhere)) + 1 / path_strength)
+            for place, evidence in enumerate(sites[host][path]):
+                prior = shrunk(own[:place] + own[place + 1 :], host_prior, worth)
+                odds = exp(evidence) * prior / (1 - prior)
+                expected.append((len(rows), host_prior, prior, odds / (1 + odds), odds >= 1))
+                rows.append((len(rows), repr(evidence), path, host))
+
+    scored = score_quality(documents(spark, rows), StatedEvidence(), *queries.site_levels())
+    assert_rows(scored.select("doc_id", "host_prior", "path_prior", "score", "kept"), expected)
+    assert scored.where("kept != (text_score >= 0.5)").count() > 10
+
+
 def test_without_labels_everything_stays(spark):
     docs = documents(spark, [(1, "Some text."), (2, None)])
     model = train_text_model(docs, frame(spark, "doc_id bigint, quality int", []))
