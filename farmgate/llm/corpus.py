@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmgate.scaling.joins import broadcast_if_small
+from farmgate.scaling.scratch import scratch_path
 from farmgate.session import overridden
 
 
@@ -31,6 +33,20 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
+def bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """The rows, written so that grouping them by ``key`` takes no further shuffle.
+
+    Spark keeps a bucketing only for a named table. The name is given up at once; the files stay.
+    """
+    spark, name = rows.sparkSession, f"farmgate_{uuid.uuid4().hex}"
+    with overridden(spark, "spark.sql.sources.bucketing.maxBuckets", str(2**31 - 1)):
+        writer = rows.write.bucketBy(n_buckets, key)
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+        written = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    return written
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that hides none of the frame's own."""
     taken = {name.lower() for name in frame.columns}

@@ -5,65 +5,61 @@ documents are dealt into blocks of a few megabytes, and each block sketches its
 The sketches are merged, and only windows whose estimate is two or more are grouped exactly. A
 count-min estimate is never too low, so no repeat is lost.
 
-A sketch of fixed size fills up, and one that grows cannot be broadcast. This one is cut by hash
-into as many shards as the corpus needs. A block sends each shard its non-zero part, five bytes a
-window, and gets one bit a window back. Blocks speak only of their distinct windows, so a passage
-that is in every document costs one entry per block. A shard streams those entries, and the exact
-grouping takes them a bounded number of blocks at a time.
+The texts are shuffled once, into a bucketed table, and every pass reads its blocks in place. Blocks
+speak only of their distinct windows, so a passage that is in every document costs one entry per
+block, and the exact grouping takes those a bounded number of blocks at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farmgate.llm.corpus import ids_and_texts
-from farmgate.llm.words import Words, flat_bytes, odd_multipliers, window_hashes
+from farmgate.llm.corpus import bucketed, ids_and_texts
+from farmgate.llm.count_min import PART, CountMin
+from farmgate.llm.words import Words, window_hashes
 from farmgate.scaling.scratch import materialize
 from farmgate.session import freed_shuffles, shuffle_width
 
-SKETCH_DEPTH = 3
-# About three cells a window in each row of the sketch, for words of the usual length.
-_TEXT_BYTES_PER_CELL = 2
-_BLOCKS_PER_SHARD = 2
+# A word of the usual length, and a space.
+_BYTES_PER_WINDOW = 6
+_BLOCKS_PER_TASK = 8
 _AFTER_EVERY_ID = 2**63 - 1
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 13, block_bytes: int = 4 << 20, fan_in: int = 1 << 16
+    docs: DataFrame, width: int = 13, block_bytes: int = 4 << 20, fan_in: int = 256
 ) -> DataFrame:
     """Remove every word in a window of ``width`` words that a smaller doc_id also has.
 
     Windows are judged on the input and told apart by 96 bits of hash. Returns for each row of
     ``docs`` (doc_id, text): doc_id, n_words, n_removed, and as ``text`` the words that stay,
-    joined by one space. A task holds ``block_bytes`` of text at a time, and compares a window
-    among ``fan_in`` blocks at a time; neither changes the result.
+    joined by one space. A task holds ``block_bytes`` of text at a time, merges ``fan_in`` sketches,
+    and compares a window among the square of that many blocks. Neither changes the result.
 
-    A null text has no words, and a text shorter than a window loses none. Rows with the same
-    doc_id take nothing from each other, nor does a text from itself. A null doc_id comes last.
+    A null text has no words, a text shorter than a window loses none, and one longer than a block
+    is read whole. Rows with the same doc_id take nothing from each other, nor does a text from
+    itself. A null doc_id comes last. Other columns are ignored, and no rows give no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    texts = ids_and_texts(docs)
-    (n_bytes,) = texts.agg(F.sum(F.octet_length("text") + 8)).first()
-    n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), shuffle_width(docs.sparkSession))
-    n_shards = math.ceil(n_blocks / _BLOCKS_PER_SHARD)
-    n_cells = (n_bytes or 0) // (n_shards * _TEXT_BYTES_PER_CELL) + 1
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+    spark, texts = docs.sparkSession, ids_and_texts(docs)
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0]
+    n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_width(spark))
+    sketch = CountMin.sized(n_bytes // _BYTES_PER_WINDOW, n_blocks, fan_in)
 
-    def sketch(block: pa.Table) -> pa.Table:
-        return _BlockWindows(block, width).sketch(n_shards)
+    def parts_of(block: pa.Table) -> pa.Table:
+        windows = _BlockWindows(block, width)
+        return sketch.block_parts(block["block"][0].as_py(), windows.hashes, windows.n_occurrences)
 
-    def judge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return judge_shard(parts, CountMinSketch(n_cells))
-
-    def suspects_of(block: pa.Table, verdicts: pa.Table) -> pa.Table:
-        return _BlockWindows(block, width).suspects(verdicts)
+    def suspects_of(block: pa.Table, answers: pa.Table) -> pa.Table:
+        windows = _BlockWindows(block, width)
+        return windows.entries(np.flatnonzero(sketch.may_repeat(windows.hashes, answers)))
 
     def rewrite(block: pa.Table, beaten: pa.Table) -> pa.Table:
         return _BlockWindows(block, width).without(beaten["window"].to_numpy())
@@ -71,72 +67,24 @@ def remove_repeated_passages(
     def with_blocks(notes: DataFrame, step: Callable, schema: str) -> DataFrame:
         return blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(step, schema)
 
-    with freed_shuffles(docs.sparkSession):
-        verdicts = materialize(
-            blocks.groupBy("block")
-            .applyInArrow(sketch, "shard bigint, block bigint, keys binary, counts binary")
-            .groupBy("shard")
-            .applyInArrow(judge, "shard bigint, block bigint, n_keys bigint, bits binary")
-        )
+    with freed_shuffles(spark):
+        blocks = _in_blocks(texts, n_blocks)
+        answers = sketch.answers(blocks.groupBy("block").applyInArrow(parts_of, PART))
+        answers = materialize(answers.withColumnRenamed("source", "block"))
     suspects = with_blocks(
-        verdicts, suspects_of, "hash bigint, check int, doc_id bigint, block bigint, window int"
-    )
-    beaten = _beaten(suspects, n_blocks, fan_in)
-    return with_blocks(
-        beaten, rewrite, "doc_id bigint, n_words bigint, n_removed bigint, text string"
+        answers, suspects_of, "hash bigint, check int, doc_id bigint, block bigint, window int"
     )
+    columns = "doc_id bigint, n_words bigint, n_removed bigint, text string, count bigint"
+    rewritten = with_blocks(_beaten(suspects, n_blocks, fan_in**2), rewrite, columns)
+    return rewritten.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
 
 
-class CountMinSketch:
-    """Counts of integer keys in ``SKETCH_DEPTH`` rows of ``n_cells``."""
-
-    def __init__(self, n_cells: int) -> None:
-        self._rows = np.zeros((SKETCH_DEPTH, n_cells), np.uint32)
-
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Merge in another sketch, given as its (key, count) entries."""
-        for row, cells in self._cells(keys):
-            np.add.at(row, cells, counts.astype(np.uint32))
-
-    def estimates(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, no less than the sum of its counts."""
-        return np.minimum.reduce([row[cells] for row, cells in self._cells(keys)])
-
-    def _cells(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        keys = keys.astype(np.uint64)
-        for row, multiplier in zip(self._rows, odd_multipliers(SKETCH_DEPTH, seed=2)):
-            yield row, _scale(keys * multiplier, len(row))
-
-
-def judge_shard(
-    parts: Iterator[pa.RecordBatch], merged: CountMinSketch
-) -> Iterator[pa.RecordBatch]:
-    """Merge the blocks' parts of one shard, and tell each block which of its keys may repeat.
-
-    Estimates only rise, so a part whose keys all repeat already is answered at once. Each part
-    that waits has a key of its own, so no window fills the memory by being in many blocks.
-    """
-
-    def repeated(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys, offsets = flat_bytes(batch["keys"])
-        return merged.estimates(keys.view("<u4")) > 1, offsets // 4
-
-    def answer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if len(batch):
-            flags, offsets = repeated(batch)
-            bits = [np.packbits(part).tobytes() for part in np.split(flags, offsets[1:-1])]
-            columns = [batch["shard"], batch["block"], np.diff(offsets), bits]
-            yield pa.record_batch(columns, ["shard", "block", "n_keys", "bits"])
-
-    waiting = []
-    for batch in parts:
-        merged.add(flat_bytes(batch["keys"])[0].view("<u4"), flat_bytes(batch["counts"])[0])
-        flags, offsets = repeated(batch)
-        settled = np.logical_and.reduceat(flags, offsets[:-1])
-        yield from answer(batch.filter(settled))
-        waiting.append(batch.filter(~settled))
-    for batch in waiting:
-        yield from answer(batch)
+def _in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """(block, doc_id, text, count). Copies of a row spread over blocks and collapse in each."""
+    block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(n_blocks))
+    n_tasks = max(n_blocks // _BLOCKS_PER_TASK, shuffle_width(texts.sparkSession))
+    dealt = texts.withColumn("block", block).repartition(n_tasks, "block")
+    return bucketed(dealt.groupBy("block", "doc_id", "text").count(), "block", n_tasks)
 
 
 def _beaten(suspects: DataFrame, n_blocks: int, fan_in: int, n_settled: int = 1) -> DataFrame:
@@ -155,11 +103,6 @@ def _beaten(suspects: DataFrame, n_blocks: int, fan_in: int, n_settled: int = 1)
     return losers.union(_beaten(judged.where(~F.col("lost")), n_blocks, fan_in, n_meeting))
 
 
-def _scale(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Map 64-bit hashes to 0..n-1, keeping their order."""
-    return ((hashes >> 32) * np.uint64(n) >> 32).view(np.int64)
-
-
 class _BlockWindows:
     """The distinct windows of a block, numbered in the order of their hashes.
 
@@ -186,29 +129,8 @@ class _BlockWindows:
         self.n_occurrences = np.diff(firsts, append=len(order))
         self.first_ids = np.minimum.reduceat(self.doc_ids, firsts)
 
-    def sketch(self, n_shards: int) -> pa.Table:
-        """Per shard, the 32-bit keys from which a window's cells follow, and counts up to two."""
-        shards, firsts = np.unique(_scale(self.hashes, n_shards), return_index=True)
-
-        def by_shard(values: np.ndarray) -> pa.Array:
-            return pa.array([part.tobytes() for part in np.split(values, firsts)[1:]], pa.binary())
-
-        return pa.table(
-            {
-                "shard": shards,
-                "block": pa.repeat(self.block["block"][0], len(shards)),
-                "keys": by_shard(self.hashes.astype("<u4")),
-                "counts": by_shard(np.minimum(self.n_occurrences, 2).astype(np.uint8)),
-            }
-        )
-
-    def suspects(self, verdicts: pa.Table) -> pa.Table:
-        """The windows that the merged sketch holds repeated, each with its first document here."""
-        flags = [
-            np.unpackbits(np.frombuffer(verdict["bits"], np.uint8), count=verdict["n_keys"])
-            for verdict in verdicts.sort_by("shard").to_pylist()
-        ]
-        chosen = np.flatnonzero(np.concatenate(flags or [[]]))
+    def entries(self, chosen: np.ndarray) -> pa.Table:
+        """Some of the windows, each with its first document here."""
         return pa.table(
             {
                 "hash": self.hashes[chosen].view(np.int64),
@@ -232,5 +154,6 @@ class _BlockWindows:
                 "n_words": self.words.counts,
                 "n_removed": self.words.per_text(removed),
                 "text": self.words.joined(~removed),
+                "count": self.block["count"],
             }
         )

@@ -1,13 +1,17 @@
 """Passage removal against SQL that groups every window, and the sketch's guarantee."""
 
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from farmgate.llm import queries, queries_sql
-from farmgate.llm.substrings import CountMinSketch, judge_shard, remove_repeated_passages
-from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.samples import documents
+from farmgate.llm.count_min import CountMin
+from farmgate.llm.substrings import remove_repeated_passages
+from tests.compare import assert_matches_sql, assert_rows, plan_of
+from tests.llm.samples import documents, words_of
 
 
 def test_agrees_with_sql(spark, corpus_dir):
@@ -15,7 +19,26 @@ def test_agrees_with_sql(spark, corpus_dir):
     assert_matches_sql(result, corpus_dir, queries_sql.DEDUPLICATED_PASSAGES)
 
 
-@pytest.mark.parametrize("block_bytes, fan_in", [(8, 3), (8, 100), (1 << 20, 100)])
+def test_agrees_with_a_table_of_all_windows_and_shuffles_no_text_again(spark):
+    choose = random.Random(0)
+    texts = (" ".join(choose.choices("abcd", k=choose.randrange(40))) for _ in range(200))
+    rows = [(choose.randrange(150), text) for text in texts]
+    rows += rows[:20] + rows[-1:] * 50
+    first_ids, expected = {}, []
+    for doc_id, text in sorted(rows):
+        words, removed = words_of(text), set()
+        for start in range(len(words) - 5):
+            if first_ids.setdefault(tuple(words[start : start + 6]), doc_id) < doc_id:
+                removed.update(range(start, start + 6))
+        kept = " ".join(word for place, word in enumerate(words) if place not in removed)
+        expected.append((doc_id, len(words), len(removed), kept))
+
+    result = remove_repeated_passages(documents(spark, rows), 6, block_bytes=500, fan_in=4)
+    assert not re.search(r"Exchange\nInput .*text#", plan_of(result))
+    assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("block_bytes, fan_in", [(8, 2), (8, 100), (1 << 20, 100)])
 def test_hand_worked_passages_within_and_across_blocks(spark, block_bytes, fan_in):
     left_of = {
         (1, "a b c a b c"): "a b c a b c",
@@ -32,31 +55,29 @@ def test_hand_worked_passages_within_and_across_blocks(spark, block_bytes, fan_i
     assert_rows(result.select("doc_id", "text"), [(n, left) for (n, _), left in left_of.items()])
 
 
-def test_estimates_are_never_low_and_seldom_high():
-    keys = np.random.default_rng(0).integers(0, 2**32, 50_000, np.uint32)
-    keys = np.concatenate([keys, keys[:5000]])
-    _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    sketch = CountMinSketch(3 * len(keys))
-    for part in np.split(keys, 5):
-        sketch.add(part, np.ones(len(part)))
-    estimates = sketch.estimates(keys)
-    assert (estimates >= counts[place]).all()
-    assert (estimates > counts[place]).mean() < 0.03
-
-
-def test_a_shard_does_not_hold_the_entries_of_a_window_that_every_block_has():
-    keys_of_blocks, arrived = [[1, 2], *[[7]] * 50, [2]], []
-
-    def parts():
-        for block, keys in enumerate(keys_of_blocks):
-            arrived.append(block)
-            part = {"keys": np.array(keys, "<u4").tobytes(), "counts": bytes([1] * len(keys))}
-            yield pa.RecordBatch.from_pylist([{"shard": 0, "block": block, **part}])
-
-    waited, bits = [], {}
-    for answers in judge_shard(parts(), CountMinSketch(1000)):
-        for answer in answers.to_pylist():
-            bits[answer["block"]] = answer["bits"][0]
-            waited += [answer["block"]] if answer["block"] != arrived[-1] else []
-    assert waited == [0, 1]
-    assert bits == {0: 0b0100_0000} | dict.fromkeys(arrived[1:], 0b1000_0000)
+def sketch_parts(spark, sketch, keys_by_block):
+    distinct = [np.unique(keys, return_counts=True) for keys in keys_by_block]
+    parts = pa.concat_tables(sketch.block_parts(n, *own) for n, own in enumerate(distinct))
+    return spark.createDataFrame(parts)
+
+
+@pytest.mark.parametrize("max_fan", [3, 256])
+def test_merged_estimates_are_never_low_and_seldom_high(spark, max_fan):
+    random = np.random.default_rng(0)
+    keys = random.integers(0, 2**64, 50_000, np.uint64)
+    blocks = np.split(random.permutation(np.concatenate([keys, keys[:5000], keys[[0] * 1000]])), 20)
+    sketch = CountMin.sized(len(keys), len(blocks), max_fan)
+    answers = sketch.answers(sketch_parts(spark, sketch, blocks)).toArrow()
+
+    sources = answers["source"].to_numpy()
+    flags = [sketch.may_repeat(own, answers.filter(sources == n)) for n, own in enumerate(blocks)]
+    repeats = np.isin(blocks, keys[:5000])
+    assert np.array(flags)[repeats].all() and np.array(flags)[~repeats].mean() < 0.03
+
+
+@pytest.mark.parametrize("n_blocks", [1000, 25_000_000])
+def test_a_block_sends_a_bounded_number_of_parts_however_many_blocks_there_are(n_blocks):
+    keys = np.random.default_rng(1).integers(0, 2**64, 500_000, np.uint64)
+    sketch = CountMin.sized(len(keys) * n_blocks, n_blocks, 256)
+    parts = sketch.block_parts(0, keys, np.ones(len(keys)))
+    assert len(parts) <= 256 and parts.nbytes < 8 * len(keys) and sketch.n_levels <= 4
