@@ -6,12 +6,14 @@ and looks up only their few hits in the exact counts.
 
 A line enters its filter when its count reaches the limit and leaves when it falls below, so a
 filter is only ever asked to delete what it holds. A filter that runs full is rebuilt from the
-counts. Texts are never changed in the index: after a deletion, deduplicating gives exactly what
-it would have given had those documents never been inserted.
+counts, and the shards are split when their lines have doubled, so each stays of bounded size. Texts
+are never changed in the index: after a deletion, deduplicating gives exactly what it would have
+given had those documents never been inserted.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -25,7 +27,6 @@ from farmgate.llm.cuckoo import CuckooFilter, may_contain
 from farmgate.llm.words import BLANKS
 from farmgate.scaling.joins import broadcast_if_small, join_side
 from farmgate.scaling.scratch import materialize, store
-from farmgate.session import shuffle_width
 
 # A line is known by a 128-bit hash. One half chooses its shard, the other is its key there.
 _LINE = ["high", "low"]
@@ -33,6 +34,7 @@ _TABLES = ("references", "counts", "filters")
 _FILTER = pa.schema({"shard": pa.int64(), "slots": pa.list_(pa.int16())})
 _FILTER_COLUMNS = "shard bigint, slots array<smallint>"
 _BROADCAST_MAX_SLOTS = 16_000_000
+_LINES_PER_SHARD = 30_000
 
 
 class LineRule(NamedTuple):
@@ -54,7 +56,8 @@ class LineIndex:
     lines it touches and the filters; ``save`` folds the updates into plain tables.
 
     Rows that share a doc_id are one document. A row without a doc_id is not counted and is never
-    a keeper. A null text is one empty line.
+    a keeper. A null text is one empty line, and lines and texts of any length are compared whole.
+    Repeated rows each get the same answer. Other columns are ignored, and no rows give no rows.
     """
 
     rule: LineRule
@@ -64,15 +67,11 @@ class LineIndex:
     filters: DataFrame
 
     @classmethod
-    def build(
-        cls, docs: DataFrame, rule: LineRule = LineRule(), n_shards: int | None = None
-    ) -> LineIndex:
-        """Index ``docs`` (doc_id, text), by default in one shard per shuffle partition."""
-        n_shards = n_shards or shuffle_width(docs.sparkSession)
+    def build(cls, docs: DataFrame, rule: LineRule = LineRule()) -> LineIndex:
+        """Index ``docs`` (doc_id, text), in as many shards as its common lines need."""
         references = materialize(_references(docs, rule))
-        counts = materialize(_count(references))
-        filters = materialize(_new_filters(counts.withColumn("shard", _shard(n_shards)), rule))
-        return cls(rule, n_shards, references, counts, filters)
+        counts = store(_count(references), n_common=F.count_if(_is_common(rule)))
+        return cls._sharded(rule, references, counts.frame, counts.metrics["n_common"])
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents. Inserting one again changes nothing; to replace one, delete it first."""
@@ -104,16 +103,8 @@ class LineIndex:
         Returns doc_id, ``n_lines`` before, ``n_dropped``, and the other lines as ``text``.
         """
         texts = ids_and_texts(docs).withColumn("row", F.struct("doc_id", F.xxhash64("text")))
-        (n_slots,) = self.filters.agg(F.sum(F.size("slots"))).first()
-        filters = self.filters.toDF("filter", "slots")
-        in_shard = _shard(self.n_shards) == F.col("filter")
-        hits = _long_lines(texts, self.rule, "row").join(
-            F.broadcast(filters) if (n_slots or 0) <= _BROADCAST_MAX_SLOTS else filters,
-            in_shard & may_contain(F.col("slots"), F.col("low")),
-            "left_semi",
-        )
         drops = (
-            hits.join(broadcast_if_small(self.counts.where(_is_common(self.rule))), _LINE)
+            self._common(_long_lines(texts, self.rule, "row"))
             .where(~F.col("row.doc_id").eqNullSafe(F.col("keeper")))
             .groupBy("row")
             .agg(F.collect_set("line").alias("dropped"))
@@ -146,6 +137,31 @@ class LineIndex:
         tables = (spark.read.parquet(f"{folder}/{name}") for name in _TABLES)
         return cls(LineRule(*rule), n_shards, *tables)
 
+    @classmethod
+    def _sharded(
+        cls, rule: LineRule, references: DataFrame, counts: DataFrame, n_common: int
+    ) -> LineIndex:
+        n_shards = max(math.ceil(n_common / _LINES_PER_SHARD), 1)
+        filters = materialize(_new_filters(counts.withColumn("shard", _shard(n_shards)), rule))
+        return cls(rule, n_shards, references, counts, filters)
+
+    def _common(self, lines: DataFrame) -> DataFrame:
+        """Those of the lines that are common, with their ``keeper``.
+
+        Filters that are too large to broadcast are asked once per distinct line, so a line that
+        stands in every document burdens no shard.
+        """
+        (n_slots,) = self.filters.agg(F.zeroifnull(F.sum(F.size("slots")))).first()
+        filters, counts = self.filters, self.counts.where(_is_common(self.rule))
+        in_shard = _shard(self.n_shards) == F.col("shard")
+        is_hit = in_shard & may_contain(F.col("slots"), F.col("low"))
+        if n_slots <= _BROADCAST_MAX_SLOTS:
+            hits = lines.join(F.broadcast(filters), is_hit, "left_semi")
+            return hits.join(broadcast_if_small(counts), _LINE)
+        lines = materialize(lines)
+        hits = lines.select(_LINE).distinct().join(filters.hint("merge"), is_hit, "left_semi")
+        return lines.join(broadcast_if_small(counts.join(hits, _LINE, "left_semi")), _LINE)
+
     def _changed(self, references: DataFrame, before: DataFrame, after: DataFrame) -> LineIndex:
         """The state in which the rows ``before`` of the counts have become ``after``."""
         after, is_common = materialize(after), _is_common(self.rule)
@@ -167,6 +183,9 @@ class LineIndex:
         )
         filters = updated.frame.where(F.isnotnull("slots"))
         if updated.metrics["n_full"]:
+            n_common = counts.where(is_common).count()
+            if n_common > 2 * _LINES_PER_SHARD * self.n_shards:
+                return self._sharded(self.rule, references, counts, n_common)
             full = broadcast_if_small(updated.frame.where(F.isnull("slots")).select("shard"))
             backing = counts.withColumn("shard", _shard(self.n_shards)).join(full, "shard")
             filters = filters.unionByName(materialize(_new_filters(backing, self.rule)))

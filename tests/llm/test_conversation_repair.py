@@ -136,4 +136,4 @@ def test_gaps_beyond_a_long_are_null(spark):
 
 def test_no_turns_give_no_rows(spark):
     repair = repair_conversations(frame(spark, TURN, []))
-    assert not any(rows.count() for rows in (repair.report(), repair.turns(), repair.fingerprints()))
+    assert repair.report().count() == repair.turns().count() == repair.fingerprints().count() == 0

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from farmgate.llm import queries, queries_sql
+from farmgate.llm import line_index, queries, queries_sql
 from farmgate.llm.cuckoo import CuckooFilter, may_contain
 from farmgate.llm.line_index import LineIndex, LineRule
+from farmgate.scaling import joins
+from farmgate.session import overridden
 from tests.build import frame
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.llm.samples import documents
@@ -15,18 +17,38 @@ from tests.llm.samples import documents
 RULE = LineRule(min_chars=2, min_documents=3)
 
 
+def deduplicated(docs, rule):
+    """(doc_id, n_lines, n_dropped, text) of each document, and the number of common lines."""
+
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    lines, holders = {n: (text or "").split("\n") for n, text in docs}, {}
+    for n, own in lines.items():
+        for line in own:
+            holders.setdefault(key(line), set()).add(n)
+    keepers = {
+        line: max(ids)
+        for line, ids in holders.items()
+        if len(line) >= rule.min_chars and len(ids) >= rule.min_documents
+    }
+    kept = {n: [line for line in lines[n] if keepers.get(key(line), n) == n] for n in lines}
+    rows = [(n, len(lines[n]), len(lines[n]) - len(kept[n]), "\n".join(kept[n])) for n in lines]
+    return rows, len(keepers)
+
+
 def assert_deduplicates(spark, index, docs):
-    holders = {}
-    for n, text in docs:
-        for line in text.split("\n"):
-            holders.setdefault(line, set()).add(n)
-    keepers = {line: max(ids) for line, ids in holders.items() if len(ids) >= RULE.min_documents}
-    expected = [
-        (n, "\n".join(line for line in text.split("\n") if keepers.get(line, n) == n))
-        for n, text in docs
-    ]
-    assert_rows(index.deduplicate(documents(spark, docs)).select("doc_id", "text"), expected)
-    assert sum(slot > 0 for _, slots in tuples(index.filters) for slot in slots) == len(keepers)
+    expected, n_common = deduplicated(docs, index.rule)
+    assert_rows(index.deduplicate(documents(spark, docs)), expected)
+    assert sum(slot > 0 for _, slots in tuples(index.filters) for slot in slots) == n_common
+
+
+def test_given_documents_with_nothing_small_enough_to_broadcast(spark, table, monkeypatch):
+    monkeypatch.setattr(line_index, "_BROADCAST_MAX_SLOTS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", -1)
+    docs = table("documents", "doc_id", "text")
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_deduplicates(spark, LineIndex.build(documents(spark, docs)), docs)
 
 
 def test_agrees_with_sql(spark, corpus_dir):
@@ -34,12 +56,14 @@ def test_agrees_with_sql(spark, corpus_dir):
     assert_matches_sql(result, corpus_dir, queries_sql.DEDUPLICATED_LINES)
 
 
-def test_insertions_and_deletions_give_what_a_fresh_index_would(spark, tmp_path):
+def test_insertions_and_deletions_give_what_a_fresh_index_would(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_index, "_LINES_PER_SHARD", 10)
     choose = random.Random(0).randrange
     docs = [(n, "\n".join(f"line {choose(90)}" for _ in range(8))) for n in range(40)]
-    small = LineIndex.build(documents(spark, docs[:10]), RULE, n_shards=2)
+    small = LineIndex.build(documents(spark, docs[:10]), RULE)
 
-    grown = small.insert(documents(spark, docs[5:]))
+    grown = small.insert(documents(spark, docs[5:17])).insert(documents(spark, docs[15:]))
+    assert small.n_shards == 1 and grown.n_shards > 4
     grown.save(str(tmp_path))
     reloaded = LineIndex.load(spark, str(tmp_path))
     assert_deduplicates(spark, reloaded, docs)

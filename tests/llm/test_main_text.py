@@ -58,7 +58,7 @@ LAYOUTS |= {
     "wrapped table": f"""<main>{HEAD}{MIDDLE}<div class=scroll><table><tr><td>one<td>two</table>
         </div><div class=z>{ADVERT}</div>{TAIL}</main>""",
     "wrapped code": f"""<div class=post>{HEAD}{MIDDLE}
-        <div class=highlight><div class=code><pre>one</pre><pre>two</pre></div></div>{TAIL}</div>""",
+        <div class=lit><div class=code><pre>one</pre><pre>two</pre></div></div>{TAIL}</div>""",
     "lines without prose": f"""<div><div class=q>{"<p>Some label</p>" * 30}</div>{BODY}
         <div class=z>{"<p>Price 10</p>" * 9}</div></div>""",
     "page builder": f"""<h1>Title</h1>
@@ -78,7 +78,8 @@ def test_layout(layout):
 
 
 def scrambled(html):
-    return re.sub(r'(?:(?<=class=)|(?<=id=))("[^"]*"|[\w-]+)', lambda m: encode(m[0], "rot13"), html)
+    names = r'(?:(?<=class=)|(?<=id=))("[^"]*"|[\w-]+)'
+    return re.sub(names, lambda name: encode(name[0], "rot13"), html)
 
 
 @pytest.mark.parametrize("layout", sorted(LAYOUTS.keys() - {NEEDS_ITS_NAMES}))
