@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from farmgate.operators.bulletins import as_raw_records, extract_quotes
 from farmgate.operators.pages import DEFAULT_HOST, PRODUCT_KEYS, route_links, routed_pages
+from farmgate.scaling.concurrency import run_together
 from farmgate.scaling.joins import join_side
-from farmgate.scaling.scratch import scratch_scope, store
+from farmgate.scaling.scratch import materialize, scratch_scope, store
 from farmgate.sources.raw import RawLayer
 
 log = logging.getLogger(__name__)
@@ -61,11 +62,15 @@ def run_collect(
         links = routes.frame.select("page_id", "product")
         extracted = store(extract(routed_pages(responses, links)))
         per_link = links.join(extracted.frame, ["page_id", "product"])
-        n_quotes = raw.crawled.append(as_raw_records(per_link), label) if extracted.n_rows else 0
         awaited = routes.frame.where(F.isnull("page_id"))
         settled = unsettled.join(awaited, _BATCH, "left_anti").select(_BATCH)
-        raw.collected.append(settled.union(extracted.frame.select(_BATCH)).distinct(), label)
-    report = CollectReport(routes.n_rows, routes.metrics["n_unfetched"], n_quotes)
+        settled = settled.union(extracted.frame.select(_BATCH)).distinct()
+        steps = {"settled": lambda: materialize(settled)}
+        if extracted.n_rows:
+            steps["quotes"] = lambda: raw.crawled.append(as_raw_records(per_link), label)
+        done = run_together(spark, steps)
+        raw.collected.append(done["settled"], label)
+    report = CollectReport(routes.n_rows, routes.metrics["n_unfetched"], done.get("quotes", 0))
     log.info("collect: %d links, %d without a page, %d quotes appended", *report)
     return report
 

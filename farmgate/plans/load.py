@@ -2,7 +2,8 @@
 
 There is no transaction across tables. Instead every table gets one atomic write that is safe to
 repeat, and the order keeps the warehouse consistent in between: a fact is only written after the
-dimension rows it points to. Facts and summary come last and so mark a snapshot as loaded.
+dimension rows it points to. A snapshot is loaded once it has its facts and its summary, and the
+summary is never written before the history.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def run_load(
 ) -> RowsWritten:
     """Load the named snapshot, or else the latest. Without any snapshot nothing happens.
 
-    This is ``load_steps`` with its first two side by side, as neither reads what the other writes.
+    This is ``load_steps`` with history and star schema side by side, as neither reads the other.
     ``history`` stands in for the warehouse's; the other tables stay in the lake.
     """
     if snapshot is None:
@@ -75,8 +76,12 @@ def run_load(
         return {}
     with scratch_scope(spark):
         intake, dimensions, derived = _planned_writes(spark, lake, snapshot, history)
-        written = _carry_out(spark, intake | dimensions)
-        written |= _carry_out(spark, derived)
+        lanes = {
+            "history": lambda: _carry_out(spark, intake),
+            "star": lambda: _carry_out(spark, dimensions) | {"fact_price": derived["fact_price"]()},
+        }
+        done = run_together(spark, lanes)
+        written = done["history"] | done["star"] | {"summary": derived["summary"]()}
     log.info("load: snapshot %s wrote %s", snapshot, written)
     return written
 

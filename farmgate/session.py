@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By session and key: a setting's usual value, and the values that running steps have asked for.
+_overrides: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
+_OVERRIDING = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle width come from ``spark-submit``."""
@@ -36,20 +41,23 @@ def shuffle_width(spark: SparkSession) -> int:
 def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting during a step for which Spark has no option of its own.
 
-    A nested or concurrent step that wants the same value leaves the restoring to the first.
+    Steps may nest or run side by side. The setting comes back when the last of them ends.
     """
-    usual = spark.conf.get(key, None)
-    if usual == value:
-        yield
-        return
-    spark.conf.set(key, value)
+    with _OVERRIDING:
+        usual, wanted = _overrides.setdefault((spark, key), (spark.conf.get(key, None), []))
+        spark.conf.set(key, value)
+        wanted.append(value)
     try:
         yield
     finally:
-        if usual is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, usual)
+        with _OVERRIDING:
+            wanted.remove(value)
+            if not wanted:
+                del _overrides[spark, key]
+            if (remaining := wanted[-1] if wanted else usual) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, remaining)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
