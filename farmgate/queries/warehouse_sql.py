@@ -94,7 +94,8 @@ WITH lines AS MATERIALIZED (SELECT *, {_PLACE} FROM {LOADABLE_LINES}),
 loads AS (SELECT DISTINCT snapshot_name AS load FROM snapshot_rows),
 products AS (
     SELECT load, name AS product FROM loads, dim_commodity
-    UNION SELECT load, product FROM loads, lines WHERE snapshot_name <= load AND product IS NOT NULL),
+    UNION SELECT load, product FROM loads, lines
+    WHERE snapshot_name <= load AND product IS NOT NULL),
 history AS (
     SELECT load, product, count(*) AS n_quotes FROM (
         SELECT load, {NATURAL_KEY} FROM loads, lines WHERE snapshot_name <= load AND {_STORABLE}

@@ -69,7 +69,7 @@ def one_by_one(content, width):
 
 
 @pytest.mark.parametrize("most_broadcast", [10**6, -1])
-def test_any_values_come_back_wherever_the_splits_fall(spark, tmp_path, monkeypatch, most_broadcast):
+def test_values_come_back_wherever_the_splits_fall(spark, tmp_path, monkeypatch, most_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", most_broadcast)
     choose = random.Random(most_broadcast)
     tables = {f"{width}.csv": random_rows(choose, 60, width) for width in (1, 2, 5)}
@@ -82,7 +82,8 @@ def test_any_values_come_back_wherever_the_splits_fall(spark, tmp_path, monkeypa
         scanned = csv_records._scan(spark, str(tmp_path), "\n").cache()
         assert scanned.select("file", "split").distinct().count() > 12
     monkeypatch.setattr(csv_records, "_scan", lambda *_: scanned)
-    assert found_in(spark, tmp_path, "cells") == [(n, r) for n, rows in tables.items() for r in rows]
+    expected = [(name, row) for name, rows in tables.items() for row in rows]
+    assert found_in(spark, tmp_path, "cells") == expected
     scanned.unpersist()
 
 
@@ -127,7 +128,7 @@ def test_a_span_too_large_for_one_row_is_reported_line_by_line(spark, tmp_path,
 def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "1.csv": f"\ufeff{HEADER}\r\nsoja,A - MT,2024-01-15,1\r\n",
-        "2.csv": 'regiao,produto,"uma\nnota",preco,data_referencia,unit\nB - GO,milho,,2,2024-1-6,kg',
+        "2.csv": 'regiao,produto,"uma\nnota",preco,ref_date,unit\nB - GO,milho,,2,2024-1-6,kg',
     }
     write_files(str(tmp_path), files)
     assert texts(DeliveredCsv(spark, str(tmp_path)).read()) == [

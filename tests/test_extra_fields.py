@@ -17,12 +17,12 @@ from farmgate.plans.transform import run_transform
 from farmgate.sources.raw import RawLayer
 from farmgate.sources.snapshots import Snapshots
 from tests.build import frame, quotes, write_files
-from tests.compare import assert_rows, texts, tuples
+from tests.compare import texts, tuples
 
 # The members that follow each record's price, and the extra fields that they amount to.
 MEMBERS = {
     '"volume": 1200.50': {"volume": Decimal("1200.5")},
-    '"volume": "muito", "Volume": [], "volume ": ""': {"volume": "muito", "Volume": [], "volume ": ""},
+    '"volume": "n/d", "Volume": [], "volume ": ""': {"volume": "n/d", "Volume": [], "volume ": ""},
     '"nota": 1, "nota": "última", "a": 1, "a": null, "b": null': {"nota": "última"},
     r'"a.b`\"produto": "x\"\n,\\ ç", "": true': {'a.b`"produto': 'x"\n,\\ ç', "": True},
     '"Preco": "1", "_end": "null", "extra": "{}"': {"Preco": "1", "_end": "null", "extra": "{}"},
@@ -39,7 +39,7 @@ def transformed(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("lake"))
 
     def record(price, members):
-        return f'{{"produto": "soja", "data_referencia": "2024-01-15", "preco": {price}, {members}}}'
+        return f'{{"produto": "soja", "data_referencia": "15/1/2024", "preco": {price}, {members}}}'
 
     files = {f"{n}.json": f"[{record(n, members)}]" for n, members in enumerate(MEMBERS)}
     copies = [record(n, '"copy": true') for n in range(len(MEMBERS))]
@@ -56,7 +56,8 @@ def snapshot(spark, root, file_format="parquet"):
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_the_surviving_record_brings_its_fields(spark, transformed, file_format):
     found = [{} for _ in MEMBERS]
-    fields = explode_extra_fields(snapshot(spark, transformed, file_format).select("price", "extra"))
+    stored = snapshot(spark, transformed, file_format)
+    fields = explode_extra_fields(stored.select("price", "extra"))
     for price, name, value_type, text, other in tuples(fields.where("field_name IS NOT NULL")):
         value = found[int(price)][name] = json.loads(other, parse_float=Decimal) if other else text
         assert value_type == TYPES.get(type(value), "number") and None in (text, other)
