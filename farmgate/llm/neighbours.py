@@ -30,6 +30,8 @@ _SHARD = "tier bigint, dimension bigint, shard binary"
 _PAIR = "query_id bigint, vec_id bigint, score double"
 # Collisions tell near from far only among vectors of similar norms.
 _LEAST_NORM_SHARE = 0.8
+# With its projections, even the shortest vector takes the space of this many components.
+_LEAST_VALUES = 64
 _WAVE_GROWTH = 8
 # Bounds the shuffle files that exist at once, at some 20 MB a task.
 _MOST_TASKS_PER_WAVE = 50_000
@@ -64,7 +66,7 @@ class NeighbourIndex(NamedTuple):
                     yield pa.record_batch(place | {"shard": [packed]})
 
         spark = vectors.sparkSession
-        n_full = (vectors.agg(F.sum(F.array_size("embedding"))).first()[0] or 1) / values_per_shard
+        n_full = vectors.agg(_n_values()).first()[0] / values_per_shard
         # To use more cores, a small table's shards may be down to a quarter full.
         n_tiers = math.ceil(max(n_full, min(4 * n_full, spark.sparkContext.defaultParallelism)))
         norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
@@ -94,8 +96,8 @@ class NeighbourIndex(NamedTuple):
         A certainty of 1 verifies every pair, and so is an exact search.
         """
         spark = queries.sparkSession
-        asked = store(_usable(queries), n_values=F.zeroifnull(F.sum("dimension")))
-        n_blocks = max(math.ceil(asked.metrics["n_values"] / values_per_block), 1)
+        asked = store(_usable(queries), n_values=_n_values())
+        n_blocks = math.ceil(asked.metrics["n_values"] / values_per_block)
         n_tiers = self.shards.agg(F.zeroifnull(F.max("tier") + 1)).first()[0]
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first)
@@ -165,6 +167,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _n_values() -> Column:
+    each = F.greatest(F.array_size("embedding"), F.lit(_LEAST_VALUES))
+    return F.coalesce(F.sum(each), F.lit(1))
+
+
 def _waves(n_tiers: int, most: int) -> Iterator[range]:
     first, size = 0, 1
     while first < n_tiers:
@@ -177,7 +184,7 @@ def _shares(batches: Iterator[pa.RecordBatch], n_values: int) -> Iterator[pa.Tab
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        size += batch["dimension"].to_numpy().sum()
+        size += np.maximum(batch["dimension"].to_numpy(), _LEAST_VALUES).sum()
         if size >= n_values:
             yield pa.Table.from_batches(waiting)
             waiting, size = [], 0

@@ -53,7 +53,7 @@ def test_unequal_norms_over_many_shards_blocks_and_waves(spark, tmp_path):
     values = random.standard_normal((3000, 16)) * random.lognormal(0, 0.5, (3000, 1))
     vectors = dict(enumerate(values.tolist()))
     table = table_of(spark, vectors.items())
-    NeighbourIndex.build(table, values_per_shard=4000).save(str(tmp_path / "index"))
+    NeighbourIndex.build(table, values_per_shard=16_000).save(str(tmp_path / "index"))
     index, asked = NeighbourIndex.load(spark, str(tmp_path / "index")), table.where("vec_id < 60")
 
     measured = recall(tuples(index.search(asked, 10)), nearest(vectors, range(60), 10))
@@ -65,8 +65,8 @@ def test_copies_tie_by_id_even_if_they_fill_several_shards(spark):
     values = np.random.default_rng(1).uniform(-1, 1, (900, 8)).tolist()
     vectors = {n: values[n] if n % 3 else [1.1] * 8 for n in range(900)}
     table = table_of(spark, vectors.items())
-    index = NeighbourIndex.build(table, values_per_shard=800)
-    found = index.search(table.where("vec_id IN (0, 6, 600)"), 5, values_per_block=8)
+    index = NeighbourIndex.build(table, values_per_shard=6400)
+    found = index.search(table.where("vec_id IN (0, 6, 600)"), 5, values_per_block=64)
     assert_rows(found, nearest(vectors, [0, 6, 600], 5))
 
 
