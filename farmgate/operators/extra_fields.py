@@ -3,6 +3,9 @@
 They travel with their quote in the column ``extra``, as the text of one JSON object. That needs no
 names beforehand, keeps names apart that differ only in case, and reads the same from CSV and
 Parquet. ``extra`` is null where a record has none.
+
+A plain number of up to 38 digits stays exact. Any other becomes the nearest double, or the text
+``Infinity`` if there is none.
 """
 
 from __future__ import annotations

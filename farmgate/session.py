@@ -76,9 +76,14 @@ def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
-def repeated_json_names(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have a variant take the last value of a repeated name, where Spark would refuse it all."""
-    return overridden(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+@contextmanager
+def repeated_json_names(spark: SparkSession) -> Iterator[None]:
+    """Have variants and maps take the last value of a repeated name, where Spark would refuse."""
+    with (
+        overridden(spark, "spark.sql.variant.allowDuplicateKeys", "true"),
+        overridden(spark, "spark.sql.mapKeyDedupPolicy", "LAST_WIN"),
+    ):
+        yield
 
 
 @contextmanager

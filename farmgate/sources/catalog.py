@@ -47,10 +47,10 @@ class Catalog:
         self._show(name, folders)
         filesystem.make_folder(self.spark, f"{self.path}/{_NAMES}/{name}")
 
-    def refresh(self, folders: Sequence[str]) -> None:
-        """Show these write folders under all names, catching up on any write that was missed."""
+    def refresh(self, current_folders: Callable[[], Sequence[str]]) -> None:
+        """Bring all names up to date, catching up on any write that was missed."""
         for name in filesystem.child_names(self.spark, f"{self.path}/{_NAMES}"):
-            self._show(name, folders)
+            self._show(name, current_folders())
 
     def _show(self, name: str, folders: Sequence[str]) -> None:
         table, writes = self._external_table(name), [self._relative(path) for path in folders]

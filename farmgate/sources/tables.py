@@ -205,7 +205,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
         folder = f"{self.path}/{self._look_for_writes():08d}/{mode}_{quote(label, safe='')}"
         n_rows = self._save(rows, folder, mode)["n_rows"]
-        self._catalog().refresh(self.current_folders())
+        self._catalog().refresh(self.current_folders)
         return n_rows
 
     def _save(self, rows: DataFrame, folder: str, mode: str, *metrics: Column) -> dict:

@@ -95,3 +95,11 @@ def test_cleaning_passes_columns_of_any_name_and_type_through(spark):
     cleaned = clean_quotes(frame(spark, schemas.RAW_RECORD, rows).withColumns(more))
     assert cleaned.columns[-3:] == ["lot.no", "first", "n_records"]
     assert [row[-3:] for row in cleaned.collect()] == [("a", {"a": 0}, 2)]
+
+
+def test_thousands_of_fields_and_a_number_beyond_any_double(spark, lake):
+    many = ", ".join(f'"f{n}": {n}' for n in range(5000))
+    write_files(lake.raw, {"a.json": f'[{{"huge": -1e999, {many}}}]'})
+    fields = explode_extra_fields(RawLayer(spark, lake.raw).read().records.select("extra"))
+    assert fields.count() == 5001
+    assert texts(fields.where("field_name = 'huge'")) == [("huge", "string", "-Infinity", None)]
