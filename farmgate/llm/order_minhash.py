@@ -51,7 +51,7 @@ class OrderMinHash(NamedTuple):
     n_buckets: int = 64
 
     def sketch(self, text: Column) -> Column:
-        """A 128-bit ``digest`` of the words, their number (``size``), ``buckets`` and ``signature``.
+        """A 128-bit ``digest`` of the words, their number ``size``, ``buckets`` and ``signature``.
 
         In the signature, each labelled word flips one bit of a few per word.
         """
@@ -71,14 +71,20 @@ class OrderMinHash(NamedTuple):
 
         return F.arrow_udf(sketch_batch, from_arrow_type(_SKETCH))(text)
 
-    def may_be_near(self, signature: Column, other: Column, longer_size: Column) -> Column:
-        """False only for texts that are no near copies, since an edit flips two bits at the most."""
+    def may_be_near(self, sketch: Column, other: Column) -> Column:
+        """From two ``size``s and ``signature``s, false only for texts that are no near copies.
+
+        A replaced word flips two bits at the most. An added word flips one, and changes the size.
+        """
 
         def compare_batch(signatures: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array(map(_bits_apart, signatures.to_pylist(), others.to_pylist()), pa.int64())
+            n_bits = map(_bits_apart, signatures.to_pylist(), others.to_pylist())
+            return pa.array(n_bits, pa.int64())
 
-        most_edits = F.floor((1 - self.threshold + SLACK) * longer_size)
-        return F.arrow_udf(compare_batch, "bigint")(signature, other) <= 2 * most_edits
+        n_flipped = F.arrow_udf(compare_batch, "bigint")(sketch["signature"], other["signature"])
+        band = F.floor((1 - self.threshold + SLACK) * F.greatest(sketch["size"], other["size"]))
+        n_added = F.abs(sketch["size"] - other["size"])
+        return (n_added <= band) & (n_flipped + n_added <= 2 * band)
 
     def are_near_copies(self, text: Column, other: Column) -> Column:
         """The exact test on two whole texts, by banded alignment."""
@@ -111,22 +117,30 @@ def labelled_words(text: Column) -> Column:
     """
 
     def label_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([_labelled(words).view(np.int64) for words in _word_hashes(texts)], _HASHES)
+        bags = map(_labelled_bag, _word_hashes(texts))
+        return pa.array([bag.view(np.int64) for bag in bags], _HASHES)
 
     return F.arrow_udf(label_batch, from_arrow_type(_HASHES))(text)
 
 
+def _labelled_bag(hashes: np.ndarray) -> np.ndarray:
+    """The hashes in ascending order, each raised by how often it has occurred before."""
+    ranked = np.sort(hashes)
+    return ranked + (np.arange(len(ranked)) - ranked.searchsorted(ranked)).view(np.uint64)
+
+
 def _labelled(hashes: np.ndarray) -> np.ndarray:
-    order = np.argsort(hashes, kind="stable")
-    n_before = np.empty_like(hashes)
-    n_before[order] = np.arange(len(order)) - np.searchsorted(hashes[order], hashes[order])
-    return scramble(hashes + n_before)
+    """The same in text order, and mixed, so that the occurrences of a hash are unrelated."""
+    labelled, bag = hashes.copy(), _labelled_bag(hashes)
+    if (np.diff(bag) == 1).any():
+        labelled[np.argsort(hashes, kind="stable")] = bag
+    return scramble(labelled)
 
 
 def _signature(words: np.ndarray) -> bytes:
     n_bits = 1 << (_SIGNATURE_BITS_PER_WORD * len(words) + 32).bit_length()
-    n_flips = np.bincount((_labelled(words) % n_bits).view(np.int64), minlength=n_bits)
-    return np.packbits(n_flips % 2).tobytes()
+    flipped = (scramble(_labelled_bag(words)) % n_bits).view(np.int64)
+    return np.packbits(np.bincount(flipped, minlength=n_bits).astype(np.uint8) & 1).tobytes()
 
 
 def _bits_apart(signature: bytes, other: bytes) -> int:

@@ -102,7 +102,7 @@ def test_a_loose_crowd_loses_no_link(spark, monkeypatch, crowded_above, most_bro
 
 @pytest.mark.parametrize("slot_words", [1, 5])
 def test_doubling_a_family_of_forms_about_doubles_the_alignments(spark, monkeypatch, slot_words):
-    """Forms of 400 words have 20 slots of six values. Five-word values put them on the threshold."""
+    """Forms of 400 words have 20 slots of six values. Long values put them on the threshold."""
     choose, blank, aligned = random.Random(0), prose(1, 400).split(), []
     verified = near_duplicates._Search._verified
 
