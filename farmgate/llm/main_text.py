@@ -33,6 +33,8 @@ _HEADING_WEIGHT = 0.1
 _DECAY = 0.5
 # How much a path's own score adds to what reaches it from the best one.
 _OWN_SCORE_WEIGHT = 2.0
+# The fused ratio of two or three sentences. Inside an article, no paragraph need be longer.
+_FULL_PARAGRAPH = 25.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -104,7 +106,9 @@ class _Page(PageBlocks):
             places = self._with_own_headings(places, nearness, trust)
         is_titled = any(self._tag_at(place) in ("h1", "h2") for place in places)
         if self._declared[best].weight == FURNITURE_WEIGHT and not is_titled:
-            return []
+            others = (p for p in self._ratios if self._declared[p].weight > FURNITURE_WEIGHT)
+            self._ratios = {path: self._ratios[path] for path in others}
+            return self.article(threshold)
         return [self.blocks[place] for place in places]
 
     def _scores(self) -> dict[int, float]:
@@ -147,9 +151,10 @@ class _Page(PageBlocks):
         is as good as many. Up to its last paragraph, any number of wrappers counts as one.
         """
         article, in_box = self._declared[best].article or None, defaultdict(float)
+        enough = min(self._ratios[best], _FULL_PARAGRAPH)
         for path, score in scores.items():
             is_inside = self._declared[path].article == article
-            share = self._ratios[path] / self._ratios[best] if is_inside else score / scores[best]
+            share = self._ratios[path] / enough if is_inside else score / scores[best]
             in_box[self._boxes[path]] = max(in_box[self._boxes[path]], share)
         last = max(place for place, block in enumerate(self.blocks) if block.path == best)
         early = {b.path for b in self.blocks[:last] if self._declared[b.path].article == article}
@@ -221,6 +226,8 @@ class _Page(PageBlocks):
             own, first = self._declared[path], self._declared[self.blocks[places[0]].path]
             reach = nearness[path] * (_DECLARED_CONTENT_WEIGHT if own.is_content else 1)
             is_within = (own.article or None) == first.article or places[0] < place
+            if place + 1 == places[0] and self._tag_at(place) == "h1":
+                is_within |= self._tag_at(places[0]) not in HEADINGS
             return trust[path] * max(reach, is_within) >= _DECAY
 
         following = self.blocks[places[-1] + 1 : places[-1] + 2]

@@ -15,7 +15,7 @@ from tests.build import frame
 from tests.compare import assert_rows, plan_of
 from tests.llm.samples import prose
 
-A, B, C = prose(1, 60), prose(2, 40), prose(3, 70)
+A, B, C, SENTENCE = prose(1, 60), prose(2, 40), prose(3, 70), prose(30, 10)
 BODY = f"<h1>Title</h1><p>{A}<h2>Part two</h2><p>{B}</p><ul><li>one<li>two</ul><p>{C}</p>"
 ARTICLE = "\n".join(["Title", A, "Part two", B, "one", "two", C])
 LINKS = "<ul>" + "".join(f"<li><a href=/{n}>{prose(n, 8)}</a>" for n in range(10, 30)) + "</ul>"
@@ -105,11 +105,14 @@ def test_the_ratios_decide(monkeypatch, layout):
         ("plain text", "plain text"),
         ("<p>a<span hidden><span>b</span>c</span>d", "ad"),
         (f"<div class=ad>{NOISE}</div><article></article>", ""),
+        (f"<div class=ad>{LONG_NOISE}</div><article><h1>Only</h1></article>", "Only"),
+        (f"<article><div class=lead>{SENTENCE}</div><p>{A}</article>", f"{SENTENCE}\n{A}"),
+        (f"<div class=a><div><h1>Far</h1></div></div><div><div><p>{A}", f"Far\n{A}"),
         (f"<div class=sponsored><h2>Title</h2><p>{A}</div>", f"Title\n{A}"),
         (f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>", ""),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_markup(html, text):
     assert main_text(html) == text
