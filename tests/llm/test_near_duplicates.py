@@ -100,6 +100,20 @@ def test_a_loose_crowd_loses_no_link(spark, monkeypatch, crowded_above, most_bro
     assert_rows(found.drop("text_hash"), expected)
 
 
+def test_the_exact_search_alone_finds_every_link_of_a_crowd(spark, monkeypatch):
+    """Texts share a long passage, and their own words decide by a hair whether they are near."""
+    choose, passage = random.Random(0), prose(1, 70)
+    own = (choose.choices("abcdefghijkl", k=choose.randint(24, 33)) for _ in range(120))
+    docs = [(n, " ".join([passage, *words])) for n, words in enumerate(own)]
+    for shortcut in ("_pairs_to_centres", "_pairs_at_random"):
+        usual = getattr(near_duplicates._Search, shortcut)
+        monkeypatch.setattr(near_duplicates._Search, shortcut, lambda *a, f=usual: f(*a).limit(0))
+    expected = classes_of_all_pairs(docs)
+    assert 10 < len({first for _, first, _ in expected}) < 100
+    found = near_duplicate_classes(documents(spark, docs), crowded_above=1)
+    assert_rows(found.drop("text_hash"), expected)
+
+
 @pytest.mark.parametrize("slot_words", [1, 5])
 def test_doubling_a_family_of_forms_about_doubles_the_alignments(spark, monkeypatch, slot_words):
     """Forms of 400 words have 20 slots of six values. Long values put them on the threshold."""
