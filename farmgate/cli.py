@@ -26,6 +26,7 @@ from farmgate.plans.explore import run_exploration
 from farmgate.plans.import_csv import run_import
 from farmgate.plans.lake import Lake, source_report
 from farmgate.plans.load import run_backlog, run_load
+from farmgate.plans.partners import MIN_CONFIDENCE, run_partners
 from farmgate.plans.standing_reports import run_standing_reports
 from farmgate.plans.transform import run_transform
 from farmgate.plans.upkeep import MOST_WRITES, run_upkeep
@@ -82,6 +83,14 @@ def _collect(spark: SparkSession, options: Namespace) -> None:
     run_collect(responses, raw_dir, options.host, options.products, extract)
 
 
+def _partners(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append the quotes of other publishers' pages to the raw layer; show the tables held back."""
+    pages, history = PlainFiles(spark, options.pages, schemas.BULLETIN), _database(spark, options)
+    return run_partners(
+        pages.read(), _lake(options), history, options.products, options.min_confidence
+    )
+
+
 def _transform(spark: SparkSession, options: Namespace) -> None:
     """Clean the raw layer into a new snapshot and the curated summary."""
     run_transform(spark, _lake(options), options.run_time)
@@ -194,7 +203,7 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--lake", required=True, help="the folder that holds all layers")
             for layer in fields(Lake):
                 sub.add_argument(f"--{layer.name}", help=f"instead of LAKE/{layer.name}")
-        if run in (_load, _report, _explore, _dashboard, _lookup, _status):
+        if run in (_partners, _load, _report, _explore, _dashboard, _lookup, _status):
             sub.add_argument("--database", help="TOML file of a table to use as the price history")
         if has_result:
             sub.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -209,6 +218,11 @@ def build_parser() -> ArgumentParser:
     for sub in (command(_transform, has_result=False), chain):
         sub.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
 
+    sub = command(_partners)
+    sub.add_argument("--pages", required=True, help="Parquet table of decoded pages")
+    sub.add_argument("--products", nargs="+", default=PRODUCT_KEYS)
+    sub.add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE)
+
     command(_fields)
     command(_import).add_argument("--deliveries", required=True, help="the folder of CSV files")
 

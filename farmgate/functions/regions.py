@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farmgate.functions.text import strip
+from farmgate.functions.text import ACCENTED, UNACCENTED, strip
 
 SEPARATOR = " - "
 
-# Portuguese accented capitals and their plain letters.
-ACCENTED = "ÁÀÂÃÉÊÍÓÔÕÚÜÇ"
-UNACCENTED = "AAAAEEIOOOUUC"
-
 
 def _after_last_separator(region: Column) -> Column:
     return F.substring_index(region, SEPARATOR, -1)

@@ -15,6 +15,10 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Portuguese accented capitals and their plain letters.
+ACCENTED = "ÁÀÂÃÉÊÍÓÔÕÚÜÇ"
+UNACCENTED = "AAAAEEIOOOUUC"
+
 # Accented letters as they look after UTF-8 was read as Latin-1, and the capital they stand for.
 BROKEN_ACCENTS = {"Ã£": "Ã", "Ã©": "É", "Ã§": "Ç"}
 
@@ -36,6 +40,11 @@ def blank_to_null(text: Column) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
+def unaccented(text: Column) -> Column:
+    """The text in lower case and without the accents of Portuguese, for matching words in it."""
+    return F.translate(F.lower(text), ACCENTED.lower(), UNACCENTED.lower())
+
+
 def product_name(text: Column) -> Column:
     """A product in its standard spelling: trimmed and in lower case."""
     return F.lower(blank_to_null(text))

@@ -1,4 +1,4 @@
-"""Queries over crawled responses (``stored_pages``) and archived pages (``bulletins``)."""
+"""Queries over crawled responses, our archived pages and those of partners."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farmgate.operators import bulletins, column_roles, pages
+from farmgate.operators import bulletins, column_roles, pages, partner_tables
 from farmgate.plans.chain import run_chain
 from farmgate.plans.collect import run_collect
 from farmgate.plans.lake import Lake
@@ -27,6 +27,11 @@ def _bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input_spread(spark, data_dir, "bulletins", "page_id")
 
 
+def _partner_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = read_input_spread(spark, data_dir, "partner_bulletins", "page_id")
+    return partner_tables.table_rows(archive)
+
+
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every successful response, and the encoding it was read in."""
     decoded = pages.decode_pages(read_input(spark, data_dir, "stored_pages"))
@@ -106,3 +111,17 @@ def extract_quotes_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw quotes of the archived pages, read by inferred columns instead of by position."""
     quotes = column_roles.extract_quotes_by_role(_bulletins(spark, data_dir))
     return quotes.select(*_ROW, *_RAW_QUOTE)
+
+
+def learn_partner_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table of a partner, its columns of place, day and price, from the quotes it reprints."""
+    history = read_input(spark, data_dir, "quotes")
+    return partner_tables.learn_columns(_partner_rows(spark, data_dir), history)
+
+
+def extract_partner_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw quotes of partners' pages, each with the evidence for how its table was read."""
+    rows = _partner_rows(spark, data_dir)
+    columns = partner_tables.learn_columns(rows, read_input(spark, data_dir, "quotes"))
+    quotes = partner_tables.read_partner_quotes(rows, columns)
+    return quotes.select(*_ROW, *_RAW_QUOTE, "evidence", "confidence")

@@ -62,18 +62,22 @@ def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str], along:
 
 
 def unmatched(batch: Stored, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``anti_join`` for a written batch.
+    """``anti_join`` for a written batch. No more of the table is shuffled than what may match."""
+    rivals = thinned(_keys_typed_as(table, batch.frame, keys), batch, keys)
+    return anti_join(batch.frame, rivals, keys)
+
 
-    The batch's keys filter the scan of the table, so that no more of it is shuffled than what may
-    match: as their hashes if those are few enough to broadcast, and else as a Bloom filter.
+def thinned(table: DataFrame, batch: Stored, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table whose keys occur, with the same types, in a batch, and a few others.
+
+    The batch's keys filter the scan: as their hashes if those are few enough to broadcast, and
+    else as a Bloom filter.
     """
-    rivals, key_hash = _keys_typed_as(table, batch.frame, keys), F.xxhash64(*keys)
-    if batch.n_rows <= BROADCAST_MAX_HASHES:
-        wanted = F.broadcast(batch.frame.select(key_hash.alias("_wanted")))
-        rivals = rivals.join(wanted, key_hash == F.col("_wanted"), "left_semi")
-    else:
-        rivals = possible_matches(rivals, batch, key_hash)
-    return anti_join(batch.frame, rivals, keys)
+    key_hash = F.xxhash64(*keys)
+    if batch.n_rows > BROADCAST_MAX_HASHES:
+        return possible_matches(table, batch, key_hash)
+    wanted = F.broadcast(batch.frame.select(key_hash.alias("_wanted")))
+    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
 
 def _keys_typed_as(frame: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:

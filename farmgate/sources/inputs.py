@@ -10,6 +10,7 @@ from farmgate.sources.tables import PlainFiles
 INPUT_SCHEMAS = {
     "stored_pages": schemas.STORED_PAGE,
     "bulletins": schemas.BULLETIN,
+    "partner_bulletins": schemas.BULLETIN,
     "raw_files": schemas.RAW_FILE,
     "raw_quotes": schemas.RAW_RECORD,
     "snapshot_rows": schemas.SNAPSHOT_LINE,

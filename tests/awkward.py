@@ -132,6 +132,7 @@ def _awkward_rows(latest_snapshot: str) -> dict[str, list[tuple]]:
         "raw_quotes": [("😀.json", pos, *record) for pos, record in enumerate(RAW_QUOTES)],
         "raw_files": [(name, content, NOON) for name, content in RAW_FILES.items()],
         "bulletins": numbered([(f"{HOST}/fixa", html, "soja", NOON) for html in PAGES]),
+        "partner_bulletins": numbered([(f"{HOST}/fixa", html, "soja", NOON) for html in PAGES]),
         "stored_pages": numbered([(FIRST_ID, *page, NOON) for page in _stored_pages()]),
         "dim_commodity": numbered([("soja", "kg")]),
         "dim_region": numbered([("SEM ESTADO", None)] * 3 + [("SEM ESTADO", ""), ("X", "ZZ")]),
