@@ -11,6 +11,8 @@ Only the others are joined, and none of them holds more than a small share of th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -63,11 +65,11 @@ def _prefixes(bags: DataFrame, threshold: float) -> DataFrame:
 
     Words that only one class has are left out.
     """
-    spans_classes = F.min("component") < F.max("component")
     contested = store(
-        bags.select("component", F.explode("words").alias("word"))
+        bags.select("component", "words")
+        .mapInArrow(_count_words, "word bigint, n bigint, low bigint, high bigint")
         .groupBy("word")
-        .agg((-F.count("*")).alias("rarity"), spans_classes.alias("contested"))
+        .agg((-F.sum("n")).alias("rarity"), (F.min("low") < F.max("high")).alias("contested"))
         .where("contested")
         .select("rarity", "word")
     )
@@ -86,6 +88,17 @@ def _prefixes(bags: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct word of a batch, with its number of bags and their lowest and highest class."""
+    for bags in batches:
+        holders = bags["component"].take(bags["words"].value_parent_indices())
+        held = pa.table({"word": bags["words"].flatten(), "of": holders})
+        figures = [("of", figure) for figure in ("count", "min", "max")]
+        counted = held.group_by("word", use_threads=False).aggregate(figures)
+        names = {"word": "word", "of_count": "n", "of_min": "low", "of_max": "high"}
+        yield from counted.select(list(names)).rename_columns(names).to_batches()
+
+
 class _CommonWords:
     """The commonest words, which each task puts in order by itself."""
 
