@@ -100,6 +100,16 @@ def test_a_loose_crowd_loses_no_link(spark, monkeypatch, crowded_above, most_bro
     assert_rows(found.drop("text_hash"), expected)
 
 
+def test_copies_that_meet_only_in_the_crowds_of_a_short_passage_are_linked(spark):
+    """The passage fills few of a text's buckets, and a copy shares no shingle outside it."""
+    originals = [f"{prose(0, 80)} {prose(n, 120)}" for n in range(1, 31)]
+    copies = [edited(text, [*range(80, 200, 4), 199]) for text in originals]
+    docs = list(enumerate(originals + copies))
+    expected = classes_of_all_pairs(docs)
+    assert len({first for _, first, _ in expected}) == len(originals)
+    assert_rows(near_duplicate_classes(documents(spark, docs)).drop("text_hash"), expected)
+
+
 def test_the_exact_search_alone_finds_every_link_of_a_crowd(spark, monkeypatch):
     """Texts share a long passage, and their own words decide by a hair whether they are near."""
     choose, passage = random.Random(0), prose(1, 70)
