@@ -1,8 +1,10 @@
 """The column expressions, value by value."""
 
 import statistics
+import tracemalloc
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +151,18 @@ def test_rows_belong_to_their_nearest_table_but_text_to_all_around_it(spark):
 def test_a_megabyte_of_unclosed_markup_is_scanned_whole(spark, junk):
     html = "<table><caption>first</caption></table>" + junk * (1_000_000 // len(junk))
     assert [table["caption"] for table in scan(spark, tables_in, html)] == ["first"]
+
+
+def test_scanning_more_pages_holds_no_more_python_objects(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda scan_batch, _: scan_batch)
+    cells = [f"{n} reais por saca de sessenta quilos" for n in range(40)]
+    page, peaks = "<table><tr><td>" + "<td>".join(cells), []
+    for n_pages in (10, 300, 1200):
+        pages = pa.array([page, None] * n_pages)
+        tracemalloc.start()
+        found = tables_in(pages)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        rows = [[table["rows"] for table in tables] for tables in found.to_pylist()]
+        assert rows == [[[cells]], []] * n_pages
+    assert peaks[2] < 1.5 * peaks[1]

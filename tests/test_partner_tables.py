@@ -11,6 +11,7 @@ import pytest
 
 from farmgate import schemas
 from farmgate.cli import main
+from farmgate.operators import partner_tables
 from farmgate.operators.partner_tables import learn_columns, read_partner_quotes, table_rows
 from farmgate.plans.partners import MIN_CONFIDENCE, run_partners
 from farmgate.queries import extraction
@@ -20,7 +21,7 @@ from farmgate.sources.raw import RawLayer
 from farmgate.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.build import frame, html_table, quotes
-from tests.compare import assert_rows, records, texts, tuples
+from tests.compare import assert_rows, plan_of, records, texts, tuples
 
 COLUMNS = ("region_col", "date_col", "price_col")
 DAY, DUE, FETCHED = "01/02/2024", "20/03/2024", "2024-02-10"
@@ -154,6 +155,12 @@ def test_each_kind_of_evidence(spark, monkeypatch, most_broadcast):
     columns.unpersist()
 
 
+def test_a_task_needs_one_python_worker_for_its_pages(spark, monkeypatch):
+    monkeypatch.setattr(partner_tables, "materialize", lambda rows: rows)
+    rows = table_rows(partner_pages(spark, [("a", html_table(*REPRINTS))]))
+    assert plan_of(rows).count(") ArrowEvalPython") == 1
+
+
 def test_a_table_waits_until_the_history_proves_it_and_is_appended_once(spark, lake, tmp_path):
     table = html_table(*REPRINTS, row("Nova - BA", 99), headers=HEADINGS)
     pages, raw = partner_pages(spark, [("a", table)]), RawLayer(spark, lake.raw)
