@@ -9,14 +9,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from farmgate import filesystem, schemas
 from farmgate.plans.running_summary import RunningSummary
+from farmgate.sources.history import History
 from farmgate.sources.quarantine import Quarantine
 from farmgate.sources.raw import RawLayer
 from farmgate.sources.tables import Table
 from farmgate.sources.warehouse import Warehouse
-from farmgate.streaming import alerts, boards
+from farmgate.streaming import alerts, boards, ingest
 from farmgate.streaming.catalog import STREAMS
 from farmgate.streaming.feed import Feed
 from farmgate.streaming.replay import land_parquet
@@ -64,6 +66,31 @@ def test_history_gets_each_quote_once_however_late_its_file(spark, feed, lake, d
     assert texts(quarantine.records.read(), "pos", "violations") == [("2", "['product_missing']")]
 
 
+def test_a_backlog_reads_the_history_once(spark, feed, lake, drain, monkeypatch):
+    read_months, reads = History.read_months, []
+    monkeypatch.setattr(History, "read_months", lambda *a: reads.append(a) or read_months(*a))
+    files = {f"{n}.json": raw_json(("soja", "a", None, n)) for n in range(10_001)}
+    write_files(feed.landing_dir, files)
+    drain("history")
+    assert len(reads) == 1
+    assert Warehouse(spark, lake.warehouse).quotes.read().count() == len(files)
+
+
+def test_the_long_files_of_a_batch_are_parsed_side_by_side(spark, feed, drain, monkeypatch):
+    cores, parse, tasks = spark.sparkContext.defaultParallelism, ingest.parse_raw_files, set()
+
+    def watched(files):
+        placed = files.select(F.length("content"), F.spark_partition_id()).collect()
+        tasks.update(task for size, task in placed if size > len("[]"))
+        return parse(files)
+
+    monkeypatch.setattr(ingest, "parse_raw_files", watched)
+    long = raw_json(*[("soja", "a", None, price) for price in range(50)])
+    write_files(feed.landing_dir, {f"{n}.json": long if n < 8 else "[]" for n in range(32 * cores)})
+    drain("history")
+    assert len(tasks) >= min(cores, 2)
+
+
 def test_each_page_version_is_extracted_once(spark, lake, drain):
     def pages(*visits):
         rows = [
