@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from farmgate.llm import prefix_filter
 from tests.build import frame
 from tests.compare import tuples
@@ -29,3 +31,29 @@ def test_no_pair_is_lost_however_many_words_count_as_common(spark, monkeypatch):
     assert found[0] == found[1] == found[2]
     assert expected and expected <= found[0] <= {(a[0], b[0]) for a, b in apart}
     assert len(found[0]) < 2 * len(expected)
+
+
+def test_blocks_families_and_colliding_slots_change_no_pair(spark, monkeypatch):
+    choose = random.Random(0)
+    bags = [(n, n, 1, choose.sample(range(30), choose.randint(14, 22))) for n in range(60)]
+    expected = [
+        (a[0], b[0])
+        for a, b in combinations(bags, 2)
+        if 4 * len({*a[3]} & {*b[3]}) >= 3 * max(len(a[3]), len(b[3]))
+    ]
+    for name, value in {"BAGS_PER_BLOCK": 7, "COMMON_WORDS": 5, "RARE_SLOTS": 4}.items():
+        monkeypatch.setattr(prefix_filter, name, value)
+    found = prefix_filter.overlapping_pairs(frame(spark, BAG, bags), 0.75, family=F.col("node") % 3)
+    assert expected and sorted(tuples(found)) == expected
+
+
+def test_a_family_gives_a_link_per_member_instead_of_all_its_pairs(spark):
+    """All bags overlap, and those whose nodes are both odd or both even pass the test."""
+    bags = [(n, n, 1, [*range(20), 100 + n], [n % 2]) for n in range(200)]
+    family = frame(spark, f"{BAG}, sequence array<bigint>", bags)
+    links = tuples(prefix_filter.overlapping_pairs(family, 0.8, lambda a, b: a[0] == b[0]))
+    classes = list(range(200))
+    for a, b in links:
+        low, high = sorted((classes[a], classes[b]))
+        classes = [low if own == high else own for own in classes]
+    assert len(links) == 198 and classes == [0, 1] * 100
