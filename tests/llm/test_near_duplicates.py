@@ -184,6 +184,20 @@ def test_losing_all_cached_blocks_and_shuffle_outputs_changes_nothing(spark, mon
     assert_rows(found.drop("text_hash"), classes_of_all_pairs(rows))
 
 
+def test_cached_tables_do_not_pile_up_during_a_search(spark, monkeypatch):
+    rows = [(n, f"{prose(0, 80)} {prose(n, 40)}") for n in range(1, 21)]
+    context, close, n_cached = spark.sparkContext._jsc, near_duplicates._Search.close, []
+    n_before = len(context.getPersistentRDDs())
+
+    def count_then_close(search):
+        n_cached.append(len(context.getPersistentRDDs()) - n_before)
+        close(search)
+
+    monkeypatch.setattr(near_duplicates._Search, "close", count_then_close)
+    assert near_duplicate_classes(documents(spark, rows)).where("kept").count() == len(rows)
+    assert max(n_cached) <= 1
+
+
 def test_components_over_several_passes(spark):
     chain, star = [(n, n + 1) for n in range(-30, 30)], [(100, n) for n in range(101, 140)]
     labels = components(frame(spark, "a bigint, b bigint", chain + star), 99, edges_per_task=20)

@@ -1,13 +1,15 @@
 """The text model on held-out labels, and the shrinkage of hosts and paths."""
 
 import random
+import tracemalloc
 from math import exp
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farmgate.llm import queries
+from farmgate.llm import queries, text_model
 from farmgate.llm.corpus import read_table
 from farmgate.llm.quality import drop_low_quality, score_quality, url_levels
 from farmgate.llm.text_model import train_text_model
@@ -131,3 +133,18 @@ def test_levels_of_urls(spark):
     levels = frame(spark, "url string", zip(urls)).select(*url_levels(F.col("url")))
     host = "site.example"
     assert tuples(levels) == [(host, "/news/"), (host, None), (None, None), (None, None)]
+
+
+def test_the_fit_reaches_the_optimum_without_copying_its_examples():
+    choose = np.random.default_rng(0)
+    features = choose.normal(size=(20_000, 50)).astype(np.float32)
+    is_good = features[:, 0] + choose.normal(size=len(features)) > 0
+    tracemalloc.start()
+    try:
+        weights = text_model._fit_logistic(features, is_good, 0.3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    errors = 1 / (1 + np.exp(-features @ weights)) - is_good
+    assert abs(features.T @ errors + 0.3 * weights).max() < 1e-6
+    assert peak < features.nbytes / 2
